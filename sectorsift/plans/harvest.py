@@ -15,6 +15,7 @@ from sectorsift.plans.publishing import audit_table, publish_batches, shard_fold
 from sectorsift.sources import filesystem
 from sectorsift.sources.csv_lists import read_url_list
 from sectorsift.sources.shards import read_shards
+from sectorsift.sources.tables import empty
 from sectorsift.workspace import materialise
 
 SHARD_SCHEMA = "line_no long, entity_id long, html string, written_by int, batch_id long"
@@ -118,7 +119,7 @@ def read_harvest(spark: SparkSession, folder: str) -> DataFrame:
     """Return the harvested lines. ``written_by`` numbers the run that stored each, from 1."""
     shards = shard_folder(folder)
     if not filesystem.exists(spark, shards):
-        rows = spark.createDataFrame([], SHARD_SCHEMA)
+        rows = empty(spark, SHARD_SCHEMA)
     else:
         rows = read_shards(spark, shards, SHARD_SCHEMA)
     return rows.select("line_no", "entity_id", "batch_id", "html", "written_by")

@@ -2,11 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sectorsift.sources import filesystem
+from sectorsift.sources.tables import empty
 
 
 @dataclass(frozen=True, eq=False)
@@ -23,10 +26,13 @@ class PartitionedTable:
 
         A filter on the partition columns reads only the matching subfolders.
         """
-        empty = self.spark.createDataFrame([], self.schema)
         if not filesystem.exists(self.spark, self.path):
-            return empty.limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*empty.columns)
+            return empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(self._columns)
+
+    @cached_property
+    def _columns(self) -> list[str]:
+        return [f"`{name}`" for name in StructType.fromDDL(self.schema).names]
 
     def replace(self, rows: DataFrame, also: Iterable[tuple] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others untouched.
@@ -38,7 +44,7 @@ class PartitionedTable:
         """
         also = list(also)
         before = self._files_in(also)
-        content = rows.select(*self.spark.createDataFrame([], self.schema).columns)
+        content = rows.selectExpr(self._columns)
         writer = content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
         if before:
@@ -49,7 +55,7 @@ class PartitionedTable:
         self._overwrite_with_nothing(self._files_in(list(partitions)))
 
     def _files_in(self, partitions: Sequence[tuple]) -> set[str]:
-        if not partitions:
+        if not partitions or not filesystem.exists(self.spark, self.path):
             return set()
         wanted = {
             tuple(f"{column}={value}" for column, value in zip(self.partition_by, partition))
@@ -67,5 +73,5 @@ class PartitionedTable:
 
     def _overwrite_with_nothing(self, files: set[str]) -> None:
         for folders in sorted({self._folders_of(file) for file in files}):
-            nothing = self.spark.createDataFrame([], self.schema).drop(*self.partition_by).limit(0)
+            nothing = empty(self.spark, self.schema).drop(*self.partition_by)
             nothing.write.mode("overwrite").parquet("/".join([self.path, *folders]))

@@ -10,6 +10,7 @@ from sectorsift.operators.duplicates import drop_entities
 from sectorsift.operators.lookups import lookup_join
 from sectorsift.sources import filesystem
 from sectorsift.sources.partitioned import PartitionedTable
+from sectorsift.sources.tables import empty
 from sectorsift.workspace import materialise
 
 _log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def read_shards(spark: SparkSession, folder: str, schema: str | None = None) ->
         return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
     if schema is None:
         raise FileNotFoundError(f"The shard folder holds no Parquet files: {folder}")
-    return spark.createDataFrame([], schema).limit(0)
+    return empty(spark, schema)
 
 
 def by_batch(rows: DataFrame) -> DataFrame:

@@ -52,3 +52,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's result as a Parquet table, and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def empty(spark: SparkSession, schema: str) -> DataFrame:
+    """Return a table without rows that the optimiser knows to be empty."""
+    return spark.range(0).selectExpr(f"inline(cast(null as array<struct<{schema}>>))").limit(0)
