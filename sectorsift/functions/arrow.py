@@ -1,23 +1,51 @@
-"""The bridge for the few per-text helpers that Spark's own functions cannot replace."""
+"""The bridge to the few Python helpers that Spark's own functions cannot replace."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StringType
 
+_SLICE_BYTES = 4 * 2**20
+
+
+def in_slices[Batch: (pa.Array, pa.RecordBatch)](
+    batches: Iterable[Batch], n_bytes: int = _SLICE_BYTES
+) -> Iterator[Batch]:
+    """Cut batches to about ``n_bytes``, because helpers need many times their input in memory."""
+    for batch in batches:
+        n_rows = max(math.ceil(len(batch) * n_bytes / max(batch.nbytes, 1)), 1)
+        for first in range(0, len(batch), n_rows):
+            yield batch.slice(first, n_rows)
+
+
+def map_arrays(values: Column, convert: Callable[[pa.Array], pa.Array], returns: DataType) -> Column:
+    """Apply a vectorised function to a column, in Arrow batches of moderate size."""
+
+    def convert_arrays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(convert, in_slices(batches))
+
+    return F.arrow_udf(convert_arrays, returns)(values)
+
 
 def map_strings(
     values: Column, convert: Callable[[str], Any], returns: DataType = StringType()
 ) -> Column:
-    """Apply ``convert`` to each string that is not null, moving the data in Arrow batches."""
+    """Apply ``convert`` to each string that is not null."""
     arrow_type = to_arrow_type(returns)
 
-    def convert_strings(batch: pa.Array) -> pa.Array:
+    def convert_all(batch: pa.Array) -> pa.Array:
         converted = (None if value is None else convert(value) for value in batch.to_pylist())
         return pa.array(converted, arrow_type, size=len(batch))
 
-    return F.arrow_udf(convert_strings, returns)(values)
+    return map_arrays(values, convert_all, returns)
+
+
+def code_points(text: str) -> np.ndarray:
+    """Return a string as an array of numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)

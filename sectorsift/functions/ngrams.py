@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sectorsift.functions.arrow import map_strings
+from sectorsift.functions.arrow import code_points, map_strings
 from sectorsift.functions.text import squeeze_spaces
 
 SHORTEST_GRAM = 3
@@ -45,7 +45,7 @@ def _spell_grams(source: str, shortest: int, longest: int) -> str:
     """
     if len(source) < shortest:
         return ""
-    points = np.frombuffer(source.encode("utf-32-le"), np.uint32)
+    points = code_points(source)
     alphabet = np.unique(points)
     # Letters are numbered from 1; 0 pads the last windows and separates the grams.
     letters = np.zeros(len(points) + longest - shortest + 1, np.min_scalar_type(len(alphabet)))

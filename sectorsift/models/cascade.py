@@ -14,7 +14,6 @@ from pyspark.sql.types import DoubleType, StringType
 from sectorsift.functions import codes, vectors
 from sectorsift.models.softmax import log_softmax
 from sectorsift.operators.lookups import SideTable, lookup_join
-from sectorsift.operators.ranking import number_rows
 from sectorsift.operators.tfidf import TfidfVectoriser
 from sectorsift.workspace import materialise
 
@@ -50,10 +49,13 @@ class Cascade:
         def weight_of(wanted: str):
             return F.max(F.when(kind == wanted, F.col("weight"))).alias(wanted)
 
-        known = weights.where(kind.isin("idf", "coef")).groupBy("term").agg(weight_of("idf"))
-        numbered = number_rows(known, "term", band=F.substring("term", 1, 2))
-        feature = (F.col("member_no") - 1).cast("int").alias("feature")
-        vocabulary = materialise(numbered.select("term", feature, "idf"))
+        # Feature numbers need only be distinct and small, so each partition deals out its own.
+        n_parts = weights.sparkSession.sparkContext.defaultParallelism
+        by_term = weights.where(kind.isin("idf", "coef")).repartition(n_parts, "term")
+        known = by_term.groupBy("term").agg(weight_of("idf")).sortWithinPartitions("term")
+        place = F.monotonically_increasing_id().bitwiseAND(2**31 - 1).cast("int")
+        feature = place * n_parts + F.spark_partition_id()
+        vocabulary = materialise(known.select("term", feature.alias("feature"), "idf"))
 
         entries = F.collect_list(F.when(kind == "coef", F.struct("feature", "weight")))
         nodes = (
@@ -116,7 +118,7 @@ class Cascade:
                 partial(_descend, levels=levels),
                 StringType(),
                 F.struct("predicted", "features"),
-                key_column="predicted",
+                keys="predicted",
             )
         return rows.drop("features")
 
@@ -135,7 +137,7 @@ class Cascade:
             partial(_target_probabilities, level=level),
             DoubleType(),
             F.struct("node", "target", "features"),
-            key_column="node",
+            keys="node",
         ).drop("features")
 
 

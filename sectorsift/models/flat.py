@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 from sectorsift.concurrency import run_together
 from sectorsift.functions import codes
 from sectorsift.operators.labels import decode_labels, encode_labels
+from sectorsift.sources import filesystem
 
 DICTIONARY_SCHEMA = "code string, label_id int"
 
 
 @dataclass(frozen=True)
 class Network:
-    """The size of the hidden layer, and how it is trained."""
+    """The size of the network, and how long it is trained.
+
+    Attributes:
+        hidden_units: The width of the hidden layer.
+        max_iterations: The most passes over the training rows.
+    """
 
     hidden_units: int = 64
     max_iterations: int = 40
-    seed: int = 36
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,7 @@ class FlatClassifier:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, dictionary: DataFrame, settings: Network = Network()
+        cls, examples: DataFrame, dictionary: DataFrame, settings: Network, seed: int
     ) -> "FlatClassifier":
         """Train on rows of ``row_no``, ``code`` and ``embedding``, which are read several times."""
         first = examples.select(F.array_size("embedding")).first()
@@ -45,7 +50,7 @@ class FlatClassifier:
         perceptron = MultilayerPerceptronClassifier(
             layers=[first[0], settings.hidden_units, dictionary.count()],
             maxIter=settings.max_iterations,
-            seed=settings.seed,
+            seed=seed,
             featuresCol="_scaled",
             labelCol="label_id",
             predictionCol="_best",
@@ -68,6 +73,7 @@ class FlatClassifier:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FlatClassifier":
         """Read what ``save`` wrote."""
+        filesystem.require(spark, f"{folder}/network", "flat model")
         dictionary = spark.read.schema(DICTIONARY_SCHEMA).parquet(f"{folder}/labels")
         return cls(PipelineModel.load(f"{folder}/network"), dictionary)
 

@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
@@ -43,13 +44,12 @@ class Embedder:
 
 
 def _average_words(table: pa.Table, documents: pa.ListArray, dimensions: int) -> pa.Array:
-    # Adding in token order makes the result the same to the last bit for equal sets of words.
-    table = table.sort_by("token")
-    numbers = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    matrix = numbers.reshape(-1, dimensions)
-    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
-
     owners, entries, counts = vectors.count_known(documents, table["token"])
+    used, entries = np.unique(entries, return_inverse=True)
+    numbers = pc.list_flatten(table["vector"].take(used)).to_numpy()
+    matrix = numbers.astype(np.float64).reshape(-1, dimensions)
+    norms = np.linalg.norm(matrix, axis=1)
+
     has_direction = (np.isfinite(norms) & (norms > 0))[entries]
     owners, entries, counts = owners[has_direction], entries[has_direction], counts[has_direction]
     n_known = np.bincount(owners, counts, len(documents)).astype(np.int32)
@@ -59,5 +59,5 @@ def _average_words(table: pa.Table, documents: pa.ListArray, dimensions: int) ->
     starts = owners.searchsorted(np.arange(len(documents) + 1))
     for mean, start, end in zip(means, starts, starts[1:]):
         mean += shares[start:end] @ matrix[entries[start:end]]
-    embeddings = pa.FixedSizeListArray.from_arrays(means.ravel(), dimensions)
-    return pa.StructArray.from_arrays([n_known, embeddings.cast(pa.list_(pa.float64()))], _MEAN.names)
+    rows = pa.FixedSizeListArray.from_arrays(means.ravel(), dimensions)
+    return pa.StructArray.from_arrays([n_known, rows.cast(pa.list_(pa.float64()))], _MEAN.names)

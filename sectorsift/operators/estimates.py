@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.functions.arrow import code_points, in_slices
 from sectorsift.functions.ngrams import LONGEST_GRAM, SHORTEST_GRAM, gram_source
 from sectorsift.functions.text import terms, word_count
 
@@ -69,10 +70,10 @@ def frequent_grams(rows: DataFrame, share: float = 0.05, error: float = 0.01) ->
 
 def _common_grams(batches: Iterator[pa.RecordBatch], error: float) -> Iterator[pa.RecordBatch]:
     """Grow grams a character at a time, extending only those that are still common."""
-    for batch in batches:
+    for batch in in_slices(batches):
         sources = batch["source"].to_pylist()
         joined, lengths = "".join(sources), [len(source) for source in sources]
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        points = code_points(joined)
         owners, ends = np.repeat(np.arange(len(sources)), lengths), np.cumsum(lengths)
         starts, grams = np.arange(len(points)), np.zeros(len(points), np.int64)
         for size in range(1, LONGEST_GRAM + 1):

@@ -1,76 +1,109 @@
 """Language detection by naive Bayes over the 1- to 3-letter grams inside words."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from sectorsift.operators.lookups import lookup_join
+from sectorsift.functions.arrow import code_points
+from sectorsift.operators.lookups import SideTable
 from sectorsift.workspace import materialise
 
 # Afrikaans is accepted because short Dutch pages are often mistaken for it.
 DUTCH = ("nl", "af")
 
-_LONGEST_GRAM = 3
+_GRAM_SIZES = (1, 2, 3)
 _MAX_LANGUAGES = 1000
 
-# Log chances are added as integers in these units, so that neither the order of addition nor a
-# retried task can turn a tie between two languages into a win.
+# Log chances are added as integers in these units, so that the order of addition cannot turn a
+# tie between two languages into a win.
 _UNITS_PER_NAT = 2**30
 
-# Finding a substring costs as much as its position, so a very long word is read in pieces. Each
-# piece has this many starting positions, and the letters that complete its last grams.
-_PIECE = 64
-_PIECES = rf"(?=(\p{{L}}{{1,{_PIECE + _LONGEST_GRAM - 1}}}+))\p{{L}}{{1,{_PIECE}}}+"
-
 
-def _grams(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by one row per ``gram``, or by one null gram if it has no letters."""
-    others = [name for name in texts.columns if name != "text"]
-    piece, start = F.col("_piece"), F.col("_start")
-    pieces = F.regexp_extract_all(F.lower("text"), F.lit(_PIECES), 1)
-    length = F.coalesce(F.length(piece), F.lit(1))
-    starts = F.sequence(F.lit(1), F.least(length, F.lit(_PIECE)))
-    sizes = F.sequence(F.lit(1), F.least(length - start + 1, F.lit(_LONGEST_GRAM)))
-    return (
-        texts.select(*others, F.explode_outer(pieces).alias("_piece"))
-        .withColumn("_start", F.explode(starts))
-        .withColumn("_size", F.explode(sizes))
-        .select(*others, piece.substr(start, F.col("_size")).alias("gram"))
-    )
+def _letter_grams(text: Column) -> Column:
+    lowered = F.lower(text)
+    patterns = (rf"(?=(\p{{L}}{{{size}}}))\p{{L}}" for size in _GRAM_SIZES)
+    return F.concat(*(F.regexp_extract_all(lowered, F.lit(pattern), 1) for pattern in patterns))
 
 
 class LanguageDetector:
-    """Language profiles learned from a table of ``lang`` and ``text``."""
+    """Language profiles learned from a table of ``lang`` and ``text``.
+
+    A gram's chance in a language is its count there plus one, divided by the language's total
+    count plus the number of distinct grams in all samples.
+    """
 
     def __init__(self, samples: DataFrame):
-        known = samples.select("lang", "text").dropna()
-        counts = materialise(_grams(known).groupBy("lang", "gram").count())
-        seen = counts.where(F.col("gram").isNotNull())
-        in_language = F.sum(F.when(F.col("gram").isNotNull(), F.col("count")).otherwise(0))
-        totals = dict(counts.groupBy("lang").agg(in_language).take(_MAX_LANGUAGES + 1))
+        self._samples = samples.dropna(subset=["lang", "text"])
+
+    @cached_property
+    def _profiles(self) -> tuple[SideTable, dict[str, int]] | None:
+        """Learn, on first use, the gram counts and each language's denominator."""
+        grams = self._samples.select("lang", F.explode_outer(_letter_grams(F.col("text"))).alias("gram"))
+        counts = materialise(grams.groupBy("lang", "gram").agg(F.count("gram").alias("count")))
+        totals = counts.groupBy("lang").sum("count").orderBy("lang").take(_MAX_LANGUAGES + 1)
         if len(totals) > _MAX_LANGUAGES:
             raise ValueError(f"The samples name more than {_MAX_LANGUAGES} languages")
+        seen = counts.dropna()
         n_grams = seen.select("gram").distinct().count()
+        if n_grams == 0:
+            return None
+        return SideTable(seen, "gram"), {language: total + n_grams for language, total in totals}
+
+    def detect(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by its likeliest language, ``lang``, without a shuffle.
 
-        def log_chance(language: str):
-            count = F.sum(F.when(F.col("lang") == language, F.col("count")).otherwise(0))
-            chance = (count + 1) / (totals[language] + n_grams)
-            return F.round(F.log(chance) * _UNITS_PER_NAT).cast("long")
+        Grams found in no sample are skipped, and ``lang`` is null if that leaves none. The first
+        language in sorted order wins a tie.
+        """
+        if self._profiles is None:
+            return texts.withColumn("lang", F.lit(None).cast("string")).drop("text")
+        counts, denominators = self._profiles
+        choose, text = partial(_likeliest, denominators=denominators), F.col("text")
+        detected = counts.with_column(
+            texts, "lang", choose, StringType(), text, keys=_letter_grams(text)
+        )
+        return detected.drop("text")
 
-        self.languages = sorted(totals)
-        chances = F.array(*map(log_chance, self.languages)).cast("array<long>")
-        self._profiles = materialise(seen.groupBy("gram").agg(chances.alias("_chances")))
 
-    def detect(self, texts: DataFrame, row_id: str) -> DataFrame:
-        """Replace ``text`` by its likeliest language, ``lang``; null if none of its grams is known.
+def _likeliest(counts: pa.Table, texts: pa.Array, denominators: Mapping[str, int]) -> pa.Array:
+    """Score each distinct window of three characters once, for the grams that it starts with."""
+    lowered = [f"{text or ''} ".lower() for text in texts.to_pylist()]
+    joined = "".join(lowered) + "  "
+    points = code_points(joined).astype(np.int64)
+    windows, distinct = pd.factorize(points[:-2] << 42 | points[1:-1] << 21 | points[2:])
+    examples = np.empty(len(distinct), np.int64)
+    examples[windows] = np.arange(len(windows))
 
-        ``row_id`` must be unique. Grams are summed in the task that makes them, so one narrow row
-        per text is shuffled.
-        """
-        others = [name for name in texts.columns if name != "text"]
-        if not self.languages:
-            return texts.select(*others, F.lit(None).cast("string").alias("lang"))
-        scored = lookup_join(_grams(texts), self._profiles, ["gram"], row_id=row_id)
-        sums = (F.sum(F.col("_chances")[place]) for place in range(len(self.languages)))
-        totals = scored.groupBy(*others).agg(F.array(*sums).alias("_scores"))
-        best = F.array_position("_scores", F.array_max("_scores")).cast("int")
-        return totals.select(*others, F.element_at(F.lit(self.languages), best).alias("lang"))
+    names = pa.array(list(denominators))
+    grams, evidence = _evidence(counts, names, list(denominators.values()))
+    by_window = 0
+    for size in _GRAM_SIZES:
+        prefixes = pa.array([joined[start : start + size] for start in examples.tolist()])
+        by_window += evidence[:, pc.index_in(prefixes, grams).fill_null(-1).to_numpy()]
+    starts = np.cumsum([0, *map(len, lowered[:-1])])
+    n_known, *scores = (np.add.reduceat(row.take(windows), starts) for row in by_window)
+    return names.take(pa.array(np.argmax(scores, axis=0), mask=n_known == 0))
+
+
+def _evidence(
+    counts: pa.Table, languages: pa.Array, denominators: Sequence[int]
+) -> tuple[pa.Array, np.ndarray]:
+    """Return the grams, and a column for each: a one, then its log chance in every language.
+
+    A last column of zeros stands for the grams that no sample has.
+    """
+    grams = counts["gram"].combine_chunks().dictionary_encode()
+    smoothed = np.ones((len(languages), len(grams.dictionary)))
+    cells = pc.index_in(counts["lang"], languages).to_numpy(), grams.indices.to_numpy()
+    smoothed[cells] += counts["count"].to_numpy()
+    evidence = np.zeros((len(languages) + 1, len(grams.dictionary) + 1), np.int64)
+    evidence[0, :-1] = 1
+    evidence[1:, :-1] = np.rint(np.log(smoothed / np.c_[denominators]) * _UNITS_PER_NAT)
+    return grams.dictionary, evidence

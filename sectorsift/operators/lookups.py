@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from sectorsift.functions.arrow import in_slices, map_arrays
 from sectorsift.session import task_count
 from sectorsift.workspace import materialise
 
@@ -23,23 +24,23 @@ _VALUE_BYTES = 8
 _ROW_BYTES = 32
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
+def _value_bytes(value: str, data_type: DataType) -> str:
+    """Return SQL for about how much memory a value takes."""
     if isinstance(data_type, StructType):
-        return sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+        return " + ".join(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+    content = "0"
     if isinstance(data_type, StringType | BinaryType):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif isinstance(data_type, ArrayType):
-        content = F.array_size(value).cast("long") * _VALUE_BYTES
+        content = f"{_VALUE_BYTES}L * array_size({value})"
         if isinstance(data_type.elementType, StringType):
-            content += F.octet_length(F.array_join(value, ""))
-    else:
-        content = F.lit(0)
-    return F.coalesce(content, F.lit(0)).cast("long") + _VALUE_BYTES
+            content += f" + octet_length(array_join({value}, ''))"
+    return f"{_VALUE_BYTES}L + coalesce({content}, 0)"
 
 
 def _total_bytes(table: DataFrame) -> Column:
-    values = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return F.coalesce(F.sum(values + _ROW_BYTES), F.lit(0))
+    values = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    return F.expr(f"coalesce(sum({_ROW_BYTES} + {values}), 0)")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -90,10 +91,10 @@ class SideTable:
     """
 
     def __init__(self, table: DataFrame, key: str):
-        self._table = table
-        self._key = key
-        context = table.sparkSession.sparkContext
-        self._broadcast = context.broadcast(table.toArrow()) if fits_broadcast(table) else None
+        self._table, self._key, self._broadcast = table, key, None
+        if fits_broadcast(table):
+            context = table.sparkSession.sparkContext
+            self._broadcast = context.broadcast(table.toArrow().sort_by(key).combine_chunks())
 
     @property
     def is_broadcast(self) -> bool:
@@ -108,57 +109,52 @@ class SideTable:
         returns: DataType,
         argument: Column,
         *,
-        key_column: str | None = None,
+        keys: Column | str | None = None,
     ) -> DataFrame:
         """Set column ``name`` to ``function(table, argument)``, computed in Arrow batches.
 
-        The function may count on the entries whose key is an element of ``argument`` or, if
-        ``key_column`` is given, equals that column of ``rows``. Rows are identified by ``row_no``.
-        """
-        broadcast = self._broadcast
-        if broadcast is None:
-            computed = self._in_blocks(rows, function, returns, argument, key_column)
-            return computed.withColumn(name, F.col("_result")).drop("_result")
-
-        def consult_table(batch: pa.Array) -> pa.Array:
-            return function(broadcast.value, batch)
+        The function gets the table sorted by key, with at least the entries that its rows need.
 
-        return rows.withColumn(name, F.arrow_udf(consult_table, returns)(argument))
-
-    def _in_blocks(
-        self,
-        rows: DataFrame,
-        function: Callable[[pa.Table, pa.Array], pa.Array],
-        returns: DataType,
-        argument: Column,
-        key_column: str | None,
-    ) -> DataFrame:
-        columns = rows.columns
-        blocks = _with_block(materialise(rows.withColumn("_argument", argument)), key_column)
-        wanted = F.col(key_column) if key_column else F.explode("_argument")
-        parts = (
-            blocks.select(F.col("_block").alias("_part"), wanted.alias(self._key))
-            .distinct()
-            .join(self._table, self._key)
-        )
+        Args:
+            keys: What a row needs: an array of keys, by default ``argument`` itself, or the name
+                of a column that holds its one key.
+        """
+        broadcast, key, columns = self._broadcast, self._key, rows.columns
+        if broadcast is not None:
+            result = map_arrays(argument, lambda batch: function(broadcast.value, batch), returns)
+            return rows.withColumn(name, result)
+
+        staged = materialise(rows.withColumn("_argument", argument))
+        if isinstance(keys, str):
+            blocks, needed = _with_block_by_key(staged, columns, keys), F.col(keys)
+        else:
+            blocks = _with_block(staged, columns)
+            needed = F.explode("_argument" if keys is None else keys)
+        wanted = blocks.select(F.col("_block").alias("_part"), needed.alias(key)).distinct()
+        parts = wanted.join(self._table, key)
 
         def consult_part(block: pa.Table, part: pa.Table) -> pa.Table:
-            result = function(part, block["_argument"].combine_chunks())
-            return block.select(columns).append_column("_result", result)
+            table = part.sort_by(key).combine_chunks()
+            results = [function(table, batch) for batch in in_slices(block["_argument"].chunks)]
+            return block.select(columns).append_column("_result", pa.chunked_array(results))
 
-        schema = StructType(list(rows.schema)).add("_result", returns)
         pairs = blocks.groupBy("_block").cogroup(parts.groupBy("_part"))
-        return pairs.applyInArrow(consult_part, schema)
+        schema = StructType(list(rows.schema)).add("_result", returns)
+        computed = pairs.applyInArrow(consult_part, schema)
+        return computed.withColumn(name, F.col("_result")).drop("_result")
+
+
+def _with_block(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Deal rows into blocks of bounded size."""
+    n_blocks = math.ceil(rows.agg(_total_bytes(rows)).first()[0] / _BLOCK_BYTES)
+    n_blocks = max(n_blocks, task_count(rows.sparkSession))
+    return rows.withColumn("_block", F.pmod(F.xxhash64(*identity), F.lit(n_blocks)))
 
 
-def _with_block(rows: DataFrame, key_column: str | None) -> DataFrame:
-    """Deal rows into blocks of bounded size, keeping different values of ``key_column`` apart."""
-    draw = F.xxhash64("row_no")
-    if key_column is None:
-        n_blocks = math.ceil(rows.agg(_total_bytes(rows)).first()[0] / _BLOCK_BYTES)
-        n_blocks = max(n_blocks, task_count(rows.sparkSession))
-        return rows.withColumn("_block", F.pmod(draw, F.lit(n_blocks)))
+def _with_block_by_key(rows: DataFrame, identity: Sequence[str], key: str) -> DataFrame:
+    """Deal rows into blocks of bounded size that each hold one value of ``key``."""
     n_blocks = F.ceil(_total_bytes(rows) / _BLOCK_BYTES).alias("_n_blocks")
-    sized = lookup_join(rows, materialise(rows.groupBy(key_column).agg(n_blocks)), [key_column])
-    block = F.xxhash64(key_column, F.pmod(draw, F.col("_n_blocks")))
-    return sized.withColumn("_block", block).drop("_n_blocks")
+    counts = materialise(rows.groupBy(key).agg(n_blocks))
+    drawn = rows.withColumn("_draw", F.xxhash64(*identity))
+    sized = lookup_join(drawn, counts, [key], row_id="_draw")
+    return sized.withColumn("_block", F.xxhash64(key, F.pmod("_draw", "_n_blocks")))

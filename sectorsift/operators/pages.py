@@ -76,17 +76,20 @@ def judge_sites(
         snapshot: The result of ``latest_pages``.
         origins: A table whose ``origin`` column limits the sites to judge.
     """
-    pages = snapshot.where(F.col("html").isNotNull())
-    homes = pages.select(F.col("url").alias("origin"), "html")
+    address = F.col("origin")
+    pages = snapshot.where(F.col("html").isNotNull()).select(F.col("url").alias("origin"), "html")
     if origins is None:
-        homes = homes.where(origin(F.col("origin")) == F.col("origin"))
+        pages = pages.withColumn("is_home", origin(address) == address)
     else:
-        homes = homes.join(origins.select("origin").distinct(), "origin", "left_semi")
-    read = homes.select("origin", text_and_alternate(F.col("html"), languages[0]).alias("page"))
-    sites = materialise(detector.detect(read.select("origin", "page.*"), "origin"))
-
-    reachable = pages.select(F.col("url").alias("href"), F.lit(True).alias("reachable"))
-    sites = salted_join(sites, reachable, ["href"], row_id="origin")
+        homes = origins.select(address).distinct().withColumn("is_home", F.lit(True))
+        pages = pages.join(homes, "origin", "left")
+    # One pass over the HTML reads the home pages and notes which other addresses have a page.
+    content = text_and_alternate(F.when(F.col("is_home"), F.col("html")), languages[0])
+    read = pages.select(address, "is_home", F.inline(F.array(content)))
+    known = materialise(detector.detect(read))
+
+    reachable = known.select(address.alias("href"), F.lit(True).alias("reachable"))
+    sites = salted_join(known.where("is_home"), reachable, ["href"], row_id="origin")
     page_url = F.when(F.col("outcome") == "home", F.col("origin")).when(
         F.col("outcome") == "alternate", F.col("href")
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from sectorsift.session import task_count
 
+_MAX_BANDS = 8192
+
 
 def number_rows(
     rows: DataFrame,
@@ -49,7 +51,7 @@ def number_rows(
 
 
 def _with_quantile(rows: DataFrame, column: str) -> DataFrame:
-    n_bands = 4 * task_count(rows.sparkSession)
+    n_bands = min(4 * task_count(rows.sparkSession), _MAX_BANDS)
     shares = [step / n_bands for step in range(1, n_bands)]
     cuts = sorted(set(rows.approxQuantile(column, shares, 0.25 / n_bands))) or [0.0]
     splits = [-math.inf, *cuts, math.inf]

@@ -6,7 +6,6 @@ to unit length. A vocabulary is a table of ``term``, its ``feature`` number and
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,7 +103,6 @@ class TfidfVectoriser:
 
 
 def _weigh_terms(vocabulary: pa.Table, documents: pa.ListArray) -> pa.Array:
-    vocabulary = vocabulary.take(pc.sort_indices(vocabulary["feature"]))
     owners, entries, counts = vectors.count_known(documents, vocabulary["term"])
     values = (1 + np.log(counts)) * vocabulary["idf"].to_numpy()[entries]
     norms = np.sqrt(np.bincount(owners, values * values))

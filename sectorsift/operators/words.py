@@ -49,7 +49,8 @@ class Lemmatiser:
 
 
 def _join_lemmas(lexicon: pa.Table, texts: pa.ListArray) -> pa.Array:
-    lemmas = lexicon["lemma"].combine_chunks().take(pc.index_in(texts.values, lexicon["form"]))
-    replaced = pc.coalesce(lemmas, texts.values)
-    rebuilt = pa.ListArray.from_arrays(texts.offsets, replaced)
+    forms = texts.flatten()
+    lemmas = lexicon["lemma"].combine_chunks().take(pc.index_in(forms, lexicon["form"]))
+    offsets = pc.subtract(texts.offsets, texts.offsets[0])
+    rebuilt = pa.ListArray.from_arrays(offsets, pc.coalesce(lemmas, forms))
     return pc.if_else(texts.is_valid(), pc.binary_join(rebuilt, " "), None)

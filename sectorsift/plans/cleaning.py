@@ -174,7 +174,7 @@ def run_cleaning(
     """Clean a stored corpus and write it by batch.
 
     Args:
-        source: The folder of shards to clean.
+        source: The folder of shards to clean. A harvest's ``line_no`` becomes ``row_no``.
         output: Where to write them; by default they are replaced in ``source``.
         backup: Where to copy ``source`` before anything is changed.
         schema: The columns of ``source``; by default all that its files have.
@@ -189,6 +189,8 @@ def run_cleaning(
         warnings.warn(doubt, stacklevel=2)
     if backup:
         shards.back_up(rows, backup)
+    if "row_no" not in rows.columns:
+        rows = rows.withColumnRenamed("line_no", "row_no")
     cleaned = clean(rows, steps, resources)
     if steps.attach_codes or steps.deduplicate or steps.lemmatize:
         cleaned = shards.by_batch(cleaned)

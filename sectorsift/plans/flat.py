@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorsift.functions import codes
@@ -12,6 +12,7 @@ from sectorsift.operators.embeddings import Embedder
 from sectorsift.operators.subwords import MODEL_LIMIT, encode_texts
 from sectorsift.session import task_count
 from sectorsift.sources import filesystem
+from sectorsift.sources.resources import Resources
 from sectorsift.sources.shards import read_shards
 from sectorsift.sources.tables import store
 from sectorsift.workspace import materialise
@@ -41,7 +42,7 @@ class FlatExperiment:
 
 
 def run_flat_experiment(
-    spark: SparkSession, settings: FlatExperiment, embedder: Embedder, network: Network = Network()
+    settings: FlatExperiment, resources: Resources, network: Network = Network()
 ) -> DataFrame:
     """Train on 70% of the labelled rows, and measure on validation and test rows apart.
 
@@ -50,6 +51,7 @@ def run_flat_experiment(
     Returns:
         Each row's repaired ``code``, its ``split`` and, if it was held out, the ``predicted`` code.
     """
+    spark = resources.spark
     filesystem.require(spark, settings.model_folder, "model folder")
     filesystem.require(spark, settings.log_folder, "log folder")
     stored = read_shards(spark, settings.corpus, _NEEDED_COLUMNS)
@@ -61,13 +63,15 @@ def run_flat_experiment(
 
     sizes = sampling.train_validation_test_sizes(rows.count())
     split = sampling.split_rows(rows, sizes, settings.seed)
-    embedded = materialise(embedder.embed(split.repartition(task_count(spark), "row_no")))
+    embedded = materialise(resources.embedder.embed(split.repartition(task_count(spark), "row_no")))
     outcomes = embedded.withColumn("predicted", F.lit(None).cast("string"))
     if sizes["train"]:
         training = embedded.where(F.col("split") == "train")
-        FlatClassifier.fit(training, labels.label_dictionary(rows), network).save(settings.model_folder)
+        model = FlatClassifier.fit(training, labels.label_dictionary(rows), network, settings.seed)
+        model.save(settings.model_folder)
+        reloaded = FlatClassifier.load(spark, settings.model_folder)
         held_out = F.col("split").isin("validation", "test")
-        predicted = FlatClassifier.load(spark, settings.model_folder).predict(embedded.where(held_out))
+        predicted = reloaded.predict(embedded.where(held_out))
         outcomes = predicted.unionByName(outcomes.where(~held_out), allowMissingColumns=True)
 
     code = codes.repair_digits(F.col("code")).alias("code")
@@ -91,7 +95,7 @@ def train_and_score(
     if dictionary.isEmpty():
         nothing = {"label_id": F.lit(None).cast("int"), "predicted": F.lit(None).cast("string")}
         return embedded.drop("embedding").withColumns(nothing)
-    FlatClassifier.fit(labels.labelled(embedded), dictionary, network).save(model_folder)
+    FlatClassifier.fit(labels.labelled(embedded), dictionary, network, SEED).save(model_folder)
     return FlatClassifier.load(corpus.sparkSession, model_folder).predict(embedded)
 
 

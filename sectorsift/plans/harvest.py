@@ -47,21 +47,19 @@ class HarvestSettings:
 
 
 def choose_pages(
-    lines: DataFrame, snapshot: DataFrame, samples: DataFrame, languages: tuple[str, ...] = DUTCH
+    lines: DataFrame,
+    snapshot: DataFrame,
+    detector: LanguageDetector,
+    languages: tuple[str, ...] = DUTCH,
 ) -> DataFrame:
     """Replace each line's ``url`` by its ``outcome`` and the ``page_url`` that it yields."""
-    detector = LanguageDetector(samples)
     sites = pages.judge_sites(snapshot, detector, pages.with_origin(lines), languages)
     return pages.line_outcomes(lines, sites)
 
 
-def run_harvest(settings: HarvestSettings, fetches: DataFrame, samples: DataFrame) -> None:
+def run_harvest(settings: HarvestSettings, fetches: DataFrame, detector: LanguageDetector) -> None:
     """Write a shard and an audit row for every pending batch, replacing any that it had.
 
-    Args:
-        fetches: The log of HTTP answers.
-        samples: Texts of known language.
-
     Raises:
         OSError: Before any work, if the list is missing or a folder cannot be written; and after
             it, if a batch could not be stored or uploaded.
@@ -78,10 +76,13 @@ def run_harvest(settings: HarvestSettings, fetches: DataFrame, samples: DataFram
     lines = lines.where(batch_id > settings.last_completed_batch)
     if settings.last_batch is not None:
         lines = lines.where(batch_id <= settings.last_batch)
+    lines = materialise(lines)
+    if lines.isEmpty():
+        return
 
     # Addresses stand in for the pages until the last join, so the HTML is moved only there.
     snapshot = pages.latest_pages(fetches)
-    chosen = materialise(choose_pages(materialise(lines), snapshot, samples, settings.languages))
+    chosen = materialise(choose_pages(lines, snapshot, detector, settings.languages))
     shared = materialise(pages.share_last_page(chosen, "page_url", "line_no"))
     harvested = pages.look_up_pages(shared, snapshot, "page_url").select(
         "line_no", "entity_id", "html", F.lit(run_no).alias("written_by"), batch_id

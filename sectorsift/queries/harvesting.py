@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from sectorsift.functions import markup
 from sectorsift.operators import pages
-from sectorsift.operators.language import DUTCH, LanguageDetector
+from sectorsift.operators.language import DUTCH
 from sectorsift.plans.harvest import HarvestSettings, choose_pages, read_harvest, run_harvest
 from sectorsift.plans.publishing import audit_table, publish_batches
 from sectorsift.sources.csv_lists import read_url_list, write_list
+from sectorsift.sources.resources import Resources
 from sectorsift.sources.tables import load, load_spread
 from sectorsift.workspace import new_folder
 
@@ -47,10 +48,13 @@ def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_spread(spark, data_dir, "fetches").where(F.col("html").isNotNull())
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _bodies(spark, data_dir).select("fetch_id", markup.page_text(F.col("html")).alias("text"))
+
+
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract all readable text from each fetched body."""
-    text = markup.page_text(F.col("html")).alias("text")
-    return _bodies(spark, data_dir).select("fetch_id", text).distinct()
+    return _texts(spark, data_dir).distinct()
 
 
 def alternate_link(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +65,7 @@ def alternate_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the language of each fetched body, and tell whether it passes for Dutch."""
-    detector = LanguageDetector(load_spread(spark, data_dir, "language_samples"))
-    detected = detector.detect(page_text(spark, data_dir), "fetch_id")
+    detected = Resources(spark, data_dir).language_detector.detect(_texts(spark, data_dir)).distinct()
     return detected.withColumn("accepted", F.coalesce(F.col("lang").isin(*DUTCH), F.lit(False)))
 
 
@@ -71,7 +74,7 @@ def site_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return choose_pages(
         load(spark, data_dir, "company_urls"),
         pages.latest_pages(load(spark, data_dir, "fetches")),
-        load_spread(spark, data_dir, "language_samples"),
+        Resources(spark, data_dir).language_detector,
     )
 
 
@@ -83,8 +86,7 @@ def merge_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the harvest on the whole URL list, and return the shards that it stored."""
     settings = HarvestSettings(export_url_list(spark, data_dir), new_folder(spark, "harvest"))
-    samples = load_spread(spark, data_dir, "language_samples")
-    run_harvest(settings, load(spark, data_dir, "fetches"), samples)
+    run_harvest(settings, load(spark, data_dir, "fetches"), Resources(spark, data_dir).language_detector)
     return read_harvest(spark, settings.output).drop("written_by")
 
 

@@ -105,7 +105,7 @@ def flat_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     make_folder(spark, model_folder)
     make_folder(spark, log_folder)
     settings = FlatExperiment(store_as_shards(spark, data_dir, "corpus"), model_folder, log_folder)
-    return run_flat_experiment(spark, settings, Resources(spark, data_dir).embedder)
+    return run_flat_experiment(settings, Resources(spark, data_dir))
 
 
 def flat_predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,27 +6,41 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorsift.operators.embeddings import Embedder
+from sectorsift.operators.language import LanguageDetector
 from sectorsift.operators.words import Lemmatiser
-from sectorsift.sources.tables import load
+from sectorsift.sources.filesystem import exists
+from sectorsift.sources.tables import load, load_spread, table_path
 from sectorsift.sources.term_lists import TermLists
 
 
 @dataclass(frozen=True)
 class Resources:
-    """The lists, lexicon and word vectors in a folder of standard tables."""
+    """The lists, language samples, lexicon and word vectors in a folder of standard tables."""
 
     spark: SparkSession
-    data_dir: str
+    data_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """Return the standard table ``name``."""
+        if not self._has(name):
+            raise FileNotFoundError(f"This job needs a data folder with the table {name}")
         return load(self.spark, self.data_dir, name)
 
+    def _has(self, name: str) -> bool:
+        return bool(self.data_dir) and exists(self.spark, table_path(self.data_dir, name))
+
     @cached_property
     def terms(self) -> TermLists:
-        """Return the stop words and boilerplate terms."""
+        """Return the stop words and boilerplate terms: the folder's own, or else Dutch ones."""
+        if not self._has("term_lists"):
+            return TermLists.dutch()
         return TermLists.from_table(self.table("term_lists"))
 
+    @cached_property
+    def language_detector(self) -> LanguageDetector:
+        """Return a detector that has learned from the language samples."""
+        return LanguageDetector(load_spread(self.spark, self.data_dir, "language_samples"))
+
     @cached_property
     def lemmatiser(self) -> Lemmatiser:
         """Return a lemmatiser on the lexicon."""

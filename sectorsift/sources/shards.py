@@ -1,6 +1,7 @@
 """Stored corpora and harvests: one shard, a subfolder ``batch_id=<n>``, for each batch."""
 
 import logging
+import re
 from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ _log = logging.getLogger(__name__)
 
 _SHARD_PREFIX = "batch_id="
 
+# Spark reads paths as patterns, so these characters must be escaped in file names.
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def stored_batches(spark: SparkSession, folder: str) -> list[int]:
     """Return the numbers of the shards in ``folder``, from their names alone."""
@@ -37,8 +41,8 @@ def read_shards(spark: SparkSession, folder: str, schema: str | None = None) ->
     if filesystem.is_file(spark, folder):
         return reader.parquet(folder)
     names, _ = filesystem.list_folder(spark, folder)
-    if files := [f"{folder}/{name}" for name in names if name.endswith(".parquet")]:
-        return reader.parquet(*files)
+    if files := [_GLOB_CHARACTER.sub(r"\\\g<0>", n) for n in names if n.endswith(".parquet")]:
+        return reader.parquet(*(f"{folder}/{file}" for file in files))
     if shards := [f"{folder}/{_SHARD_PREFIX}{batch}" for batch in stored_batches(spark, folder)]:
         rows = reader.option("basePath", folder).parquet(*shards)
         return rows.withColumn("batch_id", F.col("batch_id").cast("long"))

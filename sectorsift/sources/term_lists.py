@@ -2,9 +2,12 @@
 
 from dataclasses import dataclass, fields
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.sources.dutch_terms import COOKIE_TERMS, COPYRIGHT_TERMS, SCRIPT_TERMS
+
 # The lists are kept by hand and become constants in the query plan.
 _MAX_TERMS = 100_000
 
@@ -28,6 +31,12 @@ class TermLists:
             raise ValueError(f"The term lists have more than {_MAX_TERMS} entries")
         return cls(*(tuple(e.term for e in entries if e.list_name == name) for name in names))
 
+    @classmethod
+    def dutch(cls) -> "TermLists":
+        """Return Spark's Dutch stop words and the built-in boilerplate terms."""
+        stop = StopWordsRemover.loadDefaultStopWords("dutch")
+        return cls(*map(tuple, [stop, COOKIE_TERMS, COPYRIGHT_TERMS, SCRIPT_TERMS]))
+
     def boilerplate(self, with_script: bool = True) -> tuple[str, ...]:
         """Return the boilerplate terms in the order in which they are removed."""
         return self.cookie + self.copyright + (self.script if with_script else ())

@@ -26,14 +26,14 @@ class HarvestStream:
         coverage: Per delivery, the share of lines that gave a page.
     """
 
-    def __init__(self, folder: str, fetches: DataFrame, samples: DataFrame):
+    def __init__(self, folder: str, fetches: DataFrame, detector: LanguageDetector):
         self._spark, self._folder = fetches.sparkSession, folder
         columns = "entity_id long, n_lines long, line_no long, html string"
         self.companies = UpsertTable(self._spark, f"{folder}/companies", columns, _merge_companies)
         self.coverage = AppendTable(self._spark, f"{folder}/coverage", _COVERAGE_COLUMNS)
         # The fetches are fixed, so sites are judged once rather than for every delivery.
         self._snapshot = materialise(pages.latest_pages(fetches))
-        self._sites = materialise(pages.judge_sites(self._snapshot, LanguageDetector(samples)))
+        self._sites = materialise(pages.judge_sites(self._snapshot, detector))
 
     def catch_up(self, inbox: str) -> None:
         """Process the lists that have arrived."""
