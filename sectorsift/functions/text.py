@@ -1,5 +1,6 @@
 """Normalising and tokenising text. Everything here stays in the JVM, and null gives null."""
 
+import json
 import string
 from collections.abc import Callable, Collection, Mapping, Sequence
 
@@ -33,6 +34,11 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def _string_array(values: Sequence[str]) -> Column:
+    """Return a constant array, handing it to the JVM in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often the lambdas inside ``use`` refer to it."""
     return F.transform(F.array(value), use)[0]
@@ -96,8 +102,8 @@ def remove_terms(text: Column, unwanted: Sequence[str]) -> Column:
     """
     if not unwanted:
         return text
-    entries = F.lit(list(unwanted))
-    first_words = F.lit(sorted({term.partition(" ")[0] for term in unwanted}))
+    entries = _string_array(unwanted)
+    first_words = _string_array(sorted({term.partition(" ")[0] for term in unwanted}))
     space = F.lit(" ")
 
     def one_pass(current: Column, term: Column) -> Column:

@@ -26,8 +26,8 @@ class Network:
         max_iterations: The most passes over the training rows.
     """
 
-    hidden_units: int = 64
-    max_iterations: int = 40
+    hidden_units: int = 32
+    max_iterations: int = 25
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,9 @@ PERCENTILES = (5, 25, 50, 75, 95, 99)
 # A sketch of 2^15 registers has a standard error of 0.6%.
 _SKETCH_BITS = 15
 
+# The largest 21-bit number, which is no character's code point.
+_END_OF_TEXT = 2**21 - 1
+
 
 def vocabulary_sizes(rows: DataFrame, group: str) -> DataFrame:
     """Estimate the distinct terms and texts of each ``group``, and of ``all`` groups together.
@@ -72,21 +75,22 @@ def _common_grams(batches: Iterator[pa.RecordBatch], error: float) -> Iterator[p
     """Grow grams a character at a time, extending only those that are still common."""
     for batch in in_slices(batches):
         sources = batch["source"].to_pylist()
-        joined, lengths = "".join(sources), [len(source) for source in sources]
-        points = code_points(joined)
-        owners, ends = np.repeat(np.arange(len(sources)), lengths), np.cumsum(lengths)
-        starts, grams = np.arange(len(points)), np.zeros(len(points), np.int64)
+        joined = "".join(source + " " for source in sources)
+        points = code_points(joined).astype(np.int64)
+        lengths = np.array([len(source) + 1 for source in sources])
+        points[lengths.cumsum() - 1] = _END_OF_TEXT
+        owners = np.repeat(np.arange(len(sources), dtype=np.int32), lengths)
+        starts, grams = np.arange(len(points), dtype=np.int32), 0
         for size in range(1, LONGEST_GRAM + 1):
-            fits = starts + size <= ends[owners[starts]]
-            starts = starts[fits]
-            grams, distinct = pd.factorize(grams[fits] << 21 | points[starts + size - 1])
-            holders = pd.unique(grams * len(sources) + owners[starts]) // len(sources)
-            counts = np.bincount(holders, minlength=len(distinct))
-            is_common = counts > error * len(sources)
+            grams, distinct = pd.factorize(grams << 21 | points[size - 1 :].take(starts))
+            pairs = np.sort(grams << 32 | owners)
+            counts = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32)
+            is_common = (counts > error * len(sources)) & (distinct & _END_OF_TEXT != _END_OF_TEXT)
             if size >= SHORTEST_GRAM:
-                examples = np.empty(len(distinct), np.int64)
+                examples = np.empty(len(distinct), np.int32)
                 examples[grams] = starts
-                spelled = [joined[start : start + size] for start in examples[is_common]]
+                spelled = [joined[start : start + size] for start in examples[is_common].tolist()]
                 columns = {"gram": pa.array(spelled, pa.string()), "n": counts[is_common]}
                 yield pa.record_batch(columns)
-            starts, grams = starts[is_common[grams]], grams[is_common[grams]]
+            grows = is_common.take(grams)
+            starts, grams, owners = starts[grows], grams[grows], owners[grows]
