@@ -19,7 +19,7 @@ from sectorsift.plans.variants import VARIANTS, VariantStore
 from sectorsift.session import build_session
 from sectorsift.sources import adoption, csv_lists, shards
 from sectorsift.sources.resources import Resources
-from sectorsift.sources.tables import SCHEMAS, store
+from sectorsift.sources.tables import SCHEMAS, spread, store
 from sectorsift.streaming import corpus as corpus_streams
 from sectorsift.streaming import crawl as crawl_streams
 
@@ -41,7 +41,7 @@ _PATHS = {
 
 
 def _corpus(spark: SparkSession, args: Namespace) -> DataFrame:
-    return shards.read_shards(spark, args.corpus, SCHEMAS["corpus"])
+    return spread(shards.read_shards(spark, args.corpus, SCHEMAS["corpus"]), args.corpus)
 
 
 def _cascade(spark: SparkSession, args: Namespace) -> Cascade:
@@ -106,7 +106,8 @@ def experiment(spark: SparkSession, args: Namespace) -> None:
 
 def sweep(spark: SparkSession, args: Namespace) -> None:
     """Run every combination of the given options that has not been run yet."""
-    grid, load_variant = read_settings(args, experiments.Grid), VariantStore(spark, args.variants).load
+    grid = read_settings(args, experiments.Grid)
+    load_variant = VariantStore(spark, args.variants).load
     results = experiments.ExperimentStore(spark, args.results)
     experiments.run_sweep(grid, load_variant, Resources(spark, args.data), results)
 
@@ -133,12 +134,14 @@ def flat_experiment(spark: SparkSession, args: Namespace) -> None:
 def flat_predict(spark: SparkSession, args: Namespace) -> None:
     """Score a corpus with a saved flat classifier."""
     model = FlatClassifier.load(spark, args.models)
-    store(model.predict(Resources(spark, args.data).embedder.embed(_corpus(spark, args))), args.output)
+    embedded = Resources(spark, args.data).embedder.embed(_corpus(spark, args))
+    store(model.predict(embedded), args.output)
 
 
 def export_subwords(spark: SparkSession, args: Namespace) -> None:
     """Write a corpus as the training set of a transformer."""
-    flat.export_subwords(_corpus(spark, args), args.output, args.tokenizer, args.pad_id)
+    corpus = _corpus(spark, args)
+    flat.export_subwords(corpus, args.output, args.tokenizer, args.pad_id, split=args.split)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -153,7 +156,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         case "coverage":
             job = crawl_streams.CoverageStream(spark, folder)
         case "clean":
-            job = corpus_streams.CleaningStream(folder, read_settings(args, CleaningSteps), resources)
+            steps = read_settings(args, CleaningSteps)
+            job = corpus_streams.CleaningStream(folder, steps, resources)
         case "deduplicate":
             job = corpus_streams.DeduplicationStream(spark, folder)
         case "classify":
@@ -200,9 +204,9 @@ def build_parser() -> ArgumentParser:
     command(classify_sites, "data url_list output", takes="models run_id")
     command(flat_experiment, "data", flat.FlatExperiment, Network)
     command(flat_predict, "data corpus models output")
-    command(export_subwords, "corpus tokenizer output").add_argument(
-        "--pad-id", type=int, required=True, help="the id that fills short rows"
-    )
+    options = command(export_subwords, "corpus tokenizer output")
+    options.add_argument("--pad-id", type=int, required=True, help="the id that fills short rows")
+    options.add_argument("--split", action="store_true", help="divide the rows 70/15/15")
     command(stream, "inbox output", CleaningSteps, takes="data models run_id").add_argument(
         "job", choices=["harvest", "snapshot", "coverage", "clean", "deduplicate", "classify"]
     )

@@ -24,7 +24,9 @@ def in_slices[Batch: (pa.Array, pa.RecordBatch)](
             yield batch.slice(first, n_rows)
 
 
-def map_arrays(values: Column, convert: Callable[[pa.Array], pa.Array], returns: DataType) -> Column:
+def map_arrays(
+    values: Column, convert: Callable[[pa.Array], pa.Array], returns: DataType
+) -> Column:
     """Apply a vectorised function to a column, in Arrow batches of moderate size."""
 
     def convert_arrays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

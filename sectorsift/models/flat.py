@@ -61,12 +61,12 @@ class FlatClassifier:
         return cls(Pipeline(stages=[scaler, perceptron]).fit(encoded), dictionary)
 
     def save(self, folder: str) -> None:
-        """Write the network and its dictionary, replacing a model saved there before."""
+        """Write the network and its dictionary to a folder that holds no model yet."""
         run_together(
             self.dictionary.sparkSession,
             [
-                lambda: self.network.write().overwrite().save(f"{folder}/network"),
-                lambda: self.dictionary.write.mode("overwrite").parquet(f"{folder}/labels"),
+                lambda: self.network.save(f"{folder}/network"),
+                lambda: self.dictionary.write.parquet(f"{folder}/labels"),
             ],
         )
 

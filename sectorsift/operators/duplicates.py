@@ -71,7 +71,7 @@ def review_list(prints: DataFrame, id_lists: DataFrame, min_rows: int = LARGE_GR
 
 
 def judge_groups(prints: DataFrame, id_lists: DataFrame, large: int = LARGE_GROUP) -> DataFrame:
-    """Decide who owns each page, returning every row with its ``rule`` and whether it is ``marked``.
+    """Decide who owns each page, adding the ``rule`` applied and whether a row is ``marked``.
 
     A group gets the first rule that applies:
 
@@ -166,7 +166,7 @@ def flag_policies(
 
 
 def compare_policies(flagged: DataFrame, policies: Sequence[Policy], group: str) -> DataFrame:
-    """Count what each ``policy`` leaves of every ``group``, given the result of ``flag_policies``."""
+    """Count what each ``policy`` leaves of every ``group`` in a result of ``flag_policies``."""
     verdicts = (
         F.struct(F.lit(policy.value).alias("policy"), F.col(f"survives_{policy}").alias("kept"))
         for policy in policies

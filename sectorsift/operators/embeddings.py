@@ -33,7 +33,8 @@ class Embedder:
     def embed(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_known`` words and their mean ``embedding``, zeros for none."""
         average = partial(_average_words, dimensions=self.dimensions)
-        averaged = self._vectors.with_column(documents, "_mean", average, _MEAN, words(F.col("text")))
+        found = words(F.col("text"))
+        averaged = self._vectors.with_column(documents, "_mean", average, _MEAN, found)
         return averaged.select("*", "_mean.*").drop("text", "_mean")
 
     def transform(self, documents: DataFrame) -> DataFrame:

@@ -35,8 +35,10 @@ def vocabulary_sizes(rows: DataFrame, group: str) -> DataFrame:
         F.hll_sketch_agg("term", _SKETCH_BITS).alias("terms"),
         F.hll_sketch_agg(F.when(is_first, F.col("hash")), _SKETCH_BITS).alias("texts"),
     )
+    nothing = rows.sparkSession.range(1).select(F.lit("all").alias(group), F.lit(0).alias("n_rows"))
     return (
         sketches.withColumn(group, F.explode(F.array(group, F.lit("all"))))
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy(group)
         .agg(
             F.sum("n_rows").alias("n_rows"),

@@ -82,6 +82,18 @@ def sampling_losses(rows: DataFrame, kept: Column, by: Sequence[str] = ()) -> Da
     )
 
 
+def losses_by_root(losses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total ``sampling_losses`` per top-level class, with the lost codes and the rows they had."""
+    lost = F.col("lost")
+    return losses.groupBy(*by, codes.root(F.col("code")).alias("root")).agg(
+        F.sum("n_before").alias("n_before"),
+        F.sum("n_after").alias("n_after"),
+        F.count("*").alias("n_codes"),
+        F.count_if(lost).alias("n_lost_codes"),
+        F.sum(F.when(lost, F.col("n_before")).otherwise(0)).alias("n_lost_rows"),
+    )
+
+
 def label_dictionary(rows: DataFrame) -> DataFrame:
     """Number the distinct codes from 0 in sorted order: ``code``, ``label_id``, materialised."""
     distinct = materialise(labelled(rows).select("code").distinct())

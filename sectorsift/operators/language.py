@@ -45,7 +45,8 @@ class LanguageDetector:
     @cached_property
     def _profiles(self) -> tuple[SideTable, dict[str, int]] | None:
         """Learn, on first use, the gram counts and each language's denominator."""
-        grams = self._samples.select("lang", F.explode_outer(_letter_grams(F.col("text"))).alias("gram"))
+        gram = F.explode_outer(_letter_grams(F.col("text")))
+        grams = self._samples.select("lang", gram.alias("gram"))
         counts = materialise(grams.groupBy("lang", "gram").agg(F.count("gram").alias("count")))
         totals = counts.groupBy("lang").sum("count").orderBy("lang").take(_MAX_LANGUAGES + 1)
         if len(totals) > _MAX_LANGUAGES:

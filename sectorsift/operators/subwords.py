@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.operators.lookups import lookup_join
 from sectorsift.workspace import materialise
 
 MODEL_LIMIT = 512
@@ -15,10 +16,8 @@ MODEL_LIMIT = 512
 _MAX_TOKENIZER_BYTES = 64 * 2**20
 
 
-def encode_texts(
-    rows: DataFrame, tokenizer_file: str, pad_id: int, max_length: int = MODEL_LIMIT
-) -> DataFrame:
-    """Replace ``text`` by ``input_ids`` and ``attention_mask``, padded to the longest row.
+def encode_texts(rows: DataFrame, tokenizer_file: str, max_length: int = MODEL_LIMIT) -> DataFrame:
+    """Replace ``text`` by its ``input_ids``.
 
     Args:
         tokenizer_file: A file in the JSON format of the ``tokenizers`` package, which executors
@@ -47,9 +46,19 @@ def encode_texts(
             yield pa.array([text.ids[:max_length] for text in encoded], pa.list_(pa.int32()))
 
     ids = F.arrow_udf(subword_ids, "array<int>")("text")
-    unpadded = materialise(rows.withColumn("input_ids", ids).drop("text"))
+    return rows.withColumn("input_ids", ids).drop("text")
+
+
+def pad(rows: DataFrame, pad_id: int, by: str | None = None) -> DataFrame:
+    """Pad ``input_ids`` to the longest of all rows, or of each group ``by``, and add the mask."""
     length = F.array_size("input_ids")
-    missing = (unpadded.agg(F.max(length)).first()[0] or 0) - length
+    rows = materialise(rows)
+    if by is None:
+        rows = rows.withColumn("_longest", rows.agg(F.max(length)).scalar())
+    else:
+        longest = rows.groupBy(by).agg(F.max(length).alias("_longest"))
+        rows = lookup_join(rows, materialise(longest), [by])
+    missing = F.col("_longest") - length
     mask = F.concat(F.array_repeat(F.lit(1), length), F.array_repeat(F.lit(0), missing))
     padded = F.concat("input_ids", F.array_repeat(F.lit(pad_id), missing))
-    return unpadded.withColumns({"input_ids": padded, "attention_mask": mask})
+    return rows.withColumns({"input_ids": padded, "attention_mask": mask}).drop("_longest")

@@ -84,7 +84,8 @@ def characteristic_terms(weights: DataFrame, group: str, count: int = 10) -> Dat
     scores = weights.groupBy(group, "term").agg(F.sum("weight").alias("score"))
     # Rounding keeps the order of addition from deciding between equal scores.
     best_first = Window.partitionBy(group).orderBy(F.round("score", 9).desc(), "term")
-    ranked = scores.select(group, F.row_number().over(best_first).alias("term_rank"), "term", "score")
+    term_rank = F.row_number().over(best_first).alias("term_rank")
+    ranked = scores.select(group, term_rank, "term", "score")
     return ranked.where(F.col("term_rank") <= count)
 
 

@@ -10,7 +10,7 @@ from typing import get_args, get_origin
 
 def add_settings(parser: ArgumentParser, settings_class: type) -> None:
     """Add an option for each field of a dataclass, described by its line in the docstring."""
-    descriptions = dict(re.findall(r"^ +(\w+): (.+)$", inspect.getdoc(settings_class), re.MULTILINE))
+    descriptions = dict(re.findall(r"(?m)^ +(\w+): (.+)$", inspect.getdoc(settings_class)))
     for field in fields(settings_class):
         kind = get_args(field.type)[0] if isinstance(field.type, UnionType) else field.type
         if kind is bool:

@@ -2,19 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorsift.functions import codes
 from sectorsift.models.flat import FlatClassifier, Network
-from sectorsift.operators import labels, metrics, sampling
+from sectorsift.operators import labels, metrics, sampling, subwords
 from sectorsift.operators.embeddings import Embedder
-from sectorsift.operators.subwords import MODEL_LIMIT, encode_texts
-from sectorsift.session import task_count
 from sectorsift.sources import filesystem
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.shards import read_shards
-from sectorsift.sources.tables import store
+from sectorsift.sources.tables import spread, store
 from sectorsift.workspace import materialise
 
 SEED = 36
@@ -28,7 +26,7 @@ class FlatExperiment:
 
     Attributes:
         corpus: The folder of Parquet shards to learn from.
-        model_folder: An existing folder for the model.
+        model_folder: An existing folder for the model, not yet holding one.
         log_folder: An existing folder for the predictions and metrics.
         seed: The seed of the sample and the split.
         median_multiplier: Cap every code at this many times the median class size.
@@ -51,38 +49,41 @@ def run_flat_experiment(
     Returns:
         Each row's repaired ``code``, its ``split`` and, if it was held out, the ``predicted`` code.
     """
-    spark = resources.spark
+    spark, log_folder = resources.spark, settings.log_folder
     filesystem.require(spark, settings.model_folder, "model folder")
-    filesystem.require(spark, settings.log_folder, "log folder")
-    stored = read_shards(spark, settings.corpus, _NEEDED_COLUMNS)
-    rows = labels.labelled(stored).select("row_no", "code", "text")
-    if settings.median_multiplier:
-        cap = labels.median_cap(rows, "code", settings.median_multiplier)
-        capped = sampling.cap_groups(rows, "code", cap, settings.seed)
-        rows = capped.where("kept").select(*rows.columns)
-
+    filesystem.require(spark, log_folder, "log folder")
+    filesystem.require_new(spark, f"{log_folder}/predictions", "table of predictions")
+    rows = _labelled_rows(spark, settings)
     sizes = sampling.train_validation_test_sizes(rows.count())
     split = sampling.split_rows(rows, sizes, settings.seed)
-    embedded = materialise(resources.embedder.embed(split.repartition(task_count(spark), "row_no")))
+    embedded = materialise(resources.embedder.embed(spread(split, settings.corpus)))
+
     outcomes = embedded.withColumn("predicted", F.lit(None).cast("string"))
     if sizes["train"]:
         training = embedded.where(F.col("split") == "train")
         model = FlatClassifier.fit(training, labels.label_dictionary(rows), network, settings.seed)
         model.save(settings.model_folder)
-        reloaded = FlatClassifier.load(spark, settings.model_folder)
         held_out = F.col("split").isin("validation", "test")
-        predicted = reloaded.predict(embedded.where(held_out))
-        outcomes = predicted.unionByName(outcomes.where(~held_out), allowMissingColumns=True)
+        scored = FlatClassifier.load(spark, settings.model_folder).predict(embedded.where(held_out))
+        outcomes = scored.unionByName(outcomes.where(~held_out), allowMissingColumns=True)
 
     code = codes.repair_digits(F.col("code")).alias("code")
-    predictions = store(
-        outcomes.select("row_no", code, "split", "predicted"), f"{settings.log_folder}/predictions"
-    )
+    outcomes = outcomes.select("row_no", code, "split", "predicted")
+    predictions = store(outcomes, f"{log_folder}/predictions")
     answers = metrics.count_answers(predictions, ["split"])
-    store(metrics.depth_metrics(answers, ["split"]), f"{settings.log_folder}/metrics")
+    store(metrics.depth_metrics(answers, ["split"]), f"{log_folder}/metrics")
     return predictions
 
 
+def _labelled_rows(spark: SparkSession, settings: FlatExperiment) -> DataFrame:
+    stored = read_shards(spark, settings.corpus, _NEEDED_COLUMNS)
+    rows = labels.labelled(stored).select("row_no", "code", "text")
+    if not settings.median_multiplier:
+        return rows
+    cap = labels.median_cap(rows, "code", settings.median_multiplier)
+    return sampling.cap_groups(rows, "code", cap, settings.seed).where("kept").select(rows.columns)
+
+
 def train_and_score(
     corpus: DataFrame, embedder: Embedder, model_folder: str, network: Network = Network()
 ) -> DataFrame:
@@ -100,14 +101,17 @@ def train_and_score(
 
 
 def export_subwords(
-    corpus: DataFrame, folder: str, tokenizer_file: str, pad_id: int, max_length: int = MODEL_LIMIT
+    corpus: DataFrame, folder: str, tokenizer_file: str, pad_id: int, *, split: bool = False
 ) -> DataFrame:
     """Write the labelled rows as a transformer's training set, and return it as stored.
 
     ``folder`` gets ``examples``, with subword ids, masks and class numbers, and their ``labels``.
+    With ``split``, rows are divided as in a flat experiment and each ``split`` is padded by itself.
     """
     rows = labels.labelled(corpus).select("row_no", "code", "text")
     dictionary = store(labels.label_dictionary(rows), f"{folder}/labels")
-    encoded = labels.encode_labels(encode_texts(rows, tokenizer_file, pad_id, max_length), dictionary)
-    examples = encoded.select("row_no", "input_ids", "attention_mask", "label_id")
-    return store(examples, f"{folder}/examples")
+    if split:
+        rows = sampling.split_rows(rows, sampling.train_validation_test_sizes(rows.count()), SEED)
+    encoded = subwords.encode_texts(rows, tokenizer_file)
+    padded = subwords.pad(encoded, pad_id, "split" if split else None)
+    return store(labels.encode_labels(padded, dictionary).drop("code"), f"{folder}/examples")

@@ -107,7 +107,9 @@ def _cleaned(spark: SparkSession, data_dir: str, name: str, steps: CleaningSteps
 
 def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the harvested HTML into a labelled, deduplicated corpus of plain words."""
-    steps = replace(_DEDUPLICATED_WORDS, attach_codes=True, extract_html=True, remove_stopwords=True)
+    steps = replace(
+        _DEDUPLICATED_WORDS, attach_codes=True, extract_html=True, remove_stopwords=True
+    )
     cleaned = _cleaned(spark, data_dir, "harvest", steps)
     return cleaned.select("row_no", "entity_id", "batch_id", "code", "text")
 

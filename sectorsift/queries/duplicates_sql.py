@@ -32,7 +32,9 @@ _JUDGED = f"""(
 
 OWNERS_CORPUS = f"(FROM corpus ANTI JOIN (FROM {_JUDGED} WHERE marked) USING (entity_id))"
 
-UNSHARED_CORPUS = f"(FROM corpus ANTI JOIN (FROM {_MEMBERS} WHERE group_size > 1) USING (entity_id))"
+UNSHARED_CORPUS = f"""(
+    FROM corpus ANTI JOIN (FROM {_MEMBERS} WHERE group_size > 1) USING (entity_id)
+)"""
 
 GROUP_MEMBERS = f"""
 SELECT row_no, entity_id, sha256(text) AS text_hash, group_size, member_no FROM {_MEMBERS}

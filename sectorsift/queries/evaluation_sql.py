@@ -55,7 +55,9 @@ LEFT JOIN term_lists ON list_name = 'label' AND pos = label_id
 """
 
 ROOT_CONFUSION = f"""
-WITH pairs AS (SELECT run_id, code[:1] AS true_root, predicted[:1] AS predicted_root FROM {_ANSWERED}),
+WITH pairs AS (
+    SELECT run_id, code[:1] AS true_root, predicted[:1] AS predicted_root FROM {_ANSWERED}
+),
 roots AS (SELECT DISTINCT run_id, unnest([true_root, predicted_root]) AS root FROM pairs)
 SELECT a.run_id, a.root AS true_root, b.root AS predicted_root, count(p.run_id) AS n_rows
 FROM roots a
@@ -95,7 +97,8 @@ WITH answered AS (
 """
 
 _REPORT_CELLS = ", ".join(
-    f"if(bool_or(places = '{places}'), max(value) FILTER (places = '{places}'), 0) AS depth_{places}"
+    f"if(bool_or(places = '{places}'), max(value) FILTER (places = '{places}'), 0) "
+    f"AS depth_{places}"
     for places in (1, 2, 3, 4, 5, 345)
 )
 

@@ -49,7 +49,8 @@ def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _bodies(spark, data_dir).select("fetch_id", markup.page_text(F.col("html")).alias("text"))
+    text = markup.page_text(F.col("html")).alias("text")
+    return _bodies(spark, data_dir).select("fetch_id", text)
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def alternate_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the language of each fetched body, and tell whether it passes for Dutch."""
-    detected = Resources(spark, data_dir).language_detector.detect(_texts(spark, data_dir)).distinct()
+    detector = Resources(spark, data_dir).language_detector
+    detected = detector.detect(_texts(spark, data_dir)).distinct()
     return detected.withColumn("accepted", F.coalesce(F.col("lang").isin(*DUTCH), F.lit(False)))
 
 
@@ -86,7 +88,8 @@ def merge_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the harvest on the whole URL list, and return the shards that it stored."""
     settings = HarvestSettings(export_url_list(spark, data_dir), new_folder(spark, "harvest"))
-    run_harvest(settings, load(spark, data_dir, "fetches"), Resources(spark, data_dir).language_detector)
+    detector = Resources(spark, data_dir).language_detector
+    run_harvest(settings, load(spark, data_dir, "fetches"), detector)
     return read_harvest(spark, settings.output).drop("written_by")
 
 

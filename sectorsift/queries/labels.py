@@ -95,6 +95,11 @@ def lost_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.sampling_losses(_root_samples(spark, data_dir), F.col("kept"), ["cap"])
 
 
+def rebalancing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per cap and top-level class the rows before and after sampling, and what was lost."""
+    return labels.losses_by_root(lost_labels(spark, data_dir), ["cap"])
+
+
 def cap_at_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample each full code down to the median class size."""
     rows = labels.labelled(_codes(spark, data_dir))

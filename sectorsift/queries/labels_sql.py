@@ -7,7 +7,8 @@ SELECT row_no, entity_id, code
 FROM harvest LEFT JOIN (
     FROM company_codes
     WHERE code IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY recorded_at DESC NULLS LAST, code) = 1
+    WINDOW newest_first AS (PARTITION BY entity_id ORDER BY recorded_at DESC NULLS LAST, code)
+    QUALIFY row_number() OVER newest_first = 1
 ) USING (entity_id)
 """
 

@@ -1,7 +1,6 @@
 """Queries that train classifiers and predict codes with them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sectorsift.models.cascade import Cascade
 from sectorsift.models.store import ModelStore
@@ -96,7 +95,8 @@ def experiment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     results = ExperimentStore(spark, new_folder(spark, "experiments"))
     run_sweep(Grid(), variants.load, Resources(spark, data_dir), results)
     settings = ["variant_id", "cap", "weighted", "embeddings"]
-    return results.results().select(*settings, "depth", "n_train", "n_test", "accuracy", "weighted_f1")
+    measures = ["n_train", "n_test", "accuracy", "weighted_f1"]
+    return results.results().select(*settings, "depth", *measures)
 
 
 def flat_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

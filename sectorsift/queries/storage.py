@@ -53,7 +53,8 @@ def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = metrics.count_answers(load(spark, data_dir, "predictions"))
     results = materialise(metrics.depth_metrics(answers))
     run_id = F.col("run_id")
-    newest = [row.run_id for row in results.select(run_id).distinct().orderBy(run_id.desc()).take(2)]
+    newest_first = results.select(run_id).distinct().orderBy(run_id.desc())
+    newest = [row.run_id for row in newest_first.take(2)]
     columns = "run_id long, depth int, n_rows long, accuracy double, attempt int"
     table = PartitionedTable(spark, new_folder(spark, "results"), columns, ["run_id"])
     table.replace(results.where(~run_id.isin(newest[:1])).withColumn("attempt", F.lit(1)))

@@ -29,6 +29,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"The {what} does not exist: {path}")
 
 
+def require_new(spark: SparkSession, path: str, what: str) -> None:
+    """Fail if writing ``what`` to ``path`` would destroy an earlier one."""
+    if exists(spark, path):
+        raise FileExistsError(f"The {what} exists already: {path}")
+
+
 def is_smaller(spark: SparkSession, path: str, n_bytes: int) -> bool:
     """Tell whether a file, or everything in a folder, takes less than ``n_bytes``."""
     system, location = _locate(spark, path)

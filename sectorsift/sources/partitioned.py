@@ -1,7 +1,7 @@
 """Parquet tables whose parts are replaced one at a time, which makes reruns safe."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -20,6 +20,7 @@ class PartitionedTable:
     path: str
     schema: str
     partition_by: Sequence[str]
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """Return the stored rows; there are none before the first write.
@@ -44,9 +45,9 @@ class PartitionedTable:
         """
         also = list(also)
         before = self._files_in(also)
-        content = rows.selectExpr(self._columns)
-        writer = content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer = rows.selectExpr(self._columns).write.partitionBy(*self.partition_by)
+        writer.options(**self.write_options, partitionOverwriteMode="dynamic")
+        writer.mode("overwrite").parquet(self.path)
         if before:
             self._overwrite_with_nothing(before & self._files_in(also))
 

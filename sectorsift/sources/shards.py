@@ -67,8 +67,7 @@ def write_shards(rows: DataFrame, folder: str, replacing: Iterable[int] = ()) ->
 
 def back_up(stored: DataFrame, backup: str) -> None:
     """Copy a stored corpus to ``backup``. An earlier backup there is never overwritten."""
-    if filesystem.exists(stored.sparkSession, backup):
-        raise FileExistsError(f"There is a backup already: {backup}")
+    filesystem.require_new(stored.sparkSession, backup, "backup")
     stored.write.partitionBy("batch_id").parquet(backup)
 
 

@@ -36,21 +36,26 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``load``, for work that is heavy per row: a small table is dealt out to all cores.
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from ``path`` out to all cores, by their first column, if it is small.
 
-    A large table splits well by itself and is not shuffled.
+    This is for work that is heavy per row. A large table splits well by itself and is not shuffled.
     """
-    table = load(spark, data_dir, name)
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if filesystem.is_smaller(spark, table_path(data_dir, name), cores * _WELL_SPLIT_BYTES):
-        return table.repartition(cores, table.columns[0])
-    return table
+    if filesystem.is_smaller(spark, path, cores * _WELL_SPLIT_BYTES):
+        return rows.repartition(cores, rows.columns[0])
+    return rows
+
+
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a standard table and ``spread`` it."""
+    return spread(load(spark, data_dir, name), table_path(data_dir, name))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a job's result as a Parquet table, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write a job's result as a new Parquet table, and return it as stored."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

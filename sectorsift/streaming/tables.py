@@ -1,5 +1,6 @@
 """Stored tables that a stream adds to or updates, exactly once per delivery."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,8 @@ class UpsertTable:
     Rewriting a large table for every small delivery would cost far more than the delivery. So
     changes are appended, readers merge them with the last snapshot, and only every
     ``compact_every`` deliveries is a new snapshot written. A snapshot counts once it is complete,
-    so a failure at any moment leaves a consistent table.
+    so a failure at any moment leaves a consistent table. Superseded files stay, for readers that
+    may still be using them.
 
     Args:
         merge: Reduces rows to one per key. Applying it to parts and then to their union must
@@ -58,23 +60,24 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, delivery: int) -> None:
         """Merge the rows of one delivery into the table."""
         self._changes.append(self._merge(rows), delivery)
-        if delivery - self._last_snapshot() >= self._compact_every:
-            self.read().write.mode("overwrite").parquet(f"{self._snapshots}/{delivery}")
+        covered, _ = self._last_snapshot()
+        if delivery - covered >= self._compact_every:
+            self.read().write.parquet(f"{self._snapshots}/{delivery}-{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         """Return the current row of every key."""
-        last = self._last_snapshot()
-        rows = self._changes.read_between(last + 1)
-        if last >= 0:
-            snapshot = self._spark.read.schema(self._schema).parquet(f"{self._snapshots}/{last}")
-            rows = rows.unionByName(snapshot)
+        covered, snapshot = self._last_snapshot()
+        rows = self._changes.read_between(covered + 1)
+        if snapshot:
+            rows = rows.unionByName(self._spark.read.schema(self._schema).parquet(snapshot))
         return self._merge(rows)
 
-    def _last_snapshot(self) -> int:
-        """Return the last delivery that a complete snapshot covers, or -1."""
+    def _last_snapshot(self) -> tuple[int, str | None]:
+        """Return the last delivery that a complete snapshot covers, or -1, and that snapshot."""
         if filesystem.exists(self._spark, self._snapshots):
             _, names = filesystem.list_folder(self._spark, self._snapshots)
-            for delivery in sorted(map(int, names), reverse=True):
-                if filesystem.exists(self._spark, f"{self._snapshots}/{delivery}/_SUCCESS"):
-                    return delivery
-        return -1
+            found = ((int(name.partition("-")[0]), f"{self._snapshots}/{name}") for name in names)
+            for delivery, path in sorted(found, reverse=True):
+                if filesystem.exists(self._spark, f"{path}/_SUCCESS"):
+                    return delivery, path
+        return -1, None

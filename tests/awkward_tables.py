@@ -53,7 +53,7 @@ PAGES = [
     "<p>123 456</p>",
     "<link rel=alternate hreflang=NL href=/a><LINK REL=alternate HREFLANG=nl\n HREF=/b?x=1&amp;y>",
     "<link rel='alternate' hreflang='nl'><link rel='alternate' hreflang='nl' href='/later'>",
-    '<!-- <link rel="alternate" hreflang="nl" href="/a"> --><link hreflang="nl-BE" rel="alternate">',
+    "<!-- <link rel=alternate hreflang=nl href=/a> --><link hreflang=nl-BE rel=alternate href=/b>",
     '<link data-href="/a" href="/b>c" hreflang="nl" rel="home\talternate"/>',
 ]
 
@@ -104,7 +104,8 @@ def _company_urls() -> list[tuple]:
     urls = [url + "pad?q#f" for url in dict.fromkeys(row[1] for row in _fetches())]
     urls += ["http://thuis.example"] * 15
     urls += [None, "", " ", "www.kaal.example", "HTTPS://Hoofd.example:8080/a b", "x+y://?", "url"]
-    urls += [" http://thuis.example/ ", 'http://a.example/"x",\\"y\\', "http://b.example/\r\n\r#é\n"]
+    urls += [" http://thuis.example/ ", 'http://a.example/"x",\\"y\\']
+    urls += ["http://b.example/\r\n\r#é\n"]
     lines = [(7 * n - 50, n % 31, url) for n, url in enumerate(urls)]
     return [*lines, (HUGE, HUGE, "http://thuis.example/" + "x" * 5000), (-HUGE, HUGE - 1, None)]
 
@@ -124,14 +125,15 @@ def _corpus() -> list[tuple]:
     for members in groups:
         shared = page_about("geparkeerd domein")
         rows += [(entity, shared, "62010") for entity in members]
-    rows += [(12, None, "47110"), (61, None, None), (31, page_about("eigen"), "01110"), (71, "", "")]
+    rows += [(12, None, "47110"), (61, None, None)]
+    rows += [(31, page_about("eigen"), "01110"), (71, "", "")]
     return [(5 * n - 9, e, n // 70 * 3 - 1, text, code) for n, (e, text, code) in enumerate(rows)]
 
 
 def _predictions() -> list[tuple]:
     chance = random.Random(2)
     codes = [*CODES, *_TRADES, *_TRADES]
-    answers = [(chance.choice([1, 2]), chance.choice(codes), chance.choice(codes)) for _ in range(150)]
+    answers = [(chance.choice([1, 2]), *chance.choices(codes, k=2)) for _ in range(150)]
     answers += [(run, code, code) for run in (1, 5, 6) for code in _TRADES]
     answers += [(3, code, "47110") for code in _TRADES] + [(4, "47110", "1110"), (9, None, "47110")]
     rows = [(run, "test", code, predicted, None) for run, code, predicted in answers]
@@ -164,7 +166,7 @@ def _cascade_model() -> list[tuple]:
     ]
     return [
         *(("idf", "", "", term, weight) for term, weight in idfs.items()),
-        *(("intercept", n, t, "", w) for n, targets in intercepts.items() for t, w in targets.items()),
+        *(("intercept", n, t, "", w) for n in intercepts for t, w in intercepts[n].items()),
         *(("coef", *slope) for slope in slopes),
     ]
 
@@ -204,7 +206,7 @@ def write(folder: Path) -> str:
         "id_lists": lists,
         "predictions": _predictions(),
         "language_samples": [(n, *sample) for n, sample in enumerate(samples)],
-        "term_lists": [(k, *entry) for k, terms in term_lists.items() for entry in enumerate(terms)],
+        "term_lists": [(k, *entry) for k in term_lists for entry in enumerate(term_lists[k])],
         "lexicon": [("broden", "brood"), ("ramen", "ramen"), ("ramen", "raam"), ("brood", "")] * 2,
         "word_vectors": _word_vectors(),
         "cascade_model": _cascade_model(),

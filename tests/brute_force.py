@@ -116,7 +116,8 @@ class World:
 
     def __init__(self, data_dir: str):
         self.lines = sorted(read_rows(data_dir, "company_urls"), key=lambda line: line["line_no"])
-        fetches = sorted(read_rows(data_dir, "fetches"), key=lambda f: (f["fetched_at"], f["fetch_id"]))
+        fetches = read_rows(data_dir, "fetches")
+        fetches.sort(key=lambda fetch: (fetch["fetched_at"], fetch["fetch_id"]))
         self.bodies = {f["fetch_id"]: f["html"] for f in fetches if f["html"] is not None}
         self.pages = {f["url"]: f["html"] if f["status"] in (200, 304) else None for f in fetches}
 
@@ -127,7 +128,7 @@ class World:
         self._known_grams = set().union(*self._profiles.values())
 
         entries = sorted(tuple(entry.values()) for entry in read_rows(data_dir, "term_lists"))
-        self._boilerplate = [t for name, _, t in entries if name in ("cookie", "copyright", "script")]
+        self._boilerplate = [t for k, _, t in entries if k in ("cookie", "copyright", "script")]
 
         self._model = defaultdict(lambda: defaultdict(dict))
         for row in read_rows(data_dir, "cascade_model"):

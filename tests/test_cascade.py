@@ -94,7 +94,8 @@ def test_nodes_with_one_target(trades, constant_leaves, lone_leaves):
     examples, vocabulary = trades
     model = Cascade(fit_nodes(examples, constant_leaves=constant_leaves), vocabulary)
     answers = model.predict(examples).select("code", "predicted").distinct()
-    assert_rows(answers, zip(["01110", "01120", "02100", "47110"], ["01110", "01120", *lone_leaves]))
+    expected = ["01110", "01120", *lone_leaves]
+    assert_rows(answers, zip(["01110", "01120", "02100", "47110"], expected))
 
 
 def test_node_gets_the_same_model_in_one_task_as_spread_over_many(trades):

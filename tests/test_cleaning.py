@@ -42,7 +42,8 @@ def test_clean_corpus(spark, data_dir, tmp_path):
     for name in SCHEMAS.keys() - {"corpus"}:
         (tmp_path / f"{name}.parquet").symlink_to(table_path(data_dir, name))
     kept = cleaning_sql.long_enough(cleaning_sql.scrubbed(duplicates_sql.OWNERS_CORPUS))
-    sql = f"SELECT row_no, entity_id, batch_id, code, text FROM {cleaning_sql.without_stopwords(kept)}"
+    cleaned = cleaning_sql.without_stopwords(kept)
+    sql = f"SELECT row_no, entity_id, batch_id, code, text FROM {cleaned}"
     assert_matches_sql(cleaning.clean_corpus(spark, data_dir), str(tmp_path), sql)
 
 
@@ -99,7 +100,8 @@ def test_cleaning_in_place_keeps_a_backup_and_empties_spent_shards(spark, stored
 
 def test_doubtful_settings_give_warnings(spark, stored):
     with pytest.warns(UserWarning) as warnings:
-        run_cleaning(stored, CleaningSteps(remove_script_terms=True, ngrams=False), Resources(spark))
+        steps = CleaningSteps(remove_script_terms=True, ngrams=False)
+        run_cleaning(stored, steps, Resources(spark))
     messages = " ".join(str(warning.message) for warning in warnings)
     assert "null code" in messages and "Script terms" in messages
     assert_rows(read_shards(spark, stored).select("text"), [("Vers var Brood",), ("Kort",)])

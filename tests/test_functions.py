@@ -100,7 +100,8 @@ def test_skipping_absent_terms_changes_nothing(spark):
 
 
 def test_tag_soup_is_read_as_the_standard_parser_reads_it(spark):
-    pieces = "<p> </p> <LI> </li> <span> </span> <div> </div> <br> <td/> </td> <!--<p>--> &amp;".split()
+    pieces = "<p> </p> <LI> </li> <span> </span> <div> </div> <br> <td/> </td>".split()
+    pieces += ["<!--<p>-->", "&amp;"]
     pieces += ["een ", " twee", " < ", "<a title='>'>", "</a>", "<style><p></style>"]
     pages = _random_strings(pieces, 500, 25)
     parsed = list(map(brute_force.Page, pages))

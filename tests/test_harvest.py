@@ -117,12 +117,14 @@ def test_harvest_audit(spark, data_dir):
 
 def test_failed_batch_is_recorded_alone_and_mended_by_a_rerun(spark, awkward_dir, tmp_path):
     pages, folder, bucket = load(spark, awkward_dir, "harvest"), f"{tmp_path}/a", f"{tmp_path}/b"
-    failing = F.when(F.col("batch_id") == 1, F.raise_error("disk trouble")).otherwise(F.col("row_no"))
+    trouble = F.when(F.col("batch_id") == 1, F.raise_error("disk trouble"))
+    failing = trouble.otherwise(F.col("row_no"))
     publish_batches(pages.withColumn("row_no", failing), folder, bucket)
 
     def outcomes():
         error, seconds = F.col("error").contains("disk trouble"), F.col("upload_seconds") == -1
-        return audit_table(spark, folder).read().select("batch_id", "stored", "uploaded", error, seconds)
+        audit = audit_table(spark, folder).read()
+        return audit.select("batch_id", "stored", "uploaded", error, seconds)
 
     success = (True, True, None, False)
     assert_rows(outcomes(), [(0, *success), (1, False, False, True, True), (2, *success)])

@@ -2,8 +2,9 @@
 
 import math
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ def _codes(data_dir: str) -> dict[int, str]:
     return {r["row_no"]: r["code"] for r in read_rows(data_dir, "corpus") if r["code"] is not None}
 
 
-def test_cap_per_root_and_lost_labels(spark, data_dir):
+def test_cap_per_root_and_its_reports(spark, data_dir):
     codes = {row_no: repair(code) for row_no, code in _codes(data_dir).items() if is_usable(code)}
     sizes, rows = Counter(code[0] for code in codes.values()), labels.cap_per_root(spark, data_dir)
     caps = (6660, 20)
@@ -34,6 +35,12 @@ def test_cap_per_root_and_lost_labels(spark, data_dir):
     ]
     assert_rows(labels.lost_labels(spark, data_dir), losses)
 
+    totals = defaultdict(lambda: np.zeros(5, int))
+    for cap, code, n_before, n_after, lost in losses:
+        totals[cap, code[0]] += n_before, n_after, 1, lost, lost * n_before
+    report = [(*key, *sums.tolist()) for key, sums in totals.items()]
+    assert_rows(labels.rebalancing_report(spark, data_dir), report)
+
 
 def test_cap_at_median(spark, data_dir):
     codes, rows = _codes(data_dir), labels.cap_at_median(spark, data_dir)
@@ -61,7 +68,13 @@ def test_train_val_test_split(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("n_rows", "sizes"),
-    [(0, (0, 0, 0, 0)), (1, (1, 0, 0, 0)), (2, (1, 0, 1, 0)), (10, (2, 1, 0, 7)), (14, (3, 2, 1, 8))],
+    [
+        (0, (0, 0, 0, 0)),
+        (1, (1, 0, 0, 0)),
+        (2, (1, 0, 1, 0)),
+        (10, (2, 1, 0, 7)),
+        (14, (3, 2, 1, 8)),
+    ],
 )
 def test_tiny_three_way_splits(spark, n_rows, sizes):
     expected = dict(zip(["validation", "test", "dropped", "train"], sizes))
@@ -75,7 +88,8 @@ def test_draws_are_fair_and_independent_of_layout(spark):
 
     def draw(table, seed):
         sample = sampling.cap_groups(table, "group", 5000, seed).where("kept")
-        return sampling.split_rows(sample, {"test": 2000, "train": 8000}, seed).where("split = 'test'")
+        split = sampling.split_rows(sample, {"test": 2000, "train": 8000}, seed)
+        return split.where("split = 'test'")
 
     drawn = as_tuples(draw(rows, 32))
     assert_rows(draw(rows.repartition(7).sortWithinPartitions(F.desc("row_no")), 32), drawn)

@@ -25,7 +25,8 @@ def skewed(spark, without_broadcasts):
     """Rows of which a third share one key, in a session that does not merge small partitions."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield spark.range(N_ROWS).select((F.col("id") * F.col("id")).alias("row_no"), key.alias("key"))
+        row_no = F.col("id") * F.col("id")
+        yield spark.range(N_ROWS).select(row_no.alias("row_no"), key.alias("key"))
 
 
 def _largest_task_share(rows: DataFrame) -> float:

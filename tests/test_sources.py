@@ -60,7 +60,8 @@ def test_deleting_rewrites_only_the_shards_concerned(spark, awkward_dir, tmp_pat
 
 
 def test_adopted_shards_are_numbered_in_file_order(spark, tmp_path):
-    pq.write_table(pa.table({"Nr": ["03", "1"], "Code": [1110, None]}), tmp_path / "part_10.parquet")
+    later = pa.table({"Nr": ["03", "1"], "Code": [1110, None]})
+    pq.write_table(later, tmp_path / "part_10.parquet")
     pq.write_table(pa.table({"Nr": ["2"], "Code": [47110]}), tmp_path / "part_2.parquet")
     rows = adoption.adopt_shards(spark, str(tmp_path), {"Nr": "entity_id", "Code": "code"})
     ordered = rows.orderBy("row_no").select("entity_id", "code", "batch_id")
@@ -71,4 +72,5 @@ def test_adopted_list_is_numbered_in_line_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Site,Nr\nz.example,9\n")
     (tmp_path / "b.csv").write_text("Site,Nr\ny.example,8\nx.example,9\n")
     lines = adoption.adopt_url_list(spark, str(tmp_path), "Nr", "Site").orderBy("line_no")
-    assert as_tuples(lines.drop("line_no")) == [(9, "z.example"), (8, "y.example"), (9, "x.example")]
+    expected = [(9, "z.example"), (8, "y.example"), (9, "x.example")]
+    assert as_tuples(lines.drop("line_no")) == expected

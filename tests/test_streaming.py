@@ -91,8 +91,9 @@ def test_compaction_and_repeated_deliveries_leave_the_same_table(spark, tmp_path
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
     table = UpsertTable(spark, str(tmp_path), "key long, n long", add_up, compact_every=2)
-    (tmp_path / "snapshots" / "0").mkdir(parents=True)
+    (tmp_path / "snapshots" / "1-unfinished").mkdir(parents=True)
     for delivery in (0, 1, 1, 2, 2, 3):
         table.upsert(spark.range(delivery + 1).selectExpr("id AS key", "1L AS n"), delivery)
         assert_rows(table.read(), [(key, delivery + 1 - key) for key in range(delivery + 1)])
-    assert sorted(file.parent.name for file in tmp_path.glob("snapshots/*/_SUCCESS")) == ["1", "3"]
+    complete = tmp_path.glob("snapshots/*/_SUCCESS")
+    assert sorted(marker.parent.name.partition("-")[0] for marker in complete) == ["1", "3"]
