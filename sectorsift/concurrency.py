@@ -2,15 +2,12 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
 
-
-def run_together(
+def run_together[Result](
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_most: int = 6
 ) -> list[Result]:
     """Call ``actions`` concurrently and return their results in order.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from sectorsift.concurrency import run_together
 from sectorsift.functions.arrow import code_points
 from sectorsift.operators.lookups import SideTable
 from sectorsift.workspace import materialise
@@ -48,14 +49,20 @@ class LanguageDetector:
         gram = F.explode_outer(_letter_grams(F.col("text")))
         grams = self._samples.select("lang", gram.alias("gram"))
         counts = materialise(grams.groupBy("lang", "gram").agg(F.count("gram").alias("count")))
-        totals = counts.groupBy("lang").sum("count").orderBy("lang").take(_MAX_LANGUAGES + 1)
+        seen, by_language = counts.dropna(), counts.groupBy("lang").sum("count").orderBy("lang")
+        table, n_grams, totals = run_together(
+            counts.sparkSession,
+            [
+                lambda: SideTable(seen, "gram"),
+                lambda: seen.select("gram").distinct().count(),
+                lambda: by_language.take(_MAX_LANGUAGES + 1),
+            ],
+        )
         if len(totals) > _MAX_LANGUAGES:
             raise ValueError(f"The samples name more than {_MAX_LANGUAGES} languages")
-        seen = counts.dropna()
-        n_grams = seen.select("gram").distinct().count()
         if n_grams == 0:
             return None
-        return SideTable(seen, "gram"), {language: total + n_grams for language, total in totals}
+        return table, {language: total + n_grams for language, total in totals}
 
     def detect(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by its likeliest language, ``lang``, without a shuffle.

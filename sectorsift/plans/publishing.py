@@ -21,7 +21,7 @@ from sectorsift.workspace import materialise
 
 AUDIT_SCHEMA = (
     "batch_id long, n_rows long, n_pages long, scraped_pct double, "
-    "stored boolean, uploaded boolean, error string, upload_seconds double"
+    "stored boolean, uploaded boolean, error string, store_seconds double, upload_seconds double"
 )
 
 # How many writes may be spent on narrowing down which batches cause a failure.
@@ -59,8 +59,8 @@ def publish_batches(
     """Store each batch of ``pages`` as a shard, copy it to ``bucket`` and record what happened.
 
     A failed write does not raise: it is narrowed down to the batches that cause it and recorded
-    for those, and the others still go through. ``upload_seconds`` is the duration of the copy that
-    carried a batch, or -1 if none did.
+    for those, and the others still go through. ``store_seconds`` and ``upload_seconds`` are the
+    durations of the writes that carried a batch, or -1 if none did.
 
     Args:
         upload_timeout: Seconds after which a copy is cancelled and counts as failed.
@@ -94,6 +94,7 @@ def publish_batches(
         store_error.isNull().alias("stored"),
         (seconds >= 0).alias("uploaded"),
         F.coalesce(store_error, upload_error).cast("string").alias("error"),
+        _by_batch(stores, "seconds").cast("double").alias("store_seconds"),
         seconds.alias("upload_seconds"),
     )
     audit_table(spark, folder).replace(audit)

@@ -97,4 +97,4 @@ def harvest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and upload the harvested batches, and return the audit of their coverage and writes."""
     folder = new_folder(spark, "harvest")
     publish_batches(load(spark, data_dir, "harvest"), folder, new_folder(spark, "bucket"))
-    return audit_table(spark, folder).read()
+    return audit_table(spark, folder).read().drop("store_seconds")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sectorsift.concurrency import run_together
 from sectorsift.operators import pages
 from sectorsift.operators.language import LanguageDetector
+from sectorsift.operators.lookups import lookup_join
 from sectorsift.sources.tables import SCHEMAS
 from sectorsift.streaming.inbox import drain, watch
 from sectorsift.streaming.tables import AppendTable, UpsertTable
@@ -41,8 +42,10 @@ class HarvestStream:
         drain(lines, f"{self._folder}/progress", self._receive)
 
     def _receive(self, lines: DataFrame, delivery: int) -> None:
-        chosen = materialise(pages.line_outcomes(lines, self._sites))
-        found = pages.look_up_pages(chosen, self._snapshot, "page_url")
+        sites = _restricted(self._sites, pages.with_origin(lines).select("origin"))
+        chosen = materialise(pages.line_outcomes(lines, sites))
+        snapshot = _restricted(self._snapshot, chosen.select(F.col("page_url").alias("url")))
+        found = pages.look_up_pages(chosen, snapshot, "page_url")
         run_together(
             self._spark,
             [
@@ -52,6 +55,12 @@ class HarvestStream:
         )
 
 
+def _restricted(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows with a ``wanted`` key, so that a small delivery does not shuffle the rest."""
+    (key,) = wanted.columns
+    return lookup_join(table, wanted.distinct(), [key], "left_semi", row_id=key)
+
+
 def _merge_companies(rows: DataFrame) -> DataFrame:
     merged = rows.groupBy("entity_id").agg(
         F.sum("n_lines").alias("n_lines"), pages.last_page("html", "line_no").alias("last")

@@ -12,7 +12,16 @@ from tests.support import settings
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR to test on")
+    parser.addoption("--tables", help="a folder in TEST_DATA_DIR to test on, slow jobs included")
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        is_slow = metafunc.definition.get_closest_marker("slow_job")
+        folders = ["awkward_dir"]
+        if metafunc.config.getoption("--tables", None) or not is_slow:
+            folders.append("sample_dir")
+        metafunc.parametrize("data_dir", folders, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir(request) -> str:
     """A folder of realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01")))
+    name = request.config.getoption("--tables", None) or "sf0.01"
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
 @pytest.fixture(scope="session")
@@ -44,8 +54,9 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture
 def data_dir(request) -> str:
+    """Each of the two folders in turn."""
     return request.getfixturevalue(request.param)
 
 

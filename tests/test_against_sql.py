@@ -76,6 +76,23 @@ SQL = {
     streams.stream_dedup_drop_all: duplicates_sql.UNSHARED_ROWS,
 }
 
+SLOW = [
+    cleaning.char_ngrams,
+    cleaning.clean_corpus_ngrams,
+    cleaning.corpus_variants,
+    cleaning.removal_counts,
+    duplicates.dedup_policy_comparison,
+    features.ngram_tfidf,
+    features.top_terms_per_root,
+    evaluation.metrics_report,
+    storage.remove_entities,
+    storage.shard_rewrite,
+    streams.stream_snapshot_upsert,
+    streams.stream_fetch_coverage,
+    streams.stream_clean_text,
+    streams.stream_dedup_drop_all,
+]
+
 USING_LOOKUPS = [
     harvesting.homepage_lookup,
     cleaning.lemmatize_corpus,
@@ -89,12 +106,18 @@ USING_LOOKUPS = [
 ]
 
 
-@pytest.mark.filterwarnings("ignore:Rows with a null code")
-@pytest.mark.parametrize("query", SQL)
+@pytest.mark.parametrize("query", [query for query in SQL if query not in SLOW])
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
 
 
+@pytest.mark.slow_job
+@pytest.mark.filterwarnings("ignore:Rows with a null code")
+@pytest.mark.parametrize("query", SLOW)
+def test_slow_query_matches_its_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("query", USING_LOOKUPS)
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, query):

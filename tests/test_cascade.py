@@ -24,6 +24,7 @@ def _vectorised(data_dir: str) -> tuple[dict, dict]:
     return features, {r["row_no"]: repair(r["code"]) for r in rows if is_usable(r["code"])}
 
 
+@pytest.mark.slow_job
 @pytest.mark.parametrize(
     ("level", "query"),
     [(1, modelling.train_root), (2, modelling.train_children), (3, modelling.train_leaves)],
@@ -43,6 +44,7 @@ def test_fitted_probabilities_are_those_of_the_exact_minimiser(spark, data_dir,
             assert row.probability == pytest.approx(exact, rel=0.01)
 
 
+@pytest.mark.slow_job
 def test_code_unlabelled(spark, data_dir):
     features, codes = _vectorised(data_dir)
     proposals = modelling.code_unlabelled(spark, data_dir).collect()
@@ -65,6 +67,7 @@ def test_model_too_large_to_broadcast_predicts_the_same(spark, awkward_dir):
     assert_rows(modelling.cascade_predict(spark, awkward_dir), _stored_model_answers(awkward_dir))
 
 
+@pytest.mark.slow_job
 def test_classify_sites(spark, data_dir):
     world, expected = world_of(data_dir), []
     for entity_id, (line_no, html) in world.company_pages().items():

@@ -35,6 +35,7 @@ def test_extract_tag_text(spark, data_dir):
     assert_rows(cleaning.extract_tag_text(spark, data_dir), expected)
 
 
+@pytest.mark.slow_job
 def test_clean_corpus(spark, data_dir, tmp_path):
     """SQL states every step once the text has been extracted."""
     codes = {row[0]: row[2] for row in as_tuples(run_sql(data_dir, labels_sql.LABELLED_PAGES))}

@@ -117,6 +117,7 @@ def test_flat_experiment(spark, sample_dir):
     _check_flat_predictions(held_out, corpus)
 
 
+@pytest.mark.slow_job
 def test_flat_predict(spark, data_dir):
     corpus, rows = _corpus(data_dir), modelling.flat_predict(spark, data_dir).collect()
     assert sorted(row.row_no for row in rows) == sorted(corpus)

@@ -63,6 +63,7 @@ def _subword_rows(data_dir: str, splits: dict[int, tuple]) -> list[tuple]:
     return [(r["row_no"], *r["split"], *padded(r), classes.index(r["code"])) for r in rows]
 
 
+@pytest.mark.slow_job
 def test_subword_encode(spark, data_dir):
     expected = _subword_rows(data_dir, {})
     assert_rows(features.subword_encode(spark, data_dir), expected)

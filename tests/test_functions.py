@@ -61,7 +61,7 @@ EXAMPLES = {
     },
     remove_dutch_stopwords: {"De Bakker en het brood": "Bakker brood", "de": ""},
     text.stem: {"Mogelijkheden, heden woningen dingen": "mogelijkheid , hed won ding"},
-    text.word_count: {"": 0, " 　": 0, "a\x1fb - c": 4},
+    text.word_count: {"": 0, " \u3000": 0, "a\x1fb - c": 4},
     gram_text: {"brood": "", "De kat": "_ka _kat de_ de_k de_ka de_kat e_k e_ka e_kat kat"},
     gram_count: {"": 0, "a\tb abc": 2},
     codes.repair: {"1110": "01110", "47110": "47110", "111": "111", "1XXX": "01XXX"},

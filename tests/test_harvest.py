@@ -47,6 +47,7 @@ def test_no_language_is_detected_without_samples(spark):
     assert_rows(detector.detect(spark.sql("SELECT 'brood' AS text")), [(None,)])
 
 
+@pytest.mark.slow_job
 def test_site_outcomes(spark, data_dir):
     world = world_of(data_dir)
     expected = [(r["line_no"], r["entity_id"], *world.outcome(r["url"])) for r in world.lines]
@@ -105,6 +106,7 @@ def test_harvest_stops_early_without_list_or_writable_folder(harvest, small_batc
     assert not files_in(tmp_path)
 
 
+@pytest.mark.slow_job
 def test_harvest_audit(spark, data_dir):
     audit = harvesting.harvest_audit(spark, data_dir)
     expected = """

@@ -18,6 +18,7 @@ def _codes(data_dir: str) -> dict[int, str]:
     return {r["row_no"]: r["code"] for r in read_rows(data_dir, "corpus") if r["code"] is not None}
 
 
+@pytest.mark.slow_job
 def test_cap_per_root_and_its_reports(spark, data_dir):
     codes = {row_no: repair(code) for row_no, code in _codes(data_dir).items() if is_usable(code)}
     sizes, rows = Counter(code[0] for code in codes.values()), labels.cap_per_root(spark, data_dir)

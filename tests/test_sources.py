@@ -11,7 +11,7 @@ from tests.support import as_tuples, assert_rows, files_in
 
 
 def test_list_columns_are_taken_by_name(spark, tmp_path):
-    content = '﻿url,note,entity_id,line_no\r\n" a,""b"" ",x,7,1\r\n,y,,2\r\n"",z,7,3\r\n'
+    content = '\ufeffurl,note,entity_id,line_no\r\n" a,""b"" ",x,7,1\r\n,y,,2\r\n"",z,7,3\r\n'
     (tmp_path / "list.csv").write_bytes(content.encode())
     expected = [(1, 7, ' a,"b" '), (2, None, None), (3, 7, None)]
     assert_rows(read_url_list(spark, str(tmp_path)), expected)

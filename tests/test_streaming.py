@@ -16,6 +16,7 @@ from tests.brute_force import Page, normalise, world_of
 from tests.support import as_tuples, assert_rows, read_rows, run_sql, write_rows
 
 
+@pytest.mark.slow_job
 def test_stream_harvest(spark, data_dir):
     world = world_of(data_dir)
     n_lines = Counter(line["entity_id"] for line in world.lines)
@@ -23,6 +24,7 @@ def test_stream_harvest(spark, data_dir):
     assert_rows(streams.stream_harvest(spark, data_dir), expected)
 
 
+@pytest.mark.slow_job
 def test_stream_cascade_predict(spark, data_dir):
     def predict(html):
         return None if html is None else world_of(data_dir).predict(normalise(Page(html).content))
