@@ -58,9 +58,15 @@ def _frequent_enough(counts: DataFrame, size: int) -> DataFrame:
     return counts.where(F.col("total_count") >= lowest)
 
 
-def fit_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """Return ``top_terms`` with their smoothed ``idf``, materialised. Null texts are documents."""
-    idf = F.log((1 + documents.count()) / (1 + F.col("doc_count"))) + 1
+def fit_vocabulary(
+    documents: DataFrame, size: int = VOCABULARY_SIZE, n_documents: int | None = None
+) -> DataFrame:
+    """Return ``top_terms`` with their smoothed ``idf``, materialised.
+
+    Null texts are documents too. They are counted unless ``n_documents`` is given.
+    """
+    n_documents = documents.count() if n_documents is None else n_documents
+    idf = F.log((1 + n_documents) / (1 + F.col("doc_count"))) + 1
     return materialise(top_terms(documents, size).withColumn("idf", idf))
 
 

@@ -1,8 +1,7 @@
 """Parquet tables whose parts are replaced one at a time, which makes reruns safe."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,68 +10,71 @@ from pyspark.sql.types import StructType
 from sectorsift.sources import filesystem
 from sectorsift.sources.tables import empty
 
+_PLAIN_VALUE = re.compile(r"[A-Za-z0-9._-]+")
 
-@dataclass(frozen=True, eq=False)
-class PartitionedTable:
-    """A folder with a subfolder for each value of the ``partition_by`` columns."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-    partition_by: Sequence[str]
-    write_options: Mapping[str, str] = field(default_factory=dict)
-
-    def read(self) -> DataFrame:
-        """Return the stored rows; there are none before the first write.
 
-        A filter on the partition columns reads only the matching subfolders.
+class PartitionedTable:
+    """A folder with a subfolder for each value of the ``partition_by`` columns.
+
+    Methods name a partition by a tuple of values for the leading partition columns. Those must be
+    numbers, or strings that can stand in a path as they are.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str],
+        write_options: Mapping[str, str] | None = None,
+    ):
+        self.schema = schema
+        self._spark, self._path, self._partition_by = spark, path, partition_by
+        self._write_options = {**(write_options or {}), "partitionOverwriteMode": "dynamic"}
+        self._columns = [f"`{name}`" for name in StructType.fromDDL(schema).names]
+
+    def read(self, partitions: Iterable[tuple] = ((),)) -> DataFrame:
+        """Return all rows, or those of some ``partitions`` without even listing the others.
+
+        A table or partition that has not been written has no rows.
         """
-        if not filesystem.exists(self.spark, self.path):
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(self._columns)
-
-    @cached_property
-    def _columns(self) -> list[str]:
-        return [f"`{name}`" for name in StructType.fromDDL(self.schema).names]
+        folders = map(self._folder, partitions)
+        found = [folder for folder in folders if filesystem.exists(self._spark, folder)]
+        if not found:
+            return empty(self._spark, self.schema)
+        reader = self._spark.read.schema(self.schema).option("basePath", self._path)
+        return reader.parquet(*found).selectExpr(self._columns)
 
     def replace(self, rows: DataFrame, also: Iterable[tuple] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others untouched.
 
         Args:
             rows: The new content. It may be derived from this table.
-            also: Partitions that must not keep old rows even if no new ones fall in them. Each is
-                a tuple of values for the leading partition columns.
+            also: Partitions that must not keep old rows even if no new ones fall in them.
         """
         also = list(also)
         before = self._files_in(also)
-        writer = rows.selectExpr(self._columns).write.partitionBy(*self.partition_by)
-        writer.options(**self.write_options, partitionOverwriteMode="dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        writer = rows.selectExpr(self._columns).write.partitionBy(*self._partition_by)
+        writer.options(**self._write_options).mode("overwrite").parquet(self._path)
         if before:
             self._overwrite_with_nothing(before & self._files_in(also))
 
     def clear(self, partitions: Iterable[tuple]) -> None:
-        """Empty the given partitions, which are named as in ``replace``."""
+        """Empty the given partitions."""
         self._overwrite_with_nothing(self._files_in(list(partitions)))
 
+    def _folder(self, partition: tuple) -> str:
+        if unsafe := [value for value in partition if not _PLAIN_VALUE.fullmatch(str(value))]:
+            raise ValueError(f"Use only letters, digits, '.', '_' and '-' in {unsafe[0]!r}")
+        steps = (f"{column}={value}" for column, value in zip(self._partition_by, partition))
+        return "/".join([self._path, *steps])
+
     def _files_in(self, partitions: Sequence[tuple]) -> set[str]:
-        if not partitions or not filesystem.exists(self.spark, self.path):
+        if not partitions or not filesystem.exists(self._spark, self._path):
             return set()
-        wanted = {
-            tuple(f"{column}={value}" for column, value in zip(self.partition_by, partition))
-            for partition in partitions
-        }
-
-        def is_wanted(file: str) -> bool:
-            folders = self._folders_of(file)
-            return any(folders[: depth + 1] in wanted for depth in range(len(folders)))
-
-        return set(filter(is_wanted, self.read().inputFiles()))
-
-    def _folders_of(self, file: str) -> tuple[str, ...]:
-        return tuple(unquote(file).split("/")[-len(self.partition_by) - 1 : -1])
+        return set(self.read(partitions).inputFiles())
 
     def _overwrite_with_nothing(self, files: set[str]) -> None:
-        for folders in sorted({self._folders_of(file) for file in files}):
-            nothing = empty(self.spark, self.schema).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet("/".join([self.path, *folders]))
+        for folder in sorted({unquote(file).rpartition("/")[0] for file in files}):
+            nothing = empty(self._spark, self.schema).drop(*self._partition_by)
+            nothing.write.mode("overwrite").parquet(folder)

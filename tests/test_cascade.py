@@ -113,6 +113,20 @@ def test_node_gets_the_same_model_in_one_task_as_spread_over_many(trades):
     assert probabilities(TaskLimits(entries=0)) == pytest.approx(in_one_task, rel=1e-3)
 
 
+@pytest.mark.parametrize("limits", [TaskLimits(share=1.0), TaskLimits(entries=0)])
+def test_without_any_features_a_model_learns_the_class_shares(spark, limits):
+    documents = spark.sql("""
+        SELECT id AS row_no, if(id < 3, '47110', '01110') AS code, string(NULL) AS text,
+               'run' AS run_id, false AS balanced
+        FROM range(4)
+    """)
+    vocabulary = fit_vocabulary(documents)
+    examples = TfidfVectoriser(vocabulary).transform(documents).checkpoint()
+    model = Cascade(fit_nodes(examples, [1], limits=limits), vocabulary)
+    scored = model.probabilities(route(examples, [1]), 1).select("target", "probability")
+    assert dict(scored.collect()) == pytest.approx({"4": 0.75, "0": 0.25})
+
+
 def test_saving_a_run_again_leaves_nothing_stale_and_other_runs_alone(spark, awkward_dir, tmp_path):
     weights, store = load(spark, awkward_dir, "cascade_model"), ModelStore(spark, str(tmp_path))
     shallow = weights.where((F.length("node") < 2) & (F.col("term") != "rijst"))

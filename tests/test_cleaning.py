@@ -17,7 +17,6 @@ from tests.support import (
     as_tuples,
     assert_matches_sql,
     assert_rows,
-    executed_plan,
     files_in,
     read_rows,
     run_sql,
@@ -124,7 +123,7 @@ def test_variants_are_built_and_loaded_one_at_a_time(spark, awkward_dir, tmp_pat
 
     assert store.load(4).isEmpty()
     assert files_in(tmp_path / "variant_id=3") == untouched != {}
-    assert "PartitionFilters: [isnotnull(variant_id" in executed_plan(store.load(3))
+    assert {file.split("/")[-2] for file in store.load(3).inputFiles()} == {"variant_id=3"}
     for variant_id in (0, 10):
         with pytest.raises(ValueError, match="no variant"):
             store.load(variant_id)

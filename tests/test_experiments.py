@@ -7,8 +7,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from sectorsift.models.flat import Network
+from sectorsift.models.flat import FlatClassifier, Network
 from sectorsift.operators import metrics
+from sectorsift.operators.labels import label_dictionary
 from sectorsift.plans.experiments import NO_CAP, ExperimentStore, Grid, run_sweep
 from sectorsift.plans.flat import FlatExperiment, run_flat_experiment
 from sectorsift.queries import modelling
@@ -126,6 +127,12 @@ def test_flat_predict(spark, data_dir):
     _check_flat_predictions(rows, corpus)
 
 
+def test_flat_classifier_with_a_single_class(spark):
+    rows = spark.sql("SELECT id AS row_no, '1110' AS code, array(0D) AS embedding FROM range(2)")
+    model = FlatClassifier.fit(rows, label_dictionary(rows), Network(), seed=1)
+    assert_rows(model.predict(rows).select("label_id", "predicted"), [(0, "01110")] * 2)
+
+
 def test_capped_flat_experiment_reports_both_held_out_splits(spark, awkward_dir, tmp_path):
     corpus, resources = table_path(awkward_dir, "corpus"), Resources(spark, awkward_dir)
     settings = FlatExperiment(corpus, str(tmp_path), str(tmp_path), median_multiplier=3)
