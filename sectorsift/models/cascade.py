@@ -7,7 +7,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -46,7 +46,7 @@ class Cascade:
         """
         kind = F.col("kind")
 
-        def weight_of(wanted: str):
+        def weight_of(wanted: str) -> Column:
             return F.max(F.when(kind == wanted, F.col("weight"))).alias(wanted)
 
         # Feature numbers need only be distinct and small, so each partition deals out its own.

@@ -1,5 +1,7 @@
 """The standard tables of a data folder, each stored as ``<name>.parquet``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorsift.sources import filesystem
@@ -22,6 +24,10 @@ SCHEMAS = {
     "cascade_model": "kind string, node string, target string, term string, weight double",
 }
 
+# Parquet options for rows that hold long arrays of weights. Small row groups keep a reader from
+# decoding thousands of them at once, and the numbers repeat too little for a dictionary.
+LONG_ARRAYS = {"parquet.block.row.count.limit": "256", "parquet.enable.dictionary": "false"}
+
 # Below this many bytes per core, files and row groups may be too few to occupy every core.
 _WELL_SPLIT_BYTES = 16 * 2**20
 
@@ -53,9 +59,9 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(load(spark, data_dir, name), table_path(data_dir, name))
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a job's result as a new Parquet table, and return it as stored."""
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -4,6 +4,8 @@ Each job keeps its tables and its progress in one folder. ``catch_up`` processes
 in the inbox and returns; call it again, from any process, to go on where it stopped.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,16 @@ class HarvestStream:
         columns = "entity_id long, n_lines long, line_no long, html string"
         self.companies = UpsertTable(self._spark, f"{folder}/companies", columns, _merge_companies)
         self.coverage = AppendTable(self._spark, f"{folder}/coverage", _COVERAGE_COLUMNS)
-        # The fetches are fixed, so sites are judged once rather than for every delivery.
-        self._snapshot = materialise(pages.latest_pages(fetches))
-        self._sites = materialise(pages.judge_sites(self._snapshot, detector))
+        self._fetches, self._detector = fetches, detector
+
+    @cached_property
+    def _snapshot(self) -> DataFrame:
+        return materialise(pages.latest_pages(self._fetches))
+
+    @cached_property
+    def _sites(self) -> DataFrame:
+        """The fetches are fixed, so sites are judged once rather than for every delivery."""
+        return materialise(pages.judge_sites(self._snapshot, self._detector))
 
     def catch_up(self, inbox: str) -> None:
         """Process the lists that have arrived."""
