@@ -8,7 +8,7 @@ and null texts form no group.
 
 from collections.abc import Sequence
 from enum import StrEnum
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,9 +160,11 @@ def flag_policies(
     """Add a column ``survives_<policy>`` for each of ``policies``, hashing the texts once."""
     prints = fingerprints(corpus)
     judgements = [partial(removed_entities, prints, policy, id_lists) for policy in policies]
-    for policy, removed in zip(policies, run_together(corpus.sparkSession, judgements)):
-        corpus = flag_survivors(corpus, removed, f"survives_{policy}")
-    return corpus
+    removals = zip(policies, run_together(corpus.sparkSession, judgements))
+    removed = reduce(DataFrame.union, (ids.withColumn("by", F.lit(p.value)) for p, ids in removals))
+    flags = {f"survives_{policy}": F.bool_and(F.col("by") != policy.value) for policy in policies}
+    verdicts = removed.groupBy("entity_id").agg(*(v.alias(name) for name, v in flags.items()))
+    return lookup_join(corpus, verdicts, ["entity_id"]).fillna(True, list(flags))
 
 
 def compare_policies(flagged: DataFrame, policies: Sequence[Policy], group: str) -> DataFrame:

@@ -56,13 +56,15 @@ def salted_join(
 
     Each row is given a salt from its ``row_id``, and a lookup entry is copied once per salt that
     its key occurs with. A rare key is therefore not copied at all. ``rows`` is read twice, the
-    first time for its keys alone. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    first time for its keys alone, and consecutive joins on the same keys shuffle it only once.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     salt = F.pmod(F.xxhash64(row_id), F.lit(4 * task_count(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    joined = salted.join(copies, [*on, "_salt"], how).drop("_salt")
-    return _in_order_of(rows, joined)
+    keys = {f"_key_{name}": F.col(name) for name in on} | {"_salt": salt}
+    wanted = rows.select(*on, salt.alias("_salt")).distinct()
+    copies = wanted.join(lookup, list(on)).withColumnsRenamed(dict(zip(on, keys)))
+    matches = [value == F.col(name) for name, value in keys.items()]
+    return rows.join(copies, matches, how).drop(*keys)
 
 
 def lookup_join(
@@ -72,13 +74,9 @@ def lookup_join(
 
     Measuring evaluates ``lookup``, so materialise it first if it is costly to compute.
     """
-    if fits_broadcast(lookup):
-        return _in_order_of(rows, rows.join(F.broadcast(lookup), list(on), how))
-    return salted_join(rows, lookup, on, how, row_id)
-
-
-def _in_order_of(rows: DataFrame, joined: DataFrame) -> DataFrame:
-    own = rows.columns
+    if not fits_broadcast(lookup):
+        return salted_join(rows, lookup, on, how, row_id)
+    joined, own = rows.join(F.broadcast(lookup), list(on), how), rows.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 
 
@@ -147,7 +145,7 @@ class SideTable:
 def _with_block(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Deal rows into blocks of bounded size."""
     n_blocks = math.ceil(rows.agg(_total_bytes(rows)).first()[0] / _BLOCK_BYTES)
-    n_blocks = max(n_blocks, task_count(rows.sparkSession))
+    n_blocks = max(n_blocks, 4 * task_count(rows.sparkSession))
     return rows.withColumn("_block", F.pmod(F.xxhash64(*identity), F.lit(n_blocks)))
 
 

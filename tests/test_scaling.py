@@ -41,6 +41,14 @@ def test_hot_key_is_spread_over_the_tasks_of_a_join(skewed):
     assert _largest_task_share(salted_join(skewed, sizes, ["key"])) < 0.2
 
 
+def test_consecutive_salted_joins_shuffle_the_rows_once(skewed, capsys):
+    sizes = skewed.groupBy("key").count()
+    rows = salted_join(skewed.withColumn("page", F.hex("row_no")), sizes, ["key"], "left_semi")
+    salted_join(rows, sizes, ["key"]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .*page#", plan)) == 1
+
+
 def test_hot_group_is_numbered_exactly_by_many_tasks(skewed):
     numbered = number_rows(skewed, "row_no", ["key"])
     assert _largest_task_share(numbered) < 0.2
