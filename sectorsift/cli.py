@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import pkgutil
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -165,6 +166,15 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.catch_up(args.inbox)
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query, and store its result or show the first rows."""
+    result = pkgutil.resolve_name(f"sectorsift.queries.{args.name}")(spark, args.data)
+    if args.output:
+        store(result, args.output)
+    else:
+        result.show()
+
+
 def build_parser() -> ArgumentParser:
     """Return the parser, with a subcommand for every job."""
     parser = ArgumentParser(prog="sectorsift", description=__doc__)
@@ -210,6 +220,9 @@ def build_parser() -> ArgumentParser:
     command(stream, "inbox output", CleaningSteps, takes="data models run_id").add_argument(
         "job", choices=["harvest", "snapshot", "coverage", "clean", "deduplicate", "classify"]
     )
+    command(query, "data", takes="output").add_argument(
+        "name", help="its module and name, such as evaluation.run_ranking"
+    )
     return parser
 
 

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from sectorsift.operators import pages
 from sectorsift.operators.language import DUTCH, LanguageDetector
-from sectorsift.plans.publishing import audit_table, publish_batches, shard_folder
+from sectorsift.plans.publishing import (
+    audit_table,
+    last_completed_batch,
+    publish_batches,
+    shard_folder,
+)
 from sectorsift.sources import filesystem
 from sectorsift.sources.csv_lists import read_url_list
 from sectorsift.sources.shards import read_shards
@@ -31,6 +36,7 @@ class HarvestSettings:
         bucket: A second folder to copy them to.
         batch_size: Lines per shard. It cannot change between runs into one folder.
         last_completed_batch: Batches up to this one are skipped.
+        resume: Take the last completed batch from the audit instead.
         last_batch: Batches after this one are left for a later run.
         languages: The accepted languages. The first is the one asked of foreign sites.
         upload_timeout: Seconds that one copy to the bucket may take.
@@ -41,6 +47,7 @@ class HarvestSettings:
     bucket: str | None = None
     batch_size: int = pages.BATCH_SIZE
     last_completed_batch: int = -1
+    resume: bool = False
     last_batch: int | None = None
     languages: tuple[str, ...] = DUTCH
     upload_timeout: float | None = None
@@ -71,9 +78,11 @@ def run_harvest(settings: HarvestSettings, fetches: DataFrame, detector: Languag
         filesystem.require_writable(spark, folder)
     run_no = _register_run(spark, settings)
 
-    batch_id = F.col("batch_id")
+    batch_id, completed = F.col("batch_id"), settings.last_completed_batch
+    if settings.resume:
+        completed = last_completed_batch(spark, settings.output)
     lines = pages.assign_batches(materialise(listed), settings.batch_size).drop("place")
-    lines = lines.where(batch_id > settings.last_completed_batch)
+    lines = lines.where(batch_id > completed)
     if settings.last_batch is not None:
         lines = lines.where(batch_id <= settings.last_batch)
     lines = materialise(lines)

@@ -48,6 +48,13 @@ def audit_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/audit", AUDIT_SCHEMA, ["batch_id"])
 
 
+def last_completed_batch(spark: SparkSession, folder: str) -> int:
+    """Return the batch up to which the audit shows no gap and no failure, or else -1."""
+    done = audit_table(spark, folder).read().where(F.col("error").isNull()).select("batch_id")
+    next_ones = done.select(F.col("batch_id") + 1).union(spark.range(1))
+    return next_ones.subtract(done).toDF("open").agg(F.min("open")).first()[0] - 1
+
+
 def publish_batches(
     pages: DataFrame,
     folder: str,

@@ -93,6 +93,14 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Forget all shuffle outputs and cached blocks, as Spark does when executors are lost."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""

@@ -1,6 +1,7 @@
 """Training, storing and applying the three-level classifier."""
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from sectorsift.models.cascade import Cascade
@@ -13,7 +14,7 @@ from sectorsift.sources.tables import load
 from tests import brute_force
 from tests.brute_force import Page, is_usable, repair, world_of
 from tests.exact_fit import assert_near_best, exact_level, stop_on
-from tests.support import as_tuples, assert_rows, files_in, read_rows
+from tests.support import as_tuples, assert_rows, files_in, lose_executors, read_rows
 
 
 def _vectorised(data_dir: str) -> tuple[dict, dict]:
@@ -113,6 +114,20 @@ def test_node_gets_the_same_model_in_one_task_as_spread_over_many(trades):
     assert probabilities(TaskLimits(entries=0)) == pytest.approx(in_one_task, rel=1e-3)
 
 
+def test_distributed_fit_survives_lost_executors(spark, trades, monkeypatch):
+    examples, _ = trades
+    undisturbed, tree_reduce, passes = as_tuples(fit_nodes(examples, [1])), RDD.treeReduce, []
+
+    def reduce_after_a_loss(rdd, *arguments):
+        passes.append(rdd)
+        lose_executors(spark)
+        return tree_reduce(rdd, *arguments)
+
+    monkeypatch.setattr(RDD, "treeReduce", reduce_after_a_loss)
+    assert_rows(fit_nodes(examples, [1]), undisturbed)
+    assert len(passes) > 3
+
+
 @pytest.mark.parametrize("limits", [TaskLimits(share=1.0), TaskLimits(entries=0)])
 def test_without_any_features_a_model_learns_the_class_shares(spark, limits):
     documents = spark.sql("""

@@ -1,6 +1,7 @@
 """The command line, from a URL list to predicted codes."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from sectorsift.cli import build_parser, main
 from sectorsift.options import read_settings
@@ -21,6 +22,14 @@ def test_options_become_settings():
     assert read_settings(sweep, Grid) == Grid(caps=(10, 20), weighted=(False,))
 
 
+def test_query_result_is_stored_but_never_over_an_earlier_one(spark, awkward_dir, tmp_path):
+    command = f"query labels.median_class_size --data {awkward_dir} --output {tmp_path}/sizes"
+    main(command.split())
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(command.split())
+    assert spark.read.parquet(f"{tmp_path}/sizes").count() == 2
+
+
 def test_each_job_takes_the_output_of_the_one_before(spark, awkward_dir, tmp_path, capsys):
     def run(command: str) -> None:
         main([*command.split(), "--data", awkward_dir])

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from sectorsift.operators.language import LanguageDetector
 from sectorsift.plans.harvest import HarvestSettings, read_harvest, run_harvest
-from sectorsift.plans.publishing import audit_table, publish_batches, shard_folder
+from sectorsift.plans.publishing import (
+    audit_table,
+    last_completed_batch,
+    publish_batches,
+    shard_folder,
+)
 from sectorsift.queries import harvesting
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.shards import read_shards, stored_batches, write_shards
@@ -86,6 +91,7 @@ def test_resumed_harvest_equals_an_uninterrupted_one(spark, awkward_dir, harvest
     with pytest.raises(ValueError, match="batch size 16"):
         harvest(replace(small_batches, last_completed_batch=1, batch_size=17))
     harvest(replace(small_batches, last_completed_batch=1))
+    harvest(replace(small_batches, resume=True))
 
     expected = [(*row, 1 if row[2] < 2 else 2) for row in world_of(awkward_dir).harvest(16)]
     assert completed.items() <= files_in(shards).items()
@@ -131,9 +137,12 @@ def test_failed_batch_is_recorded_alone_and_mended_by_a_rerun(spark, awkward_dir
     success = (True, True, None, False)
     assert_rows(outcomes(), [(0, *success), (1, False, False, True, True), (2, *success)])
     assert stored_batches(spark, shard_folder(bucket)) == [0, 2]
+    assert last_completed_batch(spark, folder) == 0
 
     publish_batches(pages, folder, bucket)
     assert_rows(outcomes(), [(batch, *success) for batch in range(3)])
+    assert last_completed_batch(spark, folder) == 2
+    assert last_completed_batch(spark, f"{tmp_path}/unused") == -1
     assert_rows(read_shards(spark, shard_folder(bucket)).select(pages.columns), as_tuples(pages))
 
 
