@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that every URI that Spark can write to works."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -47,6 +49,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a fresh name in ``parent``, and remove just that folder afterwards."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def list_folder(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
     """Return the sorted names of the files, and of the folders, directly in ``path``."""
     system, location = _locate(spark, path)

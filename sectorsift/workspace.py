@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorsift.sources import filesystem
+
 _FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,6 +33,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared folder, which lasts until the end of the block."""
+    with filesystem.own_folder(spark, shared_folder(spark), purpose) as folder:
+        yield folder
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, for plans that read them repeatedly."""
     shared_folder(rows.sparkSession)
