@@ -15,7 +15,8 @@ from sectorsift.llm.documents import unused_name
 
 Columns = Mapping[str, Any]
 
-SLICE_BYTES = 2**20
+_SLICE_BYTES = 2**20
+_GROUP_BYTES = 2 * 2**20
 
 
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
@@ -28,7 +29,7 @@ def with_computed(
     argument: Column,
     compute: Callable[[pa.Array], Columns],
     schema: str,
-    n_bytes: int = SLICE_BYTES,
+    n_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from slices of ``argument``."""
     make_batch, fields = _batch_maker(schema), StructType.fromDDL(schema)
@@ -50,7 +51,7 @@ def map_stream(
     """Pass each partition, as a stream of small batches, through a generator of batches."""
     make_batch = _batch_maker(schema)
     return rows.mapInArrow(
-        lambda batches: map(make_batch, convert(in_slices(batches, SLICE_BYTES))), schema
+        lambda batches: map(make_batch, convert(in_slices(batches, _SLICE_BYTES))), schema
     )
 
 
@@ -77,7 +78,7 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
     for batch in batches:
         n_bytes += batch.nbytes
         last_group = pc.index(batch[key], batch[key][-1]).as_py()
-        if n_bytes < SLICE_BYTES or (last_group == 0 and _goes_on(held, batch, key)):
+        if n_bytes < _GROUP_BYTES or (last_group == 0 and _goes_on(held, batch, key)):
             held.append(batch)
             continue
         yield pa.concat_batches([*held, batch.slice(0, last_group)])

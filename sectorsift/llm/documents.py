@@ -4,7 +4,7 @@ A row is identified by its ``doc_id`` together with a ``variant``, a short hash
 that share an id, or have none, therefore still get the result for their own text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 IDENTITY = ["doc_id", "variant"]
@@ -20,13 +20,9 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("variant"), "text")
 
 
-def same_row(record: Column, variant: Column) -> Column:
-    """Tell whether a struct holds the identity of the current row."""
-    return F.col("doc_id").eqNullSafe(record["doc_id"]) & (variant == record["variant"])
-
-
 def join_results(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
     """Join ``results``, unique by identity, as one struct column called ``unused_name(docs)``."""
     name = unused_name(docs)
-    packed = results.select(F.struct("*").alias(name))
-    return docs.join(packed, same_row(F.col(name), F.hash("text")), how)
+    same_id = F.col("doc_id").eqNullSafe(F.col(name)["doc_id"])
+    same_text = F.hash("text") == F.col(name)["variant"]
+    return docs.join(results.select(F.struct("*").alias(name)), same_id & same_text, how)

@@ -8,15 +8,34 @@ import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorsift.llm import chat, html_text, quality, sharding
+from sectorsift.llm import (
+    bpe,
+    chat,
+    decontamination,
+    html_text,
+    language_id,
+    near_duplicates,
+    quality,
+    sharding,
+    substrings,
+    toxicity,
+)
 from sectorsift.llm.batches import Columns, map_stream
+from sectorsift.llm.shingles import Similarity
 from sectorsift.llm.tables import load, load_spread
+from sectorsift.llm.vocabulary import standard_vocabulary
 
 _N_SHARDS = 16
 _DIGESTS_PER_BATCH = 4096
+_OTHER_THAN_ONE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+
+
+def _is_held_out() -> Column:
+    """Tell whether a document is in the fifth that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +56,30 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose four-word shingles are 80% the same, and keep each first one."""
+    docs = load_spread(spark, data_dir, "documents")
+    return near_duplicates.find_near_duplicates(docs, Similarity(shingle_words=4))
+
+
 def visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the title of each web page, and its visible text as a reader would see it laid out."""
     rendered = html_text.render_pages(load_spread(spark, data_dir, "pages"))
     return rendered.select("page_id", "url", "title", "text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that has not seen the held-out labels."""
+    labels = load(spark, data_dir, "labels").where(~_is_held_out())
+    model = toxicity.fit_toxicity(load(spark, data_dir, "documents"), labels)
+    return toxicity.score_toxicity(load_spread(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read ChatML output back, and digest each conversation's turns and its text under the loss.
 
@@ -79,6 +116,60 @@ def _digest_conversation(conv_id: int | None, parts: Iterator[dict]) -> dict:
     return row | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all runs of 13 words that an earlier document has, and digest the words that stay."""
+    cleaned = substrings.remove_repeats(load_spread(spark, data_dir, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), _OTHER_THAN_ONE_SPACE, " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document how many of its words come from benchmark items, and from which."""
+    measured = decontamination.measure_contamination(
+        load_spread(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    )
+    return measured.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the standard vocabulary, decode it again, and digest both."""
+
+    @F.arrow_udf("string")
+    def digest_ids(lists: pa.Array) -> pa.Array:
+        ids = lists.values.to_numpy().astype("<i4", copy=False)
+        bounds = itertools.pairwise(lists.offsets.to_pylist())
+        return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in bounds])
+
+    vocabulary = standard_vocabulary(spark)
+    encoded = bpe.encode(load_spread(spark, data_dir, "documents"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        digest_ids("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the language of every document, with a model that has not seen the held-out ones."""
+    docs = load_spread(spark, data_dir, "documents")
+    model = language_id.fit_languages(docs.where(~_is_held_out()))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("spans").alias("n_spans"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each document in one of 16 shards, and tell where a 17th shard would leave it."""
     encoded = F.coalesce("text", F.lit("")).cast("binary")
