@@ -52,7 +52,7 @@ def test_spans_of_a_mixed_text(spark, model):
 
 
 def test_the_penalty_keeps_a_borrowed_word_in_its_span(spark, model):
-    texts = [f"{speak('aa', 10)} schung {speak('aa', 10)}"]
+    texts = [f"{speak('aa', 10)} ber {speak('aa', 10)}"]
     assert len(identify(spark, model, texts)[0].spans) == 1
     assert len(identify(spark, model, texts, switch_penalty=1.0)[0].spans) == 3
 
