@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from sectorsift.llm.batches import Columns, map_slices
 from sectorsift.llm.template_compiler import Messages, compile_template
 
-_LAST_TURN = 2**63 - 1
 _FORMATTED = (
     "conv_id long, first_turn long, n_turns long, text string, "
     "loss_spans array<struct<start: long, end: long>>"
@@ -88,7 +87,7 @@ def format_conversations(
     is rendered by several tasks, in rows that add up to it in the order of ``first_turn``.
 
     Texts and roles are escaped, as are line breaks in roles, and count as empty if null. Turns go
-    by number, nulls last, then by role and text; a repeated row is a repeated turn. Rows without a
+    by number, nulls first, then by role and text; a repeated row is a repeated turn. Rows without a
     ``conv_id`` form one conversation.
     """
     render = compile_template(chat_format.template, chat_format.constants)
@@ -108,7 +107,7 @@ def format_conversations(
         return escape(F.coalesce(name, F.lit("")), chat_format.control_strings)
 
     message = F.struct(
-        F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"),
+        "turn",
         F.replace(escaped("role"), F.lit("\n"), F.lit("\\\n")).alias("role"),
         escaped("text").alias("content"),
     )
@@ -118,7 +117,7 @@ def format_conversations(
 
 def _parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     """Gather messages in bounded runs, each with its place in the conversation."""
-    stretch = F.floor(F.col("message.turn") / turns_per_part).alias("stretch")
+    stretch = F.floor(F.greatest("message.turn", F.lit(0)) / turns_per_part).alias("stretch")
     # As a struct, the key compares equal even if it holds a null.
     banded = messages.select(F.struct("conv_id", stretch).alias("band"), "message")
 

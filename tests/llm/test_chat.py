@@ -111,8 +111,8 @@ def test_parts_add_up_to_the_whole(spark):
 
 
 def test_nulls_ties_and_no_rows(spark):
-    rows = [(1, None, "a", "last"), (1, 0, "b", None), (1, 0, None, "x"), (1, 0, None, "x")]
+    rows = [(1, None, "a", "1st"), (1, 0, "b", None), (1, 0, None, "x"), (1, 0, None, "x")]
     turns = table(spark, [*rows, (None, 5, "user", "alone")], TURNS).selectExpr("*", "1 AS message")
     talks = {row.conv_id: read_chatml(row.text) for row in format_conversations(turns).collect()}
-    assert talks == {1: [("", "x"), ("", "x"), ("b", ""), ("a", "last")], None: [("user", "alone")]}
+    assert talks == {1: [("a", "1st"), ("", "x"), ("", "x"), ("b", "")], None: [("user", "alone")]}
     assert conversation_digests(format_conversations(table(spark, [], TURNS))).collect() == []
