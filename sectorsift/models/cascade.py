@@ -19,7 +19,7 @@ from sectorsift.workspace import materialise
 
 NODE_SCHEMA = (
     "level int, node string, target string, intercept double, "
-    "indices array<int>, coefficients array<double>"
+    "indices array<int>, coefficients array<double>, iterations int, converged boolean"
 )
 VOCABULARY_SCHEMA = "term string, feature int, idf double"
 
@@ -30,7 +30,8 @@ class Cascade:
 
     Attributes:
         nodes: One row per node and target, as in ``NODE_SCHEMA``. A null level lets a node answer
-            on whichever level its prefix is reached.
+            on whichever level its prefix is reached. Whether its fit ``converged`` is null for an
+            imported model.
         vocabulary: What the feature numbers mean, as in ``VOCABULARY_SCHEMA``. It has no rows for
             a model on embeddings.
     """
@@ -70,6 +71,8 @@ class Cascade:
                 "intercept",
                 F.col("entries.feature").alias("indices"),
                 F.col("entries.weight").alias("coefficients"),
+                F.lit(None).cast("int").alias("iterations"),
+                F.lit(None).cast("boolean").alias("converged"),
             )
         )
         return cls(materialise(nodes), vocabulary)
@@ -108,6 +111,9 @@ class Cascade:
         Each level appends its best target, the smallest of equals. Where there is no model for
         the prefix so far, it appends placeholders.
         """
+        return self._with_prediction(rows).drop("features")
+
+    def _with_prediction(self, rows: DataFrame) -> DataFrame:
         # A model too large to broadcast is applied a level at a time, with rows grouped by node.
         all_at_once = self._models.is_broadcast
         rows = rows.withColumn("predicted", F.lit(""))
@@ -120,12 +126,28 @@ class Cascade:
                 F.struct("predicted", "features"),
                 keys="predicted",
             )
-        return rows.drop("features")
+        return rows
 
     def classify(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by the code ``predicted`` from its TF-IDF features."""
         return self.predict(self._vectoriser.transform(documents))
 
+    def assess(self, documents: DataFrame) -> DataFrame:
+        """Like ``classify``, adding ``code_probability`` and ``predicted_probability``.
+
+        Each is the product of the probabilities along that code's own path. A node without a model
+        counts as certain, and one that does not know the code's target makes the product null.
+        """
+        rows = self._with_prediction(self._vectoriser.transform(documents))
+        for name in ("code", "predicted"):
+            nodes = F.array(*(codes.node(F.col(name), level) for level in codes.LEVELS))
+            targets = F.array(*(codes.target(F.col(name), level) for level in codes.LEVELS))
+            path = F.struct(nodes.alias("nodes"), targets.alias("targets"), "features")
+            rows = self._models.with_column(
+                rows, f"{name}_probability", _path_probabilities, DoubleType(), path, keys=nodes
+            )
+        return rows.drop("features")
+
     def probabilities(self, rows: DataFrame, level: int) -> DataFrame:
         """Replace ``features`` by the ``probability`` of ``target`` according to its ``node``.
 
@@ -173,11 +195,30 @@ def _descend(models: pa.Table, batch: pa.StructArray, levels: Sequence[int]) ->
     return prefixes
 
 
-def _target_probabilities(models: pa.Table, batch: pa.StructArray, level: int) -> pa.Array:
-    nodes, own_targets, features = batch.flatten()
-    chances = np.full(len(batch), np.nan)
+def _chances(
+    models: pa.Table,
+    level: int,
+    nodes: pa.Array,
+    own_targets: pa.Array,
+    features: pa.StructArray,
+    without_model: float = np.nan,
+) -> np.ndarray:
+    chances = np.full(len(nodes), without_model)
     for rows, targets, scores in _score_by_node(models, level, nodes, features):
         columns = pc.index_in(own_targets.take(rows), pa.array(targets)).fill_null(-1).to_numpy()
         found = np.exp(log_softmax(scores))[np.arange(len(rows)), columns]
         chances[rows] = np.where(columns >= 0, found, np.nan)
-    return pa.array(chances, from_pandas=True)
+    return chances
+
+
+def _target_probabilities(models: pa.Table, batch: pa.StructArray, level: int) -> pa.Array:
+    return pa.array(_chances(models, level, *batch.flatten()), from_pandas=True)
+
+
+def _path_probabilities(models: pa.Table, batch: pa.StructArray) -> pa.Array:
+    nodes, targets, features = batch.flatten()
+    product = np.ones(len(batch))
+    for place, level in enumerate(codes.LEVELS):
+        stop = pc.list_element(nodes, place), pc.list_element(targets, place)
+        product *= _chances(models, level, *stop, features, without_model=1.0)
+    return pa.array(product, from_pandas=True)

@@ -1,9 +1,9 @@
 """Training, storing and applying the three-level classifier."""
 
 import pytest
-from pyspark import RDD
 from pyspark.sql import functions as F
 
+from sectorsift.models import training
 from sectorsift.models.cascade import Cascade
 from sectorsift.models.store import ModelStore
 from sectorsift.models.training import TaskLimits, fit_nodes
@@ -25,7 +25,6 @@ def _vectorised(data_dir: str) -> tuple[dict, dict]:
     return features, {r["row_no"]: repair(r["code"]) for r in rows if is_usable(r["code"])}
 
 
-@pytest.mark.slow_job
 @pytest.mark.parametrize(
     ("level", "query"),
     [(1, modelling.train_root), (2, modelling.train_children), (3, modelling.train_leaves)],
@@ -50,8 +49,8 @@ def test_code_unlabelled(spark, data_dir):
     features, codes = _vectorised(data_dir)
     proposals = modelling.code_unlabelled(spark, data_dir).collect()
     assert sorted(row.row_no for row in proposals) == sorted(features.keys() - codes.keys())
-    training = [(features[row_no], code) for row_no, code in codes.items()]
-    assert_near_best(training, [(features[r.row_no], r.predicted) for r in proposals], False)
+    examples = [(features[row_no], code) for row_no, code in codes.items()]
+    assert_near_best(examples, [(features[r.row_no], r.predicted) for r in proposals], False)
 
 
 def _stored_model_answers(data_dir: str) -> list[tuple]:
@@ -102,32 +101,63 @@ def test_nodes_with_one_target(trades, constant_leaves, lone_leaves):
     assert_rows(answers, zip(["01110", "01120", "02100", "47110"], expected))
 
 
-def test_node_gets_the_same_model_in_one_task_as_spread_over_many(trades):
+def test_nodes_get_the_same_models_however_the_work_is_divided(trades):
     examples, vocabulary = trades
+    documents = examples.select("row_no", "code", F.concat(F.lit("woord"), "code").alias("text"))
 
     def probabilities(limits: TaskLimits) -> dict:
-        model = Cascade(fit_nodes(examples, [2], limits=limits), vocabulary)
-        scored = model.probabilities(route(examples, [2]), 2)
-        return dict(scored.select("row_no", "probability").collect())
+        scored = Cascade(fit_nodes(examples, limits=limits), vocabulary).assess(documents)
+        return dict(scored.select("row_no", "code_probability").collect())
 
-    in_one_task = probabilities(TaskLimits(share=1.0))
-    assert probabilities(TaskLimits(entries=0)) == pytest.approx(in_one_task, rel=1e-3)
+    in_one_task = pytest.approx(probabilities(TaskLimits(share=1.0)), rel=1e-3)
+    assert probabilities(TaskLimits(entries=0)) == in_one_task
+    assert probabilities(TaskLimits(parameters=1, parameters_per_pass=1)) == in_one_task
 
 
 def test_distributed_fit_survives_lost_executors(spark, trades, monkeypatch):
     examples, _ = trades
-    undisturbed, tree_reduce, passes = as_tuples(fit_nodes(examples, [1])), RDD.treeReduce, []
+    undisturbed, one_pass, passes = as_tuples(fit_nodes(examples, [1])), training._sum_by_node, []
 
-    def reduce_after_a_loss(rdd, *arguments):
-        passes.append(rdd)
+    def pass_after_a_loss(*arguments):
+        passes.append(arguments)
         lose_executors(spark)
-        return tree_reduce(rdd, *arguments)
+        return one_pass(*arguments)
 
-    monkeypatch.setattr(RDD, "treeReduce", reduce_after_a_loss)
+    monkeypatch.setattr(training, "_sum_by_node", pass_after_a_loss)
     assert_rows(fit_nodes(examples, [1]), undisturbed)
     assert len(passes) > 3
 
 
+@pytest.mark.parametrize("n_nodes", [1, 9])
+def test_scans_do_not_grow_with_the_number_of_large_nodes(spark, trades, n_nodes, monkeypatch):
+    rows_read, one_pass, passes = spark.sparkContext.accumulator(0), training._sum_by_node, []
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted_pass(*arguments):
+        passes.append(arguments)
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(training, "_sum_by_node", counted_pass)
+    examples = trades[0].withColumn("code", F.expr(f"(row_no div 2 % {n_nodes}) || (row_no % 2)"))
+    watched = examples.mapInArrow(counted, examples.schema)
+    nodes = fit_nodes(watched, [2], limits=TaskLimits(entries=0))
+    fitted = nodes.select("node", "iterations").distinct().collect()
+    assert len(fitted) == n_nodes and rows_read.value <= 3 * examples.count()
+    assert len(passes) == 2 + max(node.iterations for node in fitted)
+
+
+@pytest.mark.parametrize("limits", [TaskLimits(share=1.0), TaskLimits(entries=0)])
+def test_fit_that_is_stopped_early_is_flagged_in_the_store(spark, trades, tmp_path, limits):
+    (examples, vocabulary), store = trades, ModelStore(spark, str(tmp_path))
+    with pytest.warns(UserWarning, match="Not all nodes converged"):
+        store.save("run", Cascade(fit_nodes(examples, [1], 1, limits=limits), vocabulary))
+    assert_rows(store.load("run").nodes.select("iterations", "converged"), [(1, False)] * 2)
+
+
 @pytest.mark.parametrize("limits", [TaskLimits(share=1.0), TaskLimits(entries=0)])
 def test_without_any_features_a_model_learns_the_class_shares(spark, limits):
     documents = spark.sql("""
