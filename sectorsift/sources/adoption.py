@@ -1,44 +1,85 @@
 """Taking in files from other tools, which name their columns differently and number no rows.
 
-Jobs need an explicit row order. It is taken from the order of the files, with shorter names first
-so that ``part_2`` precedes ``part_10``, and from the order of the rows within each.
+Jobs need an explicit row order. It is taken from the names of the files, in which digits count as
+numbers so that ``part_2`` precedes ``part_10``, and from the order of the rows within each.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorsift.operators.lookups import lookup_join
+from sectorsift.sources import shards
 from sectorsift.sources.csv_lists import read_list
-from sectorsift.sources.shards import read_shards
-from sectorsift.workspace import materialise
 
-_ROWS_PER_FILE = 2**33
+_ROWS_PER_TASK = 2**33
 
 
-def adopt_shards(spark: SparkSession, folder: str, names: Mapping[str, str]) -> DataFrame:
-    """Read loose Parquet files as a corpus, with a ``batch_id`` per file and a ``row_no``.
+def adopt_shards(spark: SparkSession, source: str, output: str, names: Mapping[str, str]) -> None:
+    """Store the Parquet files directly in ``source`` as a corpus, and leave them as they are.
 
-    ``names`` maps their columns to ``entity_id``, ``code`` and ``text`` or ``html``.
+    Each file becomes a shard, and ``row_no`` counts through all their rows from 0.
+
+    Args:
+        names: Maps the files' columns to ``entity_id``, ``code`` and ``text`` or ``html``.
+
+    Raises:
+        FileNotFoundError: If there is no such folder, or it has no Parquet files.
+        ValueError: If a file lacks the company number or the text. A code may be missing.
     """
-    rows = _number(read_shards(spark, folder), F.col("_metadata.row_index"))
-    rows = rows.withColumnsRenamed(dict(names))
+    files, rows = shards.loose_files(spark, source), shards.read_loose_files(spark, source)
+    placed = _placed(rows, F.col("_metadata.row_index")).withColumnsRenamed(dict(names))
+    needed = ["entity_id", "html" if "html" in (*placed.columns, *names.values()) else "text"]
+    _require_columns(placed, needed, f"The files in {source}")
+
+    # A column that only some files lack is null in those, so only such files need a closer look.
+    filled = F.least(*map(F.count, needed)).alias("filled")
+    sizes = placed.groupBy("_file").agg(F.count("*").alias("size"), filled).collect()
+    for file in (row["_file"] for row in sizes if not row.filled):
+        own = shards.read_files(spark, source, [file]).withColumnsRenamed(dict(names))
+        _require_columns(own, needed, f"The rows of {source}/{file}")
+
+    corpus = _number(placed, files, {row["_file"]: row["size"] for row in sizes})
     types = {"entity_id": "long", "code": "string"}
-    return rows.withColumns({n: F.col(n).cast(t) for n, t in types.items() if n in rows.columns})
+    typed = {name: F.col(name).cast(to) for name, to in types.items() if name in corpus.columns}
+    shards.write_shards(corpus.withColumns(typed), output)
 
 
 def adopt_url_list(spark: SparkSession, path: str, id_column: str, url_column: str) -> DataFrame:
     """Read a CSV list that has no line numbers as ``line_no``, ``entity_id`` and ``url``."""
     listed = read_list(spark, path, f"`{id_column}` long, `{url_column}` string")
     # A list is never split between tasks, so ids count up in the order of its lines.
-    lines = _number(listed, F.monotonically_increasing_id() % _ROWS_PER_FILE)
+    placed = _placed(listed, F.monotonically_increasing_id() % _ROWS_PER_TASK)
+    files = [unquote(file.rpartition("/")[2]) for file in listed.inputFiles()]
+    lines = _number(placed, files, dict.fromkeys(files, _ROWS_PER_TASK))
     return lines.select("row_no", id_column, url_column).toDF("line_no", "entity_id", "url")
 
 
-def _number(rows: DataFrame, place_in_file: Column) -> DataFrame:
-    placed = rows.withColumns({"_file": F.col("_metadata.file_name"), "row_no": place_in_file})
-    rank = F.row_number().over(Window.orderBy(F.length("_file"), "_file")) - 1
-    files = placed.select("_file").distinct().withColumn("batch_id", rank.cast("long"))
-    numbered = lookup_join(placed.drop("batch_id"), materialise(files), ["_file"]).drop("_file")
-    return numbered.withColumn("row_no", F.col("batch_id") * _ROWS_PER_FILE + F.col("row_no"))
+def _require_columns(rows: DataFrame, needed: Sequence[str], what: str) -> None:
+    if missing := [name for name in needed if name not in rows.columns]:
+        raise ValueError(f"{what} have no column for {' or '.join(missing)}")
+
+
+def _placed(rows: DataFrame, place_in_file: Column) -> DataFrame:
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return rows.withColumns({"_file": name, "row_no": place_in_file})
+
+
+def _natural_order(name: str) -> tuple[list, str]:
+    pieces = re.findall(r"([0-9]+)|(.)", name, re.DOTALL)
+    return [("0", int(digits)) if digits else (other, 0) for digits, other in pieces], name
+
+
+def _number(placed: DataFrame, files: Iterable[str], sizes: Mapping[str, int]) -> DataFrame:
+    """Number the files as ``batch_id``, and let ``row_no`` count on from one to the next."""
+    ordered, before = sorted(files, key=_natural_order), [0]
+    for file in ordered:
+        before.append(before[-1] + sizes.get(file, 0))
+    table = pa.table({"_file": ordered, "batch_id": range(len(ordered)), "_before": before[:-1]})
+    places = placed.sparkSession.createDataFrame(table, "_file string, batch_id long, _before long")
+    numbered = lookup_join(placed.drop("batch_id"), places, ["_file"])
+    return numbered.withColumn("row_no", F.expr("_before + row_no")).drop("_file", "_before")

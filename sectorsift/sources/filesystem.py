@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that every URI that Spark can write to works."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def prefer_local(path: str) -> str:
+    """Point to this machine if it has ``path``; a cluster would look on its default file system."""
+    return f"file://{os.path.abspath(path)}" if os.path.exists(path) else path
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -61,6 +67,17 @@ def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Return the names in a folder, fetched in one go. Anything else has none."""
+    system, location = _locate(spark, path)
+    if not system.isDirectory(location):
+        return []
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    paths = utilities.stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
+
+
 def list_folder(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
     """Return the sorted names of the files, and of the folders, directly in ``path``."""
     system, location = _locate(spark, path)

@@ -1,10 +1,11 @@
 """Stored corpora and harvests: one shard, a subfolder ``batch_id=<n>``, for each batch."""
 
+import itertools
 import logging
 import re
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from sectorsift.operators.duplicates import drop_entities
@@ -17,6 +18,7 @@ from sectorsift.workspace import materialise
 _log = logging.getLogger(__name__)
 
 _SHARD_PREFIX = "batch_id="
+_SHARDS_PER_REWRITE = 1024
 
 # Spark reads paths as patterns, so these characters must be escaped in file names.
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
@@ -24,33 +26,67 @@ _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 def stored_batches(spark: SparkSession, folder: str) -> list[int]:
     """Return the numbers of the shards in ``folder``, from their names alone."""
-    if not filesystem.exists(spark, folder):
-        return []
-    _, names = filesystem.list_folder(spark, folder)
+    names = filesystem.names_in(spark, folder)
     return sorted(int(n.removeprefix(_SHARD_PREFIX)) for n in names if n.startswith(_SHARD_PREFIX))
 
 
-def read_shards(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """Read the ``*.parquet`` files directly in ``folder`` or, if it has none, its shards.
+def loose_files(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names of the ``*.parquet`` files directly in ``folder``."""
+    names = (name for name in filesystem.names_in(spark, folder) if name.endswith(".parquet"))
+    return [name for name in names if filesystem.is_file(spark, f"{folder}/{name}")]
+
+
+def shard_table(spark: SparkSession, folder: str, schema: str) -> PartitionedTable:
+    """Return the shards in ``folder`` as a table whose partitions are batches."""
+    return PartitionedTable(spark, folder, schema, ["batch_id"])
+
+
+def _reader(spark: SparkSession, schema: str | None) -> DataFrameReader:
+    return spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+
 
-    Other files and subfolders are ignored. Columns are matched by name, and one that a file lacks
-    is null. Without a ``schema``, the columns of all files are taken together.
+def read_files(
+    spark: SparkSession, folder: str, names: Iterable[str], schema: str | None = None
+) -> DataFrame:
+    """Read some files of a folder. Columns are matched by name, and one that a file lacks is null.
+
+    Without a ``schema``, the columns of all files are taken together.
     """
-    filesystem.require(spark, folder, "shard folder")
-    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-    if filesystem.is_file(spark, folder):
-        return reader.parquet(folder)
-    names, _ = filesystem.list_folder(spark, folder)
-    if files := [_GLOB_CHARACTER.sub(r"\\\g<0>", n) for n in names if n.endswith(".parquet")]:
-        return reader.parquet(*(f"{folder}/{file}" for file in files))
-    if shards := [f"{folder}/{_SHARD_PREFIX}{batch}" for batch in stored_batches(spark, folder)]:
-        rows = reader.option("basePath", folder).parquet(*shards)
-        return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
+    if escaped := [_GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in names]:
+        return _reader(spark, schema).parquet(*(f"{folder}/{name}" for name in escaped))
     if schema is None:
         raise FileNotFoundError(f"The shard folder holds no Parquet files: {folder}")
     return empty(spark, schema)
 
 
+def read_loose_files(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """Read the ``*.parquet`` files directly in ``folder``, and no other file or subfolder."""
+    filesystem.require(spark, folder, "shard folder")
+    return read_files(spark, folder, loose_files(spark, folder), schema)
+
+
+def read_shards(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """Read a corpus, which is a folder of shards, a folder of loose files or a single file.
+
+    Raises:
+        ValueError: If the folder has both shards and loose files, as either might be the corpus.
+    """
+    filesystem.require(spark, folder, "shard folder")
+    if filesystem.is_file(spark, folder):
+        return _reader(spark, schema).parquet(folder)
+    if not stored_batches(spark, folder):
+        return read_loose_files(spark, folder, schema)
+    require_no_loose_files(spark, folder)
+    rows = _reader(spark, schema).option("basePath", folder).parquet(f"{folder}/{_SHARD_PREFIX}*")
+    return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
+
+
+def require_no_loose_files(spark: SparkSession, folder: str) -> None:
+    """Fail if ``folder`` has Parquet files that belong to no shard."""
+    if strays := loose_files(spark, folder):
+        raise ValueError(f"{folder} is meant for shards, but holds the loose file {strays[0]}")
+
+
 def by_batch(rows: DataFrame) -> DataFrame:
     """Bring each batch's rows together, splitting large batches, so that shards get few files."""
     return rows.hint("rebalance", "batch_id")
@@ -61,7 +97,8 @@ def write_shards(rows: DataFrame, folder: str, replacing: Iterable[int] = ()) ->
 
     Nothing is shuffled; pass rows through ``by_batch`` if they are not laid out by batch.
     """
-    table = PartitionedTable(rows.sparkSession, folder, rows.schema.toDDL(), ["batch_id"])
+    require_no_loose_files(rows.sparkSession, folder)
+    table = shard_table(rows.sparkSession, folder, rows.schema.toDDL())
     table.replace(rows, also=[(batch,) for batch in replacing])
 
 
@@ -74,13 +111,15 @@ def back_up(stored: DataFrame, backup: str) -> None:
 def rewrite_shards(
     spark: SparkSession,
     folder: str,
-    batches: Collection[int],
+    batches: Iterable[int],
     change: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Apply ``change`` to the given shards in place. Other shards are neither read nor written."""
-    if batches:
-        chosen = read_shards(spark, folder).where(F.col("batch_id").isin(list(batches)))
-        write_shards(change(chosen), folder, replacing=batches)
+    require_no_loose_files(spark, folder)
+    for some in itertools.batched(batches, _SHARDS_PER_REWRITE):
+        paths = (f"{folder}/{_SHARD_PREFIX}{batch}" for batch in some)
+        rows = _reader(spark, None).option("basePath", folder).parquet(*paths)
+        write_shards(change(rows), folder, replacing=some)
 
 
 def delete_entities(spark: SparkSession, folder: str, entities: DataFrame) -> int:
@@ -91,8 +130,9 @@ def delete_entities(spark: SparkSession, folder: str, entities: DataFrame) -> in
     entities = materialise(entities.select("entity_id").distinct())
     stored = read_shards(spark, folder, "row_no long, entity_id long, batch_id long")
     found = lookup_join(stored, entities, ["entity_id"], "left_semi")
-    per_shard = dict(found.groupBy("batch_id").count().collect())
-    rewrite_shards(spark, folder, per_shard.keys(), lambda rows: drop_entities(rows, entities))
-    n_deleted = sum(per_shard.values())
-    _log.info("Deleted %d rows from %d shards of %s", n_deleted, len(per_shard), folder)
+    per_shard = materialise(found.groupBy("batch_id").count())
+    batches = (row.batch_id for row in per_shard.toLocalIterator())
+    rewrite_shards(spark, folder, batches, lambda rows: drop_entities(rows, entities))
+    n_deleted, n_shards = per_shard.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    _log.info("Deleted %d rows from %d shards of %s", n_deleted, n_shards, folder)
     return n_deleted

@@ -6,7 +6,7 @@ import pytest
 
 from sectorsift.sources import adoption, shards
 from sectorsift.sources.csv_lists import read_id_list, read_url_list
-from sectorsift.sources.tables import load
+from sectorsift.sources.tables import SCHEMAS, load
 from tests.support import as_tuples, assert_rows, files_in
 
 
@@ -41,8 +41,8 @@ def test_only_parquet_files_directly_in_the_folder_count(spark, tmp_path):
         (tmp_path / subfolder).mkdir()
         pq.write_table(pa.table({"row_no": [3]}), tmp_path / subfolder / "c.parquet")
     for schema in ("row_no long, code string, text string", None):
-        rows = shards.read_shards(spark, str(tmp_path), schema).select("row_no", "code", "text")
-        assert_rows(rows, [(1, "01110", None), (2, None, "x")])
+        rows = shards.read_loose_files(spark, str(tmp_path), schema)
+        assert_rows(rows.select("row_no", "code", "text"), [(1, "01110", None), (2, None, "x")])
 
 
 def test_deleting_rewrites_only_the_shards_concerned(spark, awkward_dir, tmp_path):
@@ -59,13 +59,32 @@ def test_deleting_rewrites_only_the_shards_concerned(spark, awkward_dir, tmp_pat
     assert_rows(remaining, as_tuples(corpus.where(corpus.batch_id != first)))
 
 
+NAMES = {"Nr": "entity_id", "Page": "text", "Kind": "code"}
+
+
 def test_adopted_shards_are_numbered_in_file_order(spark, tmp_path):
-    later = pa.table({"Nr": ["03", "1"], "Code": [1110, None]})
-    pq.write_table(later, tmp_path / "part_10.parquet")
-    pq.write_table(pa.table({"Nr": ["2"], "Code": [47110]}), tmp_path / "part_2.parquet")
-    rows = adoption.adopt_shards(spark, str(tmp_path), {"Nr": "entity_id", "Code": "code"})
-    ordered = rows.orderBy("row_no").select("entity_id", "code", "batch_id")
-    assert as_tuples(ordered) == [(2, "47110", 0), (3, "1110", 1), (1, None, 1)]
+    later = pa.table({"Nr": ["03", "1"], "Page": ["a", None], "Kind": [1110, None]})
+    pq.write_table(later, tmp_path / "part_10.parquet", row_group_size=1)
+    pq.write_table(later.slice(0, 0), tmp_path / "part_9.parquet")
+    pq.write_table(later.slice(1).drop_columns("Kind"), tmp_path / "part_2 [a+b] 100%.parquet")
+    untouched = files_in(tmp_path)
+    adoption.adopt_shards(spark, str(tmp_path), f"{tmp_path}/corpus", NAMES)
+
+    rows = shards.read_shards(spark, f"{tmp_path}/corpus", SCHEMAS["corpus"])
+    expected = [(0, 0, 1, None, None), (1, 2, 3, "a", "1110"), (2, 2, 1, None, None)]
+    assert_rows(rows.select("row_no", "batch_id", "entity_id", "text", "code"), expected)
+    assert untouched.items() <= files_in(tmp_path).items()
+
+
+def test_adoption_names_a_missing_folder_or_column(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        adoption.adopt_shards(spark, f"{tmp_path}/nowhere", f"{tmp_path}/corpus", NAMES)
+    pq.write_table(pa.table({"Nr": [1]}), tmp_path / "a.parquet")
+    with pytest.raises(ValueError, match="no column for text"):
+        adoption.adopt_shards(spark, str(tmp_path), f"{tmp_path}/corpus", NAMES)
+    pq.write_table(pa.table({"Nr": [2], "Page": ["x"]}), tmp_path / "b.parquet")
+    with pytest.raises(ValueError, match="a.parquet have no column for text"):
+        adoption.adopt_shards(spark, str(tmp_path), f"{tmp_path}/corpus", NAMES)
 
 
 def test_adopted_list_is_numbered_in_line_order(spark, tmp_path):
