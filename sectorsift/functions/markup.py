@@ -1,19 +1,25 @@
 """Reading text and links out of HTML as it is found on the web: unclosed, nested and cut off.
 
-Spark has no functions for HTML, so these run as Arrow UDFs. Null gives null.
+One pattern tells text from markup. Spark applies it for a page's text and links, and Python only
+decodes the character references, for which Spark has no function. The text of chosen elements
+depends on nesting, so there Python applies the pattern too. Null gives null.
 """
 
+import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from html import unescape
+from html.entities import html5
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
-from sectorsift.functions.arrow import map_strings
+from sectorsift.functions.arrow import map_arrays, map_strings
 
 # The elements whose text goes into the corpus, in the order in which it is joined.
 CONTENT_TAGS = ("p", "h", "li", "span", "td")
@@ -23,80 +29,110 @@ _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-_ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|=|[^>=]++)*+"""
-
-# One step through a page: a stretch of text, and the markup that ends it.
-_STEP = re.compile(
-    rf"""
-    ((?:[^<]++|<(?![a-z/!?])|<(?!!--)[^>]*+\Z)*+)
-    (?: <!--.*?(?:-->|\Z)
-      | <(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\2(?=[\s/>])[^>]*+>?|\Z)
-      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
-      | <[^>]*+>?
-      | \Z )
-    """,
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# These patterns mean the same to Java and to Python. A quote that is never closed ends the page.
+_END = r"(?!.)"
+_ATTRIBUTES = r"""(?:=\s*+"[^"]*+"?+|=\s*+'[^']*+'?+|=|[^>=]++)*+"""
+_ATTRIBUTE = r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"""
 
-# What ``_STEP`` captures: text, skipped element, "/" of an end tag, tag name and attributes.
-_Step = tuple[str, str, str, str, str]
 
+def _step(tag_name: str) -> str:
+    """Return the pattern for a stretch of text and the markup that ends it.
+
+    Its groups are the text, a skipped element, the slash of an end tag and, for a tag whose name
+    matches ``tag_name``, that name and its attributes.
+    """
+    return (
+        rf"(?is)((?:[^<]++|<(?![a-z/!?])|<(?!!--)[^>]*+{_END})*+)"
+        rf"(?:<!--(?:-?>|.*?(?:-->|{_END}))"
+        rf"|<(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\2(?=[\s/>])[^>]*+>?|{_END})"
+        rf"|<(/?)(?:({tag_name})({_ATTRIBUTES})|[a-z][^\s/>]*+{_ATTRIBUTES})>?"
+        rf"|<[^>]*+>?|{_END})"
+    )
 
-def page_text(html: Column) -> Column:
-    """Return all readable text: the pieces between tags, stripped and joined by spaces."""
-    return map_strings(html, lambda page: _readable_text(_STEP.findall(page)))
 
+_ANY_STEP = _step(r"[a-z][^\s/>]*+")
+_LINK_STEP = _step(r"(?<!/)link(?=[\s/>])")
+
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_REFERENCE = re.compile(r"&(#?[0-9A-Za-z]+)([;=]?)")
+# Python refuses to read numbers of thousands of digits. Eight are already beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+def page_text(page: Column) -> Column:
+    """Return all readable text: the pieces between tags, stripped and joined by spaces."""
+    pieces = F.array_remove(F.regexp_extract_all(page, F.lit(_ANY_STEP), 1), "")
+    return map_arrays(pieces, _join_pieces, StringType())
 
-def alternate_link(html: Column, language: str = "nl") -> Column:
-    """Return the address at which a page says its version in ``language`` can be found."""
-    candidate = F.when(html.rlike("(?i)hreflang"), html)
-    return map_strings(candidate, lambda page: _alternate_href(_STEP.findall(page), language))
 
+def alternate_link(page: Column, language: str = "nl") -> Column:
+    """Return the address at which a page says its version in ``language`` can be found.
 
-def text_and_alternate(html: Column, language: str = "nl") -> Column:
-    """Return ``page_text`` and ``alternate_link`` as fields ``text`` and ``href``, in one pass."""
+    As in a browser, ``&reg`` is a character reference in an address but ``&region=`` is not.
+    """
 
-    def read(page: str) -> tuple[str, str | None]:
-        steps = _STEP.findall(page)
-        return _readable_text(steps), _alternate_href(steps, language)
+    def is_alternate(link: Column) -> Column:
+        is_version = F.array_contains(F.split(_attribute(link, "rel"), r"(?U)\s+"), "alternate")
+        return (_attribute(link, "hreflang") == language) & is_version
 
-    return map_strings(html, read, StructType().add("text", StringType()).add("href", StringType()))
+    tags = F.regexp_extract_all(F.when(page.rlike("(?i)hreflang"), page), F.lit(_LINK_STEP), 5)
+    links = F.filter(F.array_remove(tags, ""), is_alternate)
+    href = F.get(F.transform(links, lambda link: _attribute(link, "href")), 0)
+    return map_arrays(href, partial(_decode_all, decode=_decode_attribute), StringType())
 
 
-def tag_text(html: Column, tags: Sequence[str] = CONTENT_TAGS) -> Column:
+def tag_text(page: Column, tags: Sequence[str] = CONTENT_TAGS) -> Column:
     """Join the text of the elements named in ``tags``: tag by tag, then in document order.
 
     An element lasts until its own end tag, that of an element around it, or the end of the page.
     Text inside several chosen elements is repeated for each.
     """
-    return map_strings(html, partial(_element_texts, tags=[tag.lower() for tag in tags]))
+    return map_strings(page, partial(_element_texts, tags=[tag.lower() for tag in tags]))
+
+
+def _attribute(attributes: Column, name: str) -> Column:
+    """Return the undecoded value of the last attribute called ``name``, or null without one."""
+    each = F.regexp_extract_all(attributes, F.lit(_ATTRIBUTE), 0)
+    named = F.filter(each, lambda attribute: attribute.rlike(rf"(?i)^{name}(?![^\s=])"))
+    return F.regexp_replace(F.try_element_at(named, F.lit(-1)), _ATTRIBUTE, "$2$3$4")
+
+
+def _decode(text: str) -> str:
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _decode_attribute(value: str) -> str:
+    def decode(reference: re.Match) -> str:
+        name, after = reference.groups()
+        is_whole = name.startswith("#") or name + after in html5
+        return _decode(reference[0]) if is_whole else reference[0]
+
+    return _REFERENCE.sub(decode, value)
 
 
-def _readable_text(steps: Iterable[_Step]) -> str:
-    pieces = (unescape(step[0]).strip() for step in steps if step[0])
-    return " ".join(filter(None, pieces))
+def _decode_all(strings: pa.Array, decode: Callable[[str], str] = _decode) -> pa.Array:
+    """Decode character references, once for each distinct string that may have any."""
+    encoded = strings.filter(pc.match_substring(strings, "&")).unique()
+    decoded = pa.array(map(decode, encoded.to_pylist()), strings.type)
+    return pc.coalesce(decoded.take(pc.index_in(strings, encoded)), strings)
 
 
-def _alternate_href(steps: Iterable[_Step], language: str) -> str | None:
-    for _, _, closing, name, attributes in steps:
-        if closing or name.lower() != "link":
-            continue
-        link = {
-            key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(attributes)
-        }
-        if link.get("hreflang") == language and "alternate" in link.get("rel", "").split():
-            return link.get("href")
-    return None
+def _join_pieces(pages: pa.ListArray) -> pa.Array:
+    pieces = pc.utf8_trim(_decode_all(pages.flatten()), _WHITE_SPACE)
+    has_text = pc.not_equal(pieces, "")
+    owners = pc.list_parent_indices(pages).filter(has_text).to_numpy()
+    offsets = pa.array(owners.searchsorted(np.arange(len(pages) + 1)), pa.int32())
+    kept = pa.ListArray.from_arrays(offsets, pieces.filter(has_text), mask=pages.is_null())
+    return pc.binary_join(kept, " ")
 
 
 def _element_texts(page: str, tags: Sequence[str]) -> str:
     pieces = []
     spans = {tag: [] for tag in tags}
     open_elements, open_names = [], Counter()
-    for text, _, closing, name, attributes in _STEP.findall(page):
+    for text, _, closing, name, attributes in re.findall(_ANY_STEP, page, re.ASCII):
         if text:
-            pieces.append(unescape(text))
+            pieces.append(_decode(text))
         name = name.lower()
         if closing:
             while open_names[name]:
@@ -119,4 +155,6 @@ def _element_texts(page: str, tags: Sequence[str]) -> str:
 
 def _closes_itself(attributes: str) -> bool:
     """Tell ``<p/>`` from ``<p title=a/>``, whose slash belongs to the value."""
-    return attributes.endswith("/") and _ATTRIBUTE.sub(" ", attributes).endswith("/")
+    if not attributes.endswith("/"):
+        return False
+    return re.sub(_ATTRIBUTE, " ", attributes, flags=re.ASCII).endswith("/")

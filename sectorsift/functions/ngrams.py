@@ -1,17 +1,21 @@
 """Rewriting a text as its character n-grams."""
 
-from functools import partial
-
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from sectorsift.functions.arrow import code_points, map_strings
+from sectorsift.functions.arrow import code_points, in_slices, map_arrays
 from sectorsift.functions.text import squeeze_spaces
 
 SHORTEST_GRAM = 3
 LONGEST_GRAM = 6
 
+# Spelling takes over a hundred bytes per character; this much text stays in the processor's cache.
+_SLICE_BYTES = 2**15
+
 
 def gram_source(text: Column, longest: int = LONGEST_GRAM) -> Column:
     """Return the string that grams are cut from; it is empty for a text under ``longest``."""
@@ -26,8 +30,13 @@ def gram_text(text: Column, shortest: int = SHORTEST_GRAM, longest: int = LONGES
     """
     if not 1 <= shortest <= longest:
         raise ValueError(f"Not a range of gram lengths: {shortest} to {longest}")
-    spell = partial(_spell_grams, shortest=shortest, longest=longest)
-    return map_strings(gram_source(text, longest), spell)
+
+    def spell(sources: pa.Array) -> pa.Array:
+        slices = in_slices([sources.fill_null("")], _SLICE_BYTES)
+        grams = pa.concat_arrays([_spell_grams(some, shortest, longest) for some in slices])
+        return pc.if_else(sources.is_valid(), grams, None)
+
+    return map_arrays(gram_source(text, longest), spell, StringType())
 
 
 def gram_count(grams: Column) -> Column:
@@ -36,31 +45,36 @@ def gram_count(grams: Column) -> Column:
     return F.when(grams == "", 0).otherwise(separators + 1).cast("long")
 
 
-def _spell_grams(source: str, shortest: int, longest: int) -> str:
-    """Spell out the grams of one string without making an object for each of them.
+def _spell_grams(sources: pa.Array, shortest: int, longest: int) -> pa.Array:
+    """Spell out the grams of many strings at once, without making an object for each gram.
 
-    Every gram is a prefix of the window of ``longest`` characters at its position. Once the
+    Every gram is a prefix of the window of ``longest`` characters at its position. Once a string's
     windows are sorted, the prefixes that a window does not share with the one before it are the
     distinct grams in sorted order. Spark's array functions take several times as long.
     """
-    if len(source) < shortest:
-        return ""
-    points = code_points(source)
-    alphabet = np.unique(points)
-    # Letters are numbered from 1; 0 pads the last windows and separates the grams.
-    letters = np.zeros(len(points) + longest - shortest + 1, np.min_scalar_type(len(alphabet)))
-    letters[: len(points)] = alphabet.searchsorted(points) + 1
-    starts = len(points) - shortest + 1
-    order = np.lexsort([letters[place : place + starts] for place in reversed(range(longest))])
-    windows = letters[order[:, None] + np.arange(longest + 1)]
+    points = code_points("".join(sources.to_pylist()))
+    is_used = np.bincount(points) > 0
+    alphabet, small = np.flatnonzero(is_used), np.min_scalar_type(len(sources))
+    owners = np.repeat(np.arange(len(sources), dtype=small), pc.utf8_length(sources))
+    # Letters are numbered from 1; 0 pads the last windows of each string and separates the grams.
+    starts = np.arange(len(points)) + longest * owners.astype(np.int64)
+    letters = np.zeros(len(points) + longest * len(sources), np.min_scalar_type(len(alphabet)))
+    letters[starts] = np.cumsum(is_used)[points]
+    order = np.lexsort([*(letters[starts + place] for place in reversed(range(longest))), owners])
+    windows = letters[starts[order, None] + np.arange(longest + 1)]
     windows[:, longest] = 0
 
-    is_new = windows > 0
-    is_new[1:] &= np.logical_or.accumulate(windows[1:] != windows[:-1], axis=1)
+    is_new, differs = windows > 0, windows[1:] != windows[:-1]
+    differs[:, 0] |= owners[1:] != owners[:-1]
+    is_new[1:] &= np.logical_or.accumulate(differs, axis=1)
     sizes = range(shortest, longest + 1)
     places = [place for size in sizes for place in (*range(size), longest)]
-    last_places = [size - 1 for size in sizes for _ in range(size + 1)]
-    spelled = windows.take(places, axis=1)[is_new.take(last_places, axis=1)]
+    is_spelled = is_new.take([size - 1 for size in sizes for _ in range(size + 1)], axis=1)
+    spelled = windows.take(places, axis=1)[is_spelled]
 
     characters = np.append(ord(" "), np.where(alphabet == ord(" "), ord("_"), alphabet))
-    return characters.astype(np.uint32).take(spelled[:-1]).tobytes().decode("utf-32-le")
+    joined = characters.astype(np.uint32).take(spelled).tobytes().decode("utf-32-le")
+    per_window = sum(is_new[:, size - 1] * (size + 1) for size in sizes)
+    ends = np.cumsum(np.bincount(owners, per_window, len(sources))).astype(int).tolist()
+    texts = [joined[start : max(end - 1, start)] for start, end in zip([0, *ends], ends)]
+    return pa.array(texts, pa.string())

@@ -19,6 +19,7 @@ from sectorsift.workspace import materialise
 
 BROADCAST_SETTING = "spark.sectorsift.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 256 * 2**20
+_HOT_ROWS = 10_000
 _BLOCK_BYTES = 16 * 2**20
 _VALUE_BYTES = 8
 _ROW_BYTES = 32
@@ -67,6 +68,25 @@ def salted_join(
     return rows.join(copies, matches, how).drop(*keys)
 
 
+def hot_key_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str = "row_no"
+) -> DataFrame:
+    """Left-join narrow ``rows`` to a bulky ``lookup``, salting only the keys that are hot.
+
+    The keys of ``rows`` are counted first. The entries of all but the commonest are joined on their
+    key alone, so a lookup that has just been aggregated by that key is not shuffled again.
+    """
+    key = F.xxhash64(*on)
+    sizes = rows.groupBy(key.alias("key")).count().where(F.col("count") > _HOT_ROWS)
+    hottest = sizes.orderBy(F.desc("count")).take(4 * task_count(rows.sparkSession))
+    is_hot = key.isin([size.key for size in hottest])
+    columns = dict.fromkeys([*rows.columns, *lookup.columns])
+    joined = rows.where(~is_hot).join(lookup, list(on), "left").select(*columns)
+    if not hottest:
+        return joined
+    return joined.unionByName(salted_join(rows.where(is_hot), lookup, on, row_id=row_id))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", row_id: str = "row_no"
 ) -> DataFrame:

@@ -9,10 +9,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorsift.functions.markup import text_and_alternate
+from sectorsift.functions.markup import alternate_link, page_text
 from sectorsift.functions.urls import origin
 from sectorsift.operators.language import DUTCH, LanguageDetector
-from sectorsift.operators.lookups import salted_join
+from sectorsift.operators.lookups import hot_key_join, salted_join
 from sectorsift.operators.ranking import number_rows
 from sectorsift.workspace import materialise
 
@@ -58,7 +58,7 @@ def with_origin(lines: DataFrame) -> DataFrame:
 def look_up_pages(lines: DataFrame, snapshot: DataFrame, address: str) -> DataFrame:
     """Add the ``status`` and ``html`` that ``latest_pages`` has for the column ``address``."""
     answers = snapshot.select(F.col("url").alias(address), "status", "html")
-    return salted_join(lines, answers, [address], row_id="line_no")
+    return hot_key_join(lines, answers, [address], row_id="line_no")
 
 
 def judge_sites(
@@ -84,8 +84,9 @@ def judge_sites(
         homes = origins.select(address).distinct().withColumn("is_home", F.lit(True))
         pages = pages.join(homes, "origin", "left")
     # One pass over the HTML reads the home pages and notes which other addresses have a page.
-    content = text_and_alternate(F.when(F.col("is_home"), F.col("html")), languages[0])
-    read = pages.select(address, "is_home", F.inline(F.array(content)))
+    home = F.when(F.col("is_home"), F.col("html"))
+    text, href = page_text(home).alias("text"), alternate_link(home, languages[0]).alias("href")
+    read = pages.select(address, "is_home", text, href)
     known = materialise(detector.detect(read))
 
     reachable = known.select(address.alias("href"), F.lit(True).alias("reachable"))
@@ -130,7 +131,7 @@ def share_last_page(rows: DataFrame, page: str = "html", order_by: str = "row_no
     last = with_page.groupBy(*keys).agg(last_page(page, order_by).alias("last"))
     source = F.col("last")[order_by].alias(f"source_{order_by}")
     shared = last.select(*keys, F.col("last")[page].alias(page), source)
-    return salted_join(rows.drop(page), shared, keys, row_id=order_by)
+    return hot_key_join(rows.drop(page), shared, keys, row_id=order_by)
 
 
 def coverage(rows: DataFrame, by: Sequence[str], page: str = "html") -> DataFrame:

@@ -33,16 +33,29 @@ EXAMPLES = {
         '<link href="/nl" hreflang="nl" rel="alternate">': "/nl",
         '<link rel="alternate" hreflang="nl-BE" href="/be">': None,
         "<link rel=alternate hreflang=nl href>": "",
+        "<link rel=alternate hreflang=nl href='?l=nl&region=be&amp;&#65;&copy=1&reg'>": (
+            "?l=nl&region=be&A&copy=1®"
+        ),
+        "</link rel=alternate hreflang=nl href=a><links rel=alternate hreflang=nl href=b>": None,
+        "<a title='<link rel=alternate hreflang=nl href=a>'>": None,
+        "<LINK title='href=a' REL='x alternate' HREFLANG = nl href=b>": "b",
     },
     markup.tag_text: {
         "<h1>Kop</h1><li>een</li><p>twee <span>drie</span></p>": "twee drie een drie",
         "<div><p>een<p>twee</p></div>": "eentwee twee",
         "<p>tot<script>nooit gesloten</p>": "tot",
         "<p>tot<!-- nooit gesloten": "tot",
+        '<p>brood<a title="x > geheim': "brood",
+        "<p>a</p><!--><p>b</p><!---><p>c": "a b c",
+        f"<p>&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
     },
     markup.page_text: {
         "<p>als a<b dan c": "als a<b dan c",
-        '<p title="open>toch</p>tekst': "toch tekst",
+        '<p title="open>toch</p>tekst': "",
+        '<p>brood<a title="x > geheim': "brood",
+        "<p>a</p><!--><p>b</p><!---><p>c": "a b c",
+        f"<p>&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
+        "&nbsp;<p>\x1f&amp;lt;\u3000": "&lt;",
         "<script/>na": "na",
     },
     text.remove_digits: {"b2b 2024": "bb "},
