@@ -1,7 +1,8 @@
 """Language detection by naive Bayes over the 1- to 3-letter grams inside words."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from sectorsift.workspace import materialise
 DUTCH = ("nl", "af")
 
 _GRAM_SIZES = (1, 2, 3)
-_MAX_LANGUAGES = 1000
+_LANGUAGES_AT_A_TIME = 32
 
 # Log chances are added as integers in these units, so that the order of addition cannot turn a
 # tie between two languages into a win.
@@ -55,11 +56,9 @@ class LanguageDetector:
             [
                 lambda: SideTable(seen, "gram"),
                 lambda: seen.select("gram").distinct().count(),
-                lambda: by_language.take(_MAX_LANGUAGES + 1),
+                by_language.collect,
             ],
         )
-        if len(totals) > _MAX_LANGUAGES:
-            raise ValueError(f"The samples name more than {_MAX_LANGUAGES} languages")
         if n_grams == 0:
             return None
         return table, {language: total + n_grams for language, total in totals}
@@ -89,29 +88,35 @@ def _likeliest(counts: pa.Table, texts: pa.Array, denominators: Mapping[str, int
     examples = np.empty(len(distinct), np.int64)
     examples[windows] = np.arange(len(windows))
 
-    names = pa.array(list(denominators))
-    grams, evidence = _evidence(counts, names, list(denominators.values()))
-    by_window = 0
+    grams = counts["gram"].combine_chunks().dictionary_encode()
+    gram_numbers = []
     for size in _GRAM_SIZES:
         prefixes = pa.array([joined[start : start + size] for start in examples.tolist()])
-        by_window += evidence[:, pc.index_in(prefixes, grams).fill_null(-1).to_numpy()]
+        gram_numbers.append(pc.index_in(prefixes, grams.dictionary).fill_null(-1).to_numpy())
     starts = np.cumsum([0, *map(len, lowered[:-1])])
-    n_known, *scores = (np.add.reduceat(row.take(windows), starts) for row in by_window)
-    return names.take(pa.array(np.argmax(scores, axis=0), mask=n_known == 0))
+
+    def per_text(by_window: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(by_window.take(windows), starts)
+
+    best, best_score = np.full(len(texts), None), np.full(len(texts), np.iinfo(np.int64).min)
+    for some in batched(denominators.items(), _LANGUAGES_AT_A_TIME):
+        for (language, _), evidence in zip(some, _evidence(counts, grams, dict(some))):
+            score = per_text(sum(evidence[numbers] for numbers in gram_numbers))
+            best[score > best_score], best_score = language, np.maximum(score, best_score)
+    best[per_text(sum(numbers >= 0 for numbers in gram_numbers)) == 0] = None
+    return pa.array(best, pa.string())
 
 
 def _evidence(
-    counts: pa.Table, languages: pa.Array, denominators: Sequence[int]
-) -> tuple[pa.Array, np.ndarray]:
-    """Return the grams, and a column for each: a one, then its log chance in every language.
+    counts: pa.Table, grams: pa.DictionaryArray, denominators: Mapping[str, int]
+) -> np.ndarray:
+    """Return a row for each of some languages, with the log chance of every gram.
 
     A last column of zeros stands for the grams that no sample has.
     """
-    grams = counts["gram"].combine_chunks().dictionary_encode()
-    smoothed = np.ones((len(languages), len(grams.dictionary)))
-    cells = pc.index_in(counts["lang"], languages).to_numpy(), grams.indices.to_numpy()
-    smoothed[cells] += counts["count"].to_numpy()
-    evidence = np.zeros((len(languages) + 1, len(grams.dictionary) + 1), np.int64)
-    evidence[0, :-1] = 1
-    evidence[1:, :-1] = np.rint(np.log(smoothed / np.c_[denominators]) * _UNITS_PER_NAT)
-    return grams.dictionary, evidence
+    rows = pc.index_in(counts["lang"], pa.array(list(denominators))).fill_null(-1).to_numpy()
+    own = rows >= 0
+    smoothed = np.ones((len(denominators), len(grams.dictionary)))
+    smoothed[rows[own], grams.indices.to_numpy()[own]] += counts["count"].to_numpy()[own]
+    units = np.rint(np.log(smoothed / np.c_[list(denominators.values())]) * _UNITS_PER_NAT)
+    return np.pad(units.astype(np.int64), [(0, 0), (0, 1)])

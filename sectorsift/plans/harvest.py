@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from sectorsift.operators import pages
 from sectorsift.operators.language import DUTCH, LanguageDetector
 from sectorsift.plans.publishing import (
-    audit_table,
-    last_completed_batch,
+    BATCHES_PER_COMMIT,
+    completed_batches,
     publish_batches,
     shard_folder,
 )
+from sectorsift.session import task_count
 from sectorsift.sources import filesystem
 from sectorsift.sources.csv_lists import read_url_list
-from sectorsift.sources.shards import read_shards
+from sectorsift.sources.shards import by_batch, read_shards, write_shards
 from sectorsift.sources.tables import empty
-from sectorsift.workspace import materialise
+from sectorsift.workspace import materialise, temporary_folder
 
 SHARD_SCHEMA = "line_no long, entity_id long, html string, written_by int, batch_id long"
 
@@ -36,10 +37,11 @@ class HarvestSettings:
         bucket: A second folder to copy them to.
         batch_size: Lines per shard. It cannot change between runs into one folder.
         last_completed_batch: Batches up to this one are skipped.
-        resume: Take the last completed batch from the audit instead.
+        resume: Skip every batch that the audit shows complete.
         last_batch: Batches after this one are left for a later run.
         languages: The accepted languages. The first is the one asked of foreign sites.
-        upload_timeout: Seconds that one copy to the bucket may take.
+        upload_timeout: Seconds that copying one batch to the bucket may take.
+        batches_per_commit: How many batches are written and audited before the next ones begin.
     """
 
     url_list: str
@@ -51,6 +53,7 @@ class HarvestSettings:
     last_batch: int | None = None
     languages: tuple[str, ...] = DUTCH
     upload_timeout: float | None = None
+    batches_per_commit: int = BATCHES_PER_COMMIT
 
 
 def choose_pages(
@@ -78,35 +81,42 @@ def run_harvest(settings: HarvestSettings, fetches: DataFrame, detector: Languag
         filesystem.require_writable(spark, folder)
     run_no = _register_run(spark, settings)
 
-    batch_id, completed = F.col("batch_id"), settings.last_completed_batch
-    if settings.resume:
-        completed = last_completed_batch(spark, settings.output)
-    lines = pages.assign_batches(materialise(listed), settings.batch_size).drop("place")
-    lines = lines.where(batch_id > completed)
+    # A CSV file with quoted line breaks is read by one task, so its lines are dealt out first.
+    listed = materialise(listed.repartition(task_count(spark), "line_no"))
+    lines = pages.assign_batches(listed, settings.batch_size).drop("place")
+    batch_id = F.col("batch_id")
+    lines = lines.where(batch_id > settings.last_completed_batch)
     if settings.last_batch is not None:
         lines = lines.where(batch_id <= settings.last_batch)
+    if settings.resume:
+        lines = lines.join(completed_batches(spark, settings.output), "batch_id", "left_anti")
     lines = materialise(lines)
     if lines.isEmpty():
         return
 
     # Addresses stand in for the pages until the last join, so the HTML is moved only there.
-    snapshot = pages.latest_pages(fetches)
+    snapshot = materialise(pages.latest_pages(fetches).where(F.col("html").isNotNull()))
     chosen = materialise(choose_pages(lines, snapshot, detector, settings.languages))
     shared = materialise(pages.share_last_page(chosen, "page_url", "line_no"))
     harvested = pages.look_up_pages(shared, snapshot, "page_url").select(
         "line_no", "entity_id", "html", F.lit(run_no).alias("written_by"), batch_id
     )
-    audit = publish_batches(
-        harvested,
-        settings.output,
-        settings.bucket,
-        upload_timeout=settings.upload_timeout,
-        counts=pages.coverage(shared, ["batch_id"], "page_url"),
-    )
-    if failure := audit.where(F.col("error").isNotNull()).orderBy(batch_id).first():
-        raise OSError(f"Batch {failure.batch_id} is the first that failed: {failure.error}")
-    if settings.bucket:
-        audit_table(spark, settings.bucket).replace(audit)
+    counts = pages.coverage(shared, ["batch_id"], "page_url")
+    with temporary_folder(spark, "harvest") as staging:
+        # Laid out by batch, the pages need not be joined again for every commit.
+        if counts.count() > settings.batches_per_commit:
+            write_shards(by_batch(harvested), staging)
+            harvested = read_shards(spark, staging, SHARD_SCHEMA)
+        failure = publish_batches(
+            harvested,
+            settings.output,
+            settings.bucket,
+            upload_timeout=settings.upload_timeout,
+            batches_per_commit=settings.batches_per_commit,
+            counts=counts,
+        )
+    if failure:
+        raise OSError(failure)
 
 
 def _register_run(spark: SparkSession, settings: HarvestSettings) -> int:

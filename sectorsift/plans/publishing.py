@@ -3,20 +3,22 @@
 import threading
 import time
 import uuid
-from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sectorsift.concurrency import run_together
 from sectorsift.operators.pages import coverage
 from sectorsift.sources import filesystem
 from sectorsift.sources.partitioned import PartitionedTable
-from sectorsift.sources.shards import by_batch, read_shards, write_shards
+from sectorsift.sources.shards import by_batch, shard_table, write_shards
 from sectorsift.workspace import materialise
 
 AUDIT_SCHEMA = (
@@ -24,18 +26,19 @@ AUDIT_SCHEMA = (
     "stored boolean, uploaded boolean, error string, store_seconds double, upload_seconds double"
 )
 
-# How many writes may be spent on narrowing down which batches cause a failure.
-_MAX_WRITES = 32
+BATCHES_PER_COMMIT = 128
 
 
 @dataclass(frozen=True)
 class _Write:
-    """How writing the batches ``first`` to ``last`` went."""
+    """How a write went. One that was never made has neither a duration nor an error."""
 
-    first: int
-    last: int
-    error: str | None
-    seconds: float
+    seconds: float = -1.0
+    error: str | None = None
+
+    @property
+    def succeeded(self) -> bool:
+        return self.seconds >= 0
 
 
 def shard_folder(folder: str) -> str:
@@ -48,11 +51,9 @@ def audit_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/audit", AUDIT_SCHEMA, ["batch_id"])
 
 
-def last_completed_batch(spark: SparkSession, folder: str) -> int:
-    """Return the batch up to which the audit shows no gap and no failure, or else -1."""
-    done = audit_table(spark, folder).read().where(F.col("error").isNull()).select("batch_id")
-    next_ones = done.select(F.col("batch_id") + 1).union(spark.range(1))
-    return next_ones.subtract(done).toDF("open").agg(F.min("open")).first()[0] - 1
+def completed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the ``batch_id`` of every batch that the audit shows no failure for."""
+    return audit_table(spark, folder).read().where(F.col("error").isNull()).select("batch_id")
 
 
 def publish_batches(
@@ -61,85 +62,89 @@ def publish_batches(
     bucket: str | None = None,
     *,
     upload_timeout: float | None = None,
+    batches_per_commit: int = BATCHES_PER_COMMIT,
     counts: DataFrame | None = None,
-) -> DataFrame:
+) -> str | None:
     """Store each batch of ``pages`` as a shard, copy it to ``bucket`` and record what happened.
 
-    A failed write does not raise: it is narrowed down to the batches that cause it and recorded
-    for those, and the others still go through. ``store_seconds`` and ``upload_seconds`` are the
-    durations of the writes that carried a batch, or -1 if none did.
+    Batches go in groups, in order, and each group is entered in ``audit_table`` before the next
+    begins, so a crash costs one group at most. A failed write does not raise: it is recorded for
+    exactly the batches that cause it, and all others go through. ``store_seconds`` is the duration
+    of the write that carried a batch and ``upload_seconds`` that of its own copy, or -1 for none.
 
     Args:
-        upload_timeout: Seconds after which a copy is cancelled and counts as failed.
+        pages: They are filtered by batch for every group, which should be cheap.
+        upload_timeout: Seconds after which the copy of one batch is cancelled and counts as failed.
         counts: The ``coverage`` by batch, if it is cheaper to get than from ``pages``.
 
     Returns:
-        The audit rows of these batches, which replace any earlier ones in ``audit_table``.
+        A description of the first failure, if there was any.
     """
-    spark = pages.sparkSession
+    spark, failure = pages.sparkSession, None
     if bucket:
         filesystem.require_writable(spark, bucket)
     counts = materialise(coverage(pages, ["batch_id"]) if counts is None else counts)
-    first, last = counts.agg(F.min("batch_id"), F.max("batch_id")).first()
-
-    def store(chosen: Column) -> None:
-        write_shards(by_batch(pages.where(chosen)), shard_folder(folder))
+    shards = shard_table(spark, shard_folder(folder), pages.schema.toDDL())
 
-    def upload(chosen: Column) -> None:
-        shards = read_shards(spark, shard_folder(folder), pages.schema.toDDL())
+    def upload(batch: int) -> None:
         with _time_limit(spark, upload_timeout):
-            write_shards(shards.where(chosen), shard_folder(bucket))
-
-    stores = _write_ranges(store, [] if first is None else [(first, last)])
-    stored = [(write.first, write.last) for write in stores if write.error is None]
-    uploads = _write_ranges(upload, stored if bucket else [])
-
-    store_error, upload_error = _by_batch(stores, "error"), _by_batch(uploads, "error")
-    seconds = F.coalesce(_by_batch(uploads, "seconds"), F.lit(-1.0))
-    audit = counts.select(
-        "*",
-        store_error.isNull().alias("stored"),
-        (seconds >= 0).alias("uploaded"),
-        F.coalesce(store_error, upload_error).cast("string").alias("error"),
-        _by_batch(stores, "seconds").cast("double").alias("store_seconds"),
-        seconds.alias("upload_seconds"),
-    )
-    audit_table(spark, folder).replace(audit)
-    return audit
-
-
-def _write_ranges(
-    write: Callable[[Column], None], ranges: Sequence[tuple[int, int]]
-) -> list[_Write]:
-    """Write each range of batches in one job, retrying a range that fails in two halves."""
-    pending, outcomes, n_writes = deque(ranges), [], len(ranges)
-    while pending:
-        first, last = pending.popleft()
-        started = time.monotonic()
-        try:
-            write(F.col("batch_id").between(first, last))
-        except (PySparkException, Py4JJavaError, OSError) as error:
-            if first < last and n_writes < _MAX_WRITES:
-                middle = (first + last) // 2
-                pending += [(first, middle), (middle + 1, last)]
-                n_writes += 2
-            else:
-                outcomes.append(_Write(first, last, _message(error), -1.0))
-        else:
-            outcomes.append(_Write(first, last, None, time.monotonic() - started))
-    return outcomes
-
-
-def _message(error: Exception) -> str:
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.strip().partition("\n")[0] or type(error).__name__
-
-
-def _by_batch(writes: Sequence[_Write], field: str) -> Column:
-    """Return a field of the write that covered the row's batch, or null if none did."""
-    batch = F.col("batch_id")
-    choices = (F.when(batch.between(w.first, w.last), getattr(w, field)) for w in writes)
-    return F.coalesce(*choices, F.lit(None))
+            write_shards(shards.read([(batch,)]), shard_folder(bucket))
+
+    for group in _groups(counts, batches_per_commit):
+        stores = _store(pages, [row.batch_id for row in group], shard_folder(folder))
+        stored = [batch for batch, write in stores.items() if write.succeeded and bucket]
+        copies = [partial(_attempt, partial(upload, batch)) for batch in stored]
+        cores = spark.sparkContext.defaultParallelism
+        uploads = dict(zip(stored, run_together(spark, copies, at_most=cores)))
+
+        entries = [
+            _audit_row(row, stores[row.batch_id], uploads.get(row.batch_id, _Write()))
+            for row in group
+        ]
+        audit = spark.createDataFrame(pa.Table.from_pylist(entries), AUDIT_SCHEMA)
+        if any(write.succeeded for write in uploads.values()):
+            audit_table(spark, bucket).replace(audit.where("uploaded"))
+        audit_table(spark, folder).replace(audit)
+        errors = (f"Batch {e['batch_id']} failed: {e['error']}" for e in entries if e["error"])
+        failure = failure or next(errors, None)
+    return failure
+
+
+def _groups(counts: DataFrame, size: int) -> Iterator[list[Row]]:
+    remaining = counts
+    while group := remaining.orderBy("batch_id").take(size):
+        yield group
+        remaining = counts.where(F.col("batch_id") > group[-1].batch_id)
+
+
+def _store(pages: DataFrame, batches: Sequence[int], shards: str) -> dict[int, _Write]:
+    """Write batches in one job. If that fails, halve them until the failing ones stand alone."""
+    chosen = pages.where(F.col("batch_id").between(batches[0], batches[-1]))
+    write = _attempt(lambda: write_shards(by_batch(chosen), shards))
+    if write.succeeded or len(batches) == 1:
+        return dict.fromkeys(batches, write)
+    middle = len(batches) // 2
+    return _store(pages, batches[:middle], shards) | _store(pages, batches[middle:], shards)
+
+
+def _attempt(write: Callable[[], None]) -> _Write:
+    started = time.monotonic()
+    try:
+        write()
+    except (PySparkException, Py4JJavaError, OSError) as error:
+        text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+        return _Write(error=text.strip().partition("\n")[0] or type(error).__name__)
+    return _Write(seconds=time.monotonic() - started)
+
+
+def _audit_row(counts: Row, store: _Write, upload: _Write) -> dict:
+    return counts.asDict() | {
+        "stored": store.succeeded,
+        "uploaded": upload.succeeded,
+        "error": store.error or upload.error,
+        "store_seconds": store.seconds,
+        "upload_seconds": upload.seconds,
+    }
 
 
 @contextmanager

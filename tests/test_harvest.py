@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from sectorsift.operators import language
 from sectorsift.operators.language import LanguageDetector
+from sectorsift.operators.pages import coverage
+from sectorsift.plans import publishing
 from sectorsift.plans.harvest import HarvestSettings, read_harvest, run_harvest
 from sectorsift.plans.publishing import (
     audit_table,
-    last_completed_batch,
+    completed_batches,
     publish_batches,
     shard_folder,
 )
@@ -47,6 +50,11 @@ def test_profiles_too_large_to_broadcast_detect_the_same(spark, awkward_dir):
     assert_rows(harvesting.detect_language(spark, awkward_dir), _languages(awkward_dir))
 
 
+def test_languages_that_are_scored_in_turns_detect_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(language, "_LANGUAGES_AT_A_TIME", 1)
+    assert_rows(harvesting.detect_language(spark, awkward_dir), _languages(awkward_dir))
+
+
 def test_no_language_is_detected_without_samples(spark):
     detector = LanguageDetector(spark.sql("SELECT 'nl' AS lang, '123' AS text"))
     assert_rows(detector.detect(spark.sql("SELECT 'brood' AS text")), [(None,)])
@@ -102,6 +110,35 @@ def test_resumed_harvest_equals_an_uninterrupted_one(spark, awkward_dir, harvest
         assert_rows(audit, [(batch, pages.count(batch), True) for batch in range(4)])
 
 
+def test_crashed_harvest_resumes_from_its_audit(spark, awkward_dir, small_batches, monkeypatch):
+    settings = replace(small_batches, batches_per_commit=2)
+    shards = shard_folder(settings.output)
+    fetches, rows_read = load(spark, awkward_dir, "fetches"), spark.sparkContext.accumulator(0)
+    detector = Resources(spark, awkward_dir).language_detector
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def write_and_crash(rows, folder):
+        write_shards(rows, folder)
+        if 2 in stored_batches(spark, shards):
+            raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(publishing, "write_shards", write_and_crash)
+        run_harvest(settings, fetches.mapInArrow(counted, fetches.schema), detector)
+    assert rows_read.value == fetches.count()
+    completed = files_in(f"{shards}/batch_id=0") | files_in(f"{shards}/batch_id=1")
+
+    run_harvest(replace(settings, resume=True), fetches, detector)
+    expected = [(*row, 1 if row[2] < 2 else 2) for row in world_of(awkward_dir).harvest(16)]
+    assert completed and completed.items() <= files_in(shards).items()
+    for folder in (settings.output, settings.bucket):
+        assert_rows(read_harvest(spark, folder), expected)
+
+
 def test_harvest_stops_early_without_list_or_writable_folder(harvest, small_batches, tmp_path):
     with pytest.raises(FileNotFoundError, match="list does not exist"):
         harvest(replace(small_batches, url_list=f"{tmp_path}/missing"))
@@ -137,17 +174,30 @@ def test_failed_batch_is_recorded_alone_and_mended_by_a_rerun(spark, awkward_dir
     success = (True, True, None, False)
     assert_rows(outcomes(), [(0, *success), (1, False, False, True, True), (2, *success)])
     assert stored_batches(spark, shard_folder(bucket)) == [0, 2]
-    assert last_completed_batch(spark, folder) == 0
+    assert_rows(completed_batches(spark, folder), [(0,), (2,)])
 
     publish_batches(pages, folder, bucket)
     assert_rows(outcomes(), [(batch, *success) for batch in range(3)])
-    assert last_completed_batch(spark, folder) == 2
-    assert last_completed_batch(spark, f"{tmp_path}/unused") == -1
+    assert completed_batches(spark, folder).count() == 3
+    assert completed_batches(spark, f"{tmp_path}/unused").isEmpty()
     assert_rows(read_shards(spark, shard_folder(bucket)).select(pages.columns), as_tuples(pages))
 
 
+def test_five_bad_batches_among_many_fail_no_others(spark, tmp_path):
+    bad = [3, 17, 29, 41, 58]
+    html = F.when(F.col("id").isin(bad), F.raise_error("disk trouble")).otherwise("page")
+    pages = spark.range(64, numPartitions=1).select("id", html).toDF("batch_id", "html")
+    counts = coverage(pages, ["batch_id"], "batch_id")
+    assert "Batch 3 failed" in publish_batches(pages, str(tmp_path), counts=counts)
+
+    healthy = [batch for batch in range(64) if batch not in bad]
+    assert stored_batches(spark, shard_folder(str(tmp_path))) == healthy
+    assert_rows(completed_batches(spark, str(tmp_path)), zip(healthy))
+
+
 def test_timed_out_upload_is_not_a_success(spark, awkward_dir, tmp_path: Path):
     pages = load(spark, awkward_dir, "harvest").where("batch_id = 0")
-    audit = publish_batches(pages, f"{tmp_path}/a", f"{tmp_path}/b", upload_timeout=0.001).first()
+    publish_batches(pages, f"{tmp_path}/a", f"{tmp_path}/b", upload_timeout=0.001)
+    audit = audit_table(spark, f"{tmp_path}/a").read().first()
     assert (audit.stored, audit.uploaded, audit.upload_seconds) == (True, False, -1)
     assert "timed out" in audit.error
