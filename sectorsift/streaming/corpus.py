@@ -13,6 +13,7 @@ from sectorsift.models.cascade import Cascade
 from sectorsift.operators.duplicates import Policy, drop_entities, removed_entities
 from sectorsift.operators.lookups import lookup_join
 from sectorsift.plans.cleaning import CleaningSteps, clean
+from sectorsift.sources import filesystem
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.tables import SCHEMAS
 from sectorsift.streaming.inbox import drain, watch
@@ -41,14 +42,15 @@ class CleaningStream:
 class DeduplicationStream:
     """Keeps a growing corpus free of companies that share a page with any row received so far.
 
-    A company is withdrawn by recording its number, which deletes its earlier and later rows from
-    what ``read`` returns. The rows stay on disk, because their texts still count as seen.
+    The folder's ``corpus`` is a plain Parquet table, from which withdrawn companies are deleted.
+    What still counts of their texts is a fingerprint, in a narrow table of all that was ``seen``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        columns = f"{SCHEMAS['corpus']}, text_hash string"
-        self._received = AppendTable(spark, f"{folder}/received", columns)
+        self._corpus = AppendTable(spark, f"{folder}/corpus", SCHEMAS["corpus"])
+        prints = "row_no long, entity_id long, text_hash string"
+        self._seen = AppendTable(spark, f"{folder}/seen", prints)
         self._withdrawn = AppendTable(spark, f"{folder}/withdrawn", "entity_id long")
 
     def catch_up(self, inbox: str) -> None:
@@ -57,19 +59,39 @@ class DeduplicationStream:
         drain(rows, f"{self._folder}/progress", self._receive)
 
     def _receive(self, rows: DataFrame, delivery: int) -> None:
-        self._received.append(rows.withColumn("text_hash", fingerprint(F.col("text"))), delivery)
-        new_hashes = self._received.read_between(delivery, delivery).select("text_hash").distinct()
-        seen = self._received.read_between(0, delivery).select("row_no", "entity_id", "text_hash")
+        self._seen.append(rows.withColumn("text_hash", fingerprint(F.col("text"))), delivery)
+        new_hashes = self._seen.read_between(delivery, delivery).select("text_hash").distinct()
         # Only groups that gained a row can have changed.
+        seen = self._seen.read()
         touched = materialise(lookup_join(seen, new_hashes, ["text_hash"], "left_semi"))
         known = self._withdrawn.read_between(0, delivery - 1)
         new = removed_entities(touched, Policy.DROP_ALL).join(known, "entity_id", "left_anti")
         self._withdrawn.append(new, delivery)
 
+        leaving = self._withdrawn.read_between(delivery, delivery)
+        holders = lookup_join(seen, leaving, ["entity_id"], "left_semi").select("delivery")
+        affected = {row.delivery for row in holders.distinct().collect()} - {delivery}
+        if affected:
+            self._delete(leaving, affected, delivery)
+        self._corpus.append(drop_entities(rows, self._withdrawn.read_between(0)), delivery)
+
+    def _delete(self, entities: DataFrame, earlier: set[int], delivery: int) -> None:
+        """Rewrite the ``earlier`` deliveries without ``entities``.
+
+        Replacing files is not atomic, so their new content is stored first. A delivery that is
+        repeated after a crash takes it from there, not from what may be half replaced.
+        """
+        journal = f"{self._folder}/journal"
+        marker, stored = f"{journal}/_for_{delivery}", self._corpus.read()
+        if not filesystem.exists(self._spark, marker):
+            staying = drop_entities(stored.where(F.col("delivery").isin(earlier)), entities)
+            staying.write.mode("overwrite").parquet(journal)
+            filesystem.write_text(self._spark, marker, "")
+        self._corpus.revise(self._spark.read.schema(stored.schema).parquet(journal), earlier)
+
     def read(self) -> DataFrame:
-        """Return the corpus without the withdrawn companies."""
-        rows = self._received.read_between(0).drop("text_hash")
-        return drop_entities(rows, self._withdrawn.read_between(0))
+        """Return the stored corpus."""
+        return self._corpus.read_between(0)
 
 
 class ClassificationStream:

@@ -5,15 +5,24 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorsift.session import task_count
 from sectorsift.sources import filesystem
 from sectorsift.sources.csv_lists import CSV_OPTIONS, STRICT_OPTIONS
 from sectorsift.workspace import new_folder
 
+DELIVERY_SETTING = "spark.sectorsift.deliveryBytes"
+_DELIVERY_BYTES_PER_TASK = 128 * 2**20
+
 
 def watch(spark: SparkSession, inbox: str, schema: str, file_format: str = "parquet") -> DataFrame:
-    """Return the stream of rows in the files that arrive in ``inbox``."""
+    """Return the stream of rows in the files that arrive in ``inbox``.
+
+    A backlog is taken in deliveries of about one task per core, or of as many bytes as the session
+    setting ``spark.sectorsift.deliveryBytes`` says.
+    """
     filesystem.require(spark, inbox, "inbox")
-    reader = spark.readStream.format(file_format).schema(schema)
+    limit = spark.conf.get(DELIVERY_SETTING, str(_DELIVERY_BYTES_PER_TASK * task_count(spark)))
+    reader = spark.readStream.format(file_format).schema(schema).option("maxBytesPerTrigger", limit)
     if file_format == "csv":
         reader = reader.options(**STRICT_OPTIONS)
     return reader.option("recursiveFileLookup", True).load(inbox)

@@ -1,7 +1,7 @@
 """Stored tables that a stream adds to or updates, exactly once per delivery."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ class AppendTable:
         """Store the rows of one delivery."""
         self._table.replace(rows.withColumn("delivery", F.lit(delivery)))
 
+    def revise(self, rows: DataFrame, deliveries: Iterable[int]) -> None:
+        """Replace all that some ``deliveries`` hold by ``rows``, each of which names its own."""
+        self._table.replace(rows, also=[(delivery,) for delivery in deliveries])
+
     def read(self) -> DataFrame:
         """Return all rows, each with the number of its ``delivery``."""
         return self._table.read()

@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sectorsift.queries import duplicates_sql, streams, streams_sql
-from sectorsift.sources.tables import load
+from sectorsift.session import settings
+from sectorsift.sources.tables import SCHEMAS, load
 from sectorsift.streaming.corpus import DeduplicationStream
 from sectorsift.streaming.crawl import CoverageStream
-from sectorsift.streaming.inbox import replay
+from sectorsift.streaming.inbox import DELIVERY_SETTING, drain, replay, watch
 from sectorsift.streaming.tables import AppendTable, UpsertTable
 from tests.brute_force import Page, normalise, world_of
 from tests.support import as_tuples, assert_rows, read_rows, run_sql, write_rows
@@ -72,8 +73,13 @@ def test_repeated_delivery_is_not_taken_for_copies(spark, awkward_dir, tmp_path,
     assert_rows(job.read().select("row_no", "entity_id", "code"), expected)
 
 
-def test_company_is_withdrawn_when_a_copy_of_its_page_arrives(spark, tmp_path):
-    job = DeduplicationStream(spark, f"{tmp_path}/job")
+def test_company_is_withdrawn_when_a_copy_of_its_page_arrives(spark, tmp_path, monkeypatch):
+    job, revise = DeduplicationStream(spark, f"{tmp_path}/job"), AppendTable.revise
+
+    def lose_files_and_crash(table, rows, deliveries):
+        revise(table, rows.limit(0), deliveries)
+        raise RuntimeError("power cut")
+
     deliveries = [
         ([(1, "a"), (1, "b"), (2, None)], [1, 1, 2]),
         ([(3, "a"), (4, None)], [2, 4]),
@@ -84,8 +90,24 @@ def test_company_is_withdrawn_when_a_copy_of_its_page_arrives(spark, tmp_path):
         folder.mkdir(parents=True)
         numbered = enumerate(rows, 10 * number)
         write_rows(folder, "corpus", [(n, entity, 0, text, None) for n, (entity, text) in numbered])
+        if number == 1:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(AppendTable, "revise", lose_files_and_crash)
+                job.catch_up(f"{tmp_path}/inbox")
         job.catch_up(f"{tmp_path}/inbox")
-        assert sorted(row.entity_id for row in job.read().collect()) == remaining
+        stored = spark.read.parquet(f"{tmp_path}/job/corpus")
+        assert sorted(row.entity_id for row in stored.collect()) == remaining
+
+
+def test_backlog_is_taken_in_bounded_deliveries(spark, tmp_path):
+    for number in range(3):
+        (tmp_path / "inbox" / str(number)).mkdir(parents=True)
+        write_rows(tmp_path / "inbox" / str(number), "id_lists", [(number, "bad")])
+    sizes = []
+    with settings(spark, {DELIVERY_SETTING: "1"}):
+        arrivals = watch(spark, f"{tmp_path}/inbox", SCHEMAS["id_lists"])
+    drain(arrivals, f"{tmp_path}/progress", lambda rows, _: sizes.append(rows.count()))
+    assert sizes == [1, 1, 1]
 
 
 def test_compaction_and_repeated_deliveries_leave_the_same_table(spark, tmp_path):
