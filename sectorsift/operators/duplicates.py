@@ -59,7 +59,8 @@ def review_list(prints: DataFrame, id_lists: DataFrame, min_rows: int = LARGE_GR
 
     ``prints`` must have kept the ``code`` column.
     """
-    groups = _with_list_flags(prints, id_lists).groupBy("text_hash")
+    large = prints.groupBy("text_hash").count().where(F.col("count") >= min_rows)
+    groups = _with_list_flags(_rows_with_hashes(prints, large), id_lists).groupBy("text_hash")
     return groups.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("entity_id").alias("n_entities"),
@@ -67,7 +68,7 @@ def review_list(prints: DataFrame, id_lists: DataFrame, min_rows: int = LARGE_GR
         F.min_by("entity_id", "row_no").alias("example_entity_id"),
         F.bool_or("is_bad").alias("has_bad"),
         F.bool_or("is_preferred").alias("has_preferred"),
-    ).where(F.col("n_rows") >= min_rows)
+    )
 
 
 def judge_groups(prints: DataFrame, id_lists: DataFrame, large: int = LARGE_GROUP) -> DataFrame:
@@ -82,30 +83,32 @@ def judge_groups(prints: DataFrame, id_lists: DataFrame, large: int = LARGE_GROU
     - ``single``: there is nobody to share with.
     """
     row_no, entity_id = F.col("row_no"), F.col("entity_id")
-    members = number_rows(
-        _with_list_flags(prints, id_lists),
-        "row_no",
-        ["text_hash"],
-        minima={
-            "first_bad": F.when(F.col("is_bad"), row_no),
-            "first_preferred": F.when(F.col("is_preferred"), row_no),
-            "lowest_entity": entity_id,
-        },
-    )
+    size, first_preferred = F.count("*"), F.min(F.when(F.col("is_preferred"), row_no))
     rule = (
-        F.when(F.col("first_bad").isNotNull(), "bad")
-        .when(F.col("first_preferred").isNotNull(), "preferred")
-        .when(F.col("group_size") >= large, "large")
-        .when(F.col("group_size") > 1, "small")
-        .otherwise("single")
+        F.when(F.bool_or("is_bad"), "bad")
+        .when(first_preferred.isNotNull(), "preferred")
+        .when(size >= large, "large")
+        .when(size > 1, "small")
+    )
+    groups = _with_list_flags(prints, id_lists).groupBy("text_hash")
+    groups = groups.agg(
+        rule.alias("rule"),
+        F.coalesce(first_preferred, F.min(row_no)).alias("first"),
+        F.min(entity_id).alias("lowest_entity"),
     )
+    # Most texts are unique, and need no verdict brought back to them.
+    groups = materialise(groups.where(F.col("rule").isNotNull()))
+    later = salted_join(prints, groups.where("rule = 'large'"), ["text_hash"], "inner")
+    seconds = later.where("row_no > first").groupBy("text_hash").agg(F.min(row_no).alias("second"))
+    members = salted_join(prints, groups.join(seconds, "text_hash", "left"), ["text_hash"])
     marked = (
-        F.when(F.col("rule") == "preferred", row_no != F.col("first_preferred"))
-        .when(F.col("rule") == "large", F.col("member_no") > 2)
+        F.when(F.col("rule") == "preferred", row_no != F.col("first"))
+        .when(F.col("rule") == "large", row_no > F.col("second"))
         .when(F.col("rule") == "small", entity_id != F.col("lowest_entity"))
         .otherwise(F.col("rule") == "bad")
     )
-    return members.withColumn("rule", rule).select(*prints.columns, "rule", marked.alias("marked"))
+    judged = members.select(*prints.columns, "rule", marked.alias("marked"))
+    return judged.fillna({"rule": "single", "marked": False})
 
 
 def _rows_with_hashes(prints: DataFrame, hashes: DataFrame) -> DataFrame:

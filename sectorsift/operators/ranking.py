@@ -1,7 +1,7 @@
 """Exact row numbers for groups, or whole tables, that are too large for one task."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,6 @@ def number_rows(
     group_by: Sequence[str] = (),
     *,
     band: Column | None = None,
-    minima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add each row's ``member_no`` in its group, from 1, and the ``group_size``.
 
@@ -30,20 +29,15 @@ def number_rows(
         group_by: Columns without nulls. Without any, the whole table is one group.
         band: A coarse, order-preserving function of ``order_by``. A numeric column needs none:
             it is cut at its quantiles.
-        minima: Further columns to add, each the group's smallest value of an expression.
     """
-    minima = minima or {}
     banded = _with_quantile(rows, order_by) if band is None else rows.withColumn("_band", band)
     keys = [*group_by, "_band"]
     group = Window.partitionBy(*group_by)
-    bands = banded.groupBy(*keys).agg(
-        F.count("*").alias("_size"), *(F.min(value).alias(name) for name, value in minima.items())
-    )
+    bands = banded.groupBy(*keys).agg(F.count("*").alias("_size"))
     bands = bands.select(
         *keys,
         (F.sum("_size").over(group.orderBy("_band")) - F.col("_size")).alias("_before"),
         F.sum("_size").over(group).alias("group_size"),
-        *(F.min(name).over(group).alias(name) for name in minima),
     )
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(order_by))
     numbered = banded.join(bands, keys).withColumn("member_no", F.col("_before") + place)

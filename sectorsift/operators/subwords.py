@@ -2,32 +2,31 @@
 
 import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.functions.arrow import in_slices
 from sectorsift.operators.lookups import lookup_join
+from sectorsift.sources import filesystem
 from sectorsift.workspace import materialise
 
 MODEL_LIMIT = 512
 
-_MAX_TOKENIZER_BYTES = 64 * 2**20
-
 
 def encode_texts(rows: DataFrame, tokenizer_file: str, max_length: int = MODEL_LIMIT) -> DataFrame:
     """Replace ``text`` by its ``input_ids``.
 
     Args:
         tokenizer_file: A file in the JSON format of the ``tokenizers`` package, which executors
-            must have installed. No start or end tokens are added, and null text counts as empty.
+            must have installed. It may be local or lie wherever Spark can read. No start or end
+            tokens are added, and null text counts as empty.
         max_length: How many ids the model accepts; a longer text keeps its first ones.
     """
-    file = Path(tokenizer_file)
-    if file.stat().st_size > _MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{file} is too large to be a tokenizer definition")
-    definition = rows.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    spark = rows.sparkSession
+    source = filesystem.read_text(spark, filesystem.prefer_local(tokenizer_file))
+    definition = spark.sparkContext.broadcast(source)
 
     def subword_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from tokenizers import Tokenizer
@@ -38,11 +37,9 @@ def encode_texts(rows: DataFrame, tokenizer_file: str, max_length: int = MODEL_L
         tokenizer.no_padding()
         # A page that spells out a control token must not be able to inject it.
         tokenizer.encode_special_tokens = True
-        for batch in batches:
-            encoded = (
-                tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0]
-                for text in batch.to_pylist()
-            )
+        for batch in in_slices(batches, 2**20):
+            texts = batch.fill_null("").to_pylist()
+            encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             yield pa.array([text.ids[:max_length] for text in encoded], pa.list_(pa.int32()))
 
     ids = F.arrow_udf(subword_ids, "array<int>")("text")

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from sectorsift.functions import vectors
 from sectorsift.functions.text import terms
-from sectorsift.operators.lookups import SideTable, lookup_join
+from sectorsift.operators.lookups import SideTable
 from sectorsift.operators.words import computed_once
 from sectorsift.session import task_count
 from sectorsift.workspace import materialise
@@ -21,6 +22,8 @@ VOCABULARY_SIZE = 50_000
 # A top-k query merges the k best rows of every partition in one task, which may get this many.
 _MAX_MERGED_TERMS = 20_000_000
 
+_TERM_WEIGHTS = ArrayType(StructType().add("term", StringType()).add("weight", DoubleType()))
+
 
 def term_counts(documents: DataFrame) -> DataFrame:
     """Return each term's ``total_count`` of occurrences and ``doc_count`` of documents.
@@ -73,16 +76,14 @@ def fit_vocabulary(
 def term_weights(documents: DataFrame, vocabulary: DataFrame, *keep: str) -> DataFrame:
     """Return one row per document and known term: ``row_no``, ``keep``, ``term`` and ``weight``.
 
-    The documents are partitioned by ``row_no`` before they are split, so counting and scaling
-    need no shuffle of the far more numerous terms.
+    Each document is weighed by itself and only then exploded, so nothing is shuffled.
     """
-    placed = documents.repartition(task_count(documents.sparkSession), "row_no")
-    occurrences = placed.select("row_no", *keep, F.explode(terms(F.col("text"))).alias("term"))
-    known = lookup_join(occurrences, vocabulary.select("term", "idf"), ["term"], "inner")
-    raw = (1 + F.log(F.count("*"))) * F.first("idf")
-    values = known.groupBy("row_no", *keep, "term").agg(raw.alias("raw"))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("row_no")))
-    return values.select("row_no", *keep, "term", (F.col("raw") / norm).alias("weight"))
+    known = SideTable(vocabulary.select("term", "idf"), "term")
+    rows, found = documents.select("row_no", *keep, "text"), terms(F.col("text"))
+    weighed = known.with_column(rows, "weights", _name_weights, _TERM_WEIGHTS, found)
+    # For a plain ``inline``, Spark would run the function a second time to filter out empty lists.
+    exploded = weighed.select("row_no", *keep, F.inline_outer("weights"))
+    return exploded.where(F.col("term").isNotNull())
 
 
 def characteristic_terms(weights: DataFrame, group: str, count: int = 10) -> DataFrame:
@@ -109,10 +110,25 @@ class TfidfVectoriser:
         ).drop("text")
 
 
-def _weigh_terms(vocabulary: pa.Table, documents: pa.ListArray) -> pa.Array:
+def _weigh(
+    vocabulary: pa.Table, documents: pa.ListArray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return parallel arrays of document, vocabulary entry and weight."""
     owners, entries, counts = vectors.count_known(documents, vocabulary["term"])
     values = (1 + np.log(counts)) * vocabulary["idf"].to_numpy()[entries]
     norms = np.sqrt(np.bincount(owners, values * values))
-    values /= np.where(norms > 0, norms, 1)[owners]
+    return owners, entries, values / np.where(norms > 0, norms, 1)[owners]
+
+
+def _weigh_terms(vocabulary: pa.Table, documents: pa.ListArray) -> pa.Array:
+    owners, entries, weights = _weigh(vocabulary, documents)
     features = vocabulary["feature"].to_numpy()[entries]
-    return vectors.to_arrow(len(documents), owners, features, values)
+    return vectors.to_arrow(len(documents), owners, features, weights)
+
+
+def _name_weights(vocabulary: pa.Table, documents: pa.ListArray) -> pa.Array:
+    owners, entries, weights = _weigh(vocabulary, documents)
+    names = vocabulary["term"].combine_chunks().take(entries)
+    offsets = pa.array(owners.searchsorted(np.arange(len(documents) + 1)), pa.int32())
+    pairs = pa.StructArray.from_arrays([names, weights], _TERM_WEIGHTS.elementType.names)
+    return pa.ListArray.from_arrays(offsets, pairs)

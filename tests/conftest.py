@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from sectorsift.operators.lookups import BROADCAST_SETTING
-from sectorsift.session import build_session
+from sectorsift.session import build_session, settings
 from tests import awkward_tables
-from tests.support import settings
 
 
 def pytest_addoption(parser):
@@ -44,10 +43,20 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir(request) -> str:
     """A folder of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     name = request.config.getoption("--tables", None) or "sf0.01"
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
+@pytest.fixture(scope="session")
+def tokenizer_dir() -> Path:
+    """The folder of public tokenizers."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name a folder of tokenizers")
+    return Path(os.environ["TOKENIZER_DIR"])
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A folder of small tables that are dense with odd rows."""

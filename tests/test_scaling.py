@@ -1,21 +1,23 @@
 """Properties that matter on a cluster: balanced tasks, few shuffles and pruned scans."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorsift.operators.lookups import BROADCAST_SETTING, lookup_join, salted_join
+from sectorsift.operators.lookups import BROADCAST_SETTING, hot_key_join, lookup_join, salted_join
 from sectorsift.operators.ranking import number_rows
 from sectorsift.operators.sampling import cap_groups, split_rows
 from sectorsift.operators.tfidf import TfidfVectoriser, fit_vocabulary, term_weights
 from sectorsift.plans.cleaning import PLAIN_WORDS, clean
 from sectorsift.queries import evaluation, harvesting, labels
+from sectorsift.session import settings
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.tables import load
-from sectorsift.workspace import materialise, new_folder
-from tests.support import executed_plan, settings
+from sectorsift.workspace import materialise, new_folder, temporary_folder
+from tests.support import executed_plan
 
 N_ROWS = 60_000
 
@@ -39,6 +41,13 @@ def test_hot_key_is_spread_over_the_tasks_of_a_join(skewed):
     sizes = skewed.groupBy("key").count()
     assert _largest_task_share(skewed.join(sizes, "key")) > 1 / 3
     assert _largest_task_share(salted_join(skewed, sizes, ["key"])) < 0.2
+    assert _largest_task_share(hot_key_join(skewed, sizes, ["key"]).where("count > 0")) < 0.2
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("query", [harvesting.homepage_lookup, harvesting.merge_by_entity])
+def test_pages_are_shuffled_only_to_be_reduced(spark, awkward_dir, query):
+    assert _shuffles(query(spark, awkward_dir)) == 2
 
 
 def test_consecutive_salted_joins_shuffle_the_rows_once(skewed, capsys):
@@ -84,7 +93,8 @@ def test_texts_are_not_shuffled_for_sampling_or_features(spark, awkward_dir):
     assert _shuffles(TfidfVectoriser(vocabulary).transform(corpus)) == 0
     assert _shuffles(resources.embedder.embed(corpus)) == 0
     assert _shuffles(resources.language_detector.detect(corpus)) == 0
-    assert _shuffles(term_weights(corpus, vocabulary)) == 1
+    assert _shuffles(term_weights(corpus, vocabulary)) == 0
+    assert executed_plan(term_weights(corpus, vocabulary)).count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize(
@@ -109,3 +119,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert new_folder(spark, "trial").startswith(shared)
     saved = materialise(spark.range(3))._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
     assert shared in saved.get()
+
+
+def test_temporary_folder_takes_only_itself_away(spark):
+    neighbour = new_folder(spark, "trial")
+    spark.range(1).write.parquet(neighbour)
+    with temporary_folder(spark, "trial") as folder:
+        spark.range(1).write.parquet(f"{folder}/table")
+    assert Path(neighbour).exists() and not Path(folder).exists()
