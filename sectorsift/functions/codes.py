@@ -64,3 +64,9 @@ def target(code: Column, level: int) -> Column:
     if level == LEVELS[-1]:
         return F.substr(code, F.lit(node_length(level) + 1))
     return segment(code, level)
+
+
+def shared_depth(one: Column, other: Column) -> Column:
+    """Count the leading characters on which two codes agree."""
+    depths = F.sequence(F.lit(0), F.least(F.length(one), F.length(other)))
+    return F.array_max(F.filter(depths, lambda n: F.left(one, n) == F.left(other, n)))

@@ -125,19 +125,27 @@ def remove_stopwords(text: Column, stopwords: Collection[str]) -> Column:
     return F.array_join(kept, " ")
 
 
+def lower_tokens(text: Column) -> Column:
+    """Return the ``tokens``, each in lower case."""
+    return F.transform(tokens(text), lambda token: F.lower(token))
+
+
+def stem_token(
+    token: Column, endings: Mapping[str, str] = DUTCH_ENDINGS, min_stem: int = 3
+) -> Column:
+    """Replace the longest ending of a token that leaves ``min_stem`` characters."""
+    result = token
+    for ending in sorted(endings, key=len):
+        rest = F.length(token) - len(ending)
+        replaced = F.concat(F.left(token, rest), F.lit(endings[ending]))
+        result = F.when(token.endswith(ending) & (rest >= min_stem), replaced).otherwise(result)
+    return result
+
+
 def stem(text: Column, endings: Mapping[str, str] = DUTCH_ENDINGS, min_stem: int = 3) -> Column:
-    """Lower-case each token and replace its longest ending that leaves ``min_stem`` characters."""
-
-    def stem_token(token: Column) -> Column:
-        result = token
-        for ending in sorted(endings, key=len):
-            rest = F.length(token) - len(ending)
-            replaced = F.concat(F.left(token, rest), F.lit(endings[ending]))
-            result = F.when(token.endswith(ending) & (rest >= min_stem), replaced).otherwise(result)
-        return result
-
-    lowered = F.transform(tokens(text), lambda token: F.lower(token))
-    return F.array_join(F.transform(lowered, stem_token), " ")
+    """Lower-case each token, apply ``stem_token`` and join the stems with spaces."""
+    stems = F.transform(lower_tokens(text), lambda token: stem_token(token, endings, min_stem))
+    return F.array_join(stems, " ")
 
 
 def fingerprint(text: Column) -> Column:

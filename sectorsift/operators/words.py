@@ -4,9 +4,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
-from sectorsift.functions.text import tokens, word_count
+from sectorsift.functions.text import lower_tokens, stem_token, tokens, word_count
 from sectorsift.operators.lookups import SideTable
 
 MIN_WORDS = 20
@@ -54,3 +54,31 @@ def _join_lemmas(lexicon: pa.Table, texts: pa.ListArray) -> pa.Array:
     offsets = pc.subtract(texts.offsets, texts.offsets[0])
     rebuilt = pa.ListArray.from_arrays(offsets, pc.coalesce(lemmas, forms))
     return pc.if_else(texts.is_valid(), pc.binary_join(rebuilt, " "), None)
+
+
+class Stemmer:
+    """Stems by a table of ``form`` and ``lemma``, and by the built-in endings what it lacks.
+
+    The table is read in lower case. Of several stems for one form, the smallest is used.
+    """
+
+    def __init__(self, table: DataFrame):
+        stems = table.groupBy(F.lower("form").alias("form"))
+        self._stems = SideTable(stems.agg(F.min(F.lower("lemma")).alias("stem")), "form")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Rewrite ``text`` as its stems, joined by spaces, and count the ``n_listed`` tokens."""
+        forms = rows.withColumn("text", lower_tokens(F.col("text")))
+        looked_up = self._stems.with_column(
+            forms, "_listed", _listed_stems, ArrayType(StringType()), F.col("text")
+        )
+        stems = F.zip_with("text", "_listed", lambda form, stem: F.coalesce(stem, stem_token(form)))
+        n_listed = F.coalesce(F.array_size(F.array_compact("_listed")), F.lit(0))
+        stemmed = looked_up.withColumns({"text": F.array_join(stems, " "), "n_listed": n_listed})
+        return stemmed.drop("_listed")
+
+
+def _listed_stems(table: pa.Table, texts: pa.ListArray) -> pa.Array:
+    stems = table["stem"].combine_chunks().take(pc.index_in(texts.flatten(), table["form"]))
+    offsets = pc.subtract(texts.offsets, texts.offsets[0])
+    return pa.ListArray.from_arrays(offsets, stems, mask=texts.is_null())

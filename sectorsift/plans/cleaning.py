@@ -1,9 +1,9 @@
 """Cleaning: from harvested HTML or raw text to a corpus that models can learn from."""
 
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorsift.functions import text
@@ -15,6 +15,7 @@ from sectorsift.operators.labels import attach_codes, labelled
 from sectorsift.operators.words import MIN_WORDS, keep_long_texts
 from sectorsift.sources import shards
 from sectorsift.sources.resources import Resources
+from sectorsift.sources.tables import empty
 from sectorsift.workspace import materialise
 
 
@@ -44,6 +45,7 @@ class CleaningSteps:
         ngram_range: The shortest and the longest gram.
         lemmatize: Replace words by their lemmas.
         stem: Replace words by their stems.
+        stem_table: A Parquet table of form and lemma whose stems go before the built-in endings.
     """
 
     extract_html: bool = False
@@ -67,6 +69,7 @@ class CleaningSteps:
     ngram_range: tuple[int, int] = (SHORTEST_GRAM, LONGEST_GRAM)
     lemmatize: bool = False
     stem: bool = False
+    stem_table: str | None = None
 
     def __post_init__(self):
         if self.deduplicate and len(self._chosen_policies()) != 1:
@@ -94,6 +97,8 @@ class CleaningSteps:
             found.append("Rows with a null code are kept, although no model can learn from them")
         if self.remove_script_terms and not self.remove_cookie_terms:
             found.append("Script terms are only removed together with cookie terms, so they stay")
+        if self.stem_table and not self.stem:
+            found.append("The stem table is not used, because stemming is switched off")
         return found
 
 
@@ -109,27 +114,35 @@ PLAIN_WORDS = CleaningSteps(
     ngrams=False,
 )
 
+# The same from harvested pages, without stop words and with each shared page left to its owner.
+HTML_TO_WORDS = replace(
+    PLAIN_WORDS,
+    extract_html=True,
+    deduplicate=True,
+    dedup_heuristic=True,
+    attach_codes=True,
+    remove_stopwords=True,
+)
+
 
-def scrub(value: Column, steps: CleaningSteps, resources: Resources) -> Column:
-    """Apply the steps from ``lowercase`` to ``remove_noise`` to a text."""
+def scrub(rows: DataFrame, steps: CleaningSteps, resources: Resources) -> DataFrame:
+    """Apply the steps from ``lowercase`` to ``remove_noise`` to ``text``."""
+    value = F.col("text")
     if steps.lowercase:
         value = F.lower(value)
     if steps.remove_digits:
         value = text.remove_digits(value)
     if steps.remove_punctuation:
         value = text.remove_punctuation(value)
+    rows = rows.withColumn("text", value)
     if steps.remove_cookie_terms:
-        value = text.remove_terms(value, resources.terms.boilerplate(steps.remove_script_terms))
-    if steps.remove_noise:
-        value = text.remove_noise(value)
-    return value
+        rows = resources.terms.remove_boilerplate(rows, steps.remove_script_terms)
+    return rows.withColumn("text", text.remove_noise(F.col("text"))) if steps.remove_noise else rows
 
 
 def scrub_and_filter(rows: DataFrame, steps: CleaningSteps, resources: Resources) -> DataFrame:
     """Apply the steps from ``lowercase`` to ``drop_short``, each of which looks at one row."""
-    if steps.drop_unlabelled:
-        rows = labelled(rows)
-    rows = rows.withColumn("text", scrub(F.col("text"), steps, resources))
+    rows = scrub(labelled(rows) if steps.drop_unlabelled else rows, steps, resources)
     if steps.drop_short:
         rows = keep_long_texts(rows, steps.min_words).drop("n_words")
     return rows
@@ -137,29 +150,38 @@ def scrub_and_filter(rows: DataFrame, steps: CleaningSteps, resources: Resources
 
 def reword(rows: DataFrame, steps: CleaningSteps, resources: Resources) -> DataFrame:
     """Apply the steps from ``remove_stopwords`` on."""
-    value = F.col("text")
     if steps.remove_stopwords:
-        value = text.remove_stopwords(value, resources.terms.stop)
+        rows = resources.terms.remove_stopwords(rows)
     if steps.ngrams:
-        value = gram_text(value, *steps.ngram_range)
-    if steps.stem:
-        value = text.stem(value)
-    rows = rows.withColumn("text", value)
-    return resources.lemmatiser.transform(rows) if steps.lemmatize else rows
+        return rows.withColumn("text", gram_text(F.col("text"), *steps.ngram_range))
+    if steps.lemmatize:
+        return resources.lemmatiser.transform(rows)
+    if steps.stem and steps.stem_table:
+        return resources.stemmer(steps.stem_table).transform(rows).drop("n_listed")
+    return rows.withColumn("text", text.stem(F.col("text"))) if steps.stem else rows
 
 
 def clean(rows: DataFrame, steps: CleaningSteps, resources: Resources) -> DataFrame:
     """Apply all chosen steps. Columns that they do not concern pass through."""
+    return _clean(rows, steps, resources)[0]
+
+
+def _clean(
+    rows: DataFrame, steps: CleaningSteps, resources: Resources
+) -> tuple[DataFrame, DataFrame]:
+    """Return the cleaned rows, and the companies that were removed as duplicates."""
+    removed = empty(resources.spark, "entity_id long")
     if steps.extract_html:
         rows = rows.withColumn("text", tag_text(F.col("html"), steps.tags)).drop("html")
         if steps.deduplicate:
             rows = materialise(rows)
     if steps.deduplicate:
         id_lists = None if steps.dedup_drop_all else resources.table("id_lists")
-        rows = duplicates.deduplicate(rows, steps.policy, id_lists)
+        removed = duplicates.removed_entities(duplicates.fingerprints(rows), steps.policy, id_lists)
+        rows = duplicates.drop_entities(rows, removed)
     if steps.attach_codes:
         rows = attach_codes(rows, resources.table("company_codes"))
-    return reword(scrub_and_filter(rows, steps, resources), steps, resources)
+    return reword(scrub_and_filter(rows, steps, resources), steps, resources), removed
 
 
 def run_cleaning(
@@ -170,8 +192,10 @@ def run_cleaning(
     output: str | None = None,
     backup: str | None = None,
     schema: str | None = None,
-) -> None:
-    """Clean a stored corpus and write it by batch.
+) -> DataFrame:
+    """Clean a stored corpus, write it by batch and return the companies removed as duplicates.
+
+    Nothing is written if either folder mixes shards with loose files.
 
     Args:
         source: The folder of shards to clean. A harvest's ``line_no`` becomes ``row_no``.
@@ -185,30 +209,33 @@ def run_cleaning(
     output = output or source
     if output == source and not batches:
         raise ValueError(f"{source} holds loose files, so cleaning it needs an output folder")
+    shards.require_no_loose_files(spark, output)
     for doubt in steps.doubts():
         warnings.warn(doubt, stacklevel=2)
     if backup:
         shards.back_up(rows, backup)
     if "row_no" not in rows.columns:
         rows = rows.withColumnRenamed("line_no", "row_no")
-    cleaned = clean(rows, steps, resources)
+    cleaned, removed = _clean(rows, steps, resources)
     if steps.attach_codes or steps.deduplicate or steps.lemmatize:
         cleaned = shards.by_batch(cleaned)
     shards.write_shards(cleaned, output, replacing=batches)
+    return removed
 
 
 def count_removals(corpus: DataFrame, steps: CleaningSteps, resources: Resources) -> DataFrame:
     """Count per batch the rows that each filter would be the first to remove, and the rest."""
     prints = duplicates.fingerprints(corpus)
     removed = duplicates.removed_entities(prints, steps.policy, resources.table("id_lists"))
-    n_words = F.coalesce(text.word_count(scrub(F.col("text"), steps, resources)), F.lit(-1))
+    n_words = F.coalesce(text.word_count(F.col("text")), F.lit(-1))
     fate = (
         F.when(~F.col("kept"), "duplicate")
         .when(F.col("code").isNull() & steps.drop_unlabelled, "unlabelled")
         .when((n_words < steps.min_words) & steps.drop_short, "short")
         .otherwise("kept")
     )
-    fates = duplicates.flag_survivors(corpus, removed).select("batch_id", fate.alias("fate"))
+    scrubbed = scrub(duplicates.flag_survivors(corpus, removed), steps, resources)
+    fates = scrubbed.select("batch_id", fate.alias("fate"))
     counts = (
         F.count_if(F.col("fate") == name).alias(f"n_{name}")
         for name in ("duplicate", "unlabelled", "short", "kept")

@@ -10,11 +10,17 @@ from sectorsift.functions.markup import tag_text
 from sectorsift.functions.ngrams import gram_count, gram_text
 from sectorsift.operators.labels import labelled
 from sectorsift.operators.words import keep_long_texts, token_table
-from sectorsift.plans.cleaning import PLAIN_WORDS, CleaningSteps, count_removals, run_cleaning
+from sectorsift.plans.cleaning import (
+    HTML_TO_WORDS,
+    PLAIN_WORDS,
+    CleaningSteps,
+    count_removals,
+    run_cleaning,
+)
 from sectorsift.plans.variants import VariantStore
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.shards import by_batch, read_shards, write_shards
-from sectorsift.sources.tables import SCHEMAS, load, load_spread
+from sectorsift.sources.tables import SCHEMAS, load, load_spread, table_path
 from sectorsift.workspace import new_folder
 
 _DEDUPLICATED_WORDS = replace(PLAIN_WORDS, deduplicate=True, dedup_heuristic=True)
@@ -27,8 +33,12 @@ def store_as_shards(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_spread(spark, data_dir, "corpus").select("row_no", "text")
+
+
 def _rewritten(spark: SparkSession, data_dir: str, new_text: Column) -> DataFrame:
-    return load_spread(spark, data_dir, "corpus").select("row_no", new_text.alias("text"))
+    return _texts(spark, data_dir).withColumn("text", new_text)
 
 
 def _gram_summary() -> list[Column]:
@@ -50,8 +60,7 @@ def normalise_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_boilerplate_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the words of cookie banners, copyright notices and script remains."""
-    unwanted = Resources(spark, data_dir).terms.boilerplate()
-    return _rewritten(spark, data_dir, text.remove_terms(F.col("text"), unwanted))
+    return Resources(spark, data_dir).terms.remove_boilerplate(_texts(spark, data_dir))
 
 
 def remove_noise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +70,7 @@ def remove_noise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove stop words, leaving the other tokens separated by spaces."""
-    stopwords = Resources(spark, data_dir).terms.stop
-    return _rewritten(spark, data_dir, text.remove_stopwords(F.col("text"), stopwords))
+    return Resources(spark, data_dir).terms.remove_stopwords(_texts(spark, data_dir))
 
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +78,15 @@ def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rewritten(spark, data_dir, text.stem(F.col("text")))
 
 
+def stem_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stem with the lexicon as the stem table, and by rule only the tokens that it lacks."""
+    stemmer = Resources(spark, data_dir).stemmer(table_path(data_dir, "lexicon"))
+    return stemmer.transform(_texts(spark, data_dir))
+
+
 def lemmatize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every token that the lexicon knows by its lemma."""
-    corpus = load_spread(spark, data_dir, "corpus").select("row_no", "text")
-    return Resources(spark, data_dir).lemmatiser.transform(corpus)
+    return Resources(spark, data_dir).lemmatiser.transform(_texts(spark, data_dir))
 
 
 def char_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +120,7 @@ def _cleaned(spark: SparkSession, data_dir: str, name: str, steps: CleaningSteps
 
 def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the harvested HTML into a labelled, deduplicated corpus of plain words."""
-    steps = replace(
-        _DEDUPLICATED_WORDS, attach_codes=True, extract_html=True, remove_stopwords=True
-    )
-    cleaned = _cleaned(spark, data_dir, "harvest", steps)
+    cleaned = _cleaned(spark, data_dir, "harvest", HTML_TO_WORDS)
     return cleaned.select("row_no", "entity_id", "batch_id", "code", "text")
 
 

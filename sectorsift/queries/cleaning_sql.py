@@ -60,13 +60,15 @@ def without_stopwords(table: str) -> str:
     return _rewrite_with(table, entries, _spaced(kept))
 
 
+_ENDING = "^(.{3,}?)(?:heid|ingen|ing|lijk|baar|end|ig|en|e|s)$"
+_STEM = rf"""
+CASE WHEN t LIKE '%___heden' THEN t[:-6] || 'heid' ELSE regexp_replace(t, '{_ENDING}', '\1') END
+"""
+_LOWER_TOKENS = f"[{lower('w')} FOR w IN {tokens('text')}]"
+
+
 def _stemmed(table: str) -> str:
-    ending = "^(.{3,}?)(?:heid|ingen|ing|lijk|baar|end|ig|en|e|s)$"
-    stem = rf"""
-        CASE WHEN t LIKE '%___heden' THEN t[:-6] || 'heid'
-             ELSE regexp_replace(t, '{ending}', '\1') END
-    """
-    return _rewrite(table, _spaced(f"[{stem} FOR t IN [{lower('w')} FOR w IN {tokens('text')}]]"))
+    return _rewrite(table, _spaced(f"[{_STEM} FOR t IN {_LOWER_TOKENS}]"))
 
 
 def _lemmatised(table: str) -> str:
@@ -101,6 +103,20 @@ STEMMED_TEXTS = f"SELECT row_no, text FROM {_stemmed('corpus')}"
 LEMMATISED_TEXTS = f"SELECT row_no, text FROM {_lemmatised('corpus')}"
 GRAM_FINGERPRINTS = f"SELECT row_no, {_GRAM_SUMMARY} FROM {as_grams('corpus')}"
 
+TEXTS_STEMMED_BY_TABLE = f"""
+WITH stems AS (
+    SELECT {lower("form")} AS t, min({lower("lemma")}) AS stem FROM lexicon GROUP BY 1
+), forms AS (
+    SELECT row_no, unnest(pieces) AS t, generate_subscripts(pieces, 1) AS pos
+    FROM (SELECT row_no, {_LOWER_TOKENS} AS pieces FROM corpus)
+), stemmed AS (
+    SELECT row_no, string_agg(coalesce(stem, {_STEM}), ' ' ORDER BY pos) AS joined, count(stem) AS n
+    FROM forms LEFT JOIN stems USING (t) GROUP BY row_no
+)
+SELECT row_no, coalesce(joined, text[:0]) AS text, coalesce(n, 0)::INT AS n_listed
+FROM corpus LEFT JOIN stemmed USING (row_no)
+"""
+
 GRAM_CORPUS = f"""
 SELECT row_no, entity_id, code, {_GRAM_SUMMARY} FROM {as_grams(without_noise("corpus"))}
 """

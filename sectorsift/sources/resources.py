@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorsift.operators.embeddings import Embedder
 from sectorsift.operators.language import LanguageDetector
-from sectorsift.operators.words import Lemmatiser
-from sectorsift.sources.filesystem import exists
-from sectorsift.sources.tables import load, load_spread, table_path
-from sectorsift.sources.term_lists import TermLists
+from sectorsift.operators.words import Lemmatiser, Stemmer
+from sectorsift.sources.filesystem import exists, require
+from sectorsift.sources.tables import SCHEMAS, load, load_spread, table_path
+from sectorsift.sources.term_lists import TermLists, TermTable, read_terms
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,10 @@ class Resources:
     spark: SparkSession
     data_dir: str | None = None
 
+    def __post_init__(self):
+        if self.data_dir:
+            require(self.spark, self.data_dir, "data folder")
+
     def table(self, name: str) -> DataFrame:
         """Return the standard table ``name``."""
         if not self._has(name):
@@ -30,11 +34,11 @@ class Resources:
         return bool(self.data_dir) and exists(self.spark, table_path(self.data_dir, name))
 
     @cached_property
-    def terms(self) -> TermLists:
+    def terms(self) -> TermLists | TermTable:
         """Return the stop words and boilerplate terms: the folder's own, or else Dutch ones."""
         if not self._has("term_lists"):
             return TermLists.dutch()
-        return TermLists.from_table(self.table("term_lists"))
+        return read_terms(self.table("term_lists"))
 
     @cached_property
     def language_detector(self) -> LanguageDetector:
@@ -46,6 +50,11 @@ class Resources:
         """Return a lemmatiser on the lexicon."""
         return Lemmatiser(self.table("lexicon"))
 
+    def stemmer(self, path: str) -> Stemmer:
+        """Return a stemmer on the table at ``path``, which has the columns of a lexicon."""
+        require(self.spark, path, "stem table")
+        return Stemmer(self.spark.read.schema(SCHEMAS["lexicon"]).parquet(path))
+
     @cached_property
     def embedder(self) -> Embedder:
         """Return an embedder on the word vectors."""

@@ -1,15 +1,23 @@
 """The word lists that cleaning uses, and the class list of flat models."""
 
+from collections import defaultdict
 from dataclasses import dataclass, fields
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from sectorsift.functions import text
+from sectorsift.operators.lookups import SideTable
 from sectorsift.sources.dutch_terms import COOKIE_TERMS, COPYRIGHT_TERMS, SCRIPT_TERMS
 
-# The lists are kept by hand and become constants in the query plan.
-_MAX_TERMS = 100_000
+# Lists with no more entries than this become constants in the query plan.
+_MAX_CONSTANTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -21,28 +29,82 @@ class TermLists:
     copyright: tuple[str, ...] = ()
     script: tuple[str, ...] = ()
 
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "TermLists":
-        """Read the lists from a table of ``list_name``, ``pos`` and ``term``."""
-        names = [field.name for field in fields(cls)]
-        wanted = table.where(F.col("list_name").isin(names)).orderBy("list_name", "pos")
-        entries = wanted.take(_MAX_TERMS + 1)
-        if len(entries) > _MAX_TERMS:
-            raise ValueError(f"The term lists have more than {_MAX_TERMS} entries")
-        return cls(*(tuple(e.term for e in entries if e.list_name == name) for name in names))
-
     @classmethod
     def dutch(cls) -> "TermLists":
         """Return Spark's Dutch stop words and the built-in boilerplate terms."""
         stop = StopWordsRemover.loadDefaultStopWords("dutch")
         return cls(*map(tuple, [stop, COOKIE_TERMS, COPYRIGHT_TERMS, SCRIPT_TERMS]))
 
-    def boilerplate(self, with_script: bool = True) -> tuple[str, ...]:
-        """Return the boilerplate terms in the order in which they are removed."""
-        return self.cookie + self.copyright + (self.script if with_script else ())
+    def remove_boilerplate(self, rows: DataFrame, with_script: bool = True) -> DataFrame:
+        """Remove the cookie, the copyright and then the script terms from ``text``."""
+        unwanted = self.cookie + self.copyright + (self.script if with_script else ())
+        return rows.withColumn("text", text.remove_terms(F.col("text"), unwanted))
+
+    def remove_stopwords(self, rows: DataFrame) -> DataFrame:
+        """Remove the stop words from ``text``, leaving the other tokens separated by spaces."""
+        return rows.withColumn("text", text.remove_stopwords(F.col("text"), self.stop))
+
+
+class TermTable:
+    """Does what ``TermLists`` does, for lists that are too long to be part of a plan."""
+
+    def __init__(self, entries: DataFrame):
+        is_stop = F.col("list_name") == "stop"
+        self._stop = SideTable(entries.where(is_stop).select("term").distinct(), "term")
+        boilerplate = entries.where(~is_stop).withColumn("first", F.substring_index("term", " ", 1))
+        self._boilerplate = SideTable(boilerplate, "first")
+
+    def remove_boilerplate(self, rows: DataFrame, with_script: bool = True) -> DataFrame:
+        """See ``TermLists.remove_boilerplate``."""
+        remove, words = partial(_without_terms, with_script=with_script), F.split("text", " ")
+        return self._boilerplate.with_column(rows, "text", remove, StringType(), words)
+
+    def remove_stopwords(self, rows: DataFrame) -> DataFrame:
+        """See ``TermLists.remove_stopwords``."""
+        tokens = F.transform(
+            text.tokens(F.col("text")),
+            lambda token: F.struct(token.alias("token"), F.lower(token).alias("lower")),
+        )
+        return self._stop.with_column(
+            rows, "text", _without_stopwords, StringType(), tokens, keys=tokens["lower"]
+        )
+
+
+def read_terms(table: DataFrame) -> TermLists | TermTable:
+    """Read the lists for cleaning from a table of ``list_name``, ``pos`` and ``term``."""
+    names = [field.name for field in fields(TermLists)]
+    wanted = table.where(F.col("list_name").isin(names))
+    entries = wanted.orderBy("list_name", "pos").take(_MAX_CONSTANTS + 1)
+    if len(entries) > _MAX_CONSTANTS:
+        return TermTable(wanted)
+    return TermLists(*(tuple(e.term for e in entries if e.list_name == name) for name in names))
 
 
 def label_list(table: DataFrame) -> DataFrame:
     """Return the list named ``label`` as a dictionary of ``code`` and ``label_id``."""
     labels = table.where(F.col("list_name") == "label")
     return labels.select(F.col("term").alias("code"), F.col("pos").alias("label_id"))
+
+
+def _without_stopwords(stop: pa.Table, texts: pa.ListArray) -> pa.Array:
+    tokens, lowered = texts.flatten().flatten()
+    stays = pc.invert(pc.is_in(lowered, stop["term"]))
+    owners = pc.list_parent_indices(texts).filter(stays).to_numpy()
+    offsets = pa.array(owners.searchsorted(np.arange(len(texts) + 1)), pa.int32())
+    kept = pa.ListArray.from_arrays(offsets, tokens.filter(stays), mask=texts.is_null())
+    return pc.binary_join(kept, " ")
+
+
+def _without_terms(entries: pa.Table, texts: pa.ListArray, with_script: bool) -> pa.Array:
+    by_first_word = defaultdict(list)
+    for entry in entries.filter(pc.is_in(entries["first"], texts.flatten())).to_pylist():
+        if with_script or entry["list_name"] != "script":
+            by_first_word[entry["first"]].append((entry["list_name"], entry["pos"], entry["term"]))
+
+    def clean(words: list[str]) -> str:
+        result = " ".join(words)
+        for *_, term in sorted(e for word in set(words) for e in by_first_word.get(word, ())):
+            result = result.replace(f" {term} ", " ")
+        return result
+
+    return pa.array([words and clean(words) for words in texts.to_pylist()], pa.string())

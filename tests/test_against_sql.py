@@ -2,6 +2,7 @@
 
 import pytest
 
+from sectorsift.operators import lookups
 from sectorsift.queries import (
     cleaning,
     cleaning_sql,
@@ -20,6 +21,7 @@ from sectorsift.queries import (
     streams,
     streams_sql,
 )
+from sectorsift.sources import term_lists
 from tests.support import assert_matches_sql
 
 SQL = {
@@ -33,6 +35,7 @@ SQL = {
     cleaning.remove_noise: cleaning_sql.TEXTS_WITHOUT_NOISE,
     cleaning.remove_stopwords: cleaning_sql.TEXTS_WITHOUT_STOPWORDS,
     cleaning.stem_corpus: cleaning_sql.STEMMED_TEXTS,
+    cleaning.stem_from_table: cleaning_sql.TEXTS_STEMMED_BY_TABLE,
     cleaning.lemmatize_corpus: cleaning_sql.LEMMATISED_TEXTS,
     cleaning.char_ngrams: cleaning_sql.GRAM_FINGERPRINTS,
     cleaning.word_tokens: cleaning_sql.TOKENS,
@@ -96,6 +99,7 @@ SLOW = [
 USING_LOOKUPS = [
     harvesting.homepage_lookup,
     cleaning.lemmatize_corpus,
+    cleaning.stem_from_table,
     duplicates.dedup_heuristic,
     duplicates.blocklist_by_example,
     labels.label_encode,
@@ -122,3 +126,16 @@ def test_slow_query_matches_its_sql(spark, data_dir, query):
 @pytest.mark.parametrize("query", USING_LOOKUPS)
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, SQL[query])
+
+
+@pytest.mark.parametrize("query", [harvesting.homepage_lookup, harvesting.merge_by_entity])
+def test_result_is_the_same_when_keys_are_hot(spark, awkward_dir, query, monkeypatch):
+    monkeypatch.setattr(lookups, "_HOT_ROWS", 1)
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, SQL[query])
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("query", [cleaning.remove_boilerplate_terms, cleaning.remove_stopwords])
+def test_result_is_the_same_when_lists_are_too_long_for_a_plan(spark, data_dir, query, monkeypatch):
+    monkeypatch.setattr(term_lists, "_MAX_CONSTANTS", 1)
+    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])

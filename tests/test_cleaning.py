@@ -10,7 +10,7 @@ from sectorsift.plans.cleaning import PLAIN_WORDS, CleaningSteps, run_cleaning
 from sectorsift.plans.variants import VariantStore
 from sectorsift.queries import cleaning, cleaning_sql, duplicates_sql, labels_sql
 from sectorsift.sources.resources import Resources
-from sectorsift.sources.shards import read_shards, write_shards
+from sectorsift.sources.shards import delete_entities, read_shards, rewrite_shards, write_shards
 from sectorsift.sources.tables import SCHEMAS, load, table_path
 from tests.brute_force import Page
 from tests.support import (
@@ -98,6 +98,29 @@ def test_cleaning_in_place_keeps_a_backup_and_empties_spent_shards(spark, stored
     assert_rows(read_shards(spark, f"{tmp_path}/backup"), before)
 
 
+def test_stray_file_among_the_shards_stops_every_rewrite(spark, stored, tmp_path):
+    write_rows(tmp_path / "live", "corpus", [(3, 9, 0, "Los", None)])
+    untouched, backup = files_in(tmp_path), f"{tmp_path}/backup"
+    rewrites = [
+        lambda: run_cleaning(stored, PLAIN_WORDS, Resources(spark), backup=backup),
+        lambda: delete_entities(spark, stored, spark.sql("SELECT 7L AS entity_id")),
+        lambda: rewrite_shards(spark, stored, [0], lambda rows: rows),
+        lambda: write_shards(spark.sql("SELECT 1L AS row_no, 0L AS batch_id"), stored),
+    ]
+    for rewrite in rewrites:
+        with pytest.raises(ValueError, match="loose file corpus.parquet"):
+            rewrite()
+    assert files_in(tmp_path) == untouched
+
+
+def test_cleaning_takes_a_stem_table(spark, stored, tmp_path):
+    write_rows(tmp_path, "lexicon", [("BROOD", "Broden"), ("brood", "z")])
+    table = table_path(str(tmp_path), "lexicon")
+    steps = CleaningSteps(drop_unlabelled=True, ngrams=False, stem=True, stem_table=table)
+    run_cleaning(stored, steps, Resources(spark))
+    assert_rows(read_shards(spark, stored).select("text"), [("ver var broden",), ("kort",)])
+
+
 def test_doubtful_settings_give_warnings(spark, stored):
     with pytest.warns(UserWarning) as warnings:
         steps = CleaningSteps(remove_script_terms=True, ngrams=False)
@@ -110,6 +133,8 @@ def test_doubtful_settings_give_warnings(spark, stored):
 def test_missing_inputs_are_named(spark, stored, tmp_path):
     with pytest.raises(FileNotFoundError, match="shard folder"):
         run_cleaning(f"{tmp_path}/missing", PLAIN_WORDS, Resources(spark))
+    with pytest.raises(FileNotFoundError, match="data folder"):
+        Resources(spark, f"{tmp_path}/mistyped")
     with pytest.raises(FileNotFoundError, match="lexicon"):
         run_cleaning(stored, replace(PLAIN_WORDS, lemmatize=True), Resources(spark))
 
