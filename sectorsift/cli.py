@@ -5,6 +5,7 @@ import logging
 import pkgutil
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,8 @@ from sectorsift.models.store import ModelStore
 from sectorsift.operators import metrics
 from sectorsift.options import add_settings, read_settings
 from sectorsift.plans import classify, experiments, flat
-from sectorsift.plans.cleaning import CleaningSteps, run_cleaning
+from sectorsift.plans.cleaning import HTML_TO_WORDS, CleaningSteps, run_cleaning
+from sectorsift.plans.end_to_end import run_sites_to_model
 from sectorsift.plans.harvest import HarvestSettings, run_harvest
 from sectorsift.plans.variants import VARIANTS, VariantStore
 from sectorsift.session import build_session
@@ -63,7 +65,7 @@ def adopt_list(spark: SparkSession, args: Namespace) -> None:
 
 def adopt_shards(spark: SparkSession, args: Namespace) -> None:
     """Turn loose Parquet files from another tool into numbered shards."""
-    shards.write_shards(adoption.adopt_shards(spark, args.source, dict(args.rename)), args.output)
+    adoption.adopt_shards(spark, args.source, args.output, dict(args.rename))
 
 
 def harvest(spark: SparkSession, args: Namespace) -> None:
@@ -126,6 +128,20 @@ def classify_sites(spark: SparkSession, args: Namespace) -> None:
     store(classify.classify_companies(lines, fetches, model, resources), args.output)
 
 
+def audit_register(spark: SparkSession, args: Namespace) -> None:
+    """Compare each company's registered code with what a model reads from its harvested page."""
+    pages = shards.read_shards(spark, args.source).withColumnRenamed("line_no", "row_no")
+    resources, model = Resources(spark, args.data), _cascade(spark, args)
+    store(classify.audit_register(pages, model, resources), args.output)
+
+
+def sites_to_model(spark: SparkSession, args: Namespace) -> None:
+    """Harvest, clean, train and test in one go, and account for every line of the list."""
+    steps, run = read_settings(args, CleaningSteps), read_settings(args, experiments.Experiment)
+    settings, resources = read_settings(args, HarvestSettings), Resources(spark, args.data)
+    run_sites_to_model(settings, resources, steps, run).groupBy("outcome").count().show()
+
+
 def flat_experiment(spark: SparkSession, args: Namespace) -> None:
     """Train, save and measure the flat classifier."""
     settings, network = read_settings(args, flat.FlatExperiment), read_settings(args, Network)
@@ -212,6 +228,9 @@ def build_parser() -> ArgumentParser:
     command(sweep, "variants results", experiments.Grid, takes="data")
     command(propose, "corpus models run_id output")
     command(classify_sites, "data url_list output", takes="models run_id")
+    command(audit_register, "data source output", takes="models run_id")
+    stages = HarvestSettings, CleaningSteps, experiments.Experiment
+    command(sites_to_model, "data", *stages).set_defaults(**asdict(HTML_TO_WORDS))
     command(flat_experiment, "data", flat.FlatExperiment, Network)
     command(flat_predict, "data corpus models output")
     options = command(export_subwords, "corpus tokenizer output")

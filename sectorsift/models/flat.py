@@ -51,6 +51,8 @@ class FlatClassifier:
             layers=[first[0], settings.hidden_units, dictionary.count()],
             maxIter=settings.max_iterations,
             seed=seed,
+            # MLlib averages the loss over blocks, so the rows of a short block would count more.
+            blockSize=1,
             featuresCol="_scaled",
             labelCol="label_id",
             predictionCol="_best",
@@ -60,6 +62,11 @@ class FlatClassifier:
         encoded = _with_vector(encode_labels(examples, dictionary))
         return cls(Pipeline(stages=[scaler, perceptron]).fit(encoded), dictionary)
 
+    @property
+    def losses(self) -> list[float]:
+        """Return the mean training loss before the first step and after each, of a fresh fit."""
+        return self.network.stages[-1].summary().objectiveHistory
+
     def save(self, folder: str) -> None:
         """Write the network and its dictionary to a folder that holds no model yet."""
         run_together(
@@ -70,6 +77,11 @@ class FlatClassifier:
             ],
         )
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Tell whether ``folder`` holds a model."""
+        return filesystem.exists(spark, f"{folder}/network")
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FlatClassifier":
         """Read what ``save`` wrote."""

@@ -1,10 +1,13 @@
 """Jobs around the flat classifier: its experiment, batch scoring and the transformer export."""
 
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorsift.concurrency import run_together
 from sectorsift.functions import codes
 from sectorsift.models.flat import FlatClassifier, Network
 from sectorsift.operators import labels, metrics, sampling, subwords
@@ -18,6 +21,8 @@ from sectorsift.workspace import materialise
 SEED = 36
 
 _NEEDED_COLUMNS = "row_no long, code string, text string"
+_LOG_SCHEMA = "step int, loss double"
+_STEPS_PER_LOG_ENTRY = 10
 
 
 @dataclass(frozen=True)
@@ -27,7 +32,7 @@ class FlatExperiment:
     Attributes:
         corpus: The folder of Parquet shards to learn from.
         model_folder: An existing folder for the model, not yet holding one.
-        log_folder: An existing folder for the predictions and metrics.
+        log_folder: An existing folder for the training log, predictions and metrics.
         seed: The seed of the sample and the split.
         median_multiplier: Cap every code at this many times the median class size.
     """
@@ -39,30 +44,71 @@ class FlatExperiment:
     median_multiplier: int | None = None
 
 
-def run_flat_experiment(
+def train_flat(
     settings: FlatExperiment, resources: Resources, network: Network = Network()
 ) -> DataFrame:
-    """Train on 70% of the labelled rows, and measure on validation and test rows apart.
+    """Fit and save the classifier on 70% of the labelled rows, and log how it learned.
 
-    The log folder gets ``predictions`` and ``metrics`` by split and depth.
+    The log folder gets ``training``, with the numbers of rows and labels, and the ``losses`` of
+    step 0, of every tenth step and of the last. Without rows to train on, no model is saved.
 
     Returns:
-        Each row's repaired ``code``, its ``split`` and, if it was held out, the ``predicted`` code.
+        The labelled rows, with their ``split`` and ``embedding``.
     """
     spark, log_folder = resources.spark, settings.log_folder
     filesystem.require(spark, settings.model_folder, "model folder")
     filesystem.require(spark, log_folder, "log folder")
-    filesystem.require_new(spark, f"{log_folder}/predictions", "table of predictions")
+    filesystem.require_new(spark, f"{log_folder}/training", "training log")
     rows = _labelled_rows(spark, settings)
     sizes = sampling.train_validation_test_sizes(rows.count())
     split = sampling.split_rows(rows, sizes, settings.seed)
     embedded = materialise(resources.embedder.embed(spread(split, settings.corpus)))
-
-    outcomes = embedded.withColumn("predicted", F.lit(None).cast("string"))
+    dictionary, losses = labels.label_dictionary(rows), []
     if sizes["train"]:
         training = embedded.where(F.col("split") == "train")
-        model = FlatClassifier.fit(training, labels.label_dictionary(rows), network, settings.seed)
+        model = FlatClassifier.fit(training, dictionary, network, settings.seed)
         model.save(settings.model_folder)
+        losses = model.losses
+
+    steps = [n for n in range(len(losses)) if n % _STEPS_PER_LOG_ENTRY == 0 or n == len(losses) - 1]
+    entries = pa.table({"step": steps, "loss": [losses[step] for step in steps]})
+    n_train = F.lit(sizes["train"]).cast("long").alias("n_train")
+    logs = {
+        "losses": spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1),
+        "training": dictionary.agg(n_train, F.count("*").cast("int").alias("n_labels")),
+    }
+    run_together(spark, [partial(store, log, f"{log_folder}/{name}") for name, log in logs.items()])
+    return embedded
+
+
+def read_training_log(spark: SparkSession, log_folder: str) -> DataFrame:
+    """Return what ``train_flat`` logged as one row, with the steps and losses as lists."""
+    entries = spark.read.schema(_LOG_SCHEMA).parquet(f"{log_folder}/losses")
+    history = entries.agg(F.sort_array(F.collect_list(F.struct("step", "loss")))).scalar()
+    logged = spark.read.parquet(f"{log_folder}/training").withColumn("history", history)
+    return logged.select(
+        "n_train",
+        "n_labels",
+        F.coalesce(F.array_max("history.step"), F.lit(0)).alias("n_steps"),
+        F.col("history.step").alias("logged_steps"),
+        F.col("history.loss").alias("losses"),
+    )
+
+
+def run_flat_experiment(
+    settings: FlatExperiment, resources: Resources, network: Network = Network()
+) -> DataFrame:
+    """Run ``train_flat``, and measure the saved model on validation and test rows apart.
+
+    The log folder also gets ``predictions`` and ``metrics`` by split and depth.
+
+    Returns:
+        Each row's repaired ``code``, its ``split`` and, if it was held out, the ``predicted`` code.
+    """
+    spark, log_folder = resources.spark, settings.log_folder
+    embedded = train_flat(settings, resources, network)
+    outcomes = embedded.withColumn("predicted", F.lit(None).cast("string"))
+    if FlatClassifier.is_saved(spark, settings.model_folder):
         held_out = F.col("split").isin("validation", "test")
         scored = FlatClassifier.load(spark, settings.model_folder).predict(embedded.where(held_out))
         outcomes = scored.unionByName(outcomes.where(~held_out), allowMissingColumns=True)

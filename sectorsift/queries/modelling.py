@@ -7,6 +7,7 @@ from sectorsift.models.store import ModelStore
 from sectorsift.operators.hierarchy import route
 from sectorsift.operators.labels import usable
 from sectorsift.plans import classify
+from sectorsift.plans.end_to_end import run_sites_to_model
 from sectorsift.plans.experiments import (
     Experiment,
     ExperimentStore,
@@ -14,8 +15,16 @@ from sectorsift.plans.experiments import (
     run_experiments,
     run_sweep,
 )
-from sectorsift.plans.flat import FlatExperiment, run_flat_experiment, train_and_score
+from sectorsift.plans.flat import (
+    FlatExperiment,
+    read_training_log,
+    run_flat_experiment,
+    train_and_score,
+    train_flat,
+)
+from sectorsift.plans.harvest import HarvestSettings
 from sectorsift.queries.cleaning import build_variants, store_as_shards
+from sectorsift.queries.harvesting import export_url_list
 from sectorsift.sources.filesystem import make_folder
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.tables import load, load_spread, store
@@ -72,6 +81,22 @@ def classify_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(companies, new_folder(spark, "codes"))
 
 
+def register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, per company, how its registered code compares with what its home page suggests."""
+    audit = classify.audit_register(
+        load_spread(spark, data_dir, "harvest"),
+        Cascade.from_weights(load(spark, data_dir, "cascade_model")),
+        Resources(spark, data_dir),
+    )
+    return store(audit, new_folder(spark, "register-audit"))
+
+
+def sites_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harvest, clean, train and test in one go, and tell what became of each line of the list."""
+    harvest = HarvestSettings(export_url_list(spark, data_dir), new_folder(spark, "sites-to-model"))
+    return run_sites_to_model(harvest, Resources(spark, data_dir))
+
+
 def _single_experiment(spark: SparkSession, data_dir: str, run: Experiment) -> DataFrame:
     corpus = load_spread(spark, data_dir, "corpus")
     results = ExperimentStore(spark, new_folder(spark, "experiments"))
@@ -99,13 +124,23 @@ def experiment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.results().select(*settings, "depth", *measures)
 
 
-def flat_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train one network over all full codes, and predict its validation and test rows."""
+def _flat_settings(spark: SparkSession, data_dir: str) -> FlatExperiment:
     model_folder, log_folder = new_folder(spark, "flat-model"), new_folder(spark, "flat-log")
     make_folder(spark, model_folder)
     make_folder(spark, log_folder)
-    settings = FlatExperiment(store_as_shards(spark, data_dir, "corpus"), model_folder, log_folder)
-    return run_flat_experiment(settings, Resources(spark, data_dir))
+    return FlatExperiment(store_as_shards(spark, data_dir, "corpus"), model_folder, log_folder)
+
+
+def flat_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train one network over all full codes, and predict its validation and test rows."""
+    return run_flat_experiment(_flat_settings(spark, data_dir), Resources(spark, data_dir))
+
+
+def flat_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train that network, and read back from its log whether and how fast it learned."""
+    settings = _flat_settings(spark, data_dir)
+    train_flat(settings, Resources(spark, data_dir))
+    return read_training_log(spark, settings.log_folder)
 
 
 def flat_predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,17 +185,30 @@ class World:
             text = " ".join(text.split(f" {term} "))
         return re.sub(r"\s+(?:[A-Za-z]\s+)?", " ", text)
 
+    def _scores(self, values: dict[str, float], node: str) -> dict[str, float]:
+        slopes = self._model["coef", node]
+        return {
+            target: weight[""] + sum(v * slopes[target].get(t, 0) for t, v in values.items())
+            for target, weight in sorted(self._model["intercept", node].items())
+        }
+
     def predict(self, text: str | None) -> str:
         """Apply the stored three-level model."""
         values, code = tfidf(text, self._model["idf", ""][""]), ""
         for placeholder in ("X", "X", "XXX"):
-            slopes = self._model["coef", code]
-            scores = {
-                target: weight[""] + sum(v * slopes[target].get(t, 0) for t, v in values.items())
-                for target, weight in sorted(self._model["intercept", code].items())
-            }
+            scores = self._scores(values, code)
             code += max(scores, key=scores.get, default=placeholder)
         return code
 
+    def probability(self, text: str | None, code: str) -> float | None:
+        """Multiply the stored model's probabilities along a code's own path."""
+        values, product = tfidf(text, self._model["idf", ""][""]), 1.0
+        for node, target in [("", code[:1]), (code[:1], code[1:2]), (code[:2], code[2:])]:
+            if scores := self._scores(values, node):
+                if target not in scores:
+                    return None
+                product /= sum(math.exp(score - scores[target]) for score in scores.values())
+        return product
+
 
 world_of = cache(World)

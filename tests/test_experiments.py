@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from sectorsift.models.flat import FlatClassifier, Network
 from sectorsift.operators import metrics
 from sectorsift.operators.labels import label_dictionary
+from sectorsift.plans import experiments
 from sectorsift.plans.experiments import NO_CAP, ExperimentStore, Grid, run_sweep
 from sectorsift.plans.flat import FlatExperiment, run_flat_experiment
 from sectorsift.queries import modelling
@@ -65,15 +67,22 @@ def test_standard_grid():
         Grid(variant_ids=(10,)).experiments()
 
 
-def test_sweep_adds_to_earlier_results_without_redoing_them(spark, awkward_dir, tmp_path):
+def test_stopped_sweep_redoes_no_run_and_no_fit(spark, awkward_dir, tmp_path, monkeypatch):
     store, corpus = ExperimentStore(spark, str(tmp_path)), load(spark, awkward_dir, "corpus")
     grid = Grid(variant_ids=(1,), caps=(12, 6660, NO_CAP), weighted=(False,))
 
     def sweep(chosen: Grid) -> list:
         return run_sweep(chosen, lambda _: corpus, Resources(spark, awkward_dir), store)
 
+    def power_cut(*_, **__):
+        raise RuntimeError("power cut")
+
     assert len(sweep(replace(grid, embeddings=(True,)))) == 3
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(experiments, "_predict", power_cut)
+        sweep(grid)
     finished = files_in(tmp_path)
+    monkeypatch.setattr(experiments, "fit_nodes", power_cut)
     assert len(sweep(grid)) == 3
     assert sweep(grid) == []
     assert finished.items() <= files_in(tmp_path).items()
@@ -118,6 +127,26 @@ def test_flat_experiment(spark, sample_dir):
     _check_flat_predictions(held_out, corpus)
 
 
+def test_flat_training_log(spark, sample_dir):
+    sizes = Counter(row["code"] for row in _corpus(sample_dir).values() if row["code"] is not None)
+    entropy = -sum(n * math.log(n / sizes.total()) for n in sizes.values()) / sizes.total()
+    n_train = sizes.total() - math.ceil(3 * sizes.total() / 10)
+    (log,) = modelling.flat_training_log(spark, sample_dir).collect()
+    assert log[:4] == (n_train - (n_train % 8 == 1), len(sizes), 25, [0, 10, 20, 25])
+    assert 0 <= log.losses[-1] < min(log.losses[0], entropy)
+
+
+def test_logged_loss_is_the_mean_over_the_rows(spark):
+    rows = spark.range(9, numPartitions=2).where("id != 7").selectExpr(
+        "id AS row_no", "string(id % 3) AS code", "array(sqrt(id)) AS embedding"
+    )
+    model = FlatClassifier.fit(rows, label_dictionary(rows), Network(2, 3), seed=1)
+    scaler, perceptron = model.network.stages
+    scaled = scaler.transform(rows.withColumn("_vector", array_to_vector("embedding"))).collect()
+    losses = [-math.log(perceptron.predictProbability(r["_scaled"])[int(r.code)]) for r in scaled]
+    assert model.losses[-1] == pytest.approx(sum(losses) / len(losses))
+
+
 @pytest.mark.slow_job
 def test_flat_predict(spark, data_dir):
     corpus, rows = _corpus(data_dir), modelling.flat_predict(spark, data_dir).collect()
