@@ -18,7 +18,7 @@ _SHINGLES_PER_PLACE = 1024
 
 
 def link_crowds(sets: DataFrame, similarity: Similarity, tile_size: int, store: Store) -> DataFrame:
-    """Return links of ``doc_id`` and ``leader`` that connect all the similar ones among ``sets``."""
+    """Return links of ``doc_id`` and ``leader`` that connect all similar ``sets``."""
     texts = sets.select("set_no", "doc_id", "text")
 
     def link(members: DataFrame, *tile: str) -> DataFrame:

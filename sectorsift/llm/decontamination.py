@@ -122,7 +122,7 @@ def _mark_documents(rows: DataFrame, item_marks: DataFrame, window: int) -> Data
 
 
 def _bit_filter(item_marks: DataFrame, n_marks: int) -> Callable[[np.ndarray], np.ndarray]:
-    """Return a test that all fingerprints of items pass, and few others. It takes 32 MiB at most."""
+    """Return a test, of 32 MiB at most, that all fingerprints of items pass and few others."""
     n_bits = min(_FILTER_BITS_PER_MARK << n_marks.bit_length(), _MAX_FILTER_BITS)
     bits = item_marks.select(F.pmod("fingerprint", F.lit(n_bits)).cast("int").alias("bit"))
     cells = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, bit % 64))"))

@@ -5,6 +5,7 @@ logit pairing (Garg et al., 2019): identity terms in the labelled sentences are
 change in score that this causes is added to the loss.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -86,8 +87,10 @@ def fit_toxicity(
             return ToxicityModel([], np.zeros(0), math.log((n_toxic + 0.5) / (n_all - n_toxic + 1)))
 
         present = _with_feature_numbers(examples, "text", features)
-        rows = present.select("label", F.lit(1.0).alias("weight"), _entries(F.col("text"), 1.0))
-        rows = rows.union(_penalty_rows(examples, features, training))
+        entries = _entries(F.col("text"), 1.0).alias("entries")
+        rows = present.select("label", F.lit(1.0).alias("weight"), entries)
+        if training.counterfactual_weight:
+            rows = rows.union(_penalty_rows(examples, features, training))
         cores = docs.sparkSession.sparkContext.defaultParallelism
         vectors = store(_as_vectors(rows.repartition(cores), len(features) + 1))
         regression = LogisticRegression(
@@ -189,9 +192,8 @@ def _with_feature_numbers(rows: DataFrame, column: str, features: list[str]) ->
 
 def _entries(numbers: Column, value: Column | float) -> Column:
     """Pair feature numbers with a value."""
-    return F.transform(
-        numbers, lambda number: F.struct(number.cast("int").alias("at"), F.lit(value).alias("value"))
-    ).alias("entries")
+    value = F.lit(value).alias("value")
+    return F.transform(numbers, lambda number: F.struct(number.cast("int").alias("at"), value))
 
 
 def swap_identities(examples: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
@@ -204,16 +206,13 @@ def swap_identities(examples: DataFrame, groups: Sequence[Sequence[str]]) -> Dat
         for group in groups
         for term in group
     }
-    any_term = r"\b(?:" + "|".join(rf"\Q{term}\E" for term in options) + r")\b"
-    # A regular expression of many alternatives is slow, so it sees only texts that need it.
-    words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
-    mentioning = examples.where(F.exists(words, lambda word: word.isin(*options)))
     sentence = F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence")
-    terms = F.array_distinct(F.regexp_extract_all("sentence", F.lit(any_term), 0))
-    mentions = mentioning.select(sentence).withColumn("term", F.explode(terms))
+    words = F.split("sentence", r"[^\p{L}\p{N}]+")
+    terms = F.array_distinct(F.filter(words, lambda word: word.isin(*options)))
+    mentions = examples.select(sentence).withColumn("term", F.explode(terms))
 
-    others = F.create_map(*(F.lit(part) for item in options.items() for part in item))[F.col("term")]
-    swaps = mentions.select("*", (1 / F.size(others)).alias("share"), F.explode(others).alias("new"))
+    others = F.from_json(F.lit(json.dumps(options)), "map<string, array<string>>")[F.col("term")]
+    swaps = mentions.withColumns({"share": 1 / F.size(others), "new": F.explode(others)})
     whole_word = F.concat(F.lit(r"\b\Q"), "term", F.lit(r"\E\b"))
     swapped = F.regexp_replace("sentence", whole_word, F.col("new"))
     return swaps.select("sentence", swapped.alias("swapped"), "share")
@@ -226,8 +225,6 @@ def _penalty_rows(examples: DataFrame, features: list[str], training: Training)
     change and its opposite, each under both labels, have a log loss of ``log cosh(d / 2)`` plus a
     constant, which is least if nothing changes. One more feature cancels the intercept for them.
     """
-    if not training.counterfactual_weight or not any(training.identity_terms):
-        return examples.limit(0).select("label", F.lit(0.0), _entries(F.array(F.lit(0)), 0.0))
     pairs = swap_identities(examples, training.identity_terms)
     for column in ("sentence", "swapped"):
         pairs = _with_feature_numbers(pairs, column, features)
@@ -236,8 +233,8 @@ def _penalty_rows(examples: DataFrame, features: list[str], training: Training)
     changes = pairs.where("sentence != swapped").groupBy(lost, gained)
     changes = changes.agg((F.sum("share") * training.counterfactual_weight / 4).alias("weight"))
 
-    sign, marker = F.col("sign"), F.array(F.lit(len(features)))
-    entries = [_entries(F.col("lost"), sign), _entries(F.col("gained"), -sign), _entries(marker, 1.0)]
+    sign, marker = F.col("sign"), _entries(F.lit([len(features)]), 1.0)
+    entries = [_entries(F.col("lost"), sign), _entries(F.col("gained"), -sign), marker]
     return (
         changes.withColumn("sign", F.explode(F.lit([1.0, -1.0])))
         .withColumn("label", F.explode(F.lit([0.0, 1.0])))

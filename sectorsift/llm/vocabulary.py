@@ -2,12 +2,13 @@
 
 import heapq
 import os
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from sectorsift.sources.filesystem import prefer_local
+
 # The pattern that cuts a text into the words that the public 50k vocabularies were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -41,9 +42,7 @@ class Vocabulary:
 def standard_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:
     """Load the 50k byte-level vocabulary from ``folder``, by default ``$TOKENIZER_DIR``."""
     folder = folder or os.environ["TOKENIZER_DIR"]
-    # Without a scheme, a cluster would look for a local folder on its default file system.
-    location = Path(folder).resolve().as_uri() if os.path.isdir(folder) else folder
-    return Vocabulary(spark, f"{location}/byte_bpe_50k.tiktoken")
+    return Vocabulary(spark, prefer_local(f"{folder}/byte_bpe_50k.tiktoken"))
 
 
 def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:

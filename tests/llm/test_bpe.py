@@ -2,12 +2,10 @@
 
 import base64
 import hashlib
-import os
 import random
 import struct
 import sys
 import unicodedata
-from pathlib import Path
 
 import pytest
 import tiktoken
@@ -19,16 +17,16 @@ from tests.support import assert_rows, lose_executors
 
 
 @pytest.fixture(scope="module")
-def vocabulary(spark):
-    return standard_vocabulary(spark)
+def vocabulary(spark, tokenizer_dir):
+    return standard_vocabulary(spark, str(tokenizer_dir))
 
 
 @pytest.fixture(scope="module")
-def expected_ids():
-    lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes().splitlines()
+def expected_ids(tokenizer_dir):
+    lines = (tokenizer_dir / "byte_bpe_50k.tiktoken").read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    coder = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: coder.encode_ordinary(text or "")
 
 
 @pytest.mark.parametrize("block_bytes", [1, 2**25])
@@ -36,11 +34,12 @@ def test_ids_and_round_trip(spark, vocabulary, expected_ids, block_bytes):
     generator = random.Random(0)
     characters = map(chr, range(0, sys.maxunicode, 7))
     assigned = [c for c in characters if unicodedata.category(c) not in ("Cn", "Co", "Cs")]
-    tricky = [*"aab  \n\t\x1c\x85　'1é", "'s", "'LL", "<|endoftext|>"]
+    tricky = [*"aab  \n\t\x1c\x85\u3000'1é", "'s", "'LL", "<|endoftext|>"]
     docs = [(at, "".join(generator.choices(tricky, k=80))) for at in range(40)]
     docs += [(40, "a".join(assigned)), *((at, prose(at, 30_000, 5000)) for at in range(41, 48))]
     docs += odd_docs()
-    rows = bpe.decode(bpe.encode(corpus(spark, docs).coalesce(2), vocabulary, block_bytes), vocabulary)
+    encoded = bpe.encode(corpus(spark, docs).coalesce(2), vocabulary, block_bytes)
+    rows = bpe.decode(encoded, vocabulary)
     expected = [(doc_id, expected_ids(text), (text or "").encode()) for doc_id, text in docs]
     assert_rows(rows, expected)
     lose_executors(spark)

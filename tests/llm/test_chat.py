@@ -105,7 +105,7 @@ def test_parts_add_up_to_the_whole(spark):
         "[{% set opener = messages[0].content %}{% for m in messages %}"
         "{{ loop.index }}{{ m.content }}{{ opener if loop.last }}{% endfor %}]"
     )
-    turns = table(spark, [(1, turn, "user", text) for turn, text in zip([0, 0, 0, 9], "abcd")], TURNS)
+    turns = table(spark, [(1, n, "user", text) for n, text in zip([0, 0, 0, 9], "abcd")], TURNS)
     rows = format_conversations(turns, replace(CHATML, template=template), turns_per_part=2)
     assert_rows(rows.select("first_turn", "text"), [(0, "[1a2b"), (2, "3c"), (3, "4da]")])
 

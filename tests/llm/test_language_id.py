@@ -39,7 +39,8 @@ def test_viterbi_finds_the_best_of_all_labellings(penalty):
     labels = viterbi(scores, offsets, penalty)
     for start, end in itertools.pairwise(offsets):
         paths = np.array(list(itertools.product(range(3), repeat=end - start)), int)
-        values = scores[np.arange(start, end), paths].sum(1) - penalty * (np.diff(paths) != 0).sum(1)
+        n_switches = (np.diff(paths) != 0).sum(1)
+        values = scores[np.arange(start, end), paths].sum(1) - penalty * n_switches
         assert labels[start:end].tolist() == paths[values.argmax()].tolist()
 
 
@@ -64,7 +65,7 @@ def test_the_script_decides_between_unknown_words(spark, model):
 
 
 def test_odd_rows(spark, model):
-    *blank, long = identify(spark, model, [None, "", "12 ... 😀 ́", speak("bb", 50_000)])
+    *blank, long = identify(spark, model, [None, "", "12 ... 😀 \u0301", speak("bb", 50_000)])
     assert [(row.lang_pred, row.score, row.spans) for row in blank] == [("und", 0.0, [])] * 3
     assert long.lang_pred == "bb" and long.spans[-1].end == len(long.text)
     assert len(identify_languages(corpus(spark, odd_docs()).coalesce(1), model).collect()) == 11
@@ -76,8 +77,8 @@ def test_without_samples_nothing_is_determined(spark):
 
 
 def test_query_predicts_held_out_documents(spark, sample_dir):
-    truth = {row["doc_id"]: row["text"] and row["lang"] for row in read_rows(sample_dir, "documents")}
+    truth = {r["doc_id"]: r["text"] and r["lang"] for r in read_rows(sample_dir, "documents")}
     rows = queries.document_languages(spark, sample_dir).collect()
-    right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out and truth[row.doc_id]]
+    right = [r.lang_pred == truth[r.doc_id] for r in rows if r.held_out and truth[r.doc_id]]
     assert len(rows) == len(truth) and all(0 <= row.score <= 1 for row in rows)
     assert sum(right) >= 0.98 * len(right)

@@ -16,8 +16,8 @@ from tests.support import assert_rows
 def edited(text: str, n_edits: int, generator: random.Random) -> str:
     words = text.split()
     for _ in range(n_edits):
-        at = generator.randrange(len(words))
-        words[at : at + generator.randrange(2)] = [f"e{generator.random()}"] * generator.randrange(2)
+        at, new_word = generator.randrange(len(words)), f"e{generator.random()}"
+        words[at : at + generator.randrange(2)] = [new_word] * generator.randrange(2)
     return " ".join(words)
 
 
@@ -45,7 +45,8 @@ def test_no_rows(spark):
 
 
 def test_the_estimate_is_given_room_for_its_error():
-    assert 0.4 < Search().least_estimate(Similarity()) < Search(512).least_estimate(Similarity()) < 0.8
+    coarse, fine = (Search(size).least_estimate(Similarity()) for size in (64, 512))
+    assert 0.4 < coarse < fine < 0.8
     with pytest.raises(ValueError, match="too small"):
         Search(sketch_size=8).least_estimate(Similarity())
 

@@ -15,9 +15,10 @@ QUESTION = prose(-3, 20)
 
 
 @pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory) -> str:
+def folder(spark, tmp_path_factory, tokenizer_dir) -> str:
     path = str(tmp_path_factory.mktemp("corpus"))
-    table(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(table_path(path, "benchmark"))
+    benchmark = table(spark, [(1, QUESTION)], "item_id long, text string")
+    benchmark.write.parquet(table_path(path, "benchmark"))
     return path
 
 

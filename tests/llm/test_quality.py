@@ -1,6 +1,7 @@
 """Line-first cleaning. All texts are made up for the tests."""
 
 from collections import Counter
+from itertools import starmap
 
 import pytest
 
@@ -17,7 +18,7 @@ def base_measures(doc_id, text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     runs = windows(words, 5)
     counts = Counter(runs)
-    repeats = len({at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(5)})
+    repeats = len({at + n for at, run in enumerate(runs) if counts[run] > 1 for n in range(5)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     n_again = len(lines) - len(set(lines))
@@ -27,7 +28,7 @@ def base_measures(doc_id, text):
 def test_measures_of_odd_rows(spark):
     docs = odd_docs() + [(1, "a b\nc d e a b c\nd e"), (2, "a b c d e"), (3, "x\n \nx\n \nx\r")]
     docs += [(seed, prose(seed, 60, vocabulary=3).replace("w2 ", "<é>\n")) for seed in range(4, 30)]
-    assert_rows(clean_lines(corpus(spark, docs)).select(BASE), [base_measures(*doc) for doc in docs])
+    assert_rows(clean_lines(corpus(spark, docs)).select(BASE), starmap(base_measures, docs))
 
 
 def test_each_rule_removes_its_lines(spark):
@@ -73,7 +74,8 @@ def test_filtering_reads_each_text_once_and_shuffles_nothing(spark):
 
 def test_query_agrees_with_the_measures_and_the_labels(spark, sample_dir):
     rows = queries.line_quality(spark, sample_dir)
-    assert_rows(rows.select(BASE), [base_measures(*doc) for doc in sample_docs(sample_dir)])
+    assert_rows(rows.select(BASE), starmap(base_measures, sample_docs(sample_dir)))
     labels = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
-    tally = Counter((labels.get(row.doc_id), row.kept) for row in rows.where("NOT base_failed").collect())
+    judged = rows.where("NOT base_failed").collect()
+    tally = Counter((labels.get(row.doc_id), row.kept) for row in judged)
     assert tally[1, False] <= 0.01 * tally[1, True] and tally[0, True] <= 0.1 * tally[0, False]

@@ -33,7 +33,8 @@ def assert_gapless(rows) -> None:
 def test_jump_hash(spark, n_shards):
     generator = random.Random(0)
     keys = [0, 1, -1, 2**63 - 1, -(2**63), *(generator.getrandbits(64) - 2**63 for _ in range(500))]
-    rows = table(spark, zip([*keys, None]), "key long").select("*", jump_hash(F.col("key"), n_shards))
+    shard = jump_hash(F.col("key"), n_shards)
+    rows = table(spark, zip([*keys, None]), "key long").select("key", shard)
     assert_rows(rows, [(None, None), *((key, jump(key, n_shards)) for key in keys)])
 
 
@@ -53,7 +54,8 @@ def test_odd_rows_get_gapless_slots(spark, key):
     docs = corpus(spark, odd_docs() + [(at, "the same") for at in range(200)])
     rows = assign_shards(docs, 3, key).collect()
     assert_gapless(rows)
-    assert len(rows) == 211 and {(row.draw, row.group_size, row["a.b"]) for row in rows} == {("extra",) * 3}
+    assert len(rows) == 211
+    assert {(row.draw, row.group_size, row["a.b"]) for row in rows} == {("extra",) * 3}
     assert len({(row[key], row.shard) for row in rows}) == len({row[key] for row in rows})
     assert assign_shards(docs.limit(0), 3, key).collect() == []
 
@@ -68,7 +70,8 @@ def test_query_follows_the_key_without_python(spark, sample_dir):
     rows, expected = queries.document_shards(spark, sample_dir), []
     for doc_id, text in sample_docs(sample_dir):
         data, key = (text or "").encode(), xxhash.xxh64_intdigest(str(doc_id).encode(), seed=42)
-        expected.append((doc_id, len(data) + 1, zlib.crc32(data), "key", jump(key, 16), jump(key, 17)))
+        shards = jump(key, 16), jump(key, 17)
+        expected.append((doc_id, len(data) + 1, zlib.crc32(data), "key", *shards))
     assert_rows(rows.drop("slot"), expected)
     assert_gapless(rows.collect())
     assert not any(name in executed_plan(rows) for name in ("Python", "Arrow", "SinglePartition"))

@@ -20,7 +20,7 @@ def scores(spark, model, texts) -> list[float]:
 def biased_model(spark, training: Training):
     """Fit on sentences in which two groups are only ever mentioned next to an insult."""
     insults, groups = ["idiot", "moron", "dimwit", "clown"], ["Muslim", "gay"]
-    toxic = [f"That {groups[at % 2]} {insults[at // 2 % 4]} {prose(at, 6, 30)}." for at in range(48)]
+    toxic = [f"That {groups[n % 2]} {insults[n // 2 % 4]} {prose(n, 6, 30)}." for n in range(48)]
     texts = toxic + [f"That neighbour {prose(at, 6, 30)}." for at in range(150)]
     labels = [(at, int(at < len(toxic))) for at in range(len(texts))]
     labels += [(0, 1), (None, 1), (60, None), (9001, 0), (9004, 0), (9005, 0), (-1, 1)]
