@@ -5,6 +5,7 @@ tables. All but the last return the columns that they were given, with ``n_chars
 change to the text, and no rows for no rows.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from sectorsift.llm import bpe, decontamination, near_duplicates, quality, substrings, tables
 from sectorsift.llm.scratch import keep, scratch
 from sectorsift.llm.vocabulary import standard_vocabulary
+from sectorsift.session import build_session
 
 
 def _rewrite(docs: DataFrame, edit: Callable[[DataFrame], DataFrame], new_text: str) -> DataFrame:
@@ -57,9 +59,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row's ``doc_id``, ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    encoded = bpe.encode(docs, standard_vocabulary(spark))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Return each row's ``doc_id``, ``token_ids`` and ``n_tokens``. A null text has no tokens.
+
+    The ids are decoded again; ``decoded_sha256`` equals the digest of the text that they stand for.
+    """
+    vocabulary = standard_vocabulary(spark)
+    tokens = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+    return keep(tokens, "tokens")
 
 
 STAGES = [
@@ -74,8 +85,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents through all stages, storing each one's result for the next to read."""
     docs = tables.load_spread(spark, sf_dir, "documents")
-    *filters, (name, last) = STAGES
+    *filters, (_, encode) = STAGES
     with scratch(spark, "pipeline") as store:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir), name)
+        return encode(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output", help="where to write the result")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
