@@ -16,7 +16,6 @@ from sectorsift.llm.documents import unused_name
 Columns = Mapping[str, Any]
 
 _SLICE_BYTES = 2**20
-_GROUP_BYTES = 2 * 2**20
 
 
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
@@ -63,30 +62,33 @@ def map_slices(
 
 
 def map_groups(
-    rows: DataFrame, key: str, convert: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    key: str,
+    convert: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    n_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """Like ``map_slices``, with batches that are sorted by ``key`` and never split its groups.
 
     Groups must be of bounded size and have no null key. Many small ones share a call.
     """
-    ordered = rows.repartition(key).sortWithinPartitions(key)
-    return map_stream(ordered, lambda batches: map(convert, _whole_groups(batches, key)), schema)
 
+    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return map(convert, _whole_groups(batches, key, n_bytes))
+
+    return map_stream(rows.repartition(key).sortWithinPartitions(key), convert_all, schema)
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    held, n_bytes = [], 0
+
+def _whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, n_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    held = []
     for batch in batches:
-        n_bytes += batch.nbytes
-        last_group = pc.index(batch[key], batch[key][-1]).as_py()
-        if n_bytes < _GROUP_BYTES or (last_group == 0 and _goes_on(held, batch, key)):
-            held.append(batch)
-            continue
-        yield pa.concat_batches([*held, batch.slice(0, last_group)])
-        held = [batch.slice(last_group)]
-        n_bytes = held[0].nbytes
+        if sum(part.nbytes for part in held) >= n_bytes:
+            next_group = pc.index(pc.equal(batch[key], held[-1][key][-1]), False).as_py()
+            if next_group >= 0:
+                yield pa.concat_batches([*held, batch.slice(0, next_group)])
+                held, batch = [], batch.slice(next_group)
+        held.append(batch)
     if held:
         yield pa.concat_batches(held)
-
-
-def _goes_on(held: list[pa.RecordBatch], batch: pa.RecordBatch, key: str) -> bool:
-    return not held or held[-1][key][-1] == batch[key][0]

@@ -42,9 +42,9 @@ class FMIndex:
         while hopeful.any():
             searches = searches.compress(hopeful, axis=1)
             first, at, owner, low, high, matched = searches
-            symbol = np.tile(symbols[at] + 1, 2)
-            rows = self._first_rows[symbol] + self._preceding.rank(symbol, np.append(low, high))
-            new_low, new_high = np.split(rows, 2)
+            symbol = symbols[at] + 1
+            ranks = self._preceding.rank(symbol, np.stack([low, high]))
+            new_low, new_high = self._first_rows[symbol] + ranks
             found = self._owners.minima(new_low, new_high) < owner
             statistics[at[found]] = matched[found] + 1
 
@@ -101,7 +101,8 @@ class _RangeMinima:
         least = np.full(len(starts), _NO_OWNER)
         queries, left, right = np.arange(len(starts)), starts, ends - 1
         for values in self._levels:
-            going_on = np.flatnonzero(left <= right)
+            if not len(going_on := np.flatnonzero(left <= right)):
+                break
             queries, left, right = queries[going_on], left[going_on], right[going_on]
             least[queries] = np.minimum(least[queries], np.minimum(values[left], values[right]))
             left, right = (left + 1) >> 1, (right - 1) >> 1

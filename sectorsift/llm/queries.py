@@ -30,7 +30,7 @@ from sectorsift.llm.vocabulary import standard_vocabulary
 
 _N_SHARDS = 16
 _DIGESTS_PER_BATCH = 4096
-_OTHER_THAN_ONE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_OTHER_THAN_ONE_SPACE = r"\s(?:\s++|(?<! ))"
 
 
 def _is_held_out() -> Column:

@@ -17,6 +17,8 @@ _WHILE_STORING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A side that turns out this small in every partition is hashed, which saves sorting the other.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Nothing can need the shuffle files of a step once its result is stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

@@ -7,18 +7,31 @@ always meet; and a passage whose anchor no other document has need not be sent a
 indexes its passages and streams them through the index, as of their own document.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sectorsift.llm.arrays import as_lists, byte_slices, covered, offsets_of, ranges, totals
+from sectorsift.llm.arrays import (
+    as_lists,
+    byte_slices,
+    covered,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    totals,
+)
 from sectorsift.llm.batches import Columns, map_groups, map_slices, with_computed
 from sectorsift.llm.documents import IDENTITY, identified, join_results, unused_name
 from sectorsift.llm.fm_index import FMIndex
 from sectorsift.llm.scratch import Store, keep, scratch
-from sectorsift.llm.words import NON_SPACE, Words
+from sectorsift.llm.words import Words
+
+_SHARD_BYTES = 4 * 2**20
 
 
 def find_repeats(docs: DataFrame, min_words: int = 13, max_group: int = 1024) -> DataFrame:
@@ -27,21 +40,18 @@ def find_repeats(docs: DataFrame, min_words: int = 13, max_group: int = 1024) ->
     Spans are numbered in words from 0, end exclusive, and may overlap. There is a row, with its
     ``doc_id`` and ``variant``, for each text that has any.
 
-    An anchor with over ``max_group`` passages is spread out, which does not change the result: its
-    windows go to salted shards one by one, and the earliest of each shard then meet in a second
-    search.
+    The passages of an anchor that has over ``max_group`` are salted over several shards, which does
+    not change the result: the windows that are the earliest in their shard then meet each other.
     """
     rows = identified(docs).where(F.col("doc_id").isNotNull())
     with scratch(docs.sparkSession, "passages") as store:
-        passages = _cut_passages(rows, _shared_runs(rows, min_words, store), min_words, max_group)
-        salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.sqrt("group_size")))
-        shard = F.when(F.col("spread"), F.xxhash64("passage", salt)).otherwise(F.col("anchor"))
-        first = store(_search(passages, shard, min_words))
-        finalists = first.where("passage IS NOT NULL").withColumn("spread", F.lit(False))
-        second = _search(finalists, F.xxhash64("passage"), min_words)
-        found = first.where("passage IS NULL").union(second)
-        spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-        return keep(found.groupBy(*IDENTITY).agg(spans), "repeats")
+        searched = [store(_search(_shared_passages(rows, min_words, store), min_words, max_group))]
+        while not (undecided := searched[-1].where("passage IS NOT NULL")).isEmpty():
+            windows = undecided.withColumn("anchor", F.xxhash64("passage"))
+            searched.append(store(_search(windows, min_words, max_group)))
+        found = reduce(DataFrame.union, searched).where("passage IS NULL")
+        spans = F.collect_list(F.struct("start", "end")).alias("spans")
+        return keep(_by_text(found).agg(spans), "repeats")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, max_group: int = 1024) -> DataFrame:
@@ -58,68 +68,90 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, max_group: int = 1024)
     return with_computed(joined, argument, _cut_out, schema).drop(found)
 
 
-def _shared_runs(rows: DataFrame, min_words: int, store: Store) -> DataFrame:
-    """Return for each text its ``runs`` of windows whose anchor occurs in another document."""
+def _by_text(rows: DataFrame) -> GroupedData:
+    """Group rows that come from all over the cluster, so that combining them early is in vain."""
+    return rows.repartition(*IDENTITY).groupBy(*IDENTITY)
+
+
+def _shared_passages(rows: DataFrame, min_words: int, store: Store) -> DataFrame:
+    """Cut out each ``passage`` whose ``anchor`` another text has too, with its ``group_size``.
 
-    def choose_anchors(batch: pa.RecordBatch) -> Columns:
+    Winnowing twice is cheaper than storing all anchors, which take about as much room as the texts.
+    """
+
+    def count_anchors(batch: pa.RecordBatch) -> Columns:
+        words = Words(batch["text"])
+        anchors, _, firsts, _ = words.winnow(min_words)
+        order = np.argsort(anchors)
+        anchors, owners = anchors[order], words.owners[firsts[order]]
+        runs = run_offsets(anchors)
+        first, last = (bound.reduceat(owners, runs[:-1]) for bound in (np.minimum, np.maximum))
+        return {"anchor": anchors[runs[:-1]], "size": np.diff(runs), "holders": 1 + (first < last)}
+
+    def place_anchors(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"])
         anchors, _, firsts, n_windows = words.winnow(min_words)
         owners = words.owners[firsts]
         return {name: batch[name].take(owners) for name in IDENTITY} | {
             "anchor": anchors,
-            "first": firsts - words.offsets[owners],
-            "n_windows": n_windows,
+            "start": firsts - words.offsets[owners],
+            "first_byte": words.starts[firsts] - words.text_offsets[owners],
+            "n_bytes": words.ends[firsts + n_windows + min_words - 2] - words.starts[firsts],
         }
 
-    schema = "doc_id long, variant int, anchor long, first int, n_windows int"
-    with scratch(rows.sparkSession, "anchors") as store_briefly:
-        runs = store_briefly(map_slices(rows, choose_anchors, schema))
-        groups = runs.groupBy("anchor").agg(
-            F.count("*").alias("group_size"), (F.min("doc_id") < F.max("doc_id")).alias("shared")
-        )
-        shared = runs.join(store_briefly(groups.where("shared")), "anchor")
-        run = F.struct("anchor", "group_size", "first", "n_windows")
-        return store(shared.groupBy(*IDENTITY).agg(F.collect_set(run).alias("runs")))
+    counts = map_slices(rows.select("text"), count_anchors, "anchor long, size int, holders int")
+    groups = counts.groupBy("anchor").sum("size", "holders").toDF("anchor", "group_size", "holders")
+    shared = store(groups.where("holders > 1").drop("holders"))
 
+    schema = "doc_id long, variant int, anchor long, start int, first_byte int, n_bytes int"
+    places = map_slices(rows, place_anchors, schema).join(shared, "anchor")
+    place = F.struct("anchor", "group_size", "start", "first_byte", "n_bytes")
+    wanted = store(_by_text(places).agg(F.collect_list(place).alias("places")))
 
-def _cut_passages(rows: DataFrame, runs: DataFrame, min_words: int, max_group: int) -> DataFrame:
-    words = F.regexp_extract_all("text", F.lit(NON_SPACE + "+"), 0)
-    texts = rows.join(runs, IDENTITY).select(*IDENTITY, "runs", words.alias("words"))
-    spread, first, n_windows = F.col("group_size") > max_group, F.col("first"), F.col("n_windows")
-    starts = F.sequence(first, F.when(spread, first + n_windows - 1).otherwise(first))
-    length = F.when(spread, min_words).otherwise(n_windows + min_words - 1)
-    placed = texts.select("*", F.inline("runs")).withColumn("start", F.explode(starts))
-    passage = F.array_join(F.slice("words", F.col("start") + 1, length), " ")
-    return placed.withColumns({"spread": spread, "passage": passage})
+    texts = rows.join(wanted, IDENTITY).withColumn("text", F.col("text").cast("binary"))
+    passage = F.substr("text", F.col("first_byte") + 1, "n_bytes")
+    return texts.select("*", F.inline("places")).withColumn("passage", passage)
 
 
-def _search(passages: DataFrame, shard: Column, min_words: int) -> DataFrame:
-    """Return the matched span of each passage. Spread ones without any come back as they are."""
+def _search(passages: DataFrame, min_words: int, max_group: int) -> DataFrame:
+    """Return the spans that are found, and as a ``passage`` each window that is still undecided."""
 
     def search_shard(batch: pa.RecordBatch) -> Columns:
-        starts, ends = _earlier_spans(batch["passage"], batch["doc_id"].to_numpy(), min_words)
-        matched, place = starts < ends, batch["start"].to_numpy()
-        wanted = matched | np.asarray(batch["spread"])
-        return {name: batch[name].filter(wanted) for name in IDENTITY} | {
-            "start": (place + starts * matched)[wanted],
-            "end": (place + ends)[wanted],
-            "passage": pc.if_else(matched, None, batch["passage"]).filter(wanted),
+        distinct = batch["passage"].dictionary_encode()
+        kinds, words = distinct.indices.to_numpy(), Words(distinct.dictionary)
+        statistics, firsts = _match(words, kinds, batch["doc_id"].to_numpy(), min_words)
+        n_windows = words.counts[kinds] - min_words + 1
+        rows, places = owners_of(n_windows), ranges(0, n_windows)
+        lengths = statistics[firsts[rows] + places]
+
+        found = lengths >= min_words
+        is_maximal = (places == 0) | (lengths >= np.roll(lengths, 1))
+        wanted = np.where(found, is_maximal, batch["n_shards"].to_numpy()[rows] > 1)
+        rows, places, lengths, found = rows[wanted], places[wanted], lengths[wanted], found[wanted]
+        starts = batch["start"].to_numpy()[rows] + places
+        windows = words.sequences(words.offsets[kinds[rows]] + places, min_words * ~found)
+        return {name: batch[name].take(rows) for name in IDENTITY} | {
+            "start": starts,
+            "end": starts + lengths,
+            "passage": pc.if_else(found, None, pc.binary_join(windows, b" ")),
+            "group_size": batch["n_shards"].take(rows),
         }
 
-    routed = passages.select(shard.alias("shard"), *IDENTITY, "start", "spread", "passage")
-    schema = "doc_id long, variant int, start int, end int, passage string"
-    return map_groups(routed, "shard", search_shard, schema)
+    n_shards = F.ceil(F.col("group_size") / max(max_group, 2))
+    salt = F.pmod(F.xxhash64("doc_id", "group_size"), n_shards)
+    shard = F.xxhash64("anchor", salt).alias("shard")
+    routed = passages.select(shard, n_shards.alias("n_shards"), *IDENTITY, "start", "passage")
+    schema = "doc_id long, variant int, start int, end int, passage binary, group_size long"
+    return map_groups(routed, "shard", search_shard, schema, _SHARD_BYTES)
 
 
-def _earlier_spans(
-    passages: pa.Array, doc_ids: np.ndarray, min_words: int
+def _match(
+    words: Words, kinds: np.ndarray, doc_ids: np.ndarray, min_words: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Index a shard, and find in each passage the words that an earlier document's passage has.
+    """Index a shard's distinct passages, and match each row's against those of earlier documents.
 
-    The windows of a passage all overlap, so those words form one span.
+    Return the matching statistics, and where those of each row begin.
     """
-    distinct = passages.dictionary_encode()
-    kinds, words = distinct.indices.to_numpy(), Words(distinct.dictionary)
     symbols = words.strings.dictionary_encode().indices.to_numpy()
     earliest = np.full(len(words.counts), doc_ids.max())
     np.minimum.at(earliest, kinds, doc_ids)
@@ -131,11 +163,7 @@ def _earlier_spans(
     lengths = words.counts[kinds[askers]]
     streamed = symbols[ranges(words.offsets[kinds[askers]], lengths)]
     statistics = index.matching_statistics(streamed, lengths, doc_ids[askers], min_words)
-
-    places, firsts, is_long = ranges(0, lengths), offsets_of(lengths)[:-1], statistics >= min_words
-    starts = np.minimum.reduceat(np.where(is_long, places, lengths.max()), firsts)
-    ends = np.maximum.reduceat(np.where(is_long, places + statistics, 0), firsts)
-    return starts[answers], ends[answers]
+    return statistics, offsets_of(lengths)[answers]
 
 
 def _cut_out(rows: pa.StructArray) -> Columns:

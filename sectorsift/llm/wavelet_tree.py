@@ -6,6 +6,8 @@ import numpy as np
 
 from sectorsift.llm.arrays import offsets_of
 
+_LOWEST_BITS = (1 << np.arange(64, dtype=np.uint64)) - 1
+
 
 class _Bits:
     """Packed bits, with a running count of the ones for every 64."""
@@ -17,8 +19,8 @@ class _Bits:
 
     def ones_before(self, positions: np.ndarray) -> np.ndarray:
         word = positions >> 6
-        below = (np.uint64(1) << (positions & 63).astype(np.uint64)) - np.uint64(1)
-        return self._ones_before[word] + np.bitwise_count(self._words[word] & below)
+        below = self._words.take(word) & _LOWEST_BITS.take(positions & 63)
+        return self._ones_before.take(word) + np.bitwise_count(below)
 
 
 @dataclass(frozen=True)
@@ -66,17 +68,18 @@ class WaveletTree:
             low, high = low[is_inner], high[is_inner]
 
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Count how often each of ``symbols`` occurs before the position that goes with it."""
+        """Count how often each of ``symbols`` occurs before the positions in its column."""
         ranks = positions.copy()
         queries, nodes = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
         for level in self._levels:
-            right = symbols >= level.splits[nodes]
-            ones = level.bits.ones_before(level.starts[nodes] + positions) - level.ones[nodes]
+            right = symbols >= level.splits.take(nodes)
+            ones = level.bits.ones_before(level.starts.take(nodes) + positions)
+            ones -= level.ones.take(nodes)
             positions = np.where(right, ones, positions - ones)
-            nodes = level.children[nodes + len(level.splits) * right]
-            going_on = np.flatnonzero(nodes >= 0)
-            if len(going_on) < len(nodes):
-                ranks[queries] = positions
-                queries, nodes = queries[going_on], nodes[going_on]
-                symbols, positions = symbols[going_on], positions[going_on]
+            nodes = level.children.take(nodes + len(level.splits) * right)
+            if len(arrived := np.flatnonzero(nodes < 0)):
+                ranks[:, queries.take(arrived)] = positions.take(arrived, axis=1)
+                going_on = np.flatnonzero(nodes >= 0)
+                queries, nodes = queries.take(going_on), nodes.take(going_on)
+                symbols, positions = symbols.take(going_on), positions.take(going_on, axis=1)
         return ranks

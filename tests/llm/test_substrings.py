@@ -28,7 +28,7 @@ def test_wavelet_tree_ranks_in_about_the_entropy():
     tree, asked = WaveletTree(symbols), generator.choice(symbols, 500)
     positions = np.append(generator.integers(0, 5001, 498), [0, 5000])
     expected = [(symbols[:position] == symbol).sum() for symbol, position in zip(asked, positions)]
-    assert tree.rank(asked, positions).tolist() == expected
+    assert tree.rank(asked, positions[None]).tolist() == [expected]
     shares = np.bincount(symbols) / len(symbols)
     assert tree.n_bits / len(symbols) < 2 - (shares * np.log2(shares)).sum() < np.log2(len(shares))
 
@@ -53,7 +53,8 @@ def test_removal_equals_a_table_of_all_windows(spark, min_words, max_group):
     passage = prose(0, 60).split()
     docs = [(seed, prose(seed, 150, vocabulary=2)) for seed in range(20)]
     for at in range(20, 70):
-        docs.append((at, f"{prose(at, at % 9)}\n{' '.join(passage[at % 17 : at])}\t{prose(-at, 3)}"))
+        quoted = " ".join(passage[at % 17 : at])
+        docs.append((at, f"{prose(at, at % 9)}\n{quoted}\t{prose(-at, 3)}"))
     docs += [(70, "la " * 500), (71, "la " * 13), (72, "la " * 12), *odd_docs()]
     rows = remove_repeats(corpus(spark, docs), min_words, max_group)
     lose_executors(spark)
