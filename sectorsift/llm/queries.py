@@ -24,6 +24,7 @@ from sectorsift.llm import (
     toxicity,
 )
 from sectorsift.llm.batches import Columns, map_stream
+from sectorsift.llm.scratch import keep
 from sectorsift.llm.shingles import Similarity
 from sectorsift.llm.tables import load, load_spread
 from sectorsift.llm.vocabulary import standard_vocabulary
@@ -149,12 +150,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     vocabulary = standard_vocabulary(spark)
     encoded = bpe.encode(load_spread(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    digests = bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         digest_ids("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return keep(digests, "token-digests")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ _WHILE_STORING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A side that turns out this small in every partition is hashed, which saves sorting the other.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Python works on small slices anyway, so large batches would only take up memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Nothing can need the shuffle files of a step once its result is stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
