@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sectorsift.concurrency import run_together
 from sectorsift.sources import filesystem
 from sectorsift.sources.tables import empty
 
@@ -75,6 +77,7 @@ class PartitionedTable:
         return set(self.read(partitions).inputFiles())
 
     def _overwrite_with_nothing(self, files: set[str]) -> None:
-        for folder in sorted({unquote(file).rpartition("/")[0] for file in files}):
-            nothing = empty(self._spark, self.schema).drop(*self._partition_by)
-            nothing.write.mode("overwrite").parquet(folder)
+        nothing = empty(self._spark, self.schema).drop(*self._partition_by)
+        folders = {unquote(file).rpartition("/")[0] for file in files}
+        writes = [partial(nothing.write.parquet, folder, mode="overwrite") for folder in folders]
+        run_together(self._spark, writes)

@@ -15,12 +15,13 @@ from sectorsift.plans import experiments
 from sectorsift.plans.experiments import NO_CAP, ExperimentStore, Grid, run_sweep
 from sectorsift.plans.flat import FlatExperiment, run_flat_experiment
 from sectorsift.queries import modelling
+from sectorsift.queries.cleaning_sql import VARIANT_FINGERPRINTS
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.tables import load, table_path
 from tests import brute_force
 from tests.brute_force import is_usable, repair, repair_digits
 from tests.exact_fit import assert_near_best, embeddings
-from tests.support import as_tuples, assert_rows, files_in, read_rows
+from tests.support import as_tuples, assert_rows, files_in, read_rows, run_sql
 
 
 def _corpus(data_dir: str) -> dict[int, dict]:
@@ -67,6 +68,27 @@ def test_standard_grid():
         Grid(variant_ids=(10,)).experiments()
 
 
+@pytest.mark.slow_job
+def test_experiment_sweep(spark, data_dir):
+    roots = defaultdict(Counter)
+    for row in run_sql(data_dir, VARIANT_FINGERPRINTS).to_pylist():
+        if is_usable(row["code"]):
+            roots[row["variant_id"]][repair(row["code"])[0]] += 1
+    runs = defaultdict(list)
+    for row in sorted(modelling.experiment_sweep(spark, data_dir).collect()):
+        runs[row[:4]].append(row)
+
+    assert len(runs) == 38
+    for (variant_id, cap, weighted, _), rows in runs.items():
+        sizes = [min(size, cap) for size in roots[variant_id].values()]
+        n_test = math.ceil(sum(sizes) / 5)
+        assert [row[4:7] for row in rows] == [(d, sum(sizes) - n_test, n_test) for d in range(1, 6)]
+        accuracies = [row.accuracy for row in rows]
+        assert accuracies == sorted(accuracies, reverse=True)
+        if weighted and rows[0].n_train >= 500:
+            assert accuracies[0] > max(sizes) / sum(sizes)
+
+
 def test_stopped_sweep_redoes_no_run_and_no_fit(spark, awkward_dir, tmp_path, monkeypatch):
     store, corpus = ExperimentStore(spark, str(tmp_path)), load(spark, awkward_dir, "corpus")
     grid = Grid(variant_ids=(1,), caps=(12, 6660, NO_CAP), weighted=(False,))
