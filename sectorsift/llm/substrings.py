@@ -45,11 +45,11 @@ def find_repeats(docs: DataFrame, min_words: int = 13, max_group: int = 1024) ->
     """
     rows = identified(docs).where(F.col("doc_id").isNotNull())
     with scratch(docs.sparkSession, "passages") as store:
-        searched = [store(_search(_shared_passages(rows, min_words, store), min_words, max_group))]
-        while not (undecided := searched[-1].where("passage IS NOT NULL")).isEmpty():
-            windows = undecided.withColumn("anchor", F.xxhash64("passage"))
-            searched.append(store(_search(windows, min_words, max_group)))
-        found = reduce(DataFrame.union, searched).where("passage IS NULL")
+        passages = store(_shared_passages(rows, min_words, store))
+        searched = store(_search(passages, min_words, max_group))
+        found = searched.where("passage IS NULL").select(*IDENTITY, "start", "end")
+        if not (undecided := searched.where("passage IS NOT NULL")).isEmpty():
+            found = found.union(_play_off(undecided, min_words, max_group, store))
         spans = F.collect_list(F.struct("start", "end")).alias("spans")
         return keep(_by_text(found).agg(spans), "repeats")
 
@@ -109,8 +109,27 @@ def _shared_passages(rows: DataFrame, min_words: int, store: Store) -> DataFrame
     wanted = store(_by_text(places).agg(F.collect_list(place).alias("places")))
 
     texts = rows.join(wanted, IDENTITY).withColumn("text", F.col("text").cast("binary"))
-    passage = F.substr("text", F.col("first_byte") + 1, "n_bytes")
-    return texts.select("*", F.inline("places")).withColumn("passage", passage)
+    passage = F.substr("text", F.col("first_byte") + 1, "n_bytes").alias("passage")
+    placed = texts.select("*", F.inline("places"))
+    return placed.select(*IDENTITY, "anchor", "group_size", "start", passage)
+
+
+def _play_off(undecided: DataFrame, min_words: int, max_group: int, store: Store) -> DataFrame:
+    """Let the earliest windows of salted shards meet, in ever fewer shards; return the later ones.
+
+    A text enters a window once, however often it repeats it.
+    """
+    windows = undecided.groupBy(*IDENTITY, "passage", "group_size")
+    windows = store(windows.agg(F.min("start").alias("start"), F.collect_set("start").alias("all")))
+    searches, playing = [], windows
+    while not playing.isEmpty():
+        routed = playing.withColumn("anchor", F.xxhash64("passage"))
+        searches.append(store(_search(routed, min_words, max_group)))
+        playing = searches[-1].where("passage IS NOT NULL")
+    beaten = reduce(DataFrame.union, searches).where("passage IS NULL")
+    later = windows.join(beaten, [*IDENTITY, "start"], "left_semi")
+    starts = later.select(*IDENTITY, F.explode("all").alias("start"))
+    return starts.withColumn("end", F.col("start") + min_words)
 
 
 def _search(passages: DataFrame, min_words: int, max_group: int) -> DataFrame:

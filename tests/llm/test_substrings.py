@@ -55,7 +55,8 @@ def test_removal_equals_a_table_of_all_windows(spark, min_words, max_group):
     for at in range(20, 70):
         quoted = " ".join(passage[at % 17 : at])
         docs.append((at, f"{prose(at, at % 9)}\n{quoted}\t{prose(-at, 3)}"))
-    docs += [(70, "la " * 500), (71, "la " * 13), (72, "la " * 12), *odd_docs()]
+    docs += [(70, "la " * 500), (73, "la " * 500), (71, "la " * 13), (72, "la " * 12)]
+    docs += odd_docs()
     rows = remove_repeats(corpus(spark, docs), min_words, max_group)
     lose_executors(spark)
 
