@@ -48,6 +48,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**2
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for number, block in enumerate(_blocks(batches, block_bytes)):
             yield _explode_block(block, number, pattern, n_buckets)
+            # Workers outlive their tasks, and each would otherwise hold on to a block's memory.
+            pa.default_memory_pool().release_unused()
 
     def reassemble(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _reassemble_block(_rows(packets), n_buckets)
@@ -95,7 +97,7 @@ def _pack(lengths: np.ndarray, values: np.ndarray) -> bytes:
     numbers = np.concatenate([lengths, values], dtype="<i4", casting="unsafe")
     header = np.array([len(lengths), len(numbers)], "<i8").tobytes()
     planes = numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
-    return header + pa.compress(planes, "zstd", asbytes=True)
+    return header + pa.Codec("zstd", compression_level=6).compress(planes, asbytes=True)
 
 
 def _unpack(packet: bytes) -> tuple[np.ndarray, np.ndarray]:
