@@ -101,7 +101,7 @@ def test_nodes_with_one_target(trades, constant_leaves, lone_leaves):
     assert_rows(answers, zip(["01110", "01120", "02100", "47110"], expected))
 
 
-def test_nodes_get_the_same_models_however_the_work_is_divided(trades):
+def test_nodes_get_the_same_models_however_the_work_is_divided(trades, monkeypatch):
     examples, vocabulary = trades
     documents = examples.select("row_no", "code", F.concat(F.lit("woord"), "code").alias("text"))
 
@@ -110,8 +110,9 @@ def test_nodes_get_the_same_models_however_the_work_is_divided(trades):
         return dict(scored.select("row_no", "code_probability").collect())
 
     in_one_task = pytest.approx(probabilities(TaskLimits(share=1.0)), rel=1e-3)
-    assert probabilities(TaskLimits(entries=0)) == in_one_task
     assert probabilities(TaskLimits(parameters=1, parameters_per_pass=1)) == in_one_task
+    monkeypatch.setattr(training, "_MOST_PARTS_PER_NODE", 1)
+    assert probabilities(TaskLimits(entries=0)) == in_one_task
 
 
 def test_distributed_fit_survives_lost_executors(spark, trades, monkeypatch):

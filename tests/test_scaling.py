@@ -12,7 +12,7 @@ from sectorsift.operators.ranking import number_rows
 from sectorsift.operators.sampling import cap_groups, split_rows
 from sectorsift.operators.tfidf import TfidfVectoriser, fit_vocabulary, term_weights
 from sectorsift.plans.cleaning import PLAIN_WORDS, clean
-from sectorsift.queries import evaluation, harvesting, labels
+from sectorsift.queries import evaluation, features, harvesting, labels
 from sectorsift.session import settings
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.tables import load
@@ -97,6 +97,19 @@ def test_texts_are_not_shuffled_for_sampling_or_features(spark, awkward_dir):
     assert executed_plan(term_weights(corpus, vocabulary)).count("ArrowEvalPython") == 1
 
 
+def test_gram_texts_are_never_stored(spark, awkward_dir, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def noted_checkpoint(rows: DataFrame) -> DataFrame:
+        stored.extend(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noted_checkpoint)
+    features.ngram_tfidf(spark, awkward_dir)
+    assert "term" in stored and "text" not in stored
+
+
 @pytest.mark.parametrize(
     "query",
     [
