@@ -51,7 +51,7 @@ _BEYOND_LETTERS = 0x34000
 _LONGEST_GRAM = 4
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _BUCKET_BITS = 18
-# The model is broadcast, so the more languages it has, the fewer buckets each of them gets.
+# The model goes to every executor, so the more languages it has, the fewer buckets each one gets.
 _MAX_WEIGHTS = 2**24
 _BACKGROUND_SHARE = 0.01
 _RULED_OUT = -1e4
@@ -130,13 +130,13 @@ def fit_languages(samples: DataFrame, min_script_share: float = 0.02) -> Languag
     A language is a candidate for the scripts that ``min_script_share`` of its words are in. For a
     script that no language uses, all are. Repeated rows count as often as they occur.
     """
-    alphabet = samples.sparkSession.sparkContext.broadcast(_Alphabet())
+    alphabet = _Alphabet()
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                counts = _count_features(texts, alphabet.value)
+                counts = _count_features(texts, alphabet)
                 seen = np.flatnonzero(counts)
                 yield {"lang": pa.repeat(language, len(seen)), "feature": seen, "n": counts[seen]}
 
@@ -167,11 +167,11 @@ def identify_languages(
     Args:
         switch_penalty: The evidence, as a natural logarithm, that a change of language takes.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model, _Alphabet()))
+    alphabet = _Alphabet()
     return with_computed(
         docs,
         F.col("text"),
-        lambda texts: _identify(texts, *shared.value, switch_penalty),
+        lambda texts: _identify(texts, model, alphabet, switch_penalty),
         "lang_pred string, score double, spans array<struct<start long, end long, lang string>>",
         n_bytes=12 * 2**20 // max(len(model.languages), 4),
     )
