@@ -1,5 +1,6 @@
 """Fixtures that all tests share."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -25,16 +26,16 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "sectorsift-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    options = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # Started elsewhere, the workers cannot import the library, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("executors")):
+        session = build_session("sectorsift-tests", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
