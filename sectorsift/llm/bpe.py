@@ -33,6 +33,7 @@ from sectorsift.session import task_count
 _PACKET = "block binary, bucket int, doc_ids array<long>, lists binary"
 _ID_LISTS = pa.list_(pa.int32())
 _MIN_BUCKETS = 256
+_REPLIES_PER_BATCH = 16
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**20) -> DataFrame:
@@ -51,19 +52,24 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**2
             # Workers outlive their tasks, and each would otherwise hold on to a block's memory.
             pa.default_memory_pool().release_unused()
 
+    def reply(packets: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        requests = (packet for packet in _rows(packets) if packet["bucket"] is not None)
+        return _encode_buckets(requests, ranks.value)
+
     def reassemble(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _reassemble_block(_rows(packets), n_buckets)
+        own = (packet for packet in _rows(packets) if packet["address"] == packet["block"])
+        yield from _reassemble_block(own, n_buckets)
 
     # Sorting makes a task that is run again cut the same blocks, whatever order its rows come in.
     rows = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    address = F.coalesce("bucket", F.xxhash64("lists"))
-    asked = map_stream(rows, explode, _PACKET).repartition(n_tasks, address)
-    answered = map_stream(
-        asked.sortWithinPartitions("bucket"),
-        lambda packets: _encode_buckets(_rows(packets), ranks.value),
-        _PACKET,
-    )
-    blocks = answered.repartition(n_tasks, "block").groupBy("block")
+    address = F.coalesce(F.col("bucket").cast("string").cast("binary"), "block")
+    sent = map_stream(rows, explode, _PACKET).withColumn("address", address)
+    sent = sent.repartition(n_tasks, "address")
+    replies = map_stream(sent.sortWithinPartitions("bucket"), reply, _PACKET)
+    replies = replies.withColumn("address", F.col("block")).repartition(n_tasks, "address")
+    # Replies go where the layouts already are. Both sides read one shuffle, which a filter by kind
+    # of packet would turn into two, so each side skips what is not meant for it.
+    blocks = sent.union(replies).groupBy("address")
     return blocks.applyInArrow(reassemble, "doc_id long, token_ids array<int>")
 
 
@@ -158,17 +164,16 @@ def _explode_block(
 
 
 def _encode_buckets(packets: Iterator[dict], ranks: dict[bytes, int]) -> Iterator[Columns]:
-    """Replace words by their ids, remembering one bucket at a time. Layouts pass through."""
-    for bucket, requests in itertools.groupby(packets, lambda packet: packet["bucket"]):
+    """Replace words by their ids, remembering those of one bucket at a time."""
+    for _, requests in itertools.groupby(packets, lambda packet: packet["bucket"]):
         ids_of = functools.cache(functools.partial(encode_word, ranks=ranks))
-        for some in itertools.batched(requests, 16):
-            if bucket is not None:
-                for packet in some:
-                    sizes, characters = _unpack(packet["lists"])
-                    text = characters.astype(np.uint8).tobytes()
-                    bounds = itertools.pairwise(offsets_of(sizes).tolist())
-                    ids = pa.array([ids_of(text[start:end]) for start, end in bounds], _ID_LISTS)
-                    packet["lists"] = _pack(ids.value_lengths().to_numpy(), ids.values.to_numpy())
+        for some in itertools.batched(requests, _REPLIES_PER_BATCH):
+            for packet in some:
+                sizes, characters = _unpack(packet["lists"])
+                text = characters.astype(np.uint8).tobytes()
+                bounds = itertools.pairwise(offsets_of(sizes).tolist())
+                ids = pa.array([ids_of(text[start:end]) for start, end in bounds], _ID_LISTS)
+                packet["lists"] = _pack(ids.value_lengths().to_numpy(), ids.values.to_numpy())
             yield {name: [packet[name] for packet in some] for name in some[0]}
 
 

@@ -10,10 +10,10 @@ import unicodedata
 import pytest
 import tiktoken
 
-from sectorsift.llm import bpe, queries
+from sectorsift.llm import bpe, queries, tables
 from sectorsift.llm.vocabulary import SPLIT_PATTERN, Vocabulary, standard_vocabulary
 from tests.llm.support import corpus, odd_docs, prose, sample_docs, sha256, table
-from tests.support import assert_rows, lose_executors
+from tests.support import assert_rows, executed_plan, lose_executors
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,12 @@ def test_ids_and_round_trip(spark, vocabulary, expected_ids, block_bytes):
     assert_rows(rows, expected)
 
 
+def test_texts_are_split_once_and_their_layouts_move_once(spark, vocabulary, sample_dir):
+    docs = tables.load(spark, sample_dir, "documents")
+    plan = executed_plan(bpe.encode(docs, vocabulary))
+    assert plan.count("ReusedExchange") == 1 and plan.count("ShuffleQueryStage") == 3
+
+
 def test_only_empty_texts_and_no_rows(spark, vocabulary):
     assert_rows(bpe.encode(corpus(spark, [(1, None), (2, "")]), vocabulary), [(1, []), (2, [])])
     assert bpe.decode(bpe.encode(corpus(spark, []), vocabulary), vocabulary).collect() == []
