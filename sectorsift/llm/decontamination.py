@@ -2,23 +2,28 @@
 
 Both sides keep the gram with the least hash in every window of words. A window that they share
 therefore gives them a fingerprint in common, so joining fingerprints misses nothing. Each hit is
-then extended over the actual words, so it reports nothing false either.
+then extended to whole windows, whose actual words are compared, so it reports nothing false either.
+
+Items often share a phrase, such as an instruction. A hit is therefore extended once for each way in
+which a window lies around its fingerprint, and meets only the items that it really quotes.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorsift.llm.arrays import as_lists
+from sectorsift.llm.arrays import as_lists, owners_of, ranges
 from sectorsift.llm.batches import Columns, map_slices, map_stream
 from sectorsift.llm.documents import IDENTITY, identified, join_results
 from sectorsift.llm.scratch import keep, scratch
 from sectorsift.llm.words import LOWER_ALPHANUMERIC, Words
 
-_MARK = "fingerprint long, before array<binary>, after array<binary>"
+_MARK = "fingerprint long, place long, n_before int, around array<string>"
+_WINDOW = "item_id string, words string, length int, size int, fingerprint long, lead int"
 _FILTER_BITS_PER_MARK = 1024
 _MAX_FILTER_BITS = 2**28
 
@@ -37,14 +42,16 @@ def measure_contamination(
     is listed once however often it is repeated, and one without an id hits but is not listed.
     """
     with scratch(docs.sparkSession, "fingerprints") as store:
-        item_marks = store(_mark_items(benchmark, window))
+        windows = store(_item_windows(benchmark, window))
+        item_marks = store(windows.drop("item_id", "words").distinct())
         marked = store(_mark_documents(identified(docs), item_marks, window))
         # As a struct, the identity compares equal even if the id is null.
         marked = marked.withColumn("row", F.struct(*IDENTITY))
         hits = marked.select("row", F.inline("marks")).join(item_marks, "fingerprint")
+        quotations = _extend(hits).join(windows.select("words", "item_id"), "words")
 
         n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-        result = marked.join(_extend(hits), "row", "left").select(
+        result = marked.join(_sum_up(quotations), "row", "left").select(
             *IDENTITY,
             "n_words",
             n_hit.alias("n_hit"),
@@ -64,43 +71,42 @@ def drop_contaminated(
     return join_results(docs, unwanted, "left_anti")
 
 
-def _marks(words: Words, fingerprints: np.ndarray, places: np.ndarray, window: int) -> Columns:
-    """Give fingerprints the words of any window around them, so that texts need not be joined."""
-    owners = words.owners[places]
-    n_before = np.minimum(places - words.offsets[owners], window - 1)
-    n_after = np.minimum(words.offsets[owners + 1] - places, window)
-    return {
-        "fingerprint": fingerprints,
-        "before": words.sequences(places - n_before, n_before),
-        "after": words.sequences(places, n_after),
-    }
-
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Give each window of an item its ``fingerprint``, which ``lead`` of its words precede.
 
-def _mark_items(benchmark: DataFrame, window: int) -> DataFrame:
-    """Winnow the items. A short one takes the largest power of two in it as its ``size``."""
+    A short item is one window. Its fingerprint is that of its first ``size`` words, a power of two,
+    so that documents need to be winnowed at only a few sizes.
+    """
 
-    def mark_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def winnow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             words = Words(batch["text"], LOWER_ALPHANUMERIC, lower=True)
-            needed = np.minimum(words.counts, window)
-            sizes = np.where(needed == window, window, 2 ** np.frexp(needed)[1] // 2)
+            lengths = np.minimum(words.counts, window)
+            sizes = np.where(lengths == window, window, 2 ** np.frexp(lengths)[1] // 2)
             for size in set(sizes.tolist()) - {0}:
-                fingerprints, places, _, _ = words.winnow(size)
-                own = sizes[words.owners[places]] == size
-                items = words.owners[places[own]]
-                yield _marks(words, fingerprints[own], places[own], window) | {
+                fingerprints, places, firsts, n_windows = words.winnow(size)
+                starts, marks = ranges(firsts, n_windows), owners_of(n_windows)
+                items = words.owners[starts]
+                own = (sizes[items] == size) & (starts + lengths[items] <= words.offsets[items + 1])
+                starts, marks, items = starts[own], marks[own], items[own]
+                yield {
                     "item_id": batch["item_id"].take(items),
-                    "needed": needed[items],
+                    "words": pc.binary_join(words.sequences(starts, lengths[items]), b" "),
+                    "length": lengths[items],
                     "size": sizes[items],
+                    "fingerprint": fingerprints[marks],
+                    "lead": places[marks] - starts,
                 }
 
     items = benchmark.select(F.col("item_id").cast("string"), "text")
-    marks = map_stream(items, mark_all, f"item_id string, needed int, size int, {_MARK}")
-    return marks.withColumnsRenamed({"before": "item_before", "after": "item_after"}).distinct()
+    return map_stream(items, winnow_all, _WINDOW).distinct()
 
 
 def _mark_documents(rows: DataFrame, item_marks: DataFrame, window: int) -> DataFrame:
-    """Winnow the documents, keeping the ``marks`` that an item may have too."""
+    """Winnow the documents, keeping the ``marks`` that an item may have too.
+
+    A mark carries the words of any window ``around`` it, so that texts need not be joined.
+    """
     marks_by_size = dict(item_marks.groupBy("size").count().collect())
     may_be_known = _bit_filter(item_marks, sum(marks_by_size.values()))
 
@@ -109,15 +115,21 @@ def _mark_documents(rows: DataFrame, item_marks: DataFrame, window: int) -> Data
         chosen = np.hstack([words.winnow(size)[:2] for size in marks_by_size or [window]])
         chosen = chosen[:, may_be_known(chosen[0])]
         fingerprints, places = chosen[:, np.argsort(chosen[1])]
-        marks = _marks(words, fingerprints, places, window)
-        marks["place"] = places - words.offsets[words.owners[places]]
+        text_starts, text_ends = (words.offsets[words.owners[places] + at] for at in (0, 1))
+        firsts = np.maximum(places - window + 1, text_starts)
+        marks = {
+            "fingerprint": fingerprints,
+            "place": places - text_starts,
+            "n_before": places - firsts,
+            "around": words.sequences(firsts, np.minimum(places + window, text_ends) - firsts),
+        }
         offsets = np.searchsorted(places, words.offsets)
         return {name: batch[name] for name in IDENTITY} | {
             "n_words": words.counts,
             "marks": as_lists(pa.record_batch(marks).to_struct_array(), offsets),
         }
 
-    schema = f"doc_id long, variant int, n_words long, marks array<struct<{_MARK}, place long>>"
+    schema = f"doc_id long, variant int, n_words long, marks array<struct<{_MARK}>>"
     return map_slices(rows, mark_all, schema)
 
 
@@ -138,21 +150,20 @@ def _bit_filter(item_marks: DataFrame, n_marks: int) -> Callable[[np.ndarray], n
     return passes
 
 
-def _common_prefix(left: Column, right: Column) -> Column:
-    agreement = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(agreement, False), False) - 1
+def _extend(hits: DataFrame) -> DataFrame:
+    """Grow each hit both ways, to the ``words`` that an item's window would have to be."""
+    start, length = F.col("place") - F.col("lead"), F.col("length")
+    words = F.when(start >= 0, F.slice("around", F.col("n_before") - F.col("lead") + 1, length))
+    span = F.struct(start.alias("start"), (start + length).alias("end"))
+    return hits.select("row", span.alias("span"), F.array_join(words, " ").alias("words"))
 
 
-def _extend(hits: DataFrame) -> DataFrame:
-    """Grow each hit both ways, and sum up per text the ones that get long enough."""
-    start = F.col("place") - _common_prefix(F.reverse("before"), F.reverse("item_before"))
-    end = F.col("place") + _common_prefix(F.col("after"), F.col("item_after"))
-    spans = hits.withColumns({"start": start, "end": end}).where("end - start >= needed")
+def _sum_up(quotations: DataFrame) -> DataFrame:
+    """Count the words that the quoted windows of each text cover, and list their items."""
     covered = F.transform(
-        F.collect_set(F.struct("start", "end")),
-        lambda span: F.sequence(span["start"], span["end"] - 1),
+        F.collect_set("span"), lambda span: F.sequence(span["start"], span["end"] - 1)
     )
-    return spans.groupBy("row").agg(
+    return quotations.groupBy("row").agg(
         F.size(F.array_distinct(F.flatten(covered))).alias("n_hit"),
         F.sort_array(F.collect_set("item_id")).alias("items"),
     )

@@ -32,6 +32,14 @@ def test_one_word_in_twenty_is_enough_to_drop_a_row(spark):
     assert_rows(kept.select("doc_id", "text", "variant"), [(*docs[at], "extra") for at in (1, 3)])
 
 
+def test_a_phrase_that_all_items_share_does_not_pair_them_with_all_documents(spark):
+    n, phrase = 20_000, prose(0, 12)
+    items = [(at, f"item{at} {phrase} answer{at}") for at in range(n)]
+    docs = [(at, f"page{at} {phrase} footer{at}") for at in range(n)] + [(n, f"{phrase} answer7")]
+    rows = measure_contamination(corpus(spark, docs), table(spark, items, ITEMS))
+    assert_rows(rows.where("n_hit > 0").drop("variant"), [(n, 13, 13, ["7"], True)])
+
+
 def test_no_items_and_no_rows(spark):
     rows = measure_contamination(corpus(spark, [(1, "a b")]), table(spark, [], ITEMS))
     assert_rows(rows.drop("variant"), [(1, 2, 0, [], False)])
