@@ -1,11 +1,11 @@
 """Laying out the visible text of a document tree as plain lines."""
 
-import itertools
 import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
+from sectorsift.llm.html_style import Matches, StyleSheet
 from sectorsift.llm.html_tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, Element, Page
 
 _NEVER_SHOWN = frozenset(
@@ -13,11 +13,18 @@ _NEVER_SHOWN = frozenset(
     "style template title video".split()
 )
 _SPACED = frozenset("button input option select textarea".split())
-_BLOCK_DISPLAYS = frozenset("block flex grid list-item table".split())
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table".split())
+_READABLE_INPUTS = frozenset("button email number reset search submit tel text url".split())
 
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+
+# The Roman numerals, largest first.
+_ROMAN = tuple(
+    zip(
+        (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1),
+        "m cm d cd c xc l xl x ix v iv i".split(),
+    )
+)
 
 # Wider cells overflow, and wider spans and deeper indents are clamped, so padding stays bounded.
 _MAX_COLUMN_WIDTH = 60
@@ -71,6 +78,29 @@ class _Cell:
     canvas: _Canvas = field(default_factory=_Canvas)
 
 
+class _Numbering:
+    """The markers of an ordered list: digits, letters or Roman numerals, counting up or down."""
+
+    def __init__(self, items: Element):
+        self._type = items.attributes.get("type")
+        self._step = -1 if "reversed" in items.attributes else 1
+        n_items = sum(isinstance(child, Element) and child.tag == "li" for child in items.children)
+        self._next = _number(items, "start", n_items if self._step < 0 else 1)
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self._next)
+        self._next, label = number + self._step, ""
+        if self._type in ("a", "A"):
+            while number > 0:
+                number, letter = divmod(number - 1, 26)
+                label = chr(ord("a") + letter) + label
+        elif self._type in ("i", "I") and 0 < number < 4000:
+            for value, numeral in _ROMAN:
+                times, number = divmod(number, value)
+                label += numeral * times
+        return f"{(label.upper() if self._type in ('A', 'I') else label) or number}. "
+
+
 @dataclass(frozen=True)
 class _Context:
     """What an element inherits from those around it."""
@@ -78,16 +108,28 @@ class _Context:
     canvas: _Canvas
     indent: int = 0
     visible: bool = True
-    preformatted: bool = False
-    numbers: Iterator[int] | None = None
+    white_space: str = "normal"
+    numbering: _Numbering | None = None
     table: list[list[_Cell]] | None = None
 
+    def write(self, text: str) -> None:
+        """Add text, with as much of its white space as the style keeps."""
+        if self.white_space in ("pre", "pre-wrap", "break-spaces"):
+            self.canvas.put(text, self.indent)
+        elif self.white_space == "pre-line":
+            for number, line in enumerate(text.split("\n")):
+                if number:
+                    self.canvas.add_break()
+                self.canvas.flow(line, self.indent)
+        else:
+            self.canvas.flow(text, self.indent)
+
 
 def render(page: Page) -> str:
     """Return what a reader sees of a page."""
-    sheet, canvas = _simple_rules(page.style_sheet), _Canvas()
+    sheet, canvas = StyleSheet(page.style_sheet), _Canvas()
     # Each element is a generator that yields its children, so depth does not exhaust the stack.
-    pending = [_lay_out(page.root, _Context(canvas), sheet)]
+    pending = [_lay_out(page.root, _Context(canvas), Matches(), sheet)]
     while pending:
         child = next(pending[-1], None)
         if child is None:
@@ -97,38 +139,10 @@ def render(page: Page) -> str:
     return canvas.text()
 
 
-def _simple_rules(style_sheet: str) -> dict[str, dict[str, str]]:
-    """Return the layout properties by selector, leaving out conditional rules such as @media."""
-    rules, depth = {}, 0
-    pieces = re.split(r"([{}])", _STYLE_COMMENT.sub("", style_sheet))
-    for before, brace, after in zip(pieces[::2], pieces[1::2], pieces[2::2]):
-        if brace == "{" and depth == 0 and (properties := _DECLARATION.findall(after.lower())):
-            for selector in before.rpartition(";")[2].split(","):
-                rules.setdefault(selector.strip(), {}).update(properties)
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return rules
-
-
-def _style(element: Element, sheet: dict[str, dict[str, str]]) -> dict[str, str]:
-    """Apply the defaults, then tag, class and id rules, then the element's own style."""
-    attributes, style = element.attributes, {}
-    if "hidden" in attributes or (element.tag == "dialog" and "open" not in attributes):
-        style["display"] = "none"
-    if element.tag in ("pre", "textarea"):
-        style["white-space"] = "pre"
-    if sheet:
-        classes = ("." + name for name in (attributes.get("class") or "").split())
-        for selector in (element.tag, *classes, "#" + (attributes.get("id") or "")):
-            style.update(sheet.get(selector, ()))
-    if own := attributes.get("style"):
-        style.update(_DECLARATION.findall(own.lower()))
-    return style
-
-
 def _lay_out(
-    element: Element, outer: _Context, sheet: dict[str, dict[str, str]]
-) -> Iterator[tuple[Element, _Context]]:
-    tag, style = element.tag, _style(element, sheet)
+    element: Element, outer: _Context, above: Matches, sheet: StyleSheet
+) -> Iterator[tuple[Element, _Context, Matches]]:
+    tag, (style, matches) = element.tag, sheet.style(element, above)
     if tag in _NEVER_SHOWN or style.get("display") == "none":
         return
     _separate(tag, style, outer)
@@ -136,12 +150,12 @@ def _lay_out(
         outer.canvas.add_break()
     inner = _enter(element, _inherit(style, outer))
     folded = tag == "details" and "open" not in element.attributes
-    for child in element.children:
+    for child in _input_text(element) if tag == "input" else element.children:
         if isinstance(child, Element):
             if not folded or child.tag == "summary":
-                yield child, inner
+                yield child, inner, matches
         elif inner.visible and not folded:
-            (inner.canvas.put if inner.preformatted else inner.canvas.flow)(child, inner.indent)
+            inner.write(child)
     if tag == "table":
         outer.canvas.end_line()
         outer.canvas.put(_draw_table(inner.table), outer.indent)
@@ -150,6 +164,14 @@ def _lay_out(
     _separate(tag, style, outer)
 
 
+def _input_text(element: Element) -> list[str]:
+    """Return what a text field or button displays."""
+    attributes = element.attributes
+    if (attributes.get("type") or "text").lower() not in _READABLE_INPUTS:
+        return []
+    return [attributes.get("value") or attributes.get("placeholder") or ""]
+
+
 def _separate(tag: str, style: dict[str, str], outer: _Context) -> None:
     """Put what lies between an element and its neighbours: a blank line, a break or a space."""
     display = style.get("display", "block" if tag in BLOCKS else "inline")
@@ -162,8 +184,8 @@ def _separate(tag: str, style: dict[str, str], outer: _Context) -> None:
 def _inherit(style: dict[str, str], context: _Context) -> _Context:
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = replace(context, visible=style["visibility"] == "visible")
-    if "white-space" in style:
-        context = replace(context, preformatted=style["white-space"].startswith("pre"))
+    if style.get("white-space", "inherit") != "inherit":
+        context = replace(context, white_space=style["white-space"])
     return context
 
 
@@ -171,10 +193,10 @@ def _enter(element: Element, context: _Context) -> _Context:
     """Begin a list, item, table, row or cell, and return the context of its content."""
     tag = element.tag
     if tag in LISTS:
-        numbers = itertools.count(_number(element, "start")) if tag == "ol" else None
-        return replace(context, numbers=numbers)
+        return replace(context, numbering=_Numbering(element) if tag == "ol" else None)
     if tag == "li":
-        marker = context.canvas.marker = f"{next(context.numbers)}. " if context.numbers else "- "
+        marker = context.numbering.marker(element) if context.numbering else "- "
+        context.canvas.marker = marker
         return replace(context, indent=min(context.indent + len(marker), _MAX_INDENT))
     if tag == "table":
         return replace(context, table=[])
@@ -188,9 +210,9 @@ def _enter(element: Element, context: _Context) -> _Context:
     return context
 
 
-def _number(element: Element, attribute: str) -> int:
+def _number(element: Element, attribute: str, default: int = 1) -> int:
     digits = re.match(r"\s*-?[0-9]{1,9}", element.attributes.get(attribute) or "", re.ASCII)
-    return int(digits[0]) if digits else 1
+    return int(digits[0]) if digits else default
 
 
 def _width(text: str) -> int:

@@ -12,10 +12,10 @@ from sectorsift.llm.html_tree import parse
 def render_pages(pages: DataFrame) -> DataFrame:
     """Add the ``title`` and all the visible ``text`` of each page's ``html``.
 
-    Paragraphs are a blank line apart and other blocks a line break. List items get a dash or their
-    number and are indented by depth, table cells are padded into columns, and ``pre`` keeps its
-    spacing. Left out are scripts, embedded content, closed dialogs and details, and whatever the
-    ``hidden`` attribute, an inline style or a tag, class or id rule of the page hides.
+    Paragraphs are a blank line apart and other blocks a line break. List items get a dash, number
+    or letter and are indented by depth, table cells are padded into columns, ``pre`` keeps its
+    spacing, and buttons and text fields show their value. Left out are scripts, embedded content,
+    closed dialogs and details, and whatever the ``hidden`` attribute or the page's styles hide.
 
     Pages are read whole and one by one, without a shuffle, so other columns may hold anything.
     Null ``html`` gives nulls, a page that shows nothing an empty text, and no markup is an error.

@@ -81,14 +81,18 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.root = Element("body")
+        self._body = Element("body")
+        self.root = Element("html", children=[self._body])
         self.titles: list[Element] = []
         self.styles: list[Element] = []
-        self._open = [self.root]
+        self._open = [self._body]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        # All that belongs in a head is invisible anyway, so one root stands for these three.
+        if tag in ("html", "body"):
+            for name, value in attributes:
+                (self.root if tag == "html" else self._body).attributes.setdefault(name, value)
+        # All that belongs in a head is invisible anyway, so it may as well go into the body.
         if tag in ("html", "head", "body") or (tag in _TABLE_PARTS and "table" not in self._depths):
             return
         if tag in _IMPLIED_ENDS:
