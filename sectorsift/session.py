@@ -10,10 +10,6 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop the files of a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The state of a stream grows with its input, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

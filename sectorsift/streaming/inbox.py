@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorsift.session import task_count
+from sectorsift.session import settings, task_count
 from sectorsift.sources import filesystem
 from sectorsift.sources.csv_lists import CSV_OPTIONS, STRICT_OPTIONS
 from sectorsift.workspace import new_folder
@@ -13,6 +13,9 @@ from sectorsift.workspace import new_folder
 DELIVERY_SETTING = "spark.sectorsift.deliveryBytes"
 _DELIVERY_BYTES_PER_TASK = 128 * 2**20
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def watch(spark: SparkSession, inbox: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """Return the stream of rows in the files that arrive in ``inbox``.
@@ -38,9 +41,14 @@ def drain(
 
     After a failure the same rows are passed again under the same number, so ``handle`` must
     replace, rather than add to, what it wrote for that number before.
+
+    State grows with the input, so it is kept off the heap unless the session names another store.
     """
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    with settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
+        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def replay(

@@ -110,6 +110,18 @@ def test_backlog_is_taken_in_bounded_deliveries(spark, tmp_path):
     assert sizes == [1, 1, 1]
 
 
+def test_state_is_kept_off_the_heap_in_any_session(spark, tmp_path):
+    spark.range(10).write.parquet(f"{tmp_path}/inbox")
+    stores = []
+
+    def note_store(rows, _):
+        stores.append(rows.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass"))
+        assert rows.count() == 10
+
+    drain(watch(spark, f"{tmp_path}/inbox", "id long").distinct(), f"{tmp_path}/job", note_store)
+    assert [store.rpartition(".")[2] for store in stores] == ["RocksDBStateStoreProvider"]
+
+
 def test_compaction_and_repeated_deliveries_leave_the_same_table(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
