@@ -24,10 +24,13 @@ class Network:
     Attributes:
         hidden_units: The width of the hidden layer.
         max_iterations: The most passes over the training rows.
+        block_rows: Rows multiplied at once. More are faster, but make the logged loss approximate.
+            MLlib averages it over blocks, so the rows of a partition's short last block count more.
     """
 
     hidden_units: int = 32
     max_iterations: int = 25
+    block_rows: int = 1
 
 
 @dataclass(frozen=True)
@@ -51,8 +54,7 @@ class FlatClassifier:
             layers=[first[0], settings.hidden_units, dictionary.count()],
             maxIter=settings.max_iterations,
             seed=seed,
-            # MLlib averages the loss over blocks, so the rows of a short block would count more.
-            blockSize=1,
+            blockSize=settings.block_rows,
             featuresCol="_scaled",
             labelCol="label_id",
             predictionCol="_best",

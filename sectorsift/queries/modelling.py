@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorsift.models.cascade import Cascade
+from sectorsift.models.flat import Network
 from sectorsift.models.store import ModelStore
 from sectorsift.operators.hierarchy import route
 from sectorsift.operators.labels import usable
@@ -32,6 +33,9 @@ from sectorsift.workspace import new_folder
 
 _RUN = "whole-corpus"
 
+# For flat fits that are run for their predictions, and so need no exact loss.
+_FAST = Network(block_rows=128)
+
 
 def _train_level(spark: SparkSession, data_dir: str, level: int) -> DataFrame:
     """Fit and save one level, and return the probability it gives to each row's own target."""
@@ -133,7 +137,7 @@ def _flat_settings(spark: SparkSession, data_dir: str) -> FlatExperiment:
 
 def flat_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one network over all full codes, and predict its validation and test rows."""
-    return run_flat_experiment(_flat_settings(spark, data_dir), Resources(spark, data_dir))
+    return run_flat_experiment(_flat_settings(spark, data_dir), Resources(spark, data_dir), _FAST)
 
 
 def flat_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +150,5 @@ def flat_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a network trained on all labelled rows, and score the whole corpus with it."""
     corpus, embedder = load_spread(spark, data_dir, "corpus"), Resources(spark, data_dir).embedder
-    scored = train_and_score(corpus, embedder, new_folder(spark, "flat-model"))
+    scored = train_and_score(corpus, embedder, new_folder(spark, "flat-model"), _FAST)
     return scored.select("row_no", "entity_id", "label_id", "predicted")
