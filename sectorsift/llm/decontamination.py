@@ -65,7 +65,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5
 ) -> DataFrame:
     """Return the rows that ``measure_contamination`` does not find contaminated."""
-    measured = measure_contamination(docs, benchmark, window, min_percent)
+    # Without ids, a window that many items share is joined once rather than for each of them.
+    anonymous = benchmark.select(F.lit(None).alias("item_id"), "text")
+    measured = measure_contamination(docs, anonymous, window, min_percent)
     # Stored by itself, the list has a known size, and texts need not move if that is small.
     unwanted = keep(measured.where("contaminated").select(*IDENTITY).distinct(), "contaminated")
     return join_results(docs, unwanted, "left_anti")

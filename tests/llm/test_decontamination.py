@@ -40,6 +40,14 @@ def test_a_phrase_that_all_items_share_does_not_pair_them_with_all_documents(spa
     assert_rows(rows.where("n_hit > 0").drop("variant"), [(n, 13, 13, ["7"], True)])
 
 
+def test_dropping_does_not_list_the_items_that_share_a_whole_window(spark):
+    n, instruction = 20_000, prose(0, 20)
+    items = [(at, f"{instruction} question{at}") for at in range(n)]
+    docs = [(at, f"page{at} {instruction}") for at in range(n)] + [(n, prose(1, 20))]
+    kept = drop_contaminated(corpus(spark, docs), table(spark, items, ITEMS))
+    assert_rows(kept.select("doc_id"), [(n,)])
+
+
 def test_no_items_and_no_rows(spark):
     rows = measure_contamination(corpus(spark, [(1, "a b")]), table(spark, [], ITEMS))
     assert_rows(rows.drop("variant"), [(1, 2, 0, [], False)])
