@@ -15,16 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sectorsift.llm.arrays import (
-    as_lists,
-    byte_slices,
-    covered,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_offsets,
-    totals,
-)
+from sectorsift.llm.arrays import covered, offsets_of, owners_of, ranges, run_offsets, totals
 from sectorsift.llm.batches import Columns, map_groups, map_slices, with_computed
 from sectorsift.llm.documents import IDENTITY, identified, join_results, unused_name
 from sectorsift.llm.fm_index import FMIndex
@@ -191,16 +182,8 @@ def _cut_out(rows: pa.StructArray) -> Columns:
     before = words.offsets[pc.list_parent_indices(spans).to_numpy()]
     starts, ends = (before + spans.flatten().field(name).to_numpy() for name in ("start", "end"))
     removed = covered(starts, ends, len(words))
-
-    # A word goes together with the white space after it, and the space that ends a text goes too.
-    text_ends = words.text_offsets[1:] - 1
-    next_starts = np.minimum(np.append(words.starts, len(words.data))[1:], text_ends[words.owners])
-    cut_starts = np.sort(np.append(words.starts[removed], text_ends))
-    cut_ends = np.sort(np.append(next_starts[removed], text_ends + 1))
-    pieces = byte_slices(words.data, np.append(0, cut_ends[:-1]), cut_starts).cast(pa.string())
-    kept = pc.binary_join(as_lists(pieces, np.searchsorted(cut_starts, words.text_offsets)), "")
     return {
-        "kept_text": pc.if_else(texts.is_valid(), kept, None),
+        "kept_text": pc.if_else(texts.is_valid(), words.without(removed), None),
         "n_words": words.counts,
         "n_removed": totals(removed, words.offsets),
     }

@@ -74,6 +74,15 @@ class Words:
         """Return runs of words as lists."""
         return as_lists(self.strings.take(ranges(firsts, lengths)), offsets_of(lengths))
 
+    def without(self, removed: np.ndarray) -> pa.StringArray:
+        """Return the texts without the ``removed`` words and the white space that follows those."""
+        text_ends = self.text_offsets[1:] - 1
+        next_starts = np.minimum(np.append(self.starts, len(self.data))[1:], text_ends[self.owners])
+        cut_starts = np.sort(np.append(self.starts[removed], text_ends))
+        cut_ends = np.sort(np.append(next_starts[removed], text_ends + 1))
+        pieces = byte_slices(self.data, np.append(0, cut_ends[:-1]), cut_starts).cast(pa.string())
+        return pc.binary_join(as_lists(pieces, np.searchsorted(cut_starts, self.text_offsets)), "")
+
     def windows(self, size: int) -> np.ndarray:
         """Return every word at which ``size`` consecutive words of one text begin."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - size + 1, 0))
