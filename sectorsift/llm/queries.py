@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from sectorsift.llm import (
     bpe,
     chat,
+    collocations,
     decontamination,
     html_text,
     language_id,
     near_duplicates,
+    periodic_runs,
+    personal_data,
     quality,
     sharding,
     substrings,
@@ -30,6 +33,7 @@ from sectorsift.llm.tables import load, load_spread
 from sectorsift.llm.vocabulary import standard_vocabulary
 
 _N_SHARDS = 16
+_PHRASES_PER_LANGUAGE = 2000
 _DIGESTS_PER_BATCH = 4096
 _OTHER_THAN_ONE_SPACE = r"\s(?:\s++|(?<! ))"
 
@@ -39,6 +43,12 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def _words_digest(text: str) -> Column:
+    """Digest the words of a column, joined by single spaces."""
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _OTHER_THAN_ONE_SPACE, " ")
+    return F.sha2(F.trim(spaced), 256)
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document what line cleaning finds in it, and whether it is worth keeping."""
     return quality.clean_lines(load_spread(spark, data_dir, "documents")).select(
@@ -120,8 +130,8 @@ def _digest_conversation(conv_id: int | None, parts: Iterator[dict]) -> dict:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all runs of 13 words that an earlier document has, and digest the words that stay."""
     cleaned = substrings.remove_repeats(load_spread(spark, data_dir, "documents"))
-    words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), _OTHER_THAN_ONE_SPACE, " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    kept = _words_digest("kept_text").alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", kept)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,3 +193,55 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = sharding.assign_shards(manifest, _N_SHARDS)
     return placed.withColumn("grown_shard", sharding.shard_of("doc_id", _N_SHARDS + 1))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in each document, and count and digest what is beyond doubt."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def n_certain(kind: str) -> Column:
+        own = F.filter(certain, lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    docs = load_spread(spark, data_dir, "documents")
+    certain = F.filter("spans", lambda span: span["certain"])
+    return personal_data.find_personal_data(docs, personal_data.fit_span_classifier(docs)).select(
+        "doc_id",
+        *map(n_certain, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the 2,000 phrases of each language whose words belong together most.
+
+    A phrase occurs ``a`` times among ``n`` words, and the parts at its weakest cut ``l`` and ``r``.
+    """
+    mined = collocations.mine_collocations(load_spread(spark, data_dir, "documents"))
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    ranked = collocations.strongest(mined, _PHRASES_PER_LANGUAGE).withColumnsRenamed(counts)
+    return ranked.select("lang", "rank", "phrase", *counts.values(), "score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Describe each text's longest run, and digest all its runs and the words that they leave.
+
+    Of equally long runs the first counts, and of those the one with the shortest period.
+    """
+    runs = F.col("runs")
+    longest = F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])) - 1)
+    lines = F.transform(
+        runs, lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+    )
+    return periodic_runs.find_runs(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        F.expr("1000 * length DIV period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _words_digest("collapsed_text").alias("collapsed_sha256"),
+    )

@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,3 +149,27 @@ def contamination(docs: Sequence[Doc], items: Sequence[Doc], size: int) -> list[
         verdict = bool(hit) and 20 * len(hit) >= len(words)
         rows.append((doc_id, len(words), len(hit), sorted(map(str, found)), verdict))
     return rows
+
+
+def periodic_runs(words: Sequence[str], min_words: int = 6, min_periods: int = 4) -> list[tuple]:
+    """Try every period at every word, and return each run's start, length and period."""
+    found, numbers = {}, np.unique(words, return_inverse=True)[1]
+    for period in range(1, len(words) // min_periods + 1):
+        agree = np.r_[False, numbers[period:] == numbers[:-period], False]
+        for start, end in np.flatnonzero(np.diff(agree)).reshape(-1, 2).tolist():
+            if end + period - start >= max(min_words, min_periods * period):
+                found.setdefault((start, end + period - start), period)
+    return sorted(((*run, period) for run, period in found.items()), key=lambda run: run[::2])
+
+
+def collapsed(words: Sequence[str], runs: Iterable[tuple]) -> list[str]:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
+
+
+def run_digest(doc_id: int | None, words: Sequence[str]) -> tuple:
+    runs = periodic_runs(words)
+    longest = max(runs, key=lambda run: run[1], default=None)
+    figures = (*longest, 1000 * longest[1] // longest[2]) if runs else (None,) * 4
+    lines = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    return doc_id, len(runs), *figures, sha256(lines), sha256(" ".join(collapsed(words, runs)))
