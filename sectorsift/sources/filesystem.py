@@ -19,6 +19,18 @@ def prefer_local(path: str) -> str:
     return f"file://{os.path.abspath(path)}" if os.path.exists(path) else path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return ``path`` from its root, with its scheme and host."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Like ``qualified``, with special characters escaped."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -94,6 +106,14 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Cannot move {source} to {destination}")
 
 
+def copy(spark: SparkSession, source: str, destination: str) -> None:
+    """Copy a small file or folder to a path that is still free."""
+    require_new(spark, destination, "copy")
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    ends = *_locate(spark, source), *_locate(spark, destination)
+    utilities.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -92,6 +92,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def metric_total(rows: DataFrame, step: str, metric: str) -> int:
+    """Run ``rows``, and add up a metric of the plan's steps whose name starts with ``step``."""
+    rows.collect()
+    pending, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        plan = pending.pop()
+        name, children = plan.nodeName(), plan.children()
+        total += plan.metrics().apply(metric).value() if name.startswith(step) else 0
+        pending += [children.apply(at) for at in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            pending.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(plan.plan())
+    return total
+
+
 def lose_executors(spark: SparkSession) -> None:
     """Forget all shuffle outputs and cached blocks, as Spark does when executors are lost."""
     environment = spark._jsc.sc().env()
