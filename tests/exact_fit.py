@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from tests import brute_force
+from tests.brute_force import is_usable, repair
 from tests.support import read_rows
 
 Vector = dict[str | int, float]
@@ -12,7 +14,7 @@ Vector = dict[str | int, float]
 class ExactNode:
     """The minimiser of one node's weighted, penalised softmax loss."""
 
-    def __init__(self, examples: list[tuple[Vector, str]], weighted: bool):
+    def __init__(self, examples: list[tuple[Vector, str]], weighted: bool, n_copies: int = 1):
         sizes = Counter(target for _, target in examples)
         self.targets = sorted(sizes)
         self._columns = {f: n for n, f in enumerate({f for x, _ in examples for f in x} | {None})}
@@ -24,7 +26,7 @@ class ExactNode:
         rows, columns, values = map(np.array, zip(*entries))
         truth = np.array([[own == target for _, own in examples] for target in self.targets])
         balanced = np.array([len(examples) / len(sizes) / sizes[own] for _, own in examples])
-        weights = balanced if weighted else 1.0
+        weights = n_copies * (balanced if weighted else 1.0)
         penalised = np.arange(len(self._columns)) != self._columns[None]
 
         def forward(parameters):
@@ -38,6 +40,8 @@ class ExactNode:
             chances = _softmax(forward(self._parameters))
             gradient = backward(chances - truth) + self._parameters * penalised
             if np.linalg.norm(gradient) < 1e-5:
+                loss = -np.sum(weights * truth * np.log(chances))
+                self.objective = loss + np.sum(self._parameters**2 * penalised) / 2
                 return
 
             def curvature(direction):
@@ -75,13 +79,15 @@ def stop_on(level: int, code: str) -> tuple[str, str]:
     return code[: level - 1], code[2:] if level == 3 else code[level - 1 : level]
 
 
-def exact_level(examples: list[tuple[Vector, str]], level: int, weighted: bool) -> dict:
+def exact_level(
+    examples: list[tuple[Vector, str]], level: int, weighted: bool, n_copies: int = 1
+) -> dict:
     """Map each node on ``level`` to its ``ExactNode``, given pairs of features and code."""
     members = defaultdict(list)
     for x, code in examples:
         node, target = stop_on(level, code)
         members[node].append((x, target))
-    return {node: ExactNode(rows, weighted) for node, rows in members.items()}
+    return {node: ExactNode(rows, weighted, n_copies) for node, rows in members.items()}
 
 
 def assert_near_best(
@@ -101,6 +107,14 @@ def assert_near_best(
                 assert chances[target] >= max(chances.values()) - 0.01, (predicted, chances)
 
 
+def vectorised(data_dir: str) -> tuple[dict, dict]:
+    """Return the features of every row, and the repaired code of every usable row."""
+    rows = read_rows(data_dir, "corpus")
+    idfs = brute_force.idfs([row["text"] for row in rows])
+    features = {row["row_no"]: brute_force.tfidf(row["text"], idfs) for row in rows}
+    return features, {r["row_no"]: repair(r["code"]) for r in rows if is_usable(r["code"])}
+
+
 def embeddings(data_dir: str) -> dict[int, tuple[int, list[float]]]:
     """Map each corpus row to its number of known words and their mean unit vector."""
     units = {}

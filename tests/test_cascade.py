@@ -11,26 +11,17 @@ from sectorsift.operators.hierarchy import route
 from sectorsift.operators.tfidf import TfidfVectoriser, fit_vocabulary
 from sectorsift.queries import modelling
 from sectorsift.sources.tables import load
-from tests import brute_force
-from tests.brute_force import Page, is_usable, repair, world_of
-from tests.exact_fit import assert_near_best, exact_level, stop_on
+from tests.brute_force import Page, world_of
+from tests.exact_fit import assert_near_best, exact_level, stop_on, vectorised
 from tests.support import as_tuples, assert_rows, files_in, lose_executors, read_rows
 
 
-def _vectorised(data_dir: str) -> tuple[dict, dict]:
-    """Return the features of every row, and the repaired code of every usable row."""
-    rows = read_rows(data_dir, "corpus")
-    idfs = brute_force.idfs([row["text"] for row in rows])
-    features = {row["row_no"]: brute_force.tfidf(row["text"], idfs) for row in rows}
-    return features, {r["row_no"]: repair(r["code"]) for r in rows if is_usable(r["code"])}
-
-
 @pytest.mark.parametrize(
     ("level", "query"),
     [(1, modelling.train_root), (2, modelling.train_children), (3, modelling.train_leaves)],
 )
 def test_fitted_probabilities_are_those_of_the_exact_minimiser(spark, data_dir, level, query):
-    features, codes = _vectorised(data_dir)
+    features, codes = vectorised(data_dir)
     models = exact_level([(features[n], code) for n, code in codes.items()], level, weighted=True)
     rows = query(spark, data_dir).collect()
     assert sorted(row.row_no for row in rows) == sorted(codes)
@@ -46,7 +37,7 @@ def test_fitted_probabilities_are_those_of_the_exact_minimiser(spark, data_dir,
 
 @pytest.mark.slow_job
 def test_code_unlabelled(spark, data_dir):
-    features, codes = _vectorised(data_dir)
+    features, codes = vectorised(data_dir)
     proposals = modelling.code_unlabelled(spark, data_dir).collect()
     assert sorted(row.row_no for row in proposals) == sorted(features.keys() - codes.keys())
     examples = [(features[row_no], code) for row_no, code in codes.items()]
@@ -147,8 +138,8 @@ def test_scans_do_not_grow_with_the_number_of_large_nodes(spark, trades, n_nodes
     watched = examples.mapInArrow(counted, examples.schema)
     nodes = fit_nodes(watched, [2], limits=TaskLimits(entries=0))
     fitted = nodes.select("node", "iterations").distinct().collect()
-    assert len(fitted) == n_nodes and rows_read.value <= 3 * examples.count()
-    assert len(passes) == 2 + max(node.iterations for node in fitted)
+    assert len(fitted) == n_nodes and rows_read.value == examples.count()
+    assert len(passes) == 1 + max(node.iterations for node in fitted)
 
 
 @pytest.mark.parametrize("limits", [TaskLimits(share=1.0), TaskLimits(entries=0)])
