@@ -1,21 +1,29 @@
 """The flat classifier: one network with a hidden layer that chooses among all full codes."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
+from functools import partial
+
+from pyspark.ml.classification import (
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+)
+from pyspark.ml.feature import StandardScaler, StandardScalerModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorsift.concurrency import run_together
 from sectorsift.functions import codes
 from sectorsift.operators.labels import decode_labels, encode_labels
+from sectorsift.operators.words import computed_once
 from sectorsift.sources import filesystem
 
 DICTIONARY_SCHEMA = "code string, label_id int"
 
+# The subfolders of a saved classifier.
+PARTS = ("scaler", "labels", "network")
+
 
 @dataclass(frozen=True)
 class Network:
@@ -23,61 +31,87 @@ class Network:
 
     Attributes:
         hidden_units: The width of the hidden layer.
-        max_iterations: The most passes over the training rows.
-        block_rows: Rows multiplied at once. More are faster, but make the logged loss approximate.
-            MLlib averages it over blocks, so the rows of a partition's short last block count more.
+        epochs: How many times training pauses, and so can be saved and judged.
+        steps_per_epoch: The most updates of the weights in an epoch. Each uses all training rows.
     """
 
     hidden_units: int = 32
-    max_iterations: int = 25
-    block_rows: int = 1
+    epochs: int = 3
+    steps_per_epoch: int = 9
+
+    def __post_init__(self):
+        if min(self.hidden_units, self.epochs, self.steps_per_epoch) < 1:
+            raise ValueError(f"All sizes must be at least 1 in {self}")
 
 
 @dataclass(frozen=True)
 class FlatClassifier:
-    """A network over document embeddings, with the dictionary of the classes that it numbers."""
+    """A network over scaled document embeddings, with the dictionary of its classes."""
 
-    network: PipelineModel
+    scaler: StandardScalerModel
+    network: MultilayerPerceptronClassificationModel
     dictionary: DataFrame
 
     @classmethod
     def fit(
         cls, examples: DataFrame, dictionary: DataFrame, settings: Network, seed: int
     ) -> "FlatClassifier":
-        """Train on rows of ``row_no``, ``code`` and ``embedding``, which are read several times."""
+        """Train for all epochs, without saving any."""
+        epochs = cls.train(examples, dictionary, settings, seed)
+        return [next(epochs) for _ in range(settings.epochs)][-1]
+
+    @classmethod
+    def train(
+        cls,
+        examples: DataFrame,
+        dictionary: DataFrame,
+        settings: Network,
+        seed: int,
+        latest: "FlatClassifier | None" = None,
+    ) -> Iterator["FlatClassifier"]:
+        """Yield the classifier after each further epoch, for as long as more are asked for.
+
+        An epoch takes nothing but the weights from the one before. Going on from a reloaded
+        ``latest`` therefore gives what going on without a break would.
+
+        Args:
+            examples: Rows of ``row_no``, ``code`` and ``embedding``, which are read several times.
+        """
         first = examples.select(F.array_size("embedding")).first()
         if first is None:
             raise ValueError("There are no labelled rows to train on")
+        encoded = _with_vector(encode_labels(examples, dictionary))
         # Means of many word vectors lie close together; unscaled, training barely tells them apart.
-        scaler = StandardScaler(withMean=True, inputCol="_vector", outputCol="_scaled")
+        scaling = StandardScaler(withMean=True, inputCol="_vector", outputCol="_scaled")
+        scaler = latest.scaler if latest else scaling.fit(encoded)
         perceptron = MultilayerPerceptronClassifier(
             layers=[first[0], settings.hidden_units, dictionary.count()],
-            maxIter=settings.max_iterations,
+            maxIter=settings.steps_per_epoch,
             seed=seed,
-            blockSize=settings.block_rows,
+            # MLlib averages over blocks, so larger ones would weight rows by how they are divided.
+            blockSize=1,
             featuresCol="_scaled",
             labelCol="label_id",
             predictionCol="_best",
             probabilityCol="",
-            rawPredictionCol="",
+            rawPredictionCol="_scores",
         )
-        encoded = _with_vector(encode_labels(examples, dictionary))
-        return cls(Pipeline(stages=[scaler, perceptron]).fit(encoded), dictionary)
+        while True:
+            if latest:
+                perceptron.setInitialWeights(latest.network.weights)
+            latest = cls(scaler, perceptron.fit(scaler.transform(encoded)), dictionary)
+            yield latest
 
     @property
     def losses(self) -> list[float]:
-        """Return the mean training loss before the first step and after each, of a fresh fit."""
-        return self.network.stages[-1].summary().objectiveHistory
+        """Return the mean training loss before a fresh epoch, and after each of its steps."""
+        return self.network.summary().objectiveHistory
 
     def save(self, folder: str) -> None:
-        """Write the network and its dictionary to a folder that holds no model yet."""
-        run_together(
-            self.dictionary.sparkSession,
-            [
-                lambda: self.network.save(f"{folder}/network"),
-                lambda: self.dictionary.write.parquet(f"{folder}/labels"),
-            ],
-        )
+        """Write the classifier to a folder that holds no model yet."""
+        writers = self.scaler.save, self.dictionary.write.parquet, self.network.save
+        writes = [partial(write, f"{folder}/{part}") for write, part in zip(writers, PARTS)]
+        run_together(self.dictionary.sparkSession, writes)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -88,17 +122,31 @@ class FlatClassifier:
     def load(cls, spark: SparkSession, folder: str) -> "FlatClassifier":
         """Read what ``save`` wrote."""
         filesystem.require(spark, f"{folder}/network", "flat model")
-        dictionary = spark.read.schema(DICTIONARY_SCHEMA).parquet(f"{folder}/labels")
-        return cls(PipelineModel.load(f"{folder}/network"), dictionary)
+        reads = [
+            partial(StandardScalerModel.load, f"{folder}/scaler"),
+            partial(MultilayerPerceptronClassificationModel.load, f"{folder}/network"),
+            partial(spark.read.schema(DICTIONARY_SCHEMA).parquet, f"{folder}/labels"),
+        ]
+        return cls(*run_together(spark, reads))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``embedding`` by the best ``label_id`` and its repaired code, ``predicted``."""
         others = [name for name in rows.columns if name != "embedding"]
-        scored = self.network.transform(_with_vector(rows))
-        numbered = scored.select(*others, F.col("_best").cast("int").alias("label_id"))
+        numbered = self._scored(rows).select(*others, F.col("_best").cast("int").alias("label_id"))
         decoded = decode_labels(numbered, self.dictionary, "predicted")
         return decoded.withColumn("predicted", codes.repair_digits(F.col("predicted")))
 
+    def with_loss(self, rows: DataFrame, name: str = "loss") -> DataFrame:
+        """Add −ln of the probability of each row's ``label_id``. It is finite, however small."""
+        scored = computed_once(self._scored(rows), "_scores", vector_to_array("_scores"))
+        scores, top = F.col("_scores"), F.col("_top")
+        odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - top))
+        loss = (top - scores[F.col("label_id")] + F.log(odds)).alias(name)
+        return scored.withColumn("_top", F.array_max(scores)).select(*rows.columns, loss)
+
+    def _scored(self, rows: DataFrame) -> DataFrame:
+        return self.network.transform(self.scaler.transform(_with_vector(rows)))
+
 
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_vector", array_to_vector("embedding"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sectorsift.concurrency import run_together
 from sectorsift.functions import codes
+from sectorsift.models.checkpoints import CheckpointFolder, best_of, training_losses
 from sectorsift.models.flat import FlatClassifier, Network
 from sectorsift.operators import labels, metrics, sampling, subwords
 from sectorsift.operators.embeddings import Embedder
@@ -35,6 +36,7 @@ class FlatExperiment:
         log_folder: An existing folder for the training log, predictions and metrics.
         seed: The seed of the sample and the split.
         median_multiplier: Cap every code at this many times the median class size.
+        checkpoint_folder: An existing folder for the checkpoints, by default the model folder.
     """
 
     corpus: str
@@ -42,12 +44,21 @@ class FlatExperiment:
     log_folder: str
     seed: int = SEED
     median_multiplier: int | None = None
+    checkpoint_folder: str | None = None
+
+    def checkpoints(self, spark: SparkSession) -> CheckpointFolder:
+        """Return the checkpoints of this experiment."""
+        return CheckpointFolder(spark, self.checkpoint_folder or self.model_folder)
 
 
 def train_flat(
     settings: FlatExperiment, resources: Resources, network: Network = Network()
 ) -> DataFrame:
-    """Fit and save the classifier on 70% of the labelled rows, and log how it learned.
+    """Fit the classifier on 70% of the labelled rows, save its best epoch and log how it learned.
+
+    Every epoch ends with a checkpoint, and a training that was interrupted goes on from the last
+    complete one. The model is the checkpoint that does best on the validation rows. To train a
+    finished one for longer, name its checkpoint folder, with new folders for the model and the log.
 
     The log folder gets ``training``, with the numbers of rows and labels, and the ``losses`` of
     step 0, of every tenth step and of the last. Without rows to train on, no model is saved.
@@ -58,17 +69,20 @@ def train_flat(
     spark, log_folder = resources.spark, settings.log_folder
     filesystem.require(spark, settings.model_folder, "model folder")
     filesystem.require(spark, log_folder, "log folder")
+    folder = settings.checkpoints(spark)
+    filesystem.require_new(spark, f"{settings.model_folder}/network", "flat model")
     filesystem.require_new(spark, f"{log_folder}/training", "training log")
+
     rows = _labelled_rows(spark, settings)
     sizes = sampling.train_validation_test_sizes(rows.count())
-    split = sampling.split_rows(rows, sizes, settings.seed)
-    embedded = materialise(resources.embedder.embed(spread(split, settings.corpus)))
+    split = spread(sampling.split_rows(rows, sizes, settings.seed), settings.corpus)
+    hashed = split.withColumn("text_hash", F.xxhash64("text"))
+    embedded = materialise(resources.embedder.embed(hashed))
     dictionary, losses = labels.label_dictionary(rows), []
     if sizes["train"]:
-        training = embedded.where(F.col("split") == "train")
-        model = FlatClassifier.fit(training, dictionary, network, settings.seed)
-        model.save(settings.model_folder)
-        losses = model.losses
+        checkpoints = folder.train(embedded, dictionary, network, settings.seed)
+        folder.export(best_of(checkpoints), settings.model_folder)
+        losses = training_losses(checkpoints)
 
     steps = [n for n in range(len(losses)) if n % _STEPS_PER_LOG_ENTRY == 0 or n == len(losses) - 1]
     entries = pa.table({"step": steps, "loss": [losses[step] for step in steps]})
@@ -105,20 +119,51 @@ def run_flat_experiment(
     Returns:
         Each row's repaired ``code``, its ``split`` and, if it was held out, the ``predicted`` code.
     """
-    spark, log_folder = resources.spark, settings.log_folder
+    log_folder = settings.log_folder
+    outcomes = _predict_held_out(train_flat(settings, resources, network), settings.model_folder)
+    predictions = store(outcomes, f"{log_folder}/predictions")
+    answers = metrics.count_answers(predictions, ["split"])
+    store(metrics.depth_metrics(answers, ["split"]), f"{log_folder}/metrics")
+    return predictions
+
+
+def compare_epochs(
+    settings: FlatExperiment, resources: Resources, network: Network = Network()
+) -> DataFrame:
+    """Run ``train_flat``, and show row by row why its best epoch was chosen.
+
+    Returns:
+        The rows of ``run_flat_experiment`` with the ``best_epoch`` and, for validation rows, the
+        ``losses`` under each reloaded checkpoint. Both are null if there was nothing to train on.
+    """
     embedded = train_flat(settings, resources, network)
+    folder = settings.checkpoints(resources.spark)
+    checkpoints = folder.complete()[: network.epochs]
+    judged, best_epoch = embedded.limit(0), None
+    if checkpoints:
+        classifiers = run_together(resources.spark, [partial(folder.load, c) for c in checkpoints])
+        validation = embedded.where(F.col("split") == "validation")
+        judged = labels.encode_labels(validation, classifiers[0].dictionary)
+        for checkpoint, classifier in zip(checkpoints, classifiers):
+            judged = classifier.with_loss(judged, f"loss_{checkpoint.epoch}")
+        best_epoch = best_of(checkpoints).epoch
+
+    by_epoch = F.array(*(f"loss_{own.epoch}" for own in checkpoints)).cast("array<double>")
+    losses = judged.select("row_no", by_epoch.alias("losses"))
+    outcomes = _predict_held_out(embedded, settings.model_folder).join(losses, "row_no", "left")
+    best = F.lit(best_epoch).cast("int").alias("best_epoch")
+    return outcomes.select("row_no", "code", "split", "losses", best, "predicted")
+
+
+def _predict_held_out(embedded: DataFrame, model_folder: str) -> DataFrame:
+    spark = embedded.sparkSession
     outcomes = embedded.withColumn("predicted", F.lit(None).cast("string"))
-    if FlatClassifier.is_saved(spark, settings.model_folder):
+    if FlatClassifier.is_saved(spark, model_folder):
         held_out = F.col("split").isin("validation", "test")
-        scored = FlatClassifier.load(spark, settings.model_folder).predict(embedded.where(held_out))
+        scored = FlatClassifier.load(spark, model_folder).predict(embedded.where(held_out))
         outcomes = scored.unionByName(outcomes.where(~held_out), allowMissingColumns=True)
-
     code = codes.repair_digits(F.col("code")).alias("code")
-    outcomes = outcomes.select("row_no", code, "split", "predicted")
-    predictions = store(outcomes, f"{log_folder}/predictions")
-    answers = metrics.count_answers(predictions, ["split"])
-    store(metrics.depth_metrics(answers, ["split"]), f"{log_folder}/metrics")
-    return predictions
+    return outcomes.select("row_no", code, "split", "predicted")
 
 
 def _labelled_rows(spark: SparkSession, settings: FlatExperiment) -> DataFrame:

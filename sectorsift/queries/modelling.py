@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorsift.models.cascade import Cascade
-from sectorsift.models.flat import Network
 from sectorsift.models.store import ModelStore
 from sectorsift.operators.hierarchy import route
 from sectorsift.operators.labels import usable
@@ -33,9 +32,6 @@ from sectorsift.workspace import new_folder
 
 _RUN = "whole-corpus"
 
-# For flat fits that are run for their predictions, and so need no exact loss.
-_FAST = Network(block_rows=128)
-
 
 def _train_level(spark: SparkSession, data_dir: str, level: int) -> DataFrame:
     """Fit and save one level, and return the probability it gives to each row's own target."""
@@ -128,7 +124,8 @@ def experiment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.results().select(*settings, "depth", *measures)
 
 
-def _flat_settings(spark: SparkSession, data_dir: str) -> FlatExperiment:
+def flat_settings(spark: SparkSession, data_dir: str) -> FlatExperiment:
+    """Store the corpus as shards, and make the folders that a flat experiment on it needs."""
     model_folder, log_folder = new_folder(spark, "flat-model"), new_folder(spark, "flat-log")
     make_folder(spark, model_folder)
     make_folder(spark, log_folder)
@@ -137,12 +134,12 @@ def _flat_settings(spark: SparkSession, data_dir: str) -> FlatExperiment:
 
 def flat_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one network over all full codes, and predict its validation and test rows."""
-    return run_flat_experiment(_flat_settings(spark, data_dir), Resources(spark, data_dir), _FAST)
+    return run_flat_experiment(flat_settings(spark, data_dir), Resources(spark, data_dir))
 
 
 def flat_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train that network, and read back from its log whether and how fast it learned."""
-    settings = _flat_settings(spark, data_dir)
+    settings = flat_settings(spark, data_dir)
     train_flat(settings, Resources(spark, data_dir))
     return read_training_log(spark, settings.log_folder)
 
@@ -150,5 +147,5 @@ def flat_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a network trained on all labelled rows, and score the whole corpus with it."""
     corpus, embedder = load_spread(spark, data_dir, "corpus"), Resources(spark, data_dir).embedder
-    scored = train_and_score(corpus, embedder, new_folder(spark, "flat-model"), _FAST)
+    scored = train_and_score(corpus, embedder, new_folder(spark, "flat-model"))
     return scored.select("row_no", "entity_id", "label_id", "predicted")

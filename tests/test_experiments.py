@@ -154,7 +154,7 @@ def test_flat_training_log(spark, sample_dir):
     entropy = -sum(n * math.log(n / sizes.total()) for n in sizes.values()) / sizes.total()
     n_train = sizes.total() - math.ceil(3 * sizes.total() / 10)
     (log,) = modelling.flat_training_log(spark, sample_dir).collect()
-    assert log[:4] == (n_train - (n_train % 8 == 1), len(sizes), 25, [0, 10, 20, 25])
+    assert log[:4] == (n_train - (n_train % 8 == 1), len(sizes), 27, [0, 10, 20, 27])
     assert 0 <= log.losses[-1] < min(log.losses[0], entropy)
 
 
@@ -162,8 +162,8 @@ def test_logged_loss_is_the_mean_over_the_rows(spark):
     rows = spark.range(9, numPartitions=2).where("id != 7").selectExpr(
         "id AS row_no", "string(id % 3) AS code", "array(sqrt(id)) AS embedding"
     )
-    model = FlatClassifier.fit(rows, label_dictionary(rows), Network(2, 3), seed=1)
-    scaler, perceptron = model.network.stages
+    model = FlatClassifier.fit(rows, label_dictionary(rows), Network(2, 2, 2), seed=1)
+    scaler, perceptron = model.scaler, model.network
     scaled = scaler.transform(rows.withColumn("_vector", array_to_vector("embedding"))).collect()
     losses = [-math.log(perceptron.predictProbability(r["_scaled"])[int(r.code)]) for r in scaled]
     assert model.losses[-1] == pytest.approx(sum(losses) / len(losses))
@@ -191,7 +191,7 @@ def test_capped_flat_experiment_reports_both_held_out_splits(spark, awkward_dir,
         with pytest.raises(FileNotFoundError, match=folder.replace("_", " ")):
             run_flat_experiment(replace(settings, **{folder: f"{tmp_path}/no"}), resources)
 
-    rows = run_flat_experiment(settings, resources, Network(4, 2)).collect()
+    rows = run_flat_experiment(settings, resources, Network(4, 1, 2)).collect()
     assert sum(row.code == "47110" for row in rows) == 3
     reported = spark.read.parquet(f"{tmp_path}/metrics").select("split", "depth")
     assert_rows(reported, [(s, depth) for s in ("validation", "test") for depth in range(1, 6)])
