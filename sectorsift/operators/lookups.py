@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -18,6 +18,8 @@ from sectorsift.session import task_count
 from sectorsift.workspace import materialise
 
 BROADCAST_SETTING = "spark.sectorsift.broadcastBytes"
+STORED_SALT = "join_salt"
+
 _DEFAULT_BROADCAST_BYTES = 256 * 2**20
 _HOT_ROWS = 10_000
 _BLOCK_BYTES = 16 * 2**20
@@ -44,10 +46,19 @@ def _total_bytes(table: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({_ROW_BYTES} + {values}), 0)")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return how many bytes may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether it may be sent to every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return table.agg(_total_bytes(table)).first()[0] <= limit
+    return table.agg(_total_bytes(table)).first()[0] <= broadcast_limit(table.sparkSession)
+
+
+def salt_of(row_id: str, n_tasks: int) -> Column:
+    """Return a salt with enough values to spread one key evenly over ``n_tasks``."""
+    return F.pmod(F.xxhash64(row_id), F.lit(4 * n_tasks))
 
 
 def salted_join(
@@ -58,9 +69,11 @@ def salted_join(
     Each row is given a salt from its ``row_id``, and a lookup entry is copied once per salt that
     its key occurs with. A rare key is therefore not copied at all. ``rows`` is read twice, the
     first time for its keys alone, and consecutive joins on the same keys shuffle it only once.
+    Rows that are bucketed by the keys and a ``STORED_SALT`` are not shuffled at all.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    salt = F.pmod(F.xxhash64(row_id), F.lit(4 * task_count(rows.sparkSession)))
+    is_stored = STORED_SALT in rows.columns
+    salt = F.col(STORED_SALT) if is_stored else salt_of(row_id, task_count(rows.sparkSession))
     keys = {f"_key_{name}": F.col(name) for name in on} | {"_salt": salt}
     wanted = rows.select(*on, salt.alias("_salt")).distinct()
     copies = wanted.join(lookup, list(on)).withColumnsRenamed(dict(zip(on, keys)))

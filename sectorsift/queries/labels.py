@@ -9,6 +9,8 @@ from sectorsift.concurrency import run_together
 from sectorsift.functions import codes
 from sectorsift.operators import hierarchy, labels, sampling
 from sectorsift.plans import experiments, flat
+from sectorsift.plans.relabelling import relabel
+from sectorsift.sources.buckets import write_by_company
 from sectorsift.sources.tables import load, store
 from sectorsift.workspace import new_folder
 
@@ -26,6 +28,14 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.attach_codes(rows, load(spark, data_dir, "company_codes"))
 
 
+def relabel_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the corpus by company, and give it the register's current codes without moving text."""
+    stored, register = new_folder(spark, "by-company"), load(spark, data_dir, "company_codes")
+    write_by_company(load(spark, data_dir, "corpus"), stored)
+    relabelled = relabel(stored, register, new_folder(spark, "relabelled"))
+    return relabelled.select("row_no", "entity_id", "text", "previous_code", "code")
+
+
 def validate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore lost leading zeros, loosely and strictly, and tell which codes are usable."""
     code = F.col("code")

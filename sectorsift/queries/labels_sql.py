@@ -2,14 +2,20 @@
 
 from sectorsift.queries.fragments_sql import repaired, repaired_digits, usable
 
-LABELLED_PAGES = """
-SELECT row_no, entity_id, code
-FROM harvest LEFT JOIN (
-    FROM company_codes
-    WHERE code IS NOT NULL
-    WINDOW newest_first AS (PARTITION BY entity_id ORDER BY recorded_at DESC NULLS LAST, code)
-    QUALIFY row_number() OVER newest_first = 1
-) USING (entity_id)
+_CURRENT_CODES = """
+FROM company_codes
+WHERE code IS NOT NULL
+WINDOW newest_first AS (PARTITION BY entity_id ORDER BY recorded_at DESC NULLS LAST, code)
+QUALIFY row_number() OVER newest_first = 1
+"""
+
+LABELLED_PAGES = f"""
+SELECT row_no, entity_id, code FROM harvest LEFT JOIN ({_CURRENT_CODES}) USING (entity_id)
+"""
+
+RELABELLED_CORPUS = f"""
+SELECT row_no, entity_id, text, corpus.code AS previous_code, register.code
+FROM corpus LEFT JOIN ({_CURRENT_CODES}) AS register USING (entity_id)
 """
 
 CODE_VERDICTS = f"""

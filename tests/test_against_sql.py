@@ -53,6 +53,7 @@ SQL = {
     duplicates.blocklist_by_example: duplicates_sql.UNBLOCKED_ROWS,
     duplicates.dedup_policy_comparison: duplicates_sql.POLICY_COMPARISON,
     labels.attach_labels: labels_sql.LABELLED_PAGES,
+    labels.relabel_corpus: labels_sql.RELABELLED_CORPUS,
     labels.validate_codes: labels_sql.CODE_VERDICTS,
     labels.class_distribution: labels_sql.CLASS_DISTRIBUTION,
     labels.median_class_size: labels_sql.CLASS_SIZES,
