@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sectorsift.functions.markup import alternate_link, page_text
 from sectorsift.functions.urls import origin
+from sectorsift.operators.bloom import sieve
 from sectorsift.operators.language import DUTCH, LanguageDetector
 from sectorsift.operators.lookups import hot_key_join, salted_join
 from sectorsift.operators.ranking import number_rows
@@ -50,6 +51,41 @@ def latest_pages(fetches: DataFrame) -> DataFrame:
     return latest.select("last.fetch_id", "url", "last.fetched_at", "last.status", "last.html")
 
 
+class FetchLog:
+    """A crawler's log, whose pages are only touched once a job knows that it wants them.
+
+    Which fetch answers for an address is settled on the narrow columns. Pages are then sieved out
+    of the log where it is read, so the HTML of other fetches is never shuffled or stored.
+
+    Attributes:
+        latest: The ``fetch_id`` and ``status`` of the latest answer for every requested ``url``.
+    """
+
+    def __init__(self, fetches: DataFrame):
+        self._bodies = fetches.select("fetch_id", "html").where(F.col("html").isNotNull())
+        answers = latest_pages(fetches.withColumn("html", F.lit(None)))
+        self.latest = materialise(answers.select("url", "fetch_id", "status"))
+
+    def successes(self, rows: DataFrame, address: str) -> DataFrame:
+        """Return each ``address`` in ``rows`` that last answered well, with that ``fetch_id``."""
+        answered = self.latest.where(F.col("status").isin(*PAGE_STATUSES))
+        named = answered.select(F.col("url").alias(address), "fetch_id")
+        return materialise(named.join(rows.select(address).distinct(), address))
+
+    def bodies(self, rows: DataFrame) -> DataFrame:
+        """Return ``fetch_id`` and ``html`` of the fetches in ``rows`` that have a body.
+
+        Copies and a few other fetches come along. Joining by ``fetch_id`` sorts those out, which is
+        best done once the HTML has been reduced to what is needed of it.
+        """
+        return sieve(self._bodies, rows, "fetch_id")
+
+    def with_pages(self, lines: DataFrame) -> DataFrame:
+        """Add the ``html`` of each line's ``fetch_id``. ``lines`` is read several times."""
+        found = self.bodies(lines).dropDuplicates(["fetch_id"])
+        return hot_key_join(lines, found, ["fetch_id"], row_id="line_no")
+
+
 def with_origin(lines: DataFrame) -> DataFrame:
     """Replace each line's ``url`` by its ``origin``."""
     return lines.withColumn("origin", origin(F.col("url"))).drop("url")
@@ -62,40 +98,43 @@ def look_up_pages(lines: DataFrame, snapshot: DataFrame, address: str) -> DataFr
 
 
 def judge_sites(
-    snapshot: DataFrame,
+    log: FetchLog,
     detector: LanguageDetector,
     origins: DataFrame | None = None,
     languages: Sequence[str] = DUTCH,
 ) -> DataFrame:
-    """Choose a page for every site with a home page: ``origin``, ``outcome`` and ``page_url``.
+    """Choose a page for every ``origin`` that has a home page, without shuffling any HTML.
 
     A home page in one of ``languages`` is taken. One in another language is replaced by the
-    version that it declares for the first of ``languages``, which is not examined any further.
+    version that its ``href`` declares for the first of them, which is not examined any further.
+    The ``outcome`` tells which it was, and ``page_url`` and ``fetch_id`` name the page, if any.
 
     Args:
-        snapshot: The result of ``latest_pages``.
         origins: A table whose ``origin`` column limits the sites to judge.
     """
-    address = F.col("origin")
-    pages = snapshot.where(F.col("html").isNotNull()).select(F.col("url").alias("origin"), "html")
+    url, html, outcome = F.col("url"), F.col("html"), F.col("outcome")
     if origins is None:
-        pages = pages.withColumn("is_home", origin(address) == address)
-    else:
-        homes = origins.select(address).distinct().withColumn("is_home", F.lit(True))
-        pages = pages.join(homes, "origin", "left")
-    # One pass over the HTML reads the home pages and notes which other addresses have a page.
-    home = F.when(F.col("is_home"), F.col("html"))
-    text, href = page_text(home).alias("text"), alternate_link(home, languages[0]).alias("href")
-    read = pages.select(address, "is_home", text, href)
-    known = materialise(detector.detect(read))
-
-    reachable = known.select(address.alias("href"), F.lit(True).alias("reachable"))
-    sites = salted_join(known.where("is_home"), reachable, ["href"], row_id="origin")
-    page_url = F.when(F.col("outcome") == "home", F.col("origin")).when(
-        F.col("outcome") == "alternate", F.col("href")
+        origins = log.latest.where(origin(url) == url).select(url.alias("origin"))
+    homes = log.successes(origins, "origin")
+    text, href = page_text(html).alias("text"), alternate_link(html, languages[0]).alias("href")
+    read = detector.detect(log.bodies(homes).select("fetch_id", text, href))
+    known = materialise(read.distinct().join(homes, "fetch_id"))
+
+    declared = log.successes(known.where(~F.col("lang").isin(*languages)), "href")
+    with_body = log.bodies(declared).select("fetch_id").distinct()
+    reachable = declared.join(with_body, "fetch_id").withColumnRenamed("fetch_id", "alternate_id")
+    sites = salted_join(known, reachable, ["href"], row_id="origin")
+
+    def chosen(home: str, alternate: str) -> Column:
+        return F.when(outcome == "home", F.col(home)).when(outcome == "alternate", F.col(alternate))
+
+    return sites.withColumn("outcome", _outcome(languages)).select(
+        "origin",
+        "outcome",
+        "href",
+        chosen("origin", "href").alias("page_url"),
+        chosen("fetch_id", "alternate_id").alias("fetch_id"),
     )
-    judged = sites.withColumn("outcome", _outcome(languages))
-    return judged.select("origin", "outcome", page_url.alias("page_url"))
 
 
 def _outcome(languages: Collection[str]) -> Column:
@@ -104,16 +143,16 @@ def _outcome(languages: Collection[str]) -> Column:
         F.when(lang.isNull(), "no_language")
         .when(lang.isin(*languages), "home")
         .when(href.isNull() | (href == ""), "no_alternate")
-        .when(F.col("reachable"), "alternate")
+        .when(F.col("alternate_id").isNotNull(), "alternate")
         .otherwise("alternate_failed")
     )
 
 
 def line_outcomes(lines: DataFrame, sites: DataFrame) -> DataFrame:
-    """Replace each line's ``url`` by the ``outcome`` and ``page_url`` from ``judge_sites``."""
+    """Replace each line's ``url`` by its ``origin``, with what ``judge_sites`` found for it."""
     judged = salted_join(with_origin(lines), sites, ["origin"], row_id="line_no")
     unjudged = F.when(F.col("origin").isNull(), "bad_url").otherwise("no_page")
-    return judged.withColumn("outcome", F.coalesce("outcome", unjudged)).drop("origin")
+    return judged.withColumn("outcome", F.coalesce("outcome", unjudged))
 
 
 def last_page(page: str, order_by: str) -> Column:

@@ -58,12 +58,12 @@ class HarvestSettings:
 
 def choose_pages(
     lines: DataFrame,
-    snapshot: DataFrame,
+    log: pages.FetchLog,
     detector: LanguageDetector,
     languages: tuple[str, ...] = DUTCH,
 ) -> DataFrame:
-    """Replace each line's ``url`` by its ``outcome`` and the ``page_url`` that it yields."""
-    sites = pages.judge_sites(snapshot, detector, pages.with_origin(lines), languages)
+    """Replace each line's ``url`` by its ``outcome``, and the address and fetch of its page."""
+    sites = pages.judge_sites(log, detector, pages.with_origin(lines), languages)
     return pages.line_outcomes(lines, sites)
 
 
@@ -94,14 +94,15 @@ def run_harvest(settings: HarvestSettings, fetches: DataFrame, detector: Languag
     if lines.isEmpty():
         return
 
-    # Addresses stand in for the pages until the last join, so the HTML is moved only there.
-    snapshot = materialise(pages.latest_pages(fetches).where(F.col("html").isNotNull()))
-    chosen = materialise(choose_pages(lines, snapshot, detector, settings.languages))
-    shared = materialise(pages.share_last_page(chosen, "page_url", "line_no"))
-    harvested = pages.look_up_pages(shared, snapshot, "page_url").select(
+    # Fetch numbers stand in for the pages until the last join, so HTML is moved only there.
+    log = pages.FetchLog(fetches)
+    chosen = choose_pages(lines, log, detector, settings.languages)
+    chosen = materialise(chosen.select("line_no", "entity_id", batch_id, "fetch_id"))
+    shared = materialise(pages.share_last_page(chosen, "fetch_id", "line_no"))
+    harvested = log.with_pages(shared).select(
         "line_no", "entity_id", "html", F.lit(run_no).alias("written_by"), batch_id
     )
-    counts = pages.coverage(shared, ["batch_id"], "page_url")
+    counts = pages.coverage(shared, ["batch_id"], "fetch_id")
     with temporary_folder(spark, "harvest") as staging:
         # Laid out by batch, the pages need not be joined again for every commit.
         if counts.count() > settings.batches_per_commit:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sectorsift.functions import markup
 from sectorsift.operators import pages
 from sectorsift.operators.language import DUTCH
+from sectorsift.plans.fetch_queue import missing_addresses, read_queue, write_queue
 from sectorsift.plans.harvest import HarvestSettings, choose_pages, read_harvest, run_harvest
 from sectorsift.plans.publishing import audit_table, publish_batches
 from sectorsift.sources.csv_lists import read_url_list, write_list
@@ -75,9 +76,21 @@ def site_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each listed URL which page it yields, or why it yields none."""
     return choose_pages(
         load(spark, data_dir, "company_urls"),
-        pages.latest_pages(load(spark, data_dir, "fetches")),
+        pages.FetchLog(load_spread(spark, data_dir, "fetches")),
+        Resources(spark, data_dir).language_detector,
+    ).select("line_no", "entity_id", "outcome", "page_url")
+
+
+def fetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the home pages and Dutch versions that the crawler has not yet requested."""
+    missing = missing_addresses(
+        load(spark, data_dir, "company_urls"),
+        load_spread(spark, data_dir, "fetches"),
         Resources(spark, data_dir).language_detector,
     )
+    folder = new_folder(spark, "fetch-queue")
+    write_queue(missing, folder)
+    return read_queue(spark, folder)
 
 
 def merge_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +102,7 @@ def harvest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the harvest on the whole URL list, and return the shards that it stored."""
     settings = HarvestSettings(export_url_list(spark, data_dir), new_folder(spark, "harvest"))
     detector = Resources(spark, data_dir).language_detector
-    run_harvest(settings, load(spark, data_dir, "fetches"), detector)
+    run_harvest(settings, load_spread(spark, data_dir, "fetches"), detector)
     return read_harvest(spark, settings.output).drop("written_by")
 
 

@@ -37,13 +37,13 @@ class HarvestStream:
         self._fetches, self._detector = fetches, detector
 
     @cached_property
-    def _snapshot(self) -> DataFrame:
-        return materialise(pages.latest_pages(self._fetches))
+    def _log(self) -> pages.FetchLog:
+        return pages.FetchLog(self._fetches)
 
     @cached_property
     def _sites(self) -> DataFrame:
         """The fetches are fixed, so sites are judged once rather than for every delivery."""
-        return materialise(pages.judge_sites(self._snapshot, self._detector))
+        return materialise(pages.judge_sites(self._log, self._detector))
 
     def catch_up(self, inbox: str) -> None:
         """Process the lists that have arrived."""
@@ -51,10 +51,11 @@ class HarvestStream:
         drain(lines, f"{self._folder}/progress", self._receive)
 
     def _receive(self, lines: DataFrame, delivery: int) -> None:
-        sites = _restricted(self._sites, pages.with_origin(lines).select("origin"))
+        # Narrowing the sites first keeps a small delivery from shuffling all of them.
+        origins = pages.with_origin(lines).select("origin").distinct()
+        sites = lookup_join(self._sites, origins, ["origin"], "left_semi", row_id="origin")
         chosen = materialise(pages.line_outcomes(lines, sites))
-        snapshot = _restricted(self._snapshot, chosen.select(F.col("page_url").alias("url")))
-        found = pages.look_up_pages(chosen, snapshot, "page_url")
+        found = self._log.with_pages(chosen)
         run_together(
             self._spark,
             [
@@ -64,12 +65,6 @@ class HarvestStream:
         )
 
 
-def _restricted(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the rows with a ``wanted`` key, so that a small delivery does not shuffle the rest."""
-    (key,) = wanted.columns
-    return lookup_join(table, wanted.distinct(), [key], "left_semi", row_id=key)
-
-
 def _merge_companies(rows: DataFrame) -> DataFrame:
     merged = rows.groupBy("entity_id").agg(
         F.sum("n_lines").alias("n_lines"), pages.last_page("html", "line_no").alias("last")
