@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from sectorsift.concurrency import run_together
 from sectorsift.operators.pages import coverage
-from sectorsift.sources import filesystem
+from sectorsift.session import task_count
+from sectorsift.sources import filesystem, transfer, versions
 from sectorsift.sources.partitioned import PartitionedTable
 from sectorsift.sources.shards import by_batch, shard_table, write_shards
 from sectorsift.workspace import materialise
@@ -72,6 +73,10 @@ def publish_batches(
     exactly the batches that cause it, and all others go through. ``store_seconds`` is the duration
     of the write that carried a batch and ``upload_seconds`` that of its own copy, or -1 for none.
 
+    One job copies the files of a whole group. A shard that the bucket had already is set aside in
+    its folder ``_replaced``. A bucket that only Spark's writer can reach is written like the
+    folder, so that there too the batches of one write share its duration and time limit.
+
     Args:
         pages: They are filtered by batch for every group, which should be cheap.
         upload_timeout: Seconds after which the copy of one batch is cancelled and counts as failed.
@@ -83,19 +88,15 @@ def publish_batches(
     spark, failure = pages.sparkSession, None
     if bucket:
         filesystem.require_writable(spark, bucket)
+        filesystem.make_folder(spark, folder)
+    upload = _copy if bucket and transfer.can_reach(spark, [folder, bucket]) else _store
     counts = materialise(coverage(pages, ["batch_id"]) if counts is None else counts)
     shards = shard_table(spark, shard_folder(folder), pages.schema.toDDL())
 
-    def upload(batch: int) -> None:
-        with _time_limit(spark, upload_timeout):
-            write_shards(shards.read([(batch,)]), shard_folder(bucket))
-
     for group in _groups(counts, batches_per_commit):
-        stores = _store(pages, [row.batch_id for row in group], shard_folder(folder))
-        stored = [batch for batch, write in stores.items() if write.succeeded and bucket]
-        copies = [partial(_attempt, partial(upload, batch)) for batch in stored]
-        cores = spark.sparkContext.defaultParallelism
-        uploads = dict(zip(stored, run_together(spark, copies, at_most=cores)))
+        stores, uploads = _store(pages, [row.batch_id for row in group], shard_folder(folder)), {}
+        if stored := [batch for batch, write in stores.items() if write.succeeded and bucket]:
+            uploads = upload(shards.read(zip(stored)), stored, shard_folder(bucket), upload_timeout)
 
         entries = [
             _audit_row(row, stores[row.batch_id], uploads.get(row.batch_id, _Write()))
@@ -117,14 +118,66 @@ def _groups(counts: DataFrame, size: int) -> Iterator[list[Row]]:
         remaining = counts.where(F.col("batch_id") > group[-1].batch_id)
 
 
-def _store(pages: DataFrame, batches: Sequence[int], shards: str) -> dict[int, _Write]:
+def _store(
+    pages: DataFrame, batches: Sequence[int], shards: str, timeout: float | None = None
+) -> dict[int, _Write]:
     """Write batches in one job. If that fails, halve them until the failing ones stand alone."""
-    chosen = pages.where(F.col("batch_id").between(batches[0], batches[-1]))
-    write = _attempt(lambda: write_shards(by_batch(chosen), shards))
-    if write.succeeded or len(batches) == 1:
-        return dict.fromkeys(batches, write)
-    middle = len(batches) // 2
-    return _store(pages, batches[:middle], shards) | _store(pages, batches[middle:], shards)
+
+    def write() -> None:
+        chosen = pages.where(F.col("batch_id").between(batches[0], batches[-1]))
+        with _time_limit(pages.sparkSession, timeout):
+            write_shards(by_batch(chosen), shards)
+
+    outcome = _attempt(write)
+    if outcome.succeeded or len(batches) == 1:
+        return dict.fromkeys(batches, outcome)
+    earlier, later = batches[: len(batches) // 2], batches[len(batches) // 2 :]
+    return _store(pages, earlier, shards, timeout) | _store(pages, later, shards, timeout)
+
+
+def _copy(
+    stored: DataFrame, batches: Sequence[int], shards: str, timeout: float | None
+) -> dict[int, _Write]:
+    """Copy the files of stored batches in one job, and put each that arrived whole in place."""
+    spark = stored.sparkSession
+    shards = versions.current(spark, shards).path
+    with filesystem.own_folder(spark, shards, "_incoming") as incoming:
+        arrivals = _send(stored, filesystem.full_uri(spark, incoming), timeout)
+
+        def put_in_place(shard: str) -> None:
+            if filesystem.exists(spark, f"{shards}/{shard}"):
+                filesystem.make_folder(spark, f"{shards}/_replaced")
+                aside = f"{shards}/_replaced/{shard}-{uuid.uuid4().hex}"
+                filesystem.move(spark, f"{shards}/{shard}", aside)
+            filesystem.move(spark, f"{incoming}/{shard}", f"{shards}/{shard}")
+
+        def finish(shard: str) -> _Write:
+            arrival = arrivals.get(shard, _Write(error="The stored shard has no files"))
+            placing = _attempt(partial(put_in_place, shard)) if arrival.succeeded else arrival
+            return arrival if placing.succeeded else placing
+
+        endings = [partial(finish, f"batch_id={batch}") for batch in batches]
+        return dict(zip(batches, run_together(spark, endings)))
+
+
+def _send(stored: DataFrame, incoming: str, timeout: float | None) -> dict[str, _Write]:
+    """Deal the files out to be copied, and sum up how those of each shard fared."""
+    spark, sources = stored.sparkSession, pa.array(stored.inputFiles(), pa.string())
+    place = F.substring_index("source", "/", -2)
+    files = spark.createDataFrame(pa.table({"source": sources})).select(
+        F.url_decode(F.substring_index(place, "/", 1)).alias("shard"),
+        "source",
+        F.concat_ws("/", F.lit(incoming), place).alias("target"),
+    )
+    n_tasks = max(min(len(sources), task_count(spark)), 1)
+    copied = transfer.copy_files(files.repartition(n_tasks), timeout).groupBy("shard")
+    too_slow = F.when(F.sum("seconds") > F.lit(timeout), _timed_out(timeout))
+    outcomes = copied.agg(F.sum("seconds"), F.coalesce(too_slow, F.min("error"))).collect()
+    return {shard: _Write(-1.0 if error else seconds, error) for shard, seconds, error in outcomes}
+
+
+def _timed_out(seconds: float | None) -> str:
+    return f"The upload timed out after {seconds} seconds"
 
 
 def _attempt(write: Callable[[], None]) -> _Write:
@@ -164,4 +217,4 @@ def _time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
         alarm.cancel()
         context.removeJobTag(tag)
         if time.monotonic() >= deadline:
-            raise TimeoutError(f"The upload timed out after {seconds} seconds")
+            raise TimeoutError(_timed_out(seconds))

@@ -1,15 +1,17 @@
 """Choosing pages, and the harvest job with its audit."""
 
+import re
+from collections import defaultdict
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sectorsift.operators import language
 from sectorsift.operators.language import LanguageDetector
-from sectorsift.operators.pages import coverage
+from sectorsift.operators.pages import FetchLog, coverage
 from sectorsift.plans import publishing
+from sectorsift.plans.fetch_queue import read_queue, write_queue
 from sectorsift.plans.harvest import HarvestSettings, read_harvest, run_harvest
 from sectorsift.plans.publishing import (
     audit_table,
@@ -18,11 +20,12 @@ from sectorsift.plans.publishing import (
     shard_folder,
 )
 from sectorsift.queries import harvesting
+from sectorsift.sources import filesystem, transfer
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.shards import read_shards, stored_batches, write_shards
 from sectorsift.sources.tables import load
 from tests.brute_force import Page, world_of
-from tests.support import as_tuples, assert_rows, files_in, run_sql
+from tests.support import as_tuples, assert_rows, files_in, metric_total, run_sql
 
 
 def test_page_text(spark, data_dir):
@@ -76,6 +79,30 @@ def test_harvest_pages(spark, sample_dir):
     assert_rows(harvesting.harvest_pages(spark, sample_dir), world_of(sample_dir).harvest(10_000))
 
 
+def test_fetch_queue(spark, data_dir):
+    world, needs = world_of(data_dir), defaultdict(list)
+    for line in world.lines:
+        if (outcome := world.outcome(line["url"])[0]) != "bad_url":
+            scheme, host = re.match("(.*?)://([^/?#]*)", line["url"]).groups()
+            needs[origin := f"{scheme.lower()}://{host}/"].append(("home", line))
+        if outcome == "alternate_failed":
+            if world.outcome(href := Page(world.pages[origin]).dutch_link)[0] != "bad_url":
+                needs[href].append(("alternate", line))
+    expected = []
+    for url in needs.keys() - world.pages.keys():
+        kinds, lines = zip(*needs[url])
+        n_entities = len({line["entity_id"] for line in lines})
+        expected.append((url, max(kinds), len(lines), n_entities, lines[0]["line_no"]))
+    assert_rows(harvesting.fetch_queue(spark, data_dir), expected)
+
+
+def test_new_queue_replaces_the_old_one_without_disturbing_its_reader(spark, tmp_path):
+    write_queue(spark.range(3), str(tmp_path))
+    being_read = read_queue(spark, str(tmp_path))
+    write_queue(spark.range(0), str(tmp_path))
+    assert (being_read.count(), read_queue(spark, str(tmp_path)).count()) == (3, 0)
+
+
 @pytest.fixture(scope="module")
 def harvest(spark, awkward_dir):
     """Runs the harvest on the awkward fetches."""
@@ -114,7 +141,7 @@ def test_crashed_harvest_resumes_from_its_audit(spark, awkward_dir, small_batche
     settings = replace(small_batches, batches_per_commit=2)
     shards = shard_folder(settings.output)
     fetches, rows_read = load(spark, awkward_dir, "fetches"), spark.sparkContext.accumulator(0)
-    detector = Resources(spark, awkward_dir).language_detector
+    detector, reads_before_commit = Resources(spark, awkward_dir).language_detector, []
 
     def counted(batches):
         for batch in batches:
@@ -122,6 +149,7 @@ def test_crashed_harvest_resumes_from_its_audit(spark, awkward_dir, small_batche
             yield batch
 
     def write_and_crash(rows, folder):
+        reads_before_commit.append(rows_read.value)
         write_shards(rows, folder)
         if 2 in stored_batches(spark, shards):
             raise RuntimeError("power cut")
@@ -129,7 +157,8 @@ def test_crashed_harvest_resumes_from_its_audit(spark, awkward_dir, small_batche
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
         patch.setattr(publishing, "write_shards", write_and_crash)
         run_harvest(settings, fetches.mapInArrow(counted, fetches.schema), detector)
-    assert rows_read.value == fetches.count()
+    # Once for the narrow columns, then for home pages, alternates and chosen pages; never again.
+    assert {*reads_before_commit, rows_read.value} == {4 * fetches.count()}
     completed = files_in(f"{shards}/batch_id=0") | files_in(f"{shards}/batch_id=1")
 
     run_harvest(replace(settings, resume=True), fetches, detector)
@@ -139,6 +168,43 @@ def test_crashed_harvest_resumes_from_its_audit(spark, awkward_dir, small_batche
         assert_rows(read_harvest(spark, folder), expected)
 
 
+@pytest.fixture
+def cluttered_log(spark, awkward_dir):
+    """The awkward fetches, among 20 MB of made-up pages that no line asks for."""
+    unrelated = spark.range(4000).selectExpr(
+        "if(id % 2 = 0, -1, 1) * (100000 + id) AS fetch_id",
+        "'https://elsewhere.example/' || id AS url",
+        "timestamp'2020-01-01' AS fetched_at",
+        "200 AS status",
+        "repeat('x', 5000) AS html",
+    )
+    return load(spark, awkward_dir, "fetches").unionByName(unrelated)
+
+
+def test_unrelated_pages_are_neither_stored_nor_shuffled(
+    spark, awkward_dir, cluttered_log, small_batches, monkeypatch
+):
+    frame, with_pages, shuffled = type(cluttered_log), FetchLog.with_pages, []
+    checkpoint = frame.checkpoint
+
+    def narrow_checkpoint(rows):
+        plan = rows._jdf.queryExecution().explainString(formatted)
+        assert "html" not in rows.columns and not re.search(r"\) Exchange\nInput .*html#", plan)
+        return checkpoint(rows)
+
+    def measured_pages(log, lines):
+        shuffled.append(metric_total(with_pages(log, lines), "Exchange", "dataSize"))
+        return with_pages(log, lines)
+
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    monkeypatch.setattr(frame, "checkpoint", narrow_checkpoint)
+    monkeypatch.setattr(FetchLog, "with_pages", measured_pages)
+    run_harvest(small_batches, cluttered_log, Resources(spark, awkward_dir).language_detector)
+    harvested = read_harvest(spark, small_batches.output).drop("written_by")
+    assert_rows(harvested, world_of(awkward_dir).harvest(16))
+    assert 0 < sum(shuffled) < 100_000
+
+
 def test_harvest_stops_early_without_list_or_writable_folder(harvest, small_batches, tmp_path):
     with pytest.raises(FileNotFoundError, match="list does not exist"):
         harvest(replace(small_batches, url_list=f"{tmp_path}/missing"))
@@ -195,9 +261,60 @@ def test_five_bad_batches_among_many_fail_no_others(spark, tmp_path):
     assert_rows(completed_batches(spark, str(tmp_path)), zip(healthy))
 
 
-def test_timed_out_upload_is_not_a_success(spark, awkward_dir, tmp_path: Path):
+def _many_batches(spark, n_batches: int):
+    return spark.range(n_batches, numPartitions=1).selectExpr("id AS batch_id", "hex(id) AS html")
+
+
+def test_five_bad_uploads_among_many_fail_alone_in_one_job(spark, tmp_path, monkeypatch):
+    bad, copy_files, calls = [3, 17, 29, 31, 38], transfer.copy_files, []
+    folder, bucket = f"{tmp_path}/a b", f"{tmp_path}/100% é"
+
+    def lose_some_sources(files, time_limit):
+        calls.append(files)
+        lost = F.regexp_replace("source", f"batch_id=({'|'.join(map(str, bad))})/", "gone/")
+        return copy_files(files.withColumn("source", lost), time_limit)
+
+    monkeypatch.setattr(transfer, "copy_files", lose_some_sources)
+    assert "Batch 3 failed" in publish_batches(_many_batches(spark, 40), folder, bucket)
+    audit = audit_table(spark, folder).read().collect()
+    failed = [row for row in audit if not row.uploaded]
+    assert sorted(row.batch_id for row in failed) == bad and len(calls) == 1
+    assert all(row.stored and "gone" in row.error and row.upload_seconds == -1 for row in failed)
+    assert len({row.upload_seconds for row in audit if row.upload_seconds > 0}) == 35
+    arrived = read_shards(spark, shard_folder(bucket)).select("batch_id", "html")
+    assert_rows(arrived, [(batch, f"{batch:X}") for batch in range(40) if batch not in bad])
+
+
+def test_jobs_and_listings_do_not_grow_with_the_batches_of_a_group(spark, tmp_path, monkeypatch):
+    context, names_in, listings = spark.sparkContext, filesystem.names_in, []
+    monkeypatch.setattr(filesystem, "names_in", lambda *at: listings.append(at) or names_in(*at))
+
+    def effort(n_batches: int) -> tuple[int, int]:
+        listings.clear()
+        folder = f"{tmp_path}/{n_batches}"
+        context.setLocalProperty("spark.jobGroup.id", folder)
+        try:
+            publish_batches(_many_batches(spark, n_batches), folder, f"{folder}-bucket")
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(folder)), len(listings)
+
+    (few_jobs, few_listings), (jobs, n_listings) = effort(3), effort(30)
+    assert jobs <= few_jobs + 1 and n_listings == few_listings
+
+
+def test_bucket_that_tasks_cannot_open_is_written_by_spark(spark, tmp_path, monkeypatch):
+    assert not transfer.can_reach(spark, [str(tmp_path), f"{tmp_path}/missing"])
+    monkeypatch.setattr(transfer, "can_reach", lambda *_: False)
+    assert publish_batches(_many_batches(spark, 3), f"{tmp_path}/a", f"{tmp_path}/b") is None
+    assert stored_batches(spark, shard_folder(f"{tmp_path}/b")) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("tasks_copy", [True, False])
+def test_timed_out_upload_is_not_a_success(spark, awkward_dir, tmp_path, monkeypatch, tasks_copy):
+    monkeypatch.setattr(transfer, "can_reach", lambda *_: tasks_copy)
     pages = load(spark, awkward_dir, "harvest").where("batch_id = 0")
-    publish_batches(pages, f"{tmp_path}/a", f"{tmp_path}/b", upload_timeout=0.001)
+    publish_batches(pages, f"{tmp_path}/a", f"{tmp_path}/b", upload_timeout=1e-6)
     audit = audit_table(spark, f"{tmp_path}/a").read().first()
     assert (audit.stored, audit.uploaded, audit.upload_seconds) == (True, False, -1)
     assert "timed out" in audit.error
