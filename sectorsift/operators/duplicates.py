@@ -21,6 +21,8 @@ from sectorsift.workspace import materialise
 
 LARGE_GROUP = 10
 
+_MOST_PUSHED_IDS = 1000
+
 
 class Policy(StrEnum):
     """The ways to handle companies that share a page."""
@@ -144,6 +146,17 @@ def drop_entities(rows: DataFrame, entities: DataFrame) -> DataFrame:
     return lookup_join(rows, entities, ["entity_id"], "left_anti")
 
 
+def rows_of_entities(stored: DataFrame, entities: DataFrame) -> DataFrame:
+    """Return the rows that ``drop_entities`` would drop.
+
+    A short list is handed to the Parquet reader, which skips the row groups that cannot hold any.
+    """
+    first = entities.select("entity_id").dropna().take(_MOST_PUSHED_IDS + 1)
+    if len(first) > _MOST_PUSHED_IDS:
+        return lookup_join(stored, entities, ["entity_id"], "left_semi")
+    return stored.where(F.col("entity_id").isin([row.entity_id for row in first]))
+
+
 def flag_survivors(rows: DataFrame, entities: DataFrame, name: str = "kept") -> DataFrame:
     """Add a column that tells whether ``drop_entities`` would keep the row."""
     flagged = lookup_join(rows, entities.withColumn(name, F.lit(False)), ["entity_id"])

@@ -1,7 +1,8 @@
 """Cleaning: from harvested HTML or raw text to a corpus that models can learn from."""
 
+import logging
 import warnings
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,16 @@ from sectorsift.functions.ngrams import LONGEST_GRAM, SHORTEST_GRAM, gram_text
 from sectorsift.operators import duplicates
 from sectorsift.operators.duplicates import Policy
 from sectorsift.operators.labels import attach_codes, labelled
+from sectorsift.operators.lookups import STORED_SALT
 from sectorsift.operators.words import MIN_WORDS, keep_long_texts
-from sectorsift.sources import shards
+from sectorsift.sources import filesystem, shards, versions
+from sectorsift.sources.ledger import as_stored
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.tables import empty
 from sectorsift.workspace import materialise
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CleaningSteps:
@@ -195,7 +200,9 @@ def run_cleaning(
 ) -> DataFrame:
     """Clean a stored corpus, write it by batch and return the companies removed as duplicates.
 
-    Nothing is written if either folder mixes shards with loose files.
+    In place, the result becomes the corpus's next version: readers get all old shards or all new
+    ones. A run that crashed can be started again as it was, and keeps its first backup. Repeating a
+    finished run changes nothing. Nothing is written if a folder mixes shards with loose files.
 
     Args:
         source: The folder of shards to clean. A harvest's ``line_no`` becomes ``row_no``.
@@ -203,11 +210,15 @@ def run_cleaning(
         backup: Where to copy ``source`` before anything is changed.
         schema: The columns of ``source``; by default all that its files have.
     """
-    spark = resources.spark
-    rows = shards.read_shards(spark, source, schema)
-    batches = shards.stored_batches(spark, source)
-    output = output or source
-    if output == source and not batches:
+    spark, output = resources.spark, output or source
+    version, note = versions.current(spark, source), as_stored({"cleaned_with": asdict(steps)})
+    in_place = filesystem.qualified(spark, output) == filesystem.qualified(spark, source)
+    if in_place and version.note == note:
+        _log.warning("%s has been cleaned with these settings already, and stays as it is", source)
+        return empty(spark, "entity_id long")
+
+    rows, batches = shards.read_shards(spark, source, schema), shards.stored_batches(spark, source)
+    if in_place and not batches and rows.inputFiles():
         raise ValueError(f"{source} holds loose files, so cleaning it needs an output folder")
     shards.require_no_loose_files(spark, output)
     for doubt in steps.doubts():
@@ -217,9 +228,13 @@ def run_cleaning(
     if "row_no" not in rows.columns:
         rows = rows.withColumnRenamed("line_no", "row_no")
     cleaned, removed = _clean(rows, steps, resources)
-    if steps.attach_codes or steps.deduplicate or steps.lemmatize:
-        cleaned = shards.by_batch(cleaned)
-    shards.write_shards(cleaned, output, replacing=batches)
+    if steps.attach_codes or steps.deduplicate or steps.lemmatize or STORED_SALT in rows.columns:
+        cleaned = shards.by_batch(cleaned.drop(STORED_SALT))
+    if in_place:
+        with versions.replacing(spark, version, **note) as path:
+            shards.write_shards(cleaned, path)
+    else:
+        shards.write_shards(cleaned, output, replacing=batches)
     return removed
 
 

@@ -1,5 +1,9 @@
-"""Stored corpora and harvests: one shard, a subfolder ``batch_id=<n>``, for each batch."""
+"""Stored corpora and harvests: one shard, a subfolder ``batch_id=<n>``, for each batch.
 
+All functions here work on the current one of a folder's ``versions``.
+"""
+
+import hashlib
 import itertools
 import logging
 import re
@@ -8,11 +12,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from sectorsift.operators.duplicates import drop_entities
-from sectorsift.operators.lookups import lookup_join
-from sectorsift.sources import filesystem
+from sectorsift.operators.duplicates import drop_entities, rows_of_entities
+from sectorsift.sources import buckets, filesystem, versions
 from sectorsift.sources.partitioned import PartitionedTable
-from sectorsift.sources.tables import empty
+from sectorsift.sources.tables import FINDABLE_COMPANIES, empty
 from sectorsift.workspace import materialise
 
 _log = logging.getLogger(__name__)
@@ -24,9 +27,13 @@ _SHARDS_PER_REWRITE = 1024
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
+def _live(spark: SparkSession, folder: str) -> str:
+    return versions.current(spark, folder).path
+
+
 def stored_batches(spark: SparkSession, folder: str) -> list[int]:
     """Return the numbers of the shards in ``folder``, from their names alone."""
-    names = filesystem.names_in(spark, folder)
+    names = filesystem.names_in(spark, _live(spark, folder))
     return sorted(int(n.removeprefix(_SHARD_PREFIX)) for n in names if n.startswith(_SHARD_PREFIX))
 
 
@@ -38,7 +45,7 @@ def loose_files(spark: SparkSession, folder: str) -> list[str]:
 
 def shard_table(spark: SparkSession, folder: str, schema: str) -> PartitionedTable:
     """Return the shards in ``folder`` as a table whose partitions are batches."""
-    return PartitionedTable(spark, folder, schema, ["batch_id"])
+    return PartitionedTable(spark, _live(spark, folder), schema, ["batch_id"], FINDABLE_COMPANIES)
 
 
 def _reader(spark: SparkSession, schema: str | None) -> DataFrameReader:
@@ -66,7 +73,7 @@ def read_loose_files(spark: SparkSession, folder: str, schema: str | None = None
 
 
 def read_shards(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """Read a corpus, which is a folder of shards, a folder of loose files or a single file.
+    """Read a corpus, which is a folder of shards, of buckets or of loose files, or a single file.
 
     Raises:
         ValueError: If the folder has both shards and loose files, as either might be the corpus.
@@ -74,6 +81,9 @@ def read_shards(spark: SparkSession, folder: str, schema: str | None = None) ->
     filesystem.require(spark, folder, "shard folder")
     if filesystem.is_file(spark, folder):
         return _reader(spark, schema).parquet(folder)
+    if schema is None and buckets.is_by_company(spark, folder):
+        return buckets.read_by_company(spark, folder)
+    folder = _live(spark, folder)
     if not stored_batches(spark, folder):
         return read_loose_files(spark, folder, schema)
     require_no_loose_files(spark, folder)
@@ -83,7 +93,7 @@ def read_shards(spark: SparkSession, folder: str, schema: str | None = None) ->
 
 def require_no_loose_files(spark: SparkSession, folder: str) -> None:
     """Fail if ``folder`` has Parquet files that belong to no shard."""
-    if strays := loose_files(spark, folder):
+    if strays := loose_files(spark, _live(spark, folder)):
         raise ValueError(f"{folder} is meant for shards, but holds the loose file {strays[0]}")
 
 
@@ -103,9 +113,21 @@ def write_shards(rows: DataFrame, folder: str, replacing: Iterable[int] = ()) ->
 
 
 def back_up(stored: DataFrame, backup: str) -> None:
-    """Copy a stored corpus to ``backup``. An earlier backup there is never overwritten."""
-    filesystem.require_new(stored.sparkSession, backup, "backup")
-    stored.write.partitionBy("batch_id").parquet(backup)
+    """Copy a stored corpus to ``backup``, where it appears whole or not at all.
+
+    A backup of these very files that is there already is kept, so a job can simply be run again.
+
+    Raises:
+        FileExistsError: If ``backup`` holds anything else, which is never overwritten.
+    """
+    spark, files = stored.sparkSession, "\n".join(sorted(stored.inputFiles()))
+    note = {"copy_of": hashlib.sha256(files.encode()).hexdigest()}
+    if (earlier := versions.current(spark, backup)).note == note:
+        return
+    if not versions.is_unused(spark, backup):
+        raise FileExistsError(f"The backup exists already: {backup}")
+    with versions.replacing(spark, earlier, **note) as path:
+        stored.write.partitionBy("batch_id").parquet(path)
 
 
 def rewrite_shards(
@@ -116,6 +138,7 @@ def rewrite_shards(
 ) -> None:
     """Apply ``change`` to the given shards in place. Other shards are neither read nor written."""
     require_no_loose_files(spark, folder)
+    folder = _live(spark, folder)
     for some in itertools.batched(batches, _SHARDS_PER_REWRITE):
         paths = (f"{folder}/{_SHARD_PREFIX}{batch}" for batch in some)
         rows = _reader(spark, None).option("basePath", folder).parquet(*paths)
@@ -125,12 +148,12 @@ def rewrite_shards(
 def delete_entities(spark: SparkSession, folder: str, entities: DataFrame) -> int:
     """Delete companies from a stored corpus, and return how many rows they had.
 
-    The company numbers are scanned first, so that only the shards that hold any are rewritten.
+    Only the shards that hold any are rewritten. For a short list, the Bloom filters in the files
+    tell which those are. Backups and superseded versions of the corpus keep their rows.
     """
     entities = materialise(entities.select("entity_id").distinct())
     stored = read_shards(spark, folder, "row_no long, entity_id long, batch_id long")
-    found = lookup_join(stored, entities, ["entity_id"], "left_semi")
-    per_shard = materialise(found.groupBy("batch_id").count())
+    per_shard = materialise(rows_of_entities(stored, entities).groupBy("batch_id").count())
     batches = (row.batch_id for row in per_shard.toLocalIterator())
     rewrite_shards(spark, folder, batches, lambda rows: drop_entities(rows, entities))
     n_deleted, n_shards = per_shard.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()

@@ -28,6 +28,15 @@ SCHEMAS = {
 # decoding thousands of them at once, and the numbers repeat too little for a dictionary.
 LONG_ARRAYS = {"parquet.block.row.count.limit": "256", "parquet.enable.dictionary": "false"}
 
+# Parquet options that give each row group a Bloom filter of its companies, sized to their number.
+# It is strict enough to rule out most row groups even for a thousand companies at once.
+FINDABLE_COMPANIES = {
+    "parquet.bloom.filter.enabled#entity_id": "true",
+    "parquet.bloom.filter.fpp#entity_id": "0.00001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#entity_id": "11",
+}
+
 # Below this many bytes per core, files and row groups may be too few to occupy every core.
 _WELL_SPLIT_BYTES = 16 * 2**20
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from sectorsift.operators.duplicates import Policy, deduplicate
 from sectorsift.plans.cleaning import PLAIN_WORDS, CleaningSteps, run_cleaning
 from sectorsift.plans.variants import VariantStore
 from sectorsift.queries import cleaning, cleaning_sql, duplicates_sql, labels_sql
+from sectorsift.sources import filesystem, versions
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.shards import delete_entities, read_shards, rewrite_shards, write_shards
 from sectorsift.sources.tables import SCHEMAS, load, table_path
@@ -94,10 +96,51 @@ def test_cleaning_in_place_keeps_a_backup_and_empties_spent_shards(spark, stored
     run_cleaning(stored, steps, Resources(spark), backup=f"{tmp_path}/backup")
     assert_rows(read_shards(spark, stored), [(1, 7, "vers brood", "47110", "x", 0)])
     with pytest.raises(FileExistsError):
-        run_cleaning(stored, steps, Resources(spark), backup=f"{tmp_path}/backup")
+        run_cleaning(stored, PLAIN_WORDS, Resources(spark), backup=f"{tmp_path}/backup")
     assert_rows(read_shards(spark, f"{tmp_path}/backup"), before)
 
 
+@pytest.mark.parametrize("crash_in", ["backup", "live"])
+def test_crashed_cleaning_is_simply_repeated(spark, stored, tmp_path, monkeypatch, crash_in):
+    reader, move = read_shards(spark, stored), filesystem.move
+    before, backup = as_tuples(reader), f"{tmp_path}/backup"
+    steps = CleaningSteps(drop_unlabelled=True, ngram_range=(13, 14))
+
+    def crash_before_switching(session, source, destination):
+        if destination.startswith(f"{tmp_path}/{crash_in}/"):
+            raise RuntimeError("power cut")
+        move(session, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(filesystem, "move", crash_before_switching)
+        run_cleaning(stored, steps, Resources(spark), backup=backup)
+    assert_rows(read_shards(spark, stored), before)
+    first_backup = files_in(backup)
+
+    run_cleaning(stored, steps, Resources(spark), backup=backup)
+    finished = files_in(tmp_path)
+    run_cleaning(stored, steps, Resources(spark), output=f"{stored}/", backup=backup)
+    assert files_in(tmp_path) == finished
+    assert crash_in == "backup" or files_in(backup) == first_backup
+    grams = "ers_var_brood vers_var_broo vers_var_brood"
+    assert_rows(read_shards(spark, stored).select("text"), [(grams,), ("",)])
+    assert_rows(read_shards(spark, backup), before)
+    assert_rows(reader, before)
+
+
+def test_maintenance_follows_the_current_version(spark, stored):
+    outdated = versions.current(spark, stored)
+    run_cleaning(stored, replace(PLAIN_WORDS, min_words=1), Resources(spark))
+    with pytest.raises(FileExistsError, match="another run"), versions.replacing(spark, outdated):
+        pass
+    assert delete_entities(spark, stored, spark.sql("SELECT 7L AS entity_id")) == 1
+    for path in map(Path, versions.superseded(spark, stored)):
+        for file in path.rglob("*.parquet"):
+            file.write_bytes(b"")
+    assert_rows(read_shards(spark, stored).select("text", "batch_id"), [("kort", 1)])
+    assert f"{stored}/batch_id=0" in versions.superseded(spark, stored)
+
+
 def test_stray_file_among_the_shards_stops_every_rewrite(spark, stored, tmp_path):
     write_rows(tmp_path / "live", "corpus", [(3, 9, 0, "Los", None)])
     untouched, backup = files_in(tmp_path), f"{tmp_path}/backup"

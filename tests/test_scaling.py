@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.operators import duplicates
+from sectorsift.operators.bloom import sieve
+from sectorsift.operators.labels import attach_codes
 from sectorsift.operators.lookups import BROADCAST_SETTING, hot_key_join, lookup_join, salted_join
 from sectorsift.operators.ranking import number_rows
 from sectorsift.operators.sampling import cap_groups, split_rows
@@ -14,10 +17,12 @@ from sectorsift.operators.tfidf import TfidfVectoriser, fit_vocabulary, term_wei
 from sectorsift.plans.cleaning import PLAIN_WORDS, clean
 from sectorsift.queries import evaluation, features, harvesting, labels
 from sectorsift.session import settings
+from sectorsift.sources.buckets import write_by_company
 from sectorsift.sources.resources import Resources
+from sectorsift.sources.shards import read_shards, write_shards
 from sectorsift.sources.tables import load
 from sectorsift.workspace import materialise, new_folder, temporary_folder
-from tests.support import executed_plan
+from tests.support import executed_plan, metric_total
 
 N_ROWS = 60_000
 
@@ -58,6 +63,37 @@ def test_consecutive_salted_joins_shuffle_the_rows_once(skewed, capsys):
     assert len(re.findall(r"\) Exchange\nInput .*page#", plan)) == 1
 
 
+def test_corpus_stored_by_company_is_joined_where_it_lies(spark, skewed, tmp_path, capsys):
+    corpus = skewed.selectExpr("row_no", "key AS entity_id", "hex(key) AS text")
+    folder, removed = f"{tmp_path}/it's here", spark.sql("SELECT -1L AS entity_id")
+    register = spark.range(100).selectExpr("id AS entity_id", "'47110' code", "now() recorded_at")
+    write_by_company(corpus, folder)
+    labelled = attach_codes(duplicates.drop_entities(read_shards(spark, folder), removed), register)
+    labelled.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and not re.search(r"\) Exchange\nInput .*text#", plan)
+    assert _largest_task_share(labelled) < 0.2 and not spark.catalog.listTables()
+
+
+@pytest.mark.parametrize(("limit", "most_rows"), [(2**20, 2200), (2**12, 4000), (0, N_ROWS)])
+def test_sieve_keeps_all_wanted_rows_however_little_room_it_has(spark, limit, most_rows):
+    rows, wanted = spark.range(2 * N_ROWS), spark.range(0, N_ROWS, 30)
+    with settings(spark, {BROADCAST_SETTING: str(limit)}):
+        kept = {row.id for row in sieve(rows, wanted, "id").collect()}
+        assert sieve(rows, wanted.limit(0), "id").isEmpty()
+    assert kept >= set(range(0, N_ROWS, 30)) and len(kept) <= most_rows
+
+
+@pytest.mark.parametrize("n_companies", [2, 30])
+def test_few_companies_are_found_without_reading_most_shards(spark, tmp_path, n_companies):
+    columns = "id AS row_no", "xxhash64(id) AS entity_id", "id div 2000 AS batch_id"
+    corpus, folder = spark.range(40_000, numPartitions=4).selectExpr(*columns), str(tmp_path)
+    write_shards(corpus, folder)
+    found = duplicates.rows_of_entities(read_shards(spark, folder), corpus.limit(n_companies))
+    assert metric_total(found, "Scan", "numOutputRows") == 2000 and found.count() == n_companies
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 2**20
+
+
 def test_hot_group_is_numbered_exactly_by_many_tasks(skewed):
     numbered = number_rows(skewed, "row_no", ["key"])
     assert _largest_task_share(numbered) < 0.2
