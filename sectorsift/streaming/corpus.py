@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from sectorsift.functions.markup import tag_text
 from sectorsift.functions.text import fingerprint, normalise
 from sectorsift.models.cascade import Cascade
-from sectorsift.operators.duplicates import Policy, drop_entities, removed_entities
-from sectorsift.operators.lookups import lookup_join
+from sectorsift.operators.bloom import sieve
+from sectorsift.operators.duplicates import drop_entities, rows_of_entities
+from sectorsift.operators.lookups import salted_join
 from sectorsift.plans.cleaning import CleaningSteps, clean
-from sectorsift.sources import filesystem
+from sectorsift.sources.ledger import Ledger
 from sectorsift.sources.resources import Resources
-from sectorsift.sources.tables import SCHEMAS
+from sectorsift.sources.tables import SCHEMAS, store
 from sectorsift.streaming.inbox import drain, watch
 from sectorsift.streaming.tables import AppendTable
-from sectorsift.workspace import materialise
+from sectorsift.workspace import temporary_folder
 
 
 class CleaningStream:
@@ -43,57 +44,75 @@ class DeduplicationStream:
     """Keeps a growing corpus free of companies that share a page with any row received so far.
 
     The folder's ``corpus`` is a plain Parquet table, from which withdrawn companies are deleted.
-    What still counts of their texts is a fingerprint, in a narrow table of all that was ``seen``.
+    The stream's state has two numbers per fingerprint: how many rows have had that text, and the
+    exclusive or of their companies. A delivery looks up only its own texts there. Taking its rows
+    out of both numbers shows whether a text had a single row before, and whose that was.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._corpus = AppendTable(spark, f"{folder}/corpus", SCHEMAS["corpus"])
-        prints = "row_no long, entity_id long, text_hash string"
-        self._seen = AppendTable(spark, f"{folder}/seen", prints)
         self._withdrawn = AppendTable(spark, f"{folder}/withdrawn", "entity_id long")
 
     def catch_up(self, inbox: str) -> None:
         """Process the shards that have arrived."""
         rows = watch(self._spark, inbox, SCHEMAS["corpus"])
-        drain(rows, f"{self._folder}/progress", self._receive)
-
-    def _receive(self, rows: DataFrame, delivery: int) -> None:
-        self._seen.append(rows.withColumn("text_hash", fingerprint(F.col("text"))), delivery)
-        new_hashes = self._seen.read_between(delivery, delivery).select("text_hash").distinct()
-        # Only groups that gained a row can have changed.
-        seen = self._seen.read()
-        touched = materialise(lookup_join(seen, new_hashes, ["text_hash"], "left_semi"))
-        known = self._withdrawn.read_between(0, delivery - 1)
-        new = removed_entities(touched, Policy.DROP_ALL).join(known, "entity_id", "left_anti")
-        self._withdrawn.append(new, delivery)
-
-        leaving = self._withdrawn.read_between(delivery, delivery)
-        holders = lookup_join(seen, leaving, ["entity_id"], "left_semi").select("delivery")
-        affected = {row.delivery for row in holders.distinct().collect()} - {delivery}
-        if affected:
-            self._delete(leaving, affected, delivery)
-        self._corpus.append(drop_entities(rows, self._withdrawn.read_between(0)), delivery)
-
-    def _delete(self, entities: DataFrame, earlier: set[int], delivery: int) -> None:
-        """Rewrite the ``earlier`` deliveries without ``entities``.
+        hashed = rows.withColumn("text_hash", F.unhex(fingerprint(F.col("text"))))
+        with_totals = hashed.unionByName(_tally(hashed), allowMissingColumns=True)
+        drain(with_totals, f"{self._folder}/progress", self._receive, "update")
+
+    def _receive(self, with_totals: DataFrame, delivery: int) -> None:
+        with temporary_folder(self._spark, "delivery") as folder:
+            received = store(with_totals, f"{folder}/received")
+            rows = received.where(F.col("n_rows").isNull()).drop("n_rows", "companies")
+            sharers = store(_sharers(rows, received.where("n_rows > 1")), f"{folder}/sharers")
+            known = self._withdrawn.read_between(0, delivery - 1)
+            new = sharers.join(sieve(known, sharers, "entity_id"), "entity_id", "left_anti")
+            self._withdrawn.append(new, delivery)
+
+            leaving = self._withdrawn.read_between(delivery, delivery)
+            self._delete(leaving, delivery)
+            unwelcome = sieve(known, rows, "entity_id").union(leaving)
+            self._corpus.append(drop_entities(rows, unwelcome), delivery)
+
+    def _delete(self, entities: DataFrame, delivery: int) -> None:
+        """Rewrite the earlier deliveries that hold any of ``entities`` without them.
 
         Replacing files is not atomic, so their new content is stored first. A delivery that is
         repeated after a crash takes it from there, not from what may be half replaced.
         """
-        journal = f"{self._folder}/journal"
-        marker, stored = f"{journal}/_for_{delivery}", self._corpus.read()
-        if not filesystem.exists(self._spark, marker):
-            staying = drop_entities(stored.where(F.col("delivery").isin(earlier)), entities)
+        journal, number = f"{self._folder}/journal", F.col("delivery")
+        plan, stored = Ledger(self._spark, f"{journal}/_for_{delivery}"), self._corpus.read()
+        if not len(plan):
+            holders = rows_of_entities(stored.where(number < delivery), entities).select(number)
+            if not (affected := [row.delivery for row in holders.distinct().collect()]):
+                return
+            staying = drop_entities(stored.where(number.isin(affected)), entities)
             staying.write.mode("overwrite").parquet(journal)
-            filesystem.write_text(self._spark, marker, "")
-        self._corpus.revise(self._spark.read.schema(stored.schema).parquet(journal), earlier)
+            plan.add(1, {"deliveries": affected})
+        staying = self._spark.read.schema(stored.schema).parquet(journal)
+        self._corpus.revise(staying, plan.read(1)["deliveries"])
 
     def read(self) -> DataFrame:
         """Return the stored corpus."""
         return self._corpus.read_between(0)
 
 
+def _tally(rows: DataFrame) -> DataFrame:
+    texts = rows.where(F.col("text_hash").isNotNull()).groupBy("text_hash")
+    return texts.agg(F.count("*").alias("n_rows"), F.bit_xor("entity_id").alias("companies"))
+
+
+def _sharers(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """Return the companies of new rows with a ``shared`` text, and its sole owner until now."""
+    totals = shared.select("text_hash", "n_rows", "companies")
+    prints = rows.select("row_no", "entity_id", "text_hash")
+    newcomers = salted_join(prints, totals.select("text_hash"), ["text_hash"], "left_semi")
+    both = totals.join(_tally(prints).toDF("text_hash", "n_new", "new_companies"), "text_hash")
+    owners = both.where("n_rows - n_new = 1").selectExpr("companies ^ new_companies")
+    return newcomers.select("entity_id").union(owners).distinct()
+
+
 class ClassificationStream:
     """Predicts a code for every harvested page that arrives and appends it to ``table``."""
 

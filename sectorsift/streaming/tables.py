@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from sectorsift.sources import filesystem
 from sectorsift.sources.partitioned import PartitionedTable
+from sectorsift.sources.tables import FINDABLE_COMPANIES
 
 
 class AppendTable:
     """A table with one partition per delivery, so that repeating a delivery doubles nothing."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._table = PartitionedTable(spark, folder, f"{schema}, delivery long", ["delivery"])
+        columns = f"{schema}, delivery long"
+        self._table = PartitionedTable(spark, folder, columns, ["delivery"], FINDABLE_COMPANIES)
 
     def append(self, rows: DataFrame, delivery: int) -> None:
         """Store the rows of one delivery."""

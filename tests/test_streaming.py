@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from sectorsift.operators import duplicates
 from sectorsift.queries import duplicates_sql, streams, streams_sql
 from sectorsift.session import settings
 from sectorsift.sources.tables import SCHEMAS, load
@@ -99,6 +100,24 @@ def test_company_is_withdrawn_when_a_copy_of_its_page_arrives(spark, tmp_path, m
         assert sorted(row.entity_id for row in stored.collect()) == remaining
 
 
+def test_delivery_is_shown_no_fingerprints_but_its_own(spark, tmp_path, monkeypatch):
+    job, sizes = DeduplicationStream(spark, f"{tmp_path}/job"), []
+    receive = DeduplicationStream._receive
+
+    def measured(stream, received, delivery):
+        sizes.append(received.count())
+        receive(stream, received, delivery)
+
+    monkeypatch.setattr(DeduplicationStream, "_receive", measured)
+    monkeypatch.setattr(duplicates, "_MOST_PUSHED_IDS", 1)
+    for number, entities in enumerate([range(500), [507, 1007]]):
+        (folder := tmp_path / "inbox" / str(number)).mkdir(parents=True)
+        write_rows(folder, "corpus", [(n, n, 0, f"page {n % 500}", None) for n in entities])
+        job.catch_up(f"{tmp_path}/inbox")
+    assert sizes == [500 + 500, 2 + 1]
+    assert {row.entity_id for row in job.read().collect()} == set(range(500)) - {7}
+
+
 def test_backlog_is_taken_in_bounded_deliveries(spark, tmp_path):
     for number in range(3):
         (tmp_path / "inbox" / str(number)).mkdir(parents=True)
