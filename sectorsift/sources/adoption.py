@@ -29,8 +29,11 @@ def adopt_shards(spark: SparkSession, source: str, output: str, names: Mapping[s
 
     Raises:
         FileNotFoundError: If there is no such folder, or it has no Parquet files.
+        FileExistsError: If ``output`` has shards already, which would be mixed with the new ones.
         ValueError: If a file lacks the company number or the text. A code may be missing.
     """
+    if shards.stored_batches(spark, output):
+        raise FileExistsError(f"The output folder holds a corpus already: {output}")
     files, rows = shards.loose_files(spark, source), shards.read_loose_files(spark, source)
     placed = _placed(rows, F.col("_metadata.row_index")).withColumnsRenamed(dict(names))
     needed = ["entity_id", "html" if "html" in (*placed.columns, *names.values()) else "text"]

@@ -74,6 +74,8 @@ def test_adopted_shards_are_numbered_in_file_order(spark, tmp_path):
     expected = [(0, 0, 1, None, None), (1, 2, 3, "a", "1110"), (2, 2, 1, None, None)]
     assert_rows(rows.select("row_no", "batch_id", "entity_id", "text", "code"), expected)
     assert untouched.items() <= files_in(tmp_path).items()
+    with pytest.raises(FileExistsError, match="holds a corpus"):
+        adoption.adopt_shards(spark, str(tmp_path), f"{tmp_path}/corpus", NAMES)
 
 
 def test_adoption_names_a_missing_folder_or_column(spark, tmp_path):
