@@ -14,13 +14,15 @@ from sectorsift.models.flat import FlatClassifier, Network
 from sectorsift.models.store import ModelStore
 from sectorsift.operators import metrics
 from sectorsift.options import add_settings, read_settings
-from sectorsift.plans import classify, experiments, flat
+from sectorsift.plans import classify, experiments, flat, relabelling
 from sectorsift.plans.cleaning import HTML_TO_WORDS, CleaningSteps, run_cleaning
 from sectorsift.plans.end_to_end import run_sites_to_model
+from sectorsift.plans.fetch_queue import missing_addresses, write_queue
 from sectorsift.plans.harvest import HarvestSettings, run_harvest
+from sectorsift.plans.node_training import NodeTraining, train_nodes
 from sectorsift.plans.variants import VARIANTS, VariantStore
 from sectorsift.session import build_session
-from sectorsift.sources import adoption, csv_lists, shards
+from sectorsift.sources import adoption, buckets, csv_lists, shards, versions
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.tables import SCHEMAS, spread, store
 from sectorsift.streaming import corpus as corpus_streams
@@ -75,6 +77,13 @@ def harvest(spark: SparkSession, args: Namespace) -> None:
     run_harvest(settings, resources.table("fetches"), resources.language_detector)
 
 
+def fetch_queue(spark: SparkSession, args: Namespace) -> None:
+    """Replace the queue of addresses that the crawler must still request, and print its path."""
+    lines, resources = csv_lists.read_url_list(spark, args.url_list), Resources(spark, args.data)
+    missing = missing_addresses(lines, resources.table("fetches"), resources.language_detector)
+    print(write_queue(missing, args.output))
+
+
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean a stored corpus or harvest, in place unless an output folder is given."""
     steps, resources = read_settings(args, CleaningSteps), Resources(spark, args.data)
@@ -86,6 +95,23 @@ def remove(spark: SparkSession, args: Namespace) -> None:
     shards.delete_entities(spark, args.corpus, csv_lists.read_id_list(spark, args.id_list))
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the old versions of a corpus or queue, which can go once no job uses that folder."""
+    for path in versions.superseded(spark, args.source):
+        print(path)
+
+
+def store_by_company(spark: SparkSession, args: Namespace) -> None:
+    """Store a corpus in buckets by company, so that relabelling it moves no text."""
+    buckets.write_by_company(shards.read_shards(spark, args.corpus), args.output, args.buckets)
+
+
+def relabel(spark: SparkSession, args: Namespace) -> None:
+    """Give a corpus that is stored by company the current codes of the register."""
+    register = Resources(spark, args.data).table("company_codes")
+    relabelling.relabel(args.source, register, args.output)
+
+
 def variants(spark: SparkSession, args: Namespace) -> None:
     """Build cleaned variants of a corpus."""
     resources = Resources(spark, args.data)
@@ -115,6 +141,13 @@ def sweep(spark: SparkSession, args: Namespace) -> None:
     experiments.run_sweep(grid, load_variant, Resources(spark, args.data), results)
 
 
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Train and save the hierarchical classifier, going on from any nodes saved earlier."""
+    settings = read_settings(args, NodeTraining)
+    report = train_nodes(_corpus(spark, args), args.models, args.run_id, settings)
+    report.orderBy("converged", "level", "node").show()
+
+
 def propose(spark: SparkSession, args: Namespace) -> None:
     """Train and save the hierarchical classifier, and propose codes for rows that lack one."""
     models = ModelStore(spark, args.models)
@@ -219,13 +252,20 @@ def build_parser() -> ArgumentParser:
         "--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW")
     )
     command(harvest, "data", HarvestSettings)
+    command(fetch_queue, "data url_list output")
     command(clean, "corpus", CleaningSteps, takes="data output backup")
     command(remove, "corpus id_list")
+    command(superseded, "source")
+    command(store_by_company, "corpus output").add_argument(
+        "--buckets", type=int, help="how many; by default one per shuffle partition"
+    )
+    command(relabel, "data source output")
     command(variants, "data corpus variants").add_argument(
         "--variant-ids", type=int, nargs="+", default=list(VARIANTS), help="the variants to build"
     )
     command(experiment, "results", experiments.Experiment, takes="data corpus variants")
     command(sweep, "variants results", experiments.Grid, takes="data")
+    command(train, "corpus models run_id", NodeTraining)
     command(propose, "corpus models run_id output")
     command(classify_sites, "data url_list output", takes="models run_id")
     command(audit_register, "data source output", takes="models run_id")

@@ -54,3 +54,16 @@ def test_each_job_takes_the_output_of_the_one_before(spark, awkward_dir, tmp_pat
     listed = {line["entity_id"] for line in read_rows(awkward_dir, "company_urls")}
     assert sorted(row.entity_id for row in companies) == sorted(listed)
     assert any(row.predicted for row in companies)
+
+
+def test_stored_corpus_is_relabelled_and_trained_on(spark, awkward_dir, tmp_path, capsys):
+    def run(command: str) -> str:
+        main(command.split())
+        return capsys.readouterr().out
+
+    old, new = f"{tmp_path}/old", f"{tmp_path}/new"
+    run(f"store-by-company --corpus {awkward_dir}/corpus.parquet --output {old} --buckets 3")
+    run(f"relabel --data {awkward_dir} --source {old} --output {new}")
+    assert read_shards(spark, new).count() == len(read_rows(awkward_dir, "corpus"))
+    assert "objective" in run(f"train --corpus {new} --models {tmp_path}/models --run-id new")
+    assert run(f"superseded --source {new}") == ""
