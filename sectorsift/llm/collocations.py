@@ -6,9 +6,7 @@ weakest joint, so that a strong pair does not lift every phrase that contains it
 """
 
 import functools
-import itertools
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from sectorsift.functions.arrow import in_slices
 from sectorsift.llm.arrays import byte_slices
-from sectorsift.llm.batches import Columns, map_stream
+from sectorsift.llm.batches import Columns, map_slices
 from sectorsift.llm.language_id import UNDETERMINED
 from sectorsift.llm.phrase_counts import ID_TYPE, Counting, frequent_grams
 from sectorsift.llm.scratch import Store, keep, scratch
@@ -30,7 +29,7 @@ from sectorsift.session import task_count
 
 _PIECE_END = r"[.,;:!?\x0A-\x0D]"
 _WORD_CHARACTER = r"[^.,;:!?\x20\x09-\x0D]"
-_SLICES_PER_WORD_COUNT = 16
+_SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -107,12 +106,11 @@ def _word_keys(texts: pa.Array, langs: pa.Array) -> tuple[Words, pa.BinaryArray]
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
-    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        keys = (_word_keys(batch["text"], batch["lang"])[1] for batch in batches)
-        for some in itertools.batched(keys, _SLICES_PER_WORD_COUNT):
-            yield dict(zip(["key", "count"], pa.chunked_array(some).value_counts().flatten()))
+    def count_all(batch: pa.RecordBatch) -> Columns:
+        _, keys = _word_keys(batch["text"], batch["lang"])
+        return dict(zip(["key", "count"], keys.value_counts().flatten()))
 
-    counts = map_stream(texts, count_all, "key binary, count long")
+    counts = map_slices(texts, count_all, "key binary, count long")
     parts = F.split(F.col("key").cast("string"), " ", 2)
     summed = counts.groupBy("key").agg(F.sum("count").alias("count"))
     return summed.select(parts[1].alias("lang"), parts[0].alias("phrase"), "count")
@@ -133,6 +131,11 @@ def _as_ids(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Rewrite texts as ``ids``, with a 0 for each rare word and before each piece."""
 
     def encode(known: pa.Table, rows: pa.StructArray) -> pa.Array:
+        # The vocabulary is hashed for each slice, so a large one is worth larger slices.
+        slices = in_slices([rows], max(_SLICE_BYTES, known.nbytes // 4))
+        return pa.concat_arrays([encode_slice(known, some) for some in slices])
+
+    def encode_slice(known: pa.Table, rows: pa.StructArray) -> pa.Array:
         words, keys = _word_keys(*rows.flatten())
         ids = known["word_id"].take(pc.index_in(keys, known["key"])).fill_null(0).cast(pa.uint32())
         after_marks = words.starts.searchsorted(np.flatnonzero(words.bytes_in(_PIECE_END)))
