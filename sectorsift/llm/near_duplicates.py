@@ -1,6 +1,6 @@
 """Near-duplicate detection with bottom-k sketches.
 
-Each distinct shingle set retains its k smallest hashes. Inverted lists of the retained values give
+Each distinct text retains its k smallest shingle hashes. Inverted lists of the retained values give
 the overlap of any two sketches, the sketch of their union estimates their similarity, and the pairs
 that may be similar enough are verified on their full sets. Lists that are too long to pair up are
 left to ``crowds``, which is exact.
@@ -53,7 +53,8 @@ def find_near_duplicates(
 
     The component is named after the smallest id that a chain of similar texts leads to, and that
     document is the one kept. A null or blank text is similar to nothing. Rows that share an id are
-    one document. A row without an id is not compared; it has no component and is kept.
+    one document. A row without an id is not compared; it has no component and is kept. Very long
+    texts are compared whole, and no rows give no rows.
     """
     rows = identified(docs)
     with scratch(docs.sparkSession, "sketches") as store:
@@ -81,15 +82,21 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), search: Search = Search()
 ) -> DataFrame:
-    """Return the rows that ``find_near_duplicates`` keeps, and of repeated rows just one."""
+    """Return the rows that ``find_near_duplicates`` keeps, one of each id and text.
+
+    Rows without an id all stay.
+    """
     verdicts = find_near_duplicates(docs, similarity, search)
     kept = docs.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
-    repeated_ids = verdicts.where("kept").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated_ids.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    repeated_ids = verdicts.where("kept").groupBy("doc_id").count().where("count > 1").dropna()
+    if repeated_ids.isEmpty():
+        return kept
+    repeated = kept.join(repeated_ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated_ids, "doc_id", "left_anti").union(repeated)
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """Number the distinct sets, each represented by its first document."""
+    """Number the sets of the distinct texts, each represented by its first document."""
     first = F.min(F.struct(*IDENTITY, "n_shingles", "sketch")).alias("first")
     sets = sketches.groupBy("digest").agg(first)
     return sets.select(F.monotonically_increasing_id().alias("set_no"), "digest", "first.*")

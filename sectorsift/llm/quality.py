@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorsift.llm.arrays import as_lists, covered, offsets_of, owners_of, scramble, totals
+from sectorsift.llm.arrays import as_lists, covered, offsets_of, owners_of, totals
 from sectorsift.llm.batches import Columns, with_computed
 from sectorsift.llm.words import Words
 
@@ -76,7 +76,8 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     itself. A document is kept unless it is that, or its ``lost_chars`` are too many.
 
     Rows are judged one by one and nothing is shuffled, so ids may be null or repeated. A null or
-    blank text has no words, stays as it is and is not kept. Blank lines are never removed.
+    blank text has no words, stays as it is and is not kept. Blank lines are never removed. A very
+    long text is judged whole, and no rows give no rows.
     """
     measured = with_computed(docs, F.col("text"), lambda texts: _clean(texts, rules), _MEASURES)
     n_words = F.col("n_words")
@@ -152,9 +153,6 @@ def _count_repeated_words(words: Words, first_words: np.ndarray) -> np.ndarray:
     """Count, per document, the words in windows that it has twice or more."""
     documents = owners_of(np.diff(first_words))
     starts = np.flatnonzero(documents[: 1 - _REPEAT_WINDOW] == documents[_REPEAT_WINDOW - 1 :])
-    salts = scramble(np.arange(len(first_words), dtype=np.uint64))
-    windows = words.fingerprints(starts, _REPEAT_WINDOW) ^ salts[documents[starts]]
-    ordered = np.sort(windows)
-    twice = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
-    starts = starts[np.asarray(pc.is_in(windows, twice))]
+    repeats, _ = words.repeats(starts, np.full(len(starts), _REPEAT_WINDOW), documents[starts])
+    starts = starts[repeats]
     return totals(covered(starts, starts + _REPEAT_WINDOW, len(words)), first_words)

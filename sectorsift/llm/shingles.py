@@ -36,7 +36,7 @@ class Similarity:
 
 
 def sketch(rows: DataFrame, similarity: Similarity, size: int | None) -> DataFrame:
-    """Replace ``text`` by its ``n_shingles``, a ``digest`` of its set, and its ``sketch``.
+    """Replace ``text`` by its ``n_shingles``, a ``digest`` of its words, and its ``sketch``.
 
     The sketch lists the ``size`` smallest hashes of the set in order, or all of them.
     """
@@ -48,9 +48,13 @@ def sketch(rows: DataFrame, similarity: Similarity, size: int | None) -> DataFra
         hashes = words.fingerprints(firsts, lengths).view(np.int64)
         sets = [_distinct(part) for part in np.split(hashes, np.cumsum(counts)[:-1])]
         retained = [values[:size] for values in sets]
+        texts = owners_of(counts)
+        repeats = words.repeats(firsts, lengths, texts)
+        n_repeats, n_kinds = (np.bincount(texts[some], minlength=len(batch)) for some in repeats)
+        spelled = pc.binary_join(as_lists(words.strings, words.offsets), b" ").to_pylist()
         return {name: batch[name] for name in others.names} | {
-            "n_shingles": [len(values) for values in sets],
-            "digest": [hashlib.blake2b(values, digest_size=16).digest() for values in sets],
+            "n_shingles": counts - n_repeats + n_kinds,
+            "digest": [hashlib.sha256(text).digest() for text in spelled],
             "sketch": as_lists(np.concatenate(retained), offsets_of(list(map(len, retained)))),
         }
 

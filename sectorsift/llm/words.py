@@ -92,6 +92,23 @@ class Words:
         sums, inverse_powers = self._polynomial
         return scramble((sums[firsts + lengths] - sums[firsts]) * inverse_powers[firsts])
 
+    def repeats(
+        self, firsts: np.ndarray, lengths: np.ndarray, groups: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return the runs of words that their group has twice or more, and the first of each kind.
+
+        Hashes only point out suspects. Those are then compared word for word.
+        """
+        hashes = self.fingerprints(firsts, lengths) ^ scramble(groups.astype(np.uint64))
+        ordered = np.sort(hashes)
+        twice = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+        suspects = np.flatnonzero(pc.is_in(hashes, twice))
+        spelled = pc.binary_join(self.sequences(firsts[suspects], lengths[suspects]), b" ")
+        spellings = spelled.dictionary_encode().indices.to_numpy()
+        kinds = np.unique_all(groups[suspects] << 32 | spellings)
+        is_repeated = kinds.counts > 1
+        return suspects[is_repeated[kinds.inverse_indices]], suspects[kinds.indices[is_repeated]]
+
     def winnow(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Choose in every window of ``size`` words the gram of half as many with the least hash.
 

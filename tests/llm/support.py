@@ -29,6 +29,9 @@ _CLASHING = (
     "variant row others spans kept count value shard draw group_size n_words score label a.b _ __"
 ).split()
 
+# Two different words to which the library's fast hash gives the same value.
+COLLIDING = "$[u178-\\|_*4k_n7", "$@~.7-*)|z!7kjqj"
+
 
 def prose(seed: int, n_words: int, vocabulary: int = 10**6) -> str:
     generator = random.Random(str(seed))

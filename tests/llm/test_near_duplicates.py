@@ -9,7 +9,15 @@ from sectorsift.llm.components import connected_components
 from sectorsift.llm.near_duplicates import Search, find_near_duplicates
 from sectorsift.llm.scratch import scratch
 from sectorsift.llm.shingles import Similarity
-from tests.llm.support import corpus, near_duplicates, odd_docs, prose, sample_docs, table
+from tests.llm.support import (
+    COLLIDING,
+    corpus,
+    near_duplicates,
+    odd_docs,
+    prose,
+    sample_docs,
+    table,
+)
 from tests.support import assert_rows
 
 
@@ -30,6 +38,7 @@ def tangled_docs() -> list[tuple[int, str]]:
     texts += [" ".join(prose(3, 400).split()[at : at + 100]) for at in range(0, 300, 9)]
     texts += [f"{prose(100 + at, at % 12)} {line}" for at in range(1, 60)]
     texts += [prose(4, n_words) for n_words in (1, 1, 2, 4, 4, 5, 44, 54, 67)]
+    texts += [*COLLIDING, "{} b c d e f g {} b c d e".format(*COLLIDING), "la " * 6, "la " * 9]
     generator.shuffle(texts)
     return list(enumerate(texts))
 

@@ -1,5 +1,6 @@
 """Line-first cleaning. All texts are made up for the tests."""
 
+import re
 from collections import Counter
 from itertools import starmap
 
@@ -7,7 +8,7 @@ import pytest
 
 from sectorsift.llm import queries
 from sectorsift.llm.quality import QualityRules, clean_lines
-from tests.llm.support import corpus, odd_docs, prose, sample_docs, windows, words_of
+from tests.llm.support import COLLIDING, corpus, odd_docs, prose, sample_docs, windows, words_of
 from tests.support import assert_rows, executed_plan, read_rows
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -25,8 +26,38 @@ def base_measures(doc_id, text):
     return doc_id, len(words), sum(map(len, words)), symbols, n_again, repeats, failed
 
 
+def cleaned(doc_id, text):
+    """Apply the default rules line by line, and return what is left and whether it is kept."""
+    seen, left, lost = set(), [], 0
+    for line in (text or "").split("\n"):
+        words = words_of(line)
+        size, n_marks = sum(map(len, words)), len(re.findall(r"[#*$%&|<>!]", line))
+        tail = re.split(r"""[.!?…]["'”’»)\]]*(?:\s|$)""", line, flags=re.ASCII)[-1]
+        n_bars = len(re.findall(r"\s[|>»›·•](?:\s|$)", line, re.ASCII))
+        is_notice = any(phrase in line.lower() for phrase in QualityRules.boilerplate)
+        failures = [
+            n_marks > max(size / 10, 3) or 2 * len(tail.encode()) > len(line.encode()),
+            n_bars and len(words) - n_bars <= 3 * (n_bars + 1),
+            line in seen or (is_notice and len(words) <= 30),
+        ]
+        seen.add(line)
+        if words and any(failures):
+            lost += size
+        else:
+            left.append(line)
+    _, _, word_chars, *_, failed = base_measures(doc_id, text)
+    return doc_id, text and "\n".join(left), not failed and lost <= 0.4 * word_chars
+
+
+def test_lines_and_verdicts_equal_those_of_a_plain_loop(spark, sample_dir):
+    docs = sample_docs(sample_dir) + odd_docs()
+    rows = clean_lines(corpus(spark, docs)).select("doc_id", "clean_text", "kept")
+    assert_rows(rows, starmap(cleaned, docs))
+
+
 def test_measures_of_odd_rows(spark):
     docs = odd_docs() + [(1, "a b\nc d e a b c\nd e"), (2, "a b c d e"), (3, "x\n \nx\n \nx\r")]
+    docs += [(30, "{} b c d e f g {} b c d e".format(*COLLIDING))]
     docs += [(seed, prose(seed, 60, vocabulary=3).replace("w2 ", "<é>\n")) for seed in range(4, 30)]
     assert_rows(clean_lines(corpus(spark, docs)).select(BASE), starmap(base_measures, docs))
 
