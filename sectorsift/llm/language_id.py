@@ -51,27 +51,37 @@ _BEYOND_LETTERS = 0x34000
 _LONGEST_GRAM = 4
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _BUCKET_BITS = 18
-# The model goes to every executor, so the more languages it has, the fewer buckets each one gets.
-_MAX_WEIGHTS = 2**24
 _BACKGROUND_SHARE = 0.01
 _RULED_OUT = -1e4
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What was learned about each of ``languages``, which are the last axis of every array.
+    """What was learned about each of ``languages``.
 
     Attributes:
         priors: The logarithm of each language's share of the texts.
         candidates: Whether a word in a given script can be in a language.
-        gram_scores: The logarithm of the frequency of each bucket of letter grams.
+        gram_offsets: Where the next two arrays list the languages seen in each bucket of grams.
+        gram_languages: The numbers of those languages.
+        gram_scores: The logarithm of how much likelier they are there than a language not seen.
     """
 
     languages: list[str]
     priors: np.ndarray
     candidates: np.ndarray
+    gram_offsets: np.ndarray
+    gram_languages: np.ndarray
     gram_scores: np.ndarray
 
+    def scores_of(self, buckets: np.ndarray) -> np.ndarray:
+        """Return a row with the scores of all languages for each of some buckets."""
+        sizes = self.gram_offsets[buckets + 1] - self.gram_offsets[buckets]
+        entries = ranges(self.gram_offsets[buckets], sizes)
+        scores = np.zeros((len(buckets), len(self.languages)), np.float32)
+        scores[owners_of(sizes), self.gram_languages[entries]] = self.gram_scores[entries]
+        return scores
+
 
 class _Alphabet:
     """For each code point: whether it is a letter, its script (0 for none), and its lower case."""
@@ -128,7 +138,8 @@ def fit_languages(samples: DataFrame, min_script_share: float = 0.02) -> Languag
     """Learn from the whole ``text`` of every row whose ``lang`` and text are not null.
 
     A language is a candidate for the scripts that ``min_script_share`` of its words are in. For a
-    script that no language uses, all are. Repeated rows count as often as they occur.
+    script that no language uses, all are. Repeated rows count as often as they occur. The model
+    has at most one entry per language and bucket of grams, however large the corpus.
     """
     alphabet = _Alphabet()
 
@@ -141,17 +152,9 @@ def fit_languages(samples: DataFrame, min_script_share: float = 0.02) -> Languag
                 yield {"lang": pa.repeat(language, len(seen)), "feature": seen, "n": counts[seen]}
 
     labelled = samples.select("lang", "text").dropna()
-    n_labels = samples.agg(F.count_distinct("lang")).first()[0]
-    n_buckets = min(2**_BUCKET_BITS, max(_MAX_WEIGHTS // max(n_labels, 1), 1))
-    feature = F.col("feature")
-    folded = F.least(feature, F.pmod(feature - _N_SCRIPTS, F.lit(n_buckets)) + _N_SCRIPTS)
     counted = map_stream(labelled, count_all, "lang string, feature int, n double")
-    table = counted.groupBy("lang", folded.alias("feature")).agg(F.sum("n").alias("n")).toArrow()
-
-    languages = table["lang"].unique().sort()
-    counts = np.zeros((_N_SCRIPTS + n_buckets, len(languages)), np.float32)
-    counts[table["feature"], pc.index_in(table["lang"], languages)] = table["n"]
-    return _estimate(languages.to_pylist(), counts, min_script_share)
+    table = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
+    return _estimate(table.sort_by("feature"), min_script_share)
 
 
 def identify_languages(
@@ -163,6 +166,7 @@ def identify_languages(
     share of the letters that is expected to be in the main language; a tie goes to the language
     that sorts first. A text that is null or has no letter is ``und``, with a score of 0 and no
     spans, as is any text if the model knows no language. No other column is read or shuffled.
+    A very long text is labelled whole, and no rows give no rows.
 
     Args:
         switch_penalty: The evidence, as a natural logarithm, that a change of language takes.
@@ -189,22 +193,31 @@ def _count_features(texts: pa.Array, alphabet: _Alphabet) -> np.ndarray:
     return np.concatenate([[len(texts)], scripts[1:], grams], dtype=float)
 
 
-def _estimate(languages: list[str], counts: np.ndarray, min_script_share: float) -> LanguageModel:
-    n_texts, scripts, grams = counts[0].copy(), counts[:_N_SCRIPTS], counts[_N_SCRIPTS:]
-    scripts[0] = 0
+def _estimate(table: pa.Table, min_script_share: float) -> LanguageModel:
+    names = table["lang"].unique().sort()
+    columns = table["feature"], pc.index_in(table["lang"], names), table["n"]
+    features, languages, counts = (column.to_numpy() for column in columns)
+    is_gram, scripts = features >= _N_SCRIPTS, np.zeros((_N_SCRIPTS, len(names)))
+    scripts[features[~is_gram], languages[~is_gram]] = counts[~is_gram]
+    priors, scripts[0] = np.log(scripts[0] / scripts[0].sum()), 0
     candidates = scripts >= min_script_share * np.maximum(scripts.sum(0), 1)
     candidates[~candidates.any(1)] = True
+
+    buckets, languages = features[is_gram] - _N_SCRIPTS, languages[is_gram]
+    shares = counts[is_gram] / np.bincount(languages, counts[is_gram])[languages]
     # Mixing in all languages keeps a gram that a small language happens to lack from ruling it out.
-    grams /= np.maximum(grams.sum(0, dtype=float), 1)
-    grams += _BACKGROUND_SHARE * grams.sum(1, keepdims=True) / max(len(languages), 1) + 1e-9
-    return LanguageModel(languages, np.log(n_texts / n_texts.sum()), candidates, np.log(grams))
+    background = _BACKGROUND_SHARE * np.bincount(buckets, shares) / max(len(names), 1) + 1e-9
+    scores = np.log1p(shares / background[buckets]).astype(np.float32)
+    offsets = buckets.searchsorted(np.arange(2**_BUCKET_BITS + 1))
+    return LanguageModel(names.to_pylist(), priors, candidates, offsets, languages, scores)
 
 
 def _score_words(words: _ScriptRuns, model: LanguageModel) -> np.ndarray:
-    by_letter = sum(
-        model.gram_scores.take(buckets % len(model.gram_scores), axis=0) * fits[:, None]
-        for fits, buckets in words.grams()
-    )
+    grams, is_used = list(words.grams()), np.zeros(2**_BUCKET_BITS, bool)
+    for _, buckets in grams:
+        is_used[buckets] = True
+    table, places = model.scores_of(np.flatnonzero(is_used)), np.cumsum(is_used) - 1
+    by_letter = sum(table.take(places[buckets], axis=0) * fits[:, None] for fits, buckets in grams)
     # Grams of each length tell much the same, so their evidence is averaged.
     scores = np.add.reduceat(by_letter, words.kind_offsets[:-1]) / _LONGEST_GRAM
     possible = np.where(model.candidates[words.kind_scripts], scores, -np.inf)

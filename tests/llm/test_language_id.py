@@ -64,6 +64,15 @@ def test_the_script_decides_between_unknown_words(spark, model):
     assert unseen_script.lang_pred in SYLLABLES and unseen_script.score < 0.6
 
 
+def test_two_hundred_languages_get_as_fine_a_model_as_three(spark, model):
+    samples = [(f"l{n:03}", " ".join([chr(0x4E00 + n // 2) * 3] * 20)) for n in range(200)]
+    many = fit_languages(table(spark, samples, SAMPLES))
+    assert len(many.gram_offsets) == len(model.gram_offsets) and len(many.gram_scores) < 5000
+    # The languages come in equal pairs, so every text is a tie.
+    rows = identify(spark, many, [text for _, text in samples])
+    assert [row.lang_pred for row in rows] == [f"l{n - n % 2:03}" for n in range(200)]
+
+
 def test_odd_rows(spark, model):
     *blank, long = identify(spark, model, [None, "", "12 ... 😀 \u0301", speak("bb", 50_000)])
     assert [(row.lang_pred, row.score, row.spans) for row in blank] == [("und", 0.0, [])] * 3
