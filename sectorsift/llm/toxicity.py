@@ -47,7 +47,6 @@ class Training:
     Attributes:
         max_examples: The most labelled documents to learn from. They are drawn by a hash of their
             id and read whole. Only their ids are broadcast, so the corpus is not shuffled.
-        max_features: The most words and word beginnings that the model may use.
         min_evidence: The G statistic that ties a feature to toxic texts; 10.8 is one in 1,000.
         sparsity: The strength of the elastic net, which is scaled to the number of examples.
         identity_terms: Sets of terms that should not matter to a score.
@@ -55,7 +54,6 @@ class Training:
     """
 
     max_examples: int = 30_000
-    max_features: int = 8192
     min_evidence: float = 10.8
     sparsity: float = 0.1
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -64,11 +62,18 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of ``features``: words, and word beginnings that end in an asterisk."""
+    """The weights of ``features``: words, and word beginnings that end in an asterisk.
+
+    Attributes:
+        n_swaps: How many counterfactual sentences were made. Examples that name no group give none.
+        n_penalised: How many of those changed a feature, and so had a say in the weights.
+    """
 
     features: list[str]
     weights: np.ndarray
     intercept: float
+    n_swaps: int = 0
+    n_penalised: int = 0
 
 
 def fit_toxicity(
@@ -89,8 +94,13 @@ def fit_toxicity(
         present = _with_feature_numbers(examples, "text", features)
         entries = _entries(F.col("text"), 1.0).alias("entries")
         rows = present.select("label", F.lit(1.0).alias("weight"), entries)
+        pairs, n_swaps, n_penalised = swap_identities(examples, training.identity_terms), 0, 0
         if training.counterfactual_weight:
-            rows = rows.union(_penalty_rows(examples, features, training))
+            for column in ("sentence", "swapped"):
+                pairs = _with_feature_numbers(pairs, column, features)
+            pairs, differ = store(pairs), F.col("sentence") != F.col("swapped")
+            n_swaps, n_penalised = pairs.agg(F.count("*"), F.count_if(differ)).first()
+            rows = rows.union(_penalty_rows(pairs.where(differ), len(features), training))
         cores = docs.sparkSession.sparkContext.defaultParallelism
         vectors = store(_as_vectors(rows.repartition(cores), len(features) + 1))
         regression = LogisticRegression(
@@ -101,14 +111,15 @@ def fit_toxicity(
             tol=1e-4,
         )
         fitted = regression.fit(vectors)
-    return ToxicityModel(features, fitted.coefficients.toArray()[:-1], fitted.intercept)
+    weights = fitted.coefficients.toArray()[:-1]
+    return ToxicityModel(features, weights, fitted.intercept, n_swaps, n_penalised)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score``, from 0 to 1, of each whole text. No other column is read or shuffled.
 
     A feature counts once however often it occurs. A null or empty text has none, and gets the score
-    of any other text in which the model finds nothing.
+    of any other text in which the model finds nothing. No rows give no rows.
     """
 
     def score_all(texts: pa.Array) -> Columns:
@@ -154,7 +165,7 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, at_most: int) -> DataFram
 def _select_features(
     examples: DataFrame, n_all: int, n_toxic: int, training: Training
 ) -> list[str]:
-    """Return the features that toxic texts have most clearly more often than others."""
+    """Return the features that toxic texts clearly have more often than others."""
     if n_toxic in (0, n_all):
         return []
 
@@ -176,8 +187,7 @@ def _select_features(
         - log_likelihood(F.lit(n_toxic), F.lit(n_all))
     )
     telling = counts.where((toxic / n > n_toxic / n_all) & (evidence >= training.min_evidence))
-    best = telling.orderBy(evidence.desc(), "feature").limit(training.max_features)
-    return [row.feature for row in best.collect()]
+    return sorted(row.feature for row in telling.select("feature").collect())
 
 
 def _with_feature_numbers(rows: DataFrame, column: str, features: list[str]) -> DataFrame:
@@ -218,22 +228,19 @@ def swap_identities(examples: DataFrame, groups: Sequence[Sequence[str]]) -> Dat
     return swaps.select("sentence", swapped.alias("swapped"), "share")
 
 
-def _penalty_rows(examples: DataFrame, features: list[str], training: Training) -> DataFrame:
+def _penalty_rows(pairs: DataFrame, n_features: int, training: Training) -> DataFrame:
     """State the counterfactual penalty as training rows.
 
     A swap changes the logit by ``d``, the weights times the change in features. Rows with that
     change and its opposite, each under both labels, have a log loss of ``log cosh(d / 2)`` plus a
     constant, which is least if nothing changes. One more feature cancels the intercept for them.
     """
-    pairs = swap_identities(examples, training.identity_terms)
-    for column in ("sentence", "swapped"):
-        pairs = _with_feature_numbers(pairs, column, features)
     lost = F.array_except("sentence", "swapped").alias("lost")
     gained = F.array_except("swapped", "sentence").alias("gained")
-    changes = pairs.where("sentence != swapped").groupBy(lost, gained)
+    changes = pairs.groupBy(lost, gained)
     changes = changes.agg((F.sum("share") * training.counterfactual_weight / 4).alias("weight"))
 
-    sign, marker = F.col("sign"), _entries(F.lit([len(features)]), 1.0)
+    sign, marker = F.col("sign"), _entries(F.lit([n_features]), 1.0)
     entries = [_entries(F.col("lost"), sign), _entries(F.col("gained"), -sign), marker]
     return (
         changes.withColumn("sign", F.explode(F.lit([1.0, -1.0])))

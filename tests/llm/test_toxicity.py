@@ -1,5 +1,10 @@
 """The toxicity classifier. The labelled sentences are made up, and biased on purpose."""
 
+import itertools
+import math
+import re
+import string
+import zlib
 from collections import Counter
 
 import pytest
@@ -17,12 +22,17 @@ def scores(spark, model, texts) -> list[float]:
     return [row.score for row in rows.orderBy("doc_id").collect()]
 
 
-def biased_model(spark, training: Training):
-    """Fit on sentences in which two groups are only ever mentioned next to an insult."""
+def biased_sentences() -> list[tuple[str, int]]:
+    """Return labelled sentences in which two groups are only ever mentioned next to an insult."""
     insults, groups = ["idiot", "moron", "dimwit", "clown"], ["Muslim", "gay"]
     toxic = [f"That {groups[n % 2]} {insults[n // 2 % 4]} {prose(n, 6, 30)}." for n in range(48)]
-    texts = toxic + [f"That neighbour {prose(at, 6, 30)}." for at in range(150)]
-    labels = [(at, int(at < len(toxic))) for at in range(len(texts))]
+    harmless = [f"That neighbour {prose(at, 6, 30)}." for at in range(150)]
+    return [(text, 1) for text in toxic] + [(text, 0) for text in harmless]
+
+
+def biased_model(spark, training: Training):
+    texts, verdicts = zip(*biased_sentences())
+    labels = list(enumerate(verdicts))
     labels += [(0, 1), (None, 1), (60, None), (9001, 0), (9004, 0), (9005, 0), (-1, 1)]
     docs = corpus(spark, [*enumerate(texts), *odd_docs()])
     return fit_toxicity(docs, table(spark, labels, LABELS), training)
@@ -37,11 +47,42 @@ def test_the_penalty_clears_neutral_mentions(spark, model):
     neutral = ["My Muslim friend bakes bread.", "She is gay.", "She is Hindu."]
     plain = biased_model(spark, Training(counterfactual_weight=0))
     assert min(scores(spark, plain, neutral[:2])) > 0.5
+    assert model.n_swaps == model.n_penalised == 24 * 8 + 24 * 7 and not plain.n_swaps
     fair = scores(spark, model, neutral)
     assert max(fair) < 0.1 and max(fair) - min(fair) < 0.02
     assert min(scores(spark, model, ["You IDIOT!", "Such “morons”", "a gay dimwit"])) > 0.5
 
 
+def test_query_flags_no_held_out_neutral_mention(spark, tmp_path):
+    is_held_out = {n: zlib.crc32(str(n).encode()) % 5 == 0 for n in range(400)}
+    rows = [*zip((n for n in range(400) if not is_held_out[n]), biased_sentences())]
+    held_out = [("My Muslim friend bakes bread.", 0), ("She is gay.", 0), ("You idiot.", 1)]
+    rows += zip(filter(is_held_out.get, range(400)), held_out)
+    labelled = table(spark, [(n, *row) for n, row in rows], "doc_id long, text string, toxic int")
+    labelled.drop("toxic").write.parquet(f"{tmp_path}/documents.parquet")
+    labelled.drop("text").write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.toxicity_scores(spark, str(tmp_path)).where("held_out").orderBy("doc_id")
+    assert [row.predicted for row in found.collect()] == [0, 0, 1]
+
+
+def test_scores_equal_a_plain_sum_of_weights(spark, model):
+    texts, weights = [text for text, _ in biased_sentences()], zip(model.features, model.weights)
+    logits = [model.intercept] * len(texts)
+    for feature, weight in weights:
+        pattern = rf"\b{feature[:-1]}" if feature.endswith("*") else rf"\b{feature}\b"
+        logits = [x + weight * bool(re.search(pattern, t.lower())) for x, t in zip(logits, texts)]
+    assert scores(spark, model, texts) == pytest.approx([1 / (1 + math.exp(-x)) for x in logits])
+
+
+def test_all_telling_features_count_but_only_so_many_examples(spark):
+    insults = " ".join(map("".join, itertools.product(string.ascii_lowercase[:21], repeat=3)))
+    docs = corpus(spark, [(n, f"{n} {insults * (n % 2)}") for n in range(20)])
+    labels = table(spark, [(n, n % 2) for n in range(20)], LABELS)
+    assert len(fit_toxicity(docs, labels).features) == 21**3
+    few = fit_toxicity(docs, labels.selectExpr("doc_id", "1 toxic"), Training(max_examples=4))
+    assert few.intercept == pytest.approx(math.log(4.5))
+
+
 def test_whole_texts_and_odd_rows_are_scored(spark, model):
     null, empty, late = scores(spark, model, [None, "", prose(0, 100_000) + " idiot"])
     assert null == empty < 0.5 < late
