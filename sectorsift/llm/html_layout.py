@@ -13,7 +13,11 @@ _NEVER_SHOWN = frozenset(
     "style template title video".split()
 )
 _SPACED = frozenset("button input option select textarea".split())
-_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table".split())
+_BLOCK_DISPLAYS = frozenset(
+    "-webkit-box block flex flow-root grid list-item table table-caption table-row".split()
+)
+_INLINE_DISPLAYS = frozenset("contents inline inline-block inline-flex inline-grid".split())
+_TABLE_ROLES = {"table": "table", "tr": "table-row", **dict.fromkeys(CELLS, "table-cell")}
 _READABLE_INPUTS = frozenset("button email number reset search submit tel text url".split())
 
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
@@ -26,10 +30,12 @@ _ROMAN = tuple(
     )
 )
 
-# Wider cells overflow, and wider spans and deeper indents are clamped, so padding stays bounded.
-_MAX_COLUMN_WIDTH = 60
-_MAX_SPAN = 64
-_MAX_INDENT = 40
+# HTML reads any wider column span as this one.
+_MAX_SPAN = 1000
+# Padding can grow with the square of a hostile page. So lists indent no further than browsers nest,
+# and a table whose padding would be this many times its text has its cells merely separated.
+_MAX_INDENT = 1024
+_MAX_PADDING = 200
 
 
 class _Canvas:
@@ -75,6 +81,7 @@ class _Canvas:
 class _Cell:
     columns: int
     rows: int
+    is_header: bool
     canvas: _Canvas = field(default_factory=_Canvas)
 
 
@@ -145,10 +152,11 @@ def _lay_out(
     tag, (style, matches) = element.tag, sheet.style(element, above)
     if tag in _NEVER_SHOWN or style.get("display") == "none":
         return
-    _separate(tag, style, outer)
+    display = _display(tag, style)
+    _separate(tag, display, outer)
     if tag == "br":
         outer.canvas.add_break()
-    inner = _enter(element, _inherit(style, outer))
+    inner = _enter(element, display, _inherit(style, outer))
     folded = tag == "details" and "open" not in element.attributes
     for child in _input_text(element) if tag == "input" else element.children:
         if isinstance(child, Element):
@@ -156,12 +164,12 @@ def _lay_out(
                 yield child, inner, matches
         elif inner.visible and not folded:
             inner.write(child)
-    if tag == "table":
+    if display == "table":
         outer.canvas.end_line()
         outer.canvas.put(_draw_table(inner.table), outer.indent)
     elif tag == "li":
         outer.canvas.marker = ""
-    _separate(tag, style, outer)
+    _separate(tag, display, outer)
 
 
 def _input_text(element: Element) -> list[str]:
@@ -172,12 +180,19 @@ def _input_text(element: Element) -> list[str]:
     return [attributes.get("value") or attributes.get("placeholder") or ""]
 
 
-def _separate(tag: str, style: dict[str, str], outer: _Context) -> None:
+def _display(tag: str, style: dict[str, str]) -> str:
+    """Return how an element is laid out. A value that is not understood leaves it to the tag."""
+    styled = _TABLE_ROLES.get(tag) or style.get("display")
+    if styled in _BLOCK_DISPLAYS or styled in _INLINE_DISPLAYS or styled == "table-cell":
+        return styled
+    return "block" if tag in BLOCKS else "inline"
+
+
+def _separate(tag: str, display: str, outer: _Context) -> None:
     """Put what lies between an element and its neighbours: a blank line, a break or a space."""
-    display = style.get("display", "block" if tag in BLOCKS else "inline")
     if display in _BLOCK_DISPLAYS or tag == "li":
         outer.canvas.end_line(2 if tag in PARAGRAPHS and not outer.indent else 1)
-    elif tag in _SPACED:
+    elif tag in _SPACED or display == "table-cell":
         outer.canvas.flow(" ", outer.indent)
 
 
@@ -189,24 +204,25 @@ def _inherit(style: dict[str, str], context: _Context) -> _Context:
     return context
 
 
-def _enter(element: Element, context: _Context) -> _Context:
+def _enter(element: Element, display: str, context: _Context) -> _Context:
     """Begin a list, item, table, row or cell, and return the context of its content."""
     tag = element.tag
+    if display == "table":
+        context = replace(context, table=[[]])
+    elif display == "table-row" and context.table:
+        context.table.append([])
+    elif display == "table-cell" and context.table:
+        columns = min(max(_number(element, "colspan"), 1), _MAX_SPAN)
+        cell = _Cell(columns, _number(element, "rowspan"), tag == "th")
+        context.table[-1].append(cell)
+        context = replace(context, canvas=cell.canvas, indent=0, table=None)
+
     if tag in LISTS:
         return replace(context, numbering=_Numbering(element) if tag == "ol" else None)
     if tag == "li":
         marker = context.numbering.marker(element) if context.numbering else "- "
         context.canvas.marker = marker
         return replace(context, indent=min(context.indent + len(marker), _MAX_INDENT))
-    if tag == "table":
-        return replace(context, table=[])
-    if tag == "tr":
-        context.table.append([])
-    elif tag in CELLS:
-        columns = min(max(_number(element, "colspan"), 1), _MAX_SPAN)
-        cell = _Cell(columns, _number(element, "rowspan"))
-        context.table[-1].append(cell)
-        return replace(context, canvas=cell.canvas, indent=0)
     return context
 
 
@@ -224,9 +240,11 @@ def _width(text: str) -> int:
 
 
 def _draw_table(rows: list[list[_Cell]]) -> str:
-    """Align cells in columns, or stack them if they hold paragraphs and so only arrange a page."""
+    """Align cells in columns, or stack them if they only arrange the paragraphs of a page."""
     texts = [cell.canvas.text() for row in rows for cell in row]
-    if len(texts) == 1 or any("\n\n" in text for text in texts):
+    is_grid = sum(len(row) > 1 for row in rows) > 1
+    holds_data = is_grid or any(cell.is_header for row in rows for cell in row)
+    if len(texts) == 1 or (not holds_data and any("\n\n" in text for text in texts)):
         return "\n\n".join(filter(None, texts))
 
     grid, taken_until, widths = [], {}, {}
@@ -235,15 +253,19 @@ def _draw_table(rows: list[list[_Cell]]) -> str:
         for cell in row:
             while taken_until.get(column, 0) > number:
                 column += 1
-            if text := cell.canvas.text().replace("\n", " "):
+            if text := re.sub("\n+", " ", cell.canvas.text()):
                 placed[column] = text
-                widths[column] = max(widths.get(column, 0), min(_width(text), _MAX_COLUMN_WIDTH))
-            taken_until |= dict.fromkeys(range(column, column + cell.columns), number + cell.rows)
+                widths[column] = max(widths.get(column, 0), _width(text))
+            if cell.rows > 1:
+                spanned = range(column, column + cell.columns)
+                taken_until |= dict.fromkeys(spanned, number + cell.rows)
             column += cell.columns
         if placed:
             grid.append(placed)
 
     columns, lines = sorted(widths), []
+    if len(grid) * sum(widths[at] for at in columns[:-1]) > _MAX_PADDING * sum(map(len, texts)):
+        return "\n".join(" | ".join(placed.values()) for placed in grid)
     for placed in grid:
         last = max(placed)
         before = ((placed.get(at, ""), widths[at]) for at in columns[: columns.index(last)])

@@ -19,6 +19,7 @@ def render_pages(pages: DataFrame) -> DataFrame:
 
     Pages are read whole and one by one, without a shuffle, so other columns may hold anything.
     Null ``html`` gives nulls, a page that shows nothing an empty text, and no markup is an error.
+    No rows give no rows.
     """
     return with_computed(pages, F.col("html"), _render_all, "title string, text string")
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import pairwise
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -26,6 +27,12 @@ _INLINE_SCOPE = _SCOPE | BLOCKS
 _CONTAINERS = _FOREIGN | frozenset(
     "audio button canvas iframe noscript object select video".split()
 )
+# Elements that end at their end tag even if a block that began in them goes on.
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_MOST_UNTANGLED = 32
+# Elements whose content is no part of the page, so that a style sheet in them has no effect.
+_INERT = frozenset("iframe noembed noframes noscript template".split())
+_FOR_ANY_SCREEN = re.compile(r"(?:^|,)\s*(?:only\s+)?(?:all|screen)\s*(?:,|$)|^\s*$", re.IGNORECASE)
 
 # For a start tag: the open elements that it ends, and those beyond which it does not look.
 _IMPLIED_ENDS = {
@@ -105,14 +112,12 @@ class _TreeBuilder(HTMLParser):
             self.handle_starttag("tbody", [])
 
         element = Element(tag, dict(reversed(attributes)))
-        self._open[-1].children.append(element)
-        if tag == "style":
-            self.styles.append(element)
+        if tag == "style" and not self._depth(_INERT):
+            if _FOR_ANY_SCREEN.search(element.attributes.get("media") or ""):
+                self.styles.append(element)
         elif tag == "title" and not self._depth(_FOREIGN):
             self.titles.append(element)
-        if tag not in _VOID:
-            self._depths[tag].append(len(self._open))
-            self._open.append(element)
+        self._begin(element)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
@@ -126,8 +131,12 @@ class _TreeBuilder(HTMLParser):
             scope = _TABLE_SCOPE
         else:
             scope = _SCOPE if tag in BLOCKS or tag in _CONTAINERS else _INLINE_SCOPE
-        if not self._end(HEADINGS if tag in HEADINGS else {tag}, scope) and tag in ("br", "p"):
+        if self._end(HEADINGS if tag in HEADINGS else {tag}, scope):
+            return
+        if tag in ("br", "p"):
             self._open[-1].children.append(Element(tag))
+        elif tag in _FORMATTING and self._depth({tag}) > self._depth(_SCOPE):
+            self._untangle(tag)
 
     def handle_data(self, text: str) -> None:
         self._open[-1].children.append(text)
@@ -140,6 +149,26 @@ class _TreeBuilder(HTMLParser):
         """Return how deep the innermost open element of ``tags`` is, or 0 if none is open."""
         return max((self._depths[tag][-1] for tag in self._depths.keys() & tags), default=0)
 
+    def _begin(self, element: Element) -> None:
+        self._open[-1].children.append(element)
+        if element.tag not in _VOID:
+            self._depths[element.tag].append(len(self._open))
+            self._open.append(element)
+
+    def _untangle(self, tag: str) -> None:
+        """End a formatting element, and let the blocks that are open in it go on after it.
+
+        What they hold so far keeps the formatting. Those that lie very deep in it simply end
+        with it, which keeps the time linear and still shows all text.
+        """
+        depth = self._depth({tag})
+        chain = self._open[depth : depth + _MOST_UNTANGLED]
+        blocks = [outer.children.pop() for outer, inner in pairwise(chain) if inner.tag in BLOCKS]
+        self._end({tag}, ())
+        for block in blocks:
+            block.children = [Element(tag, chain[0].attributes, block.children)]
+            self._begin(block)
+
     def _end(self, tags: Collection[str], scope: Collection[str]) -> bool:
         """End the innermost element of ``tags``, unless one of ``scope`` is open inside it."""
         depth = self._depth(tags)
