@@ -83,12 +83,12 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     A conversation gives one row with its ``text`` and the ``loss_spans`` of the template's
-    generation blocks, in code points. One whose turn numbers or rows go beyond ``turns_per_part``
-    is rendered by several tasks, in rows that add up to it in the order of ``first_turn``.
+    generation blocks, in code points. One with more than ``turns_per_part`` turns is rendered by
+    several tasks, in rows of so many turns that add up to it in the order of ``first_turn``.
 
     Texts and roles are escaped, as are line breaks in roles, and count as empty if null. Turns go
     by number, nulls first, then by role and text; a repeated row is a repeated turn. Rows without a
-    ``conv_id`` form one conversation.
+    ``conv_id`` form one conversation. A very long turn is kept whole, and no rows give no rows.
     """
     render = compile_template(chat_format.template, chat_format.constants)
 
@@ -128,11 +128,20 @@ def _parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
         (F.sum("size").over(conversation.orderBy("band.stretch")) - F.col("size")).alias("start"),
         F.sum("size").over(conversation).alias("total"),
         F.min("first").over(conversation).alias("first"),
+        (F.count("*").over(conversation) == 1).alias("is_whole"),
     )
 
-    place = F.row_number().over(Window.partitionBy("band").orderBy("message")) - 1
-    runs = banded.withColumn("skipped", F.floor(place / turns_per_part) * turns_per_part)
-    in_order = F.sort_array(F.collect_list("message")).alias("turns")
-    runs = runs.groupBy("band", "skipped").agg(in_order)
-    before = (F.col("start") + F.col("skipped")).alias("before")
-    return runs.join(outline, "band").select("band.conv_id", "turns", before, "total", "first")
+    place = F.col("start") + F.row_number().over(Window.partitionBy("band").orderBy("message")) - 1
+
+    def gather(bands: DataFrame, key: str) -> DataFrame:
+        facts = {"conv_id": "band.conv_id", "total": "total", "first": "first"}
+        placed = banded.join(bands, "band").withColumn("before", place - place % turns_per_part)
+        parts = placed.groupBy(F.col(key).alias("key"), "before").agg(
+            F.sort_array(F.collect_list("message")).alias("turns"),
+            *(F.first(source).alias(name) for name, source in facts.items()),
+        )
+        return parts.drop("key")
+
+    # Most conversations have a single band, and need not be shuffled again.
+    whole, scattered = outline.where("is_whole"), outline.where("NOT is_whole")
+    return gather(whole, "band").union(gather(scattered, "band.conv_id"))

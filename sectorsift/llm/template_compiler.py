@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+from sectorsift.llm.template_budget import check_budget
 from sectorsift.llm.template_syntax import (
     Apply,
     Assign,
@@ -72,7 +73,8 @@ def compile_template(source: str, constants: Mapping[str, Any]) -> Callable[[Mes
     with the first turn and what follows it with the last. Assignments do not outlive a pass of a
     loop, so runs that are rendered apart add up to the whole. Unknown variables are ``none``.
     """
-    tree = fold(parse(source), dict(constants))
+    check_budget(parsed := parse(source), constants)
+    tree = fold(parsed, dict(constants))
     loops = [
         at
         for at, statement in enumerate(tree)

@@ -120,7 +120,10 @@ _TAG = re.compile(r"(\{#.*?#\}|\{\{" + _CODE + r"\}\}|\{%" + _CODE + r"%\})", re
 
 def parse(source: str) -> Block:
     """Return the syntax tree of a template."""
-    return _Parser(_tokenise(source)).block(until=(None,))
+    try:
+        return _Parser(_tokenise(source)).block(until=(None,))
+    except RecursionError:
+        raise TemplateError("The template is nested too deeply") from None
 
 
 def _tokenise(source: str) -> list[str | Constant]:

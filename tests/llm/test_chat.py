@@ -1,16 +1,18 @@
 """The template compiler and chat formatting. All conversations are made up for the tests."""
 
 import random
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
 
 from sectorsift.llm.chat import CHATML, ChatFormat, format_conversations, read_chatml
 from sectorsift.llm.queries import conversation_digests
+from sectorsift.llm.tables import load
 from sectorsift.llm.template_compiler import Messages, compile_template, fold
 from sectorsift.llm.template_syntax import Constant, Print, TemplateError, Variable, parse
 from tests.llm.support import sha256, table
-from tests.support import assert_rows
+from tests.support import assert_rows, read_rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 TALK = [{"role": "user", "content": " Hi "}, {"role": "assistant", "content": "Yes"}]
@@ -70,6 +72,11 @@ def test_generation_blocks_become_spans():
         "{% endif %}",
         "{{ x",
         "{{ }}",
+        "{% set a = 'ab' %}" + "{% set a = a ~ a %}" * 25,
+        "{% set a = messages[0] %}" + "{% set a = [a, a] %}" * 25,
+        "{% for n in [1, 2, 3, 4] %}" * 20 + "{% endfor %}" * 20,
+        "{{ " + "[" * 500 + "]" * 500 + " }}",
+        "{{ x" + " ~ x" * 500 + " }}",
         LOOP,
     ],
 )
@@ -94,7 +101,7 @@ def test_forged_markers_and_long_conversations_read_back(spark):
 
     parts = [row.text for row in formatted.orderBy("first_turn").collect()]
     text, loss = "".join(parts), "".join(said for role, said in talk if role == "assistant")
-    assert len(parts) > 10 and text.count("<|im_end|>") == len(talk) and read_chatml(text) == talk
+    assert len(parts) == 7 and text.count("<|im_end|>") == len(talk) and read_chatml(text) == talk
     digest = sha256("".join(f"{role}\n{said}\n" for role, said in talk))
     expected = (7, len(talk), digest, len(loss), sha256(loss), len(text))
     assert_rows(conversation_digests(formatted), [expected])
@@ -107,7 +114,26 @@ def test_parts_add_up_to_the_whole(spark):
     )
     turns = table(spark, [(1, n, "user", text) for n, text in zip([0, 0, 0, 9], "abcd")], TURNS)
     rows = format_conversations(turns, replace(CHATML, template=template), turns_per_part=2)
-    assert_rows(rows.select("first_turn", "text"), [(0, "[1a2b"), (2, "3c"), (3, "4da]")])
+    assert_rows(rows.select("first_turn", "text"), [(0, "[1a2b"), (2, "3c4da]")])
+
+
+def test_gaps_in_the_numbers_do_not_part_an_answer_from_its_prompt(spark):
+    turns = table(spark, [(1, 5000, "assistant", "Yes"), (1, 0, "user", "Hi")], TURNS)
+    (row,) = format_conversations(turns).collect()
+    assert read_chatml(row.text) == [("user", "Hi"), ("assistant", "Yes")]
+
+
+def test_sample_conversations_read_back(spark, sample_dir):
+    talks, expected = defaultdict(list), []
+    for row in read_rows(sample_dir, "conversations"):
+        number = -1 if row["turn"] is None else row["turn"]
+        talks[row["conv_id"]].append((number, row["role"] or "", row["text"] or ""))
+    for conv_id, turns in talks.items():
+        plain = "".join(f"{role}\n{text}\n" for _, role, text in sorted(turns))
+        loss = "".join(text for _, role, text in sorted(turns) if role == "assistant")
+        expected.append((conv_id, len(turns), sha256(plain), len(loss), sha256(loss)))
+    formatted = format_conversations(load(spark, sample_dir, "conversations"))
+    assert_rows(conversation_digests(formatted).drop("formatted_chars"), expected)
 
 
 def test_nulls_ties_and_no_rows(spark):
