@@ -5,7 +5,8 @@ therefore gives them a fingerprint in common, so joining fingerprints misses not
 then extended to whole windows, whose actual words are compared, so it reports nothing false either.
 
 Items often share a phrase, such as an instruction. A hit is therefore extended once for each way in
-which a window lies around its fingerprint, and meets only the items that it really quotes.
+which a window lies around its fingerprint. It then meets not the items that have the window, but
+one name for that set of items, and each combination of sets is spelled out only once.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sectorsift.llm.arrays import as_lists, owners_of, ranges
@@ -29,7 +30,11 @@ _MAX_FILTER_BITS = 2**28
 
 
 def measure_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 13,
+    min_percent: int = 5,
+    describe: Callable[[Column], Column] = lambda items: items,
 ) -> DataFrame:
     """Tell for each row how much of it occurs in the ``text`` of a benchmark's items.
 
@@ -40,6 +45,10 @@ def measure_contamination(
 
     A null text has no words. Rows are judged one by one, whether ids are null or repeated. An item
     is listed once however often it is repeated, and one without an id hits but is not listed.
+    Very long texts are searched whole, and no rows give no rows.
+
+    Args:
+        describe: Reduces each distinct list of ``items``, before it is repeated for its rows.
     """
     with scratch(docs.sparkSession, "fingerprints") as store:
         windows = store(_item_windows(benchmark, window))
@@ -48,14 +57,18 @@ def measure_contamination(
         # As a struct, the identity compares equal even if the id is null.
         marked = marked.withColumn("row", F.struct(*IDENTITY))
         hits = marked.select("row", F.inline("marks")).join(item_marks, "fingerprint")
-        quotations = _extend(hits).join(windows.select("words", "item_id"), "words")
+        item_sets = store(_named_sets(windows.groupBy("words"), "item_id", "item_set"))
+        quotations = _extend(hits).join(item_sets.select("words", "item_set"), "words")
+        quoters = store(_named_sets(quotations.groupBy("row"), "item_set", "mixture", _n_covered()))
+        described = _items_of(quoters, item_sets).withColumn("items", describe(F.col("items")))
+        findings = quoters.drop("members").join(store(described), "mixture", "left")
 
         n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-        result = marked.join(_sum_up(quotations), "row", "left").select(
+        result = marked.join(findings, "row", "left").select(
             *IDENTITY,
             "n_words",
             n_hit.alias("n_hit"),
-            F.coalesce("items", F.array()).alias("items"),
+            F.coalesce("items", describe(F.array().cast("array<string>"))).alias("items"),
             ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
         )
         return keep(result, "contamination")
@@ -65,7 +78,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5
 ) -> DataFrame:
     """Return the rows that ``measure_contamination`` does not find contaminated."""
-    # Without ids, a window that many items share is joined once rather than for each of them.
+    # Without ids, there are no items to list.
     anonymous = benchmark.select(F.lit(None).alias("item_id"), "text")
     measured = measure_contamination(docs, anonymous, window, min_percent)
     # Stored by itself, the list has a known size, and texts need not move if that is small.
@@ -160,12 +173,24 @@ def _extend(hits: DataFrame) -> DataFrame:
     return hits.select("row", span.alias("span"), F.array_join(words, " ").alias("words"))
 
 
-def _sum_up(quotations: DataFrame) -> DataFrame:
-    """Count the words that the quoted windows of each text cover, and list their items."""
+def _n_covered() -> Column:
+    """Aggregate quoted windows to the number of words that they cover."""
     covered = F.transform(
         F.collect_set("span"), lambda span: F.sequence(span["start"], span["end"] - 1)
     )
-    return quotations.groupBy("row").agg(
-        F.size(F.array_distinct(F.flatten(covered))).alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("items"),
-    )
+    return F.size(F.array_distinct(F.flatten(covered))).alias("n_hit")
+
+
+def _named_sets(groups: GroupedData, member: str, name: str, *others: Column) -> DataFrame:
+    """Collect each group's distinct ``members``, and add a digest that equal sets share."""
+    sets = groups.agg(F.sort_array(F.collect_set(member)).alias("members"), *others)
+    return sets.withColumn(name, F.sha2(F.to_json("members"), 256))
+
+
+def _items_of(quoters: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """List the ``items`` of each distinct ``mixture`` of sets."""
+    mixtures = quoters.dropDuplicates(["mixture"]).select("mixture", F.explode("members"))
+    sets = item_sets.select("item_set", "members").dropDuplicates(["item_set"])
+    parts = mixtures.toDF("mixture", "item_set").join(sets, "item_set")
+    items = parts.select("mixture", F.explode("members").alias("item_id")).groupBy("mixture")
+    return items.agg(F.sort_array(F.collect_set("item_id")).alias("items"))

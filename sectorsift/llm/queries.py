@@ -136,17 +136,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document how many of its words come from benchmark items, and from which."""
-    measured = decontamination.measure_contamination(
-        load_spread(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
-    )
-    return measured.select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        "contaminated",
-    )
+
+    def summary(items: Column) -> Column:
+        digest = F.sha2(F.array_join(items, ","), 256).alias("items_sha256")
+        return F.struct(F.size(items).cast("long").alias("n_items"), digest)
+
+    docs, benchmark = load_spread(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    measured = decontamination.measure_contamination(docs, benchmark, describe=summary)
+    return measured.select("doc_id", "n_words", "n_hit", "items.*", "contaminated")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,17 @@ import pytest
 
 from sectorsift.llm import queries, queries_sql
 from sectorsift.llm.decontamination import drop_contaminated, measure_contamination
-from tests.llm.support import assert_matches_sql, contamination, corpus, odd_docs, prose, table
-from tests.support import assert_rows
+from tests.llm.support import (
+    assert_matches_sql,
+    contamination,
+    corpus,
+    odd_docs,
+    prose,
+    sample_docs,
+    sha256,
+    table,
+)
+from tests.support import assert_rows, read_rows
 
 ITEMS = "item_id long, text string"
 
@@ -40,12 +49,17 @@ def test_a_phrase_that_all_items_share_does_not_pair_them_with_all_documents(spa
     assert_rows(rows.where("n_hit > 0").drop("variant"), [(n, 13, 13, ["7"], True)])
 
 
-def test_dropping_does_not_list_the_items_that_share_a_whole_window(spark):
+def test_a_window_that_all_items_share_is_listed_once_for_all_documents(spark, tmp_path):
     n, instruction = 20_000, prose(0, 20)
-    items = [(at, f"{instruction} question{at}") for at in range(n)]
-    docs = [(at, f"page{at} {instruction}") for at in range(n)] + [(n, prose(1, 20))]
-    kept = drop_contaminated(corpus(spark, docs), table(spark, items, ITEMS))
-    assert_rows(kept.select("doc_id"), [(n,)])
+    items = table(spark, [(at, f"{instruction} question{at}") for at in range(n)], ITEMS)
+    docs = corpus(spark, [(at, f"page{at} {instruction}") for at in range(n)] + [(n, prose(1, 20))])
+    assert_rows(drop_contaminated(docs, items).select("doc_id"), [(n,)])
+
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    quoting = 21, 20, n, sha256(",".join(sorted(map(str, range(n))))), True
+    expected = [(at, *quoting) for at in range(n)] + [(n, 20, 0, 0, sha256(""), False)]
+    assert_rows(queries.benchmark_overlap(spark, str(tmp_path)), expected)
 
 
 def test_no_items_and_no_rows(spark):
@@ -54,6 +68,9 @@ def test_no_items_and_no_rows(spark):
     assert measure_contamination(corpus(spark, []), table(spark, [(1, "a")], ITEMS)).collect() == []
 
 
-def test_query_matches_its_sql(spark, sample_dir):
+def test_query_matches_its_sql_and_a_plain_search(spark, sample_dir):
     rows = queries.benchmark_overlap(spark, sample_dir)
     assert_matches_sql(rows, sample_dir, queries_sql.BENCHMARK_HITS)
+    items = [(row["item_id"], row["text"]) for row in read_rows(sample_dir, "benchmark")]
+    found = contamination(sample_docs(sample_dir), items, 13)
+    assert_rows(rows, [(*row[:3], len(row[3]), sha256(",".join(row[3])), row[4]) for row in found])
