@@ -64,7 +64,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
 
     Slots follow a hash of ``doc_id``, which shuffles a shard reproducibly. They are numbered in
     bands, so no task sees a whole shard, even if one ``key`` has most rows. Rows with the same or
-    no ``doc_id`` get neighbouring slots, in no particular order. Shards may be empty.
+    no ``doc_id`` get neighbouring slots, in the order of a hash of all their values. Shards may be
+    empty, and no rows give no rows.
     """
     own = rows.drop("shard", "slot").columns
     placed = rows.select(
@@ -73,7 +74,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
         F.xxhash64(F.lit("slot"), F.col("doc_id").cast("string")).alias("draw"),
     )
     band_bits = (4 * task_count(rows.sparkSession)).bit_length()
-    numbered = number_rows(placed, "draw", ["shard"], band=F.shiftright("draw", 64 - band_bits))
+    placed = placed.withColumn("turn", F.struct("draw", F.xxhash64(F.col("row").cast("string"))))
+    numbered = number_rows(placed, "turn", ["shard"], band=F.shiftright("draw", 64 - band_bits))
     slot = (F.col("member_no") - 1).alias("slot")
     return numbered.select(*(F.col("row")[name].alias(name) for name in own), "shard", slot)
 

@@ -60,6 +60,12 @@ def test_odd_rows_get_gapless_slots(spark, key):
     assert assign_shards(docs.limit(0), 3, key).collect() == []
 
 
+def test_rows_with_one_id_get_the_same_slots_in_any_order(spark):
+    docs = [(7, f"text {n}") for n in range(20)]
+    one, other = (assign_shards(corpus(spark, rows), 3).collect() for rows in (docs, docs[::-1]))
+    assert sorted(one) == sorted(other)
+
+
 def test_written_shards(spark, tmp_path):
     write_shards(spark.range(100).toDF("doc_id"), str(tmp_path / "shards"), 4)
     stored = spark.read.parquet(str(tmp_path / "shards"))
