@@ -30,6 +30,7 @@ from sectorsift.session import task_count
 _PIECE_END = r"[.,;:!?\x0A-\x0D]"
 _WORD_CHARACTER = r"[^.,;:!?\x20\x09-\x0D]"
 _SLICE_BYTES = 2**20
+_HEATS_PER_MERGE = 256
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ def strongest(collocations: DataFrame, per_language: int) -> DataFrame:
     """Keep the first collocations of each language, and add their ``rank`` from 1.
 
     They go by falling score, then falling count, then the bytes of the phrase. A large language is
-    thinned out by many tasks before one ranks what is left.
+    thinned out in heats, by many tasks, before one ranks what is left.
     """
 
     def leaders(rows: DataFrame, *groups: Column | str) -> DataFrame:
@@ -94,8 +95,11 @@ def strongest(collocations: DataFrame, per_language: int) -> DataFrame:
         ranked = rows.withColumn("rank", F.row_number().over(order).cast("long"))
         return ranked.where(F.col("rank") <= per_language)
 
-    heat = F.pmod(F.xxhash64("phrase"), F.lit(task_count(collocations.sparkSession)))
-    return leaders(leaders(collocations, "lang", heat), "lang")
+    n_heats = task_count(collocations.sparkSession)
+    while n_heats > 1:
+        collocations = leaders(collocations, "lang", F.pmod(F.xxhash64("phrase"), F.lit(n_heats)))
+        n_heats //= _HEATS_PER_MERGE
+    return leaders(collocations, "lang")
 
 
 def _word_keys(texts: pa.Array, langs: pa.Array) -> tuple[Words, pa.BinaryArray]:
