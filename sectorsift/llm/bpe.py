@@ -40,7 +40,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**2
     """Return the ``doc_id`` and ``token_ids`` of each row, without any special tokens.
 
     A null or empty text has no tokens. Ids are only carried along, so they may be null or repeated.
-    ``block_bytes`` bounds the text that a task works on at a time.
+    ``block_bytes`` bounds the text that a task works on at a time, though a longer text is still
+    encoded whole. No rows give no rows.
     """
     n_tasks = task_count(docs.sparkSession)
     n_buckets = max(n_tasks, _MIN_BUCKETS)

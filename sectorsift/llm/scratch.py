@@ -1,8 +1,13 @@
-"""Intermediate tables in the shared folder, which cut lineage and outlive any executor."""
+"""Intermediate tables in the shared folder, which cut lineage and outlive any executor.
+
+A few session settings are changed while a table is written. Operators that are to run at the same
+time should therefore each be given a session of their own, from ``newSession``.
+"""
 
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +17,8 @@ from sectorsift.workspace import new_folder, temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+_store_for_results: ContextVar[Store | None] = ContextVar("store_for_results", default=None)
+
 _WHILE_STORING = {
     # The operators join plain tables, whose hot keys Spark can then split over many tasks.
     "spark.sql.adaptive.enabled": "true",
@@ -33,7 +40,8 @@ def _store_at(rows: DataFrame, path: str) -> DataFrame:
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
     """Store a table that the caller will go on reading, and return it as stored."""
-    return _store_at(rows, new_folder(rows.sparkSession, purpose))
+    store = _store_for_results.get()
+    return store(rows) if store else _store_at(rows, new_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -41,3 +49,14 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Provide a function that stores tables until the end of the block."""
     with temporary_folder(spark, purpose) as folder:
         yield lambda rows: _store_at(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """Let the tables that operators ``keep`` within the block last only until its end."""
+    with scratch(spark, "results") as store:
+        token = _store_for_results.set(store)
+        try:
+            yield
+        finally:
+            _store_for_results.reset(token)

@@ -50,7 +50,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, max_group: int = 1024)
 
     Passages are judged on the input, word for word and whatever white space lies between the words.
     The words that stay keep their spacing. Repeats within a document, or among rows with the same
-    id, stay. A row without an id is not compared. A null text has no words and stays null.
+    id, stay. A row without an id is not compared. A null text has no words and stays null. A very
+    long text is searched whole, and no rows give no rows.
     """
     found = unused_name(docs)
     joined = join_results(docs, find_repeats(docs, min_words, max_group), "left")

@@ -1,13 +1,13 @@
 """A byte-level BPE vocabulary, and what it makes of a single word."""
 
+import base64
 import heapq
 import os
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from sectorsift.sources.filesystem import prefer_local
+from sectorsift.sources.filesystem import prefer_local, read_text
 
 # The pattern that cuts a text into the words that the public 50k vocabularies were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -16,7 +16,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class Vocabulary:
     """The tokens of a rank file, each line of which has a token in base 64 and its rank.
 
-    The file may lie anywhere that Spark can read. It is broadcast: its size is fixed by the model
+    Only Spark's driver needs to reach the file. It is broadcast: its size is fixed by the model
     that it serves, and does not depend on the corpus.
 
     Attributes:
@@ -26,9 +26,8 @@ class Vocabulary:
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):
-        lines = spark.read.csv(path, "token string, rank int", sep=" ", mode="FAILFAST")
-        table = lines.select(F.unbase64("token"), "rank").toArrow()
-        ranks = dict(zip(*table.to_pydict().values()))
+        entries = map(str.split, read_text(spark, path).strip().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError(f"A byte-level vocabulary needs a token for every byte: {path}")
         tokens = [None] * (max(ranks.values()) + 1)

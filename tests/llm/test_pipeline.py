@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage. All texts are made up."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ import corpus_pipeline
 from sectorsift.llm import bpe
 from sectorsift.llm.vocabulary import standard_vocabulary
 from sectorsift.sources.tables import table_path
-from tests.llm.support import corpus, odd_docs, prose, table
+from tests.llm.support import corpus, odd_docs, prose, sha256, table
 from tests.support import assert_rows
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -34,7 +36,10 @@ def test_every_stage_takes_effect(spark, folder):
         7: None,
     }
     corpus(spark, texts.items()).write.parquet(table_path(folder, "documents"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     rows = bpe.decode(corpus_pipeline.run(spark, folder), standard_vocabulary(spark))
+    assert [path.name.partition("-")[0] for path in set(shared.iterdir()) - before] == ["tokens"]
     expected = [(1, f"{first}.".encode()), (4, f"{prose(4, 50)} {prose(5, 50)}.".encode())]
     assert_rows(rows.where("n_tokens = size(token_ids)").select("doc_id", "decoded"), expected)
 
@@ -43,19 +48,26 @@ def test_every_stage_takes_effect(spark, folder):
     ("name", "kept"),
     [
         ("quality_rules", [9004]),
-        ("near_dedup", [9001, 9002, 9003, 9004, 9005, None, None]),
-        ("substring_dedup", [9001, 9002, 9003, 9004, 9005, 9005, 9006, 9007, 9007, None, None]),
-        ("decontamination", [9001, 9002, 9003, 9004, 9005, 9005, 9006, 9007, None, None]),
+        ("near_dedup", [9001, 9002, 9003, 9004, 9005, *[None] * 3]),
+        ("substring_dedup", [9001, 9002, 9003, 9004, 9005, 9005, 9006, 9007, 9007, *[None] * 3]),
+        ("decontamination", [9001, 9002, 9003, 9004, 9005, 9005, 9006, 9007, *[None] * 3]),
     ],
 )
 def test_odd_rows_keep_their_columns(spark, folder, name, kept):
-    docs = corpus(spark, odd_docs()).withColumn("n_chars", F.length("text").cast("long"))
+    docs = corpus(spark, [*odd_docs(), (None, None)])
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     result = STAGES[name](spark, docs, folder)
     assert result.dtypes == docs.dtypes
     rows = result.select("doc_id", "kept", "n_words", F.expr("n_chars <=> length(text)"))
     assert_rows(rows, [(doc_id, "extra", "extra", True) for doc_id in kept])
 
 
+def test_odd_rows_are_all_encoded(spark, folder):
+    rows = STAGES["bpe_encoding"](spark, corpus(spark, odd_docs()), folder)
+    expected = [(doc_id, bool(text), sha256(text or "")) for doc_id, text in odd_docs()]
+    assert_rows(rows.selectExpr("doc_id", "n_tokens > 0", "decoded_sha256"), expected)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_no_rows(spark, folder, name):
     assert STAGES[name](spark, corpus(spark, []), folder).collect() == []

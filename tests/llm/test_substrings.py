@@ -12,6 +12,8 @@ from tests.llm.support import (
     corpus,
     odd_docs,
     prose,
+    sample_docs,
+    sha256,
     unrepeated_words,
     words_of,
 )
@@ -79,6 +81,11 @@ def test_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
 
 
-def test_query_matches_its_sql(spark, sample_dir):
+def test_query_matches_its_sql_and_a_plain_search(spark, sample_dir):
     rows = queries.repeated_passages(spark, sample_dir)
     assert_matches_sql(rows, sample_dir, queries_sql.UNREPEATED_WORDS)
+    docs, expected = sample_docs(sample_dir), []
+    for (doc_id, text), kept in zip(docs, unrepeated_words(docs, 13)):
+        n_words = len(words_of(text))
+        expected.append((doc_id, n_words, n_words - len(kept), sha256(" ".join(kept))))
+    assert_rows(rows, expected)
