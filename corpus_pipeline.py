@@ -2,7 +2,7 @@
 
 Each stage is a function of a session, the documents that its predecessor kept, and the folder of
 tables. All but the last return the columns that they were given, with ``n_chars`` following any
-change to the text, and no rows for no rows.
+change to the text, and no rows for no rows. Every stage works on very long texts whole.
 """
 
 from argparse import ArgumentParser
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorsift.llm import bpe, decontamination, near_duplicates, quality, substrings, tables
-from sectorsift.llm.scratch import keep, scratch
+from sectorsift.llm.scratch import keep, passing_results, scratch
 from sectorsift.llm.vocabulary import standard_vocabulary
 from sectorsift.session import build_session
 
@@ -88,7 +88,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (_, encode) = STAGES
     with scratch(spark, "pipeline") as store:
         for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
+            with passing_results(spark):
+                docs = store(stage(spark, docs, sf_dir))
         return encode(spark, docs, sf_dir)
 
 
