@@ -26,7 +26,7 @@ def _feed(table: DataFrame, catch_up: Callable[[str], None], file_format: str =
 
 def stream_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each company's page up to date while the URL list arrives in parts."""
-    fetches = load(spark, data_dir, "fetches")
+    fetches = load_spread(spark, data_dir, "fetches")
     detector = Resources(spark, data_dir).language_detector
     job = HarvestStream(new_folder(spark, "harvest-stream"), fetches, detector)
     _feed(load(spark, data_dir, "company_urls"), job.catch_up, "csv")
