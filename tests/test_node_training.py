@@ -82,7 +82,7 @@ def test_small_nodes_are_saved_without_waiting_for_each_other(spark, tmp_path, m
         return fit(rows, node, *settings)
 
     def fit_all(rows: DataFrame) -> DataFrame:
-        return fit_nodes(rows, [2], limits=TaskLimits(share=1.0), journal=journal)
+        return fit_nodes(rows, [2], limits=TaskLimits(share=1.0, packed_entries=1), journal=journal)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(training, "_fit_in_memory", fail_last)
