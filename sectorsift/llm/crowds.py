@@ -4,18 +4,27 @@ Inverted lists of such shingles are too long to pair up, and a sketch cannot tel
 from the near misses. So these texts retain their rarest shingles instead: two similar sets must
 share one of those (prefix filtering). Lists with the same most typical member form a neighbourhood,
 which is compared with that centre in tiles. Members that reach the centre are thereby connected
-with each other, so only the ones that do not are compared with the other tiles.
+with each other, so only the ones that do not are compared with the other tiles. Where many such
+strays have many possible partners, as the pages of a template do, they are left to ``families``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.llm.components import connected_components
+from sectorsift.llm.families import link_families
 from sectorsift.llm.scratch import Store
 from sectorsift.llm.shingles import Similarity, link_within_tiles, sketch
 
 # Texts with more shingles than this count as several when tiles are filled.
 _SHINGLES_PER_PLACE = 1024
 
+# Members of a family travel without their texts, so that this many take the place of one.
+_RELATIVES_PER_PLACE = 4
+
+# Strays are grouped by their neighbourhood, and by whether they can only match smaller sets.
+_KIND = ["centre", "remote"]
+
 
 def link_crowds(sets: DataFrame, similarity: Similarity, tile_size: int, store: Store) -> DataFrame:
     """Return links of ``doc_id`` and ``leader`` that connect all similar ``sets``."""
@@ -33,8 +42,20 @@ def link_crowds(sets: DataFrame, similarity: Similarity, tile_size: int, store:
     strays = store(members.where("n_blocks > 1").join(apart, ["centre", "set_no"]))
     if strays.isEmpty():
         return nearby.select("doc_id", "leader")
-    distant = link(_stray_tiles(strays, members, tile_size, store), "centre", "party", "block")
-    return nearby.union(distant).select("doc_id", "leader").distinct()
+    sorted_out = strays.drop("n_blocks").withColumn("remote", F.expr("reach < n_shingles"))
+    guests = _in_blocks(sorted_out, _KIND, tile_size, store)
+
+    links = nearby.select("doc_id", "leader")
+    hosts = _hosts(guests.where("n_blocks > 1"), _KIND, members, store)
+    numerous = store(hosts.groupBy(*_KIND).count().where(F.col("count") > tile_size))
+    if not numerous.isEmpty():
+        sides = (side.join(numerous, _KIND, "left_semi") for side in (guests, hosts))
+        relatives = store(_families(*sides, store).join(texts, "set_no"))
+        block_size = tile_size * _RELATIVES_PER_PLACE
+        links = links.union(link_families(relatives, similarity, block_size, store))
+        guests = guests.join(numerous, _KIND, "left_anti")
+    distant = link(_stray_tiles(guests, members, store), "centre", "party", "block")
+    return links.union(distant.select("doc_id", "leader")).distinct()
 
 
 def _rare_postings(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -88,17 +109,31 @@ def _in_blocks(members: DataFrame, group: list[str], tile_size: int, store: Stor
     return store(members.join(sizes, group).withColumn("block", block))
 
 
-def _stray_tiles(strays: DataFrame, members: DataFrame, tile_size: int, store: Store) -> DataFrame:
-    """Bring each ``party`` of strays together with what it might match in each ``block``."""
-    # A set with too many shingles of its own can only match smaller ones, of which there are few.
-    sorted_out = strays.drop("n_blocks").withColumn("remote", F.expr("reach < n_shingles"))
-    guests = _in_blocks(sorted_out, ["centre", "remote"], tile_size, store)
-    guests = guests.withColumn("party", F.xxhash64("remote", "block")).drop("block")
-    parties = guests.groupBy("centre", "party").agg(
+def _hosts(guests: DataFrame, group: list[str], members: DataFrame, store: Store) -> DataFrame:
+    """Return, for each group of strays, the members whose size lets them match one of it."""
+    bounds = guests.groupBy(*group).agg(
         F.min("n_shingles").alias("smallest"), F.max("reach").alias("farthest")
     )
-    hosts = members.join(store(parties), "centre")
-    hosts = hosts.where("reach >= smallest AND n_shingles <= farthest")
+    hosts = members.join(store(bounds), "centre")
+    return hosts.where("reach >= smallest AND n_shingles <= farthest")
+
+
+def _families(guests: DataFrame, hosts: DataFrame, store: Store) -> DataFrame:
+    """Merge neighbourhoods that overlap, so that each set is in one ``family`` only."""
+    columns = ["centre", "set_no", "n_shingles"]
+    strays = guests.select(*columns, F.lit(True).alias("is_stray"))
+    members = store(strays.union(hosts.select(*columns, F.lit(False))))
+    sets = members.groupBy("set_no", "n_shingles")
+    sets = store(sets.agg(F.bool_or("is_stray").alias("is_stray"), F.min("centre").alias("node")))
+    overlaps = members.join(sets, "set_no").select("centre", "node").distinct()
+    rooted = sets.join(connected_components(overlaps, store), "node", "left")
+    return rooted.withColumn("family", F.coalesce("root", "node")).drop("root", "node")
+
+
+def _stray_tiles(guests: DataFrame, members: DataFrame, store: Store) -> DataFrame:
+    """Bring each ``party`` of strays together with what it might match in each ``block``."""
+    guests = guests.withColumn("party", F.xxhash64("remote", "block")).drop("block")
+    hosts = _hosts(guests, ["centre", "party"], members, store)
     hosts = store(hosts.select("centre", "party", "block", "set_no"))
     visits = guests.join(hosts.drop("set_no").distinct(), ["centre", "party"])
     return hosts.union(visits.select(hosts.columns))

@@ -14,7 +14,7 @@ from sectorsift.llm.arrays import as_lists, offsets_of, owners_of, ranges, run_o
 from sectorsift.llm.batches import Columns, map_groups, map_slices
 from sectorsift.llm.words import Words
 
-_SHINGLES_PER_PRODUCT = 8192
+_VALUES_PER_PRODUCT = 2048
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,18 @@ def sketch(rows: DataFrame, similarity: Similarity, size: int | None) -> DataFra
     return map_slices(rows, sketch_all, schema)
 
 
+def spell_out(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace ``text`` by a row for each distinct ``shingle`` of it, in its real words."""
+    others = rows.drop("text").schema
+
+    def spell_all(batch: pa.RecordBatch) -> Columns:
+        owners, shingles, spellings = _cells(batch["text"], similarity)
+        carried = {name: batch[name].take(owners) for name in others.names}
+        return carried | {"shingle": spellings.take(shingles)}
+
+    return map_slices(rows, spell_all, f"{others.toDDL()}, shingle binary")
+
+
 def link_within_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the full sets of the texts that share a ``tile``, of which there are boundedly many.
 
@@ -83,6 +95,33 @@ def link_within_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     return map_groups(rows, "tile", link_all, schema)
 
 
+def intersections(
+    rows: np.ndarray, values: np.ndarray, n_rows: int, weights: np.ndarray | None = None
+) -> np.ndarray:
+    """Count the values that any two different rows have in common, or add up their ``weights``."""
+    _, firsts, kinds, counts = np.unique_all(values)
+    is_shared = counts > 1
+    rows, columns = rows[is_shared[kinds]], offsets_of(is_shared)[kinds[is_shared[kinds]]]
+    firsts = firsts[is_shared]
+    common = np.zeros((n_rows, n_rows))
+    for start in range(0, len(firsts), _VALUES_PER_PRODUCT):
+        some = firsts[start : start + _VALUES_PER_PRODUCT]
+        now = (columns >= start) & (columns < start + len(some))
+        incidence = np.zeros((n_rows, len(some)), np.float32 if weights is None else np.float64)
+        incidence[rows[now], columns[now] - start] = 1
+        common += (incidence if weights is None else incidence * weights[some]) @ incidence.T
+    return common
+
+
+def first_connected(common: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Return the first set that a chain of similar sets leads to from each, given all overlaps."""
+    linked = 100 * common >= similarity.percent * (sizes[:, None] + sizes - common)
+    leaders = np.arange(len(sizes), dtype=np.int32)
+    while ((least := np.where(linked, leaders, leaders[:, None]).min(1)) < leaders).any():
+        leaders = least[least]
+    return leaders
+
+
 def _shingles(words: Words, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the first word and the length of each shingle, and how many each text has."""
     lengths = np.minimum(words.counts, similarity.shingle_words)
@@ -95,35 +134,22 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_offsets(ordered)[:-1]]
 
 
-def _leaders(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[np.ndarray]:
-    """Yield, tile by tile, the first row that each row is connected with."""
-    words = Words(batch["text"], lower=True)
+def _cells(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Return the row and number of each text's distinct shingles, and what the numbers spell."""
+    words = Words(texts, lower=True)
     firsts, lengths, counts = _shingles(words, similarity)
     spelled = pc.binary_join(words.sequences(firsts, lengths), b" ").dictionary_encode()
     cells = _distinct(owners_of(counts) << 32 | spelled.indices.to_numpy())
-    rows, shingles = np.divmod(cells, 2**32)
+    return *np.divmod(cells, 2**32), spelled.dictionary
+
+
+def _leaders(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[np.ndarray]:
+    """Yield, tile by tile, the first row that each row is connected with."""
+    rows, shingles, _ = _cells(batch["text"], similarity)
     offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
 
     for start, end in itertools.pairwise(run_offsets(batch["tile"].to_numpy())):
         own = slice(offsets[start], offsets[end])
         sizes = np.diff(offsets[start : end + 1])
-        common = _intersections(rows[own] - start, shingles[own], len(sizes))
-        linked = 100 * common >= similarity.percent * (sizes[:, None] + sizes - common)
-        leaders = np.arange(len(sizes))
-        while ((least := np.where(linked, leaders, leaders[:, None]).min(1)) < leaders).any():
-            leaders = least[least]
-        yield start + leaders
-
-
-def _intersections(rows: np.ndarray, shingles: np.ndarray, n_rows: int) -> np.ndarray:
-    """Count the shingles that any two different rows have in common."""
-    _, kinds, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    is_shared = counts > 1
-    rows, columns = rows[is_shared[kinds]], offsets_of(is_shared)[kinds[is_shared[kinds]]]
-    common = np.zeros((n_rows, n_rows))
-    for first in range(0, is_shared.sum(), _SHINGLES_PER_PRODUCT):
-        now = (columns >= first) & (columns < first + _SHINGLES_PER_PRODUCT)
-        incidence = np.zeros((n_rows, columns[now].max() - first + 1), np.float32)
-        incidence[rows[now], columns[now] - first] = 1
-        common += incidence @ incidence.T
-    return common
+        common = intersections(rows[own] - start, shingles[own], len(sizes))
+        yield start + first_connected(common, sizes, similarity)
