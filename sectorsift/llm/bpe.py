@@ -12,6 +12,7 @@ word travels once per block, and rows are compressed packets of lists of numbers
 import functools
 import hashlib
 import itertools
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -36,14 +37,23 @@ _MIN_BUCKETS = 256
 _REPLIES_PER_BATCH = 16
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**20) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    block_bytes: int = 32 * 2**20,
+    task_bytes: int = 128 * 2**20,
+) -> DataFrame:
     """Return the ``doc_id`` and ``token_ids`` of each row, without any special tokens.
 
     A null or empty text has no tokens. Ids are only carried along, so they may be null or repeated.
     ``block_bytes`` bounds the text that a task works on at a time, though a longer text is still
     encoded whole. No rows give no rows.
+
+    The texts are measured first, so that there is a task and a bucket for every ``task_bytes`` of
+    them. What a task reads, and the words that it remembers, then do not grow with the corpus.
     """
-    n_tasks = task_count(docs.sparkSession)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_tasks = max(task_count(docs.sparkSession), math.ceil(n_bytes / task_bytes))
     n_buckets = max(n_tasks, _MIN_BUCKETS)
     pattern, ranks = vocabulary.pattern, vocabulary.ranks
 
@@ -179,14 +189,16 @@ def _encode_buckets(packets: Iterator[dict], ranks: dict[bytes, int]) -> Iterato
 
 
 def _reassemble_block(packets: Iterator[dict], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    layouts, replies = [], [pa.array([], _ID_LISTS)] * n_buckets
+    layouts, replies, sizes = [], {}, np.zeros(n_buckets, np.int64)
     for packet in packets:
         if packet["bucket"] is None:
             layouts.append(packet)
         else:
             lengths, ids = _unpack(packet["lists"])
             replies[packet["bucket"]] = as_lists(ids, offsets_of(lengths))
-    ids_by_word, first_words = pa.concat_arrays(replies), offsets_of(list(map(len, replies)))
+            sizes[packet["bucket"]] = len(lengths)
+    by_bucket = pa.chunked_array([replies[bucket] for bucket in sorted(replies)], _ID_LISTS)
+    ids_by_word, first_words = by_bucket.combine_chunks(), offsets_of(sizes)
 
     for layout in layouts:
         n_words, slots = _unpack(layout["lists"])

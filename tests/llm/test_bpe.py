@@ -52,6 +52,13 @@ def test_texts_are_split_once_and_their_layouts_move_once(spark, vocabulary, sam
     assert plan.count("ReusedExchange") == 1 and plan.count("ShuffleQueryStage") == 3
 
 
+def test_tasks_and_buckets_follow_the_size_of_the_texts(spark, vocabulary, expected_ids):
+    docs = [(at, prose(at, 400)[:1000].ljust(1000)) for at in range(26)]
+    encoded = bpe.encode(corpus(spark, docs), vocabulary, task_bytes=100)
+    assert_rows(encoded, [(doc_id, expected_ids(text)) for doc_id, text in docs])
+    assert ", 260), REPARTITION_BY_NUM" in executed_plan(encoded)
+
+
 def test_only_empty_texts_and_no_rows(spark, vocabulary):
     assert_rows(bpe.encode(corpus(spark, [(1, None), (2, "")]), vocabulary), [(1, []), (2, [])])
     assert bpe.decode(bpe.encode(corpus(spark, []), vocabulary), vocabulary).collect() == []
