@@ -60,10 +60,10 @@ class CheckpointFolder:
         return FlatClassifier.load(self._spark, self._path(checkpoint.name))
 
     def export(self, checkpoint: Checkpoint, model_folder: str) -> None:
-        """Copy the classifier of a checkpoint to a folder that holds no model yet."""
+        """Copy those parts of a checkpoint's classifier that the model folder still lacks."""
         for part in PARTS:
-            source = f"{self._path(checkpoint.name)}/{part}"
-            filesystem.copy(self._spark, source, f"{model_folder}/{part}")
+            if not filesystem.exists(self._spark, copy := f"{model_folder}/{part}"):
+                filesystem.copy(self._spark, f"{self._path(checkpoint.name)}/{part}", copy)
 
     def train(
         self, rows: DataFrame, dictionary: DataFrame, network: Network, seed: int

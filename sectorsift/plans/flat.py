@@ -1,5 +1,6 @@
 """Jobs around the flat classifier: its experiment, batch scoring and the transformer export."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from sectorsift.concurrency import run_together
 from sectorsift.functions import codes
 from sectorsift.models.checkpoints import CheckpointFolder, best_of, training_losses
-from sectorsift.models.flat import FlatClassifier, Network
+from sectorsift.models.flat import PARTS, FlatClassifier, Network
 from sectorsift.operators import labels, metrics, sampling, subwords
 from sectorsift.operators.embeddings import Embedder
 from sectorsift.sources import filesystem
+from sectorsift.sources.ledger import begin_attempt, was_attempted
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.shards import read_shards
-from sectorsift.sources.tables import spread, store
+from sectorsift.sources.tables import spread, store, store_once
 from sectorsift.workspace import materialise
 
 SEED = 36
@@ -25,6 +27,11 @@ _NEEDED_COLUMNS = "row_no long, code string, text string"
 _LOG_SCHEMA = "step int, loss double"
 _STEPS_PER_LOG_ENTRY = 10
 
+_TRAINING_LOGS = ("training", "losses")
+_EXPERIMENT_LOGS = (*_TRAINING_LOGS, "predictions", "metrics")
+# The subfolder of the log folder that records which training the model and the logs come from.
+_ORIGIN = "_origin"
+
 
 @dataclass(frozen=True)
 class FlatExperiment:
@@ -57,8 +64,9 @@ def train_flat(
     """Fit the classifier on 70% of the labelled rows, save its best epoch and log how it learned.
 
     Every epoch ends with a checkpoint, and a training that was interrupted goes on from the last
-    complete one. The model is the checkpoint that does best on the validation rows. To train a
-    finished one for longer, name its checkpoint folder, with new folders for the model and the log.
+    complete one, or with the outputs that it had not written. The model is the checkpoint that
+    does best on the validation rows. To train a finished one for longer, name its checkpoint
+    folder, with new folders for the model and the log.
 
     The log folder gets ``training``, with the numbers of rows and labels, and the ``losses`` of
     step 0, of every tenth step and of the last. Without rows to train on, no model is saved.
@@ -66,24 +74,38 @@ def train_flat(
     Returns:
         The labelled rows, with their ``split`` and ``embedding``.
     """
+    return _train(settings, resources, network, _TRAINING_LOGS)
+
+
+def _train(
+    settings: FlatExperiment, resources: Resources, network: Network, all_logs: Sequence[str]
+) -> DataFrame:
+    """Do ``train_flat`` for a job that is finished once it has written ``all_logs``."""
     spark, log_folder = resources.spark, settings.log_folder
     filesystem.require(spark, settings.model_folder, "model folder")
     filesystem.require(spark, log_folder, "log folder")
     folder = settings.checkpoints(spark)
-    filesystem.require_new(spark, f"{settings.model_folder}/network", "flat model")
-    filesystem.require_new(spark, f"{log_folder}/training", "training log")
+    _require_unfinished(spark, settings, all_logs)
 
     rows = _labelled_rows(spark, settings)
     sizes = sampling.train_validation_test_sizes(rows.count())
     split = spread(sampling.split_rows(rows, sizes, settings.seed), settings.corpus)
     hashed = split.withColumn("text_hash", F.xxhash64("text"))
     embedded = materialise(resources.embedder.embed(hashed))
-    dictionary, losses = labels.label_dictionary(rows), []
+    dictionary, checkpoints = labels.label_dictionary(rows), []
     if sizes["train"]:
         checkpoints = folder.train(embedded, dictionary, network, settings.seed)
+
+    origin = {
+        "checkpoints": [own.name for own in checkpoints],
+        "model folder": filesystem.qualified(spark, settings.model_folder),
+        "split sizes": dict(sizes),
+    }
+    begin_attempt(spark, f"{log_folder}/{_ORIGIN}", origin)
+    if checkpoints:
         folder.export(best_of(checkpoints), settings.model_folder)
-        losses = training_losses(checkpoints)
 
+    losses = training_losses(checkpoints)
     steps = [n for n in range(len(losses)) if n % _STEPS_PER_LOG_ENTRY == 0 or n == len(losses) - 1]
     entries = pa.table({"step": steps, "loss": [losses[step] for step in steps]})
     n_train = F.lit(sizes["train"]).cast("long").alias("n_train")
@@ -91,10 +113,22 @@ def train_flat(
         "losses": spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1),
         "training": dictionary.agg(n_train, F.count("*").cast("int").alias("n_labels")),
     }
-    run_together(spark, [partial(store, log, f"{log_folder}/{name}") for name, log in logs.items()])
+    writes = [partial(store_once, log, f"{log_folder}/{name}") for name, log in logs.items()]
+    run_together(spark, writes)
     return embedded
 
 
+def _require_unfinished(spark: SparkSession, settings: FlatExperiment, logs: Sequence[str]) -> None:
+    """Fail if the folders hold any output, other than that of a job that was interrupted."""
+    paths = [f"{settings.log_folder}/{name}" for name in logs]
+    is_finished = all(filesystem.exists(spark, path) for path in paths)
+    if is_finished or not was_attempted(spark, f"{settings.log_folder}/{_ORIGIN}"):
+        for part in PARTS:
+            filesystem.require_new(spark, f"{settings.model_folder}/{part}", "flat model")
+        for path in paths:
+            filesystem.require_new(spark, path, "training log")
+
+
 def read_training_log(spark: SparkSession, log_folder: str) -> DataFrame:
     """Return what ``train_flat`` logged as one row, with the steps and losses as lists."""
     entries = spark.read.schema(_LOG_SCHEMA).parquet(f"{log_folder}/losses")
@@ -119,11 +153,11 @@ def run_flat_experiment(
     Returns:
         Each row's repaired ``code``, its ``split`` and, if it was held out, the ``predicted`` code.
     """
-    log_folder = settings.log_folder
-    outcomes = _predict_held_out(train_flat(settings, resources, network), settings.model_folder)
-    predictions = store(outcomes, f"{log_folder}/predictions")
+    embedded = _train(settings, resources, network, _EXPERIMENT_LOGS)
+    outcomes = _predict_held_out(embedded, settings.model_folder)
+    predictions = store_once(outcomes, f"{settings.log_folder}/predictions")
     answers = metrics.count_answers(predictions, ["split"])
-    store(metrics.depth_metrics(answers, ["split"]), f"{log_folder}/metrics")
+    store_once(metrics.depth_metrics(answers, ["split"]), f"{settings.log_folder}/metrics")
     return predictions
 
 

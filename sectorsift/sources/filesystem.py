@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that every URI that Spark can write to works."""
 
 import os
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -106,12 +107,25 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Cannot move {source} to {destination}")
 
 
+def _draft_beside(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def drafting(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden path to write to, which becomes the still free ``path`` if all ends well."""
+    draft = _draft_beside(path)
+    yield draft
+    require_new(spark, path, "output")
+    move(spark, draft, path)
+
+
 def copy(spark: SparkSession, source: str, destination: str) -> None:
-    """Copy a small file or folder to a path that is still free."""
-    require_new(spark, destination, "copy")
+    """Copy a small file or folder to a path that is still free, where it appears whole."""
     utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-    ends = *_locate(spark, source), *_locate(spark, destination)
-    utilities.copy(*ends, False, spark._jsc.hadoopConfiguration())
+    with drafting(spark, destination) as draft:
+        ends = *_locate(spark, source), *_locate(spark, draft)
+        utilities.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

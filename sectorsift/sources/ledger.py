@@ -60,6 +60,11 @@ def begin_attempt(spark: SparkSession, folder: str, facts: Mapping[str, Any]) ->
     return n_earlier + 1
 
 
+def was_attempted(spark: SparkSession, folder: str) -> bool:
+    """Tell whether ``begin_attempt`` has entered any attempt for ``folder``."""
+    return len(Ledger(spark, f"{folder}/attempts")) > 0
+
+
 def rows_digest(*columns: str) -> Column:
     """Aggregate rows to a short string that any change to them changes, but not their order."""
     total = F.sum(F.xxhash64(*columns).cast("decimal(28)"))

@@ -74,6 +74,15 @@ def store(rows: DataFrame, path: str, options: Mapping[str, str] | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_once(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``store``, for a job that may be repeated: the table appears whole, and then stays."""
+    spark = rows.sparkSession
+    if not filesystem.exists(spark, path):
+        with filesystem.drafting(spark, path) as draft:
+            rows.write.parquet(draft)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """Return a table without rows that the optimiser knows to be empty."""
     return spark.range(0).selectExpr(f"inline(cast(null as array<struct<{schema}>>))").limit(0)

@@ -15,6 +15,7 @@ from sectorsift.plans.flat import (
     read_training_log,
     run_flat_experiment,
 )
+from sectorsift.sources import filesystem
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.tables import table_path
 from tests.support import as_tuples, assert_rows, files_in, write_rows
@@ -90,6 +91,37 @@ def test_experiment_log_and_comparison_describe_the_same_fit(spark, awkward_dir,
     assert_rows(compared.select("best_epoch").distinct(), [(means.argmin() + 1,)])
 
 
+def test_an_experiment_goes_on_after_crashes_in_its_outputs(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    folders = (_new(tmp_path, name) for name in ("model", "log"))
+    settings = FlatExperiment(table_path(awkward_dir, "corpus"), *folders)
+    resources, network = Resources(spark, awkward_dir), replace(NETWORK, epochs=1)
+    move, crashes = filesystem.move, ["network", "predictions"]
+
+    def crash_once_at_each(spark, source, destination):
+        if crashes and Path(destination).name == crashes[0]:
+            raise RuntimeError(f"power cut in {crashes.pop(0)}")
+        move(spark, source, destination)
+
+    monkeypatch.setattr(filesystem, "move", crash_once_at_each)
+    for output in list(crashes):
+        with pytest.raises(RuntimeError, match=output):
+            run_flat_experiment(settings, resources, network)
+        assert FlatClassifier.is_saved(spark, settings.model_folder) == (output != "network")
+    saved = files_in(tmp_path)
+
+    with pytest.raises(ValueError, match="other checkpoints"):
+        another = replace(settings, checkpoint_folder=_new(tmp_path, "another"))
+        run_flat_experiment(another, resources, network)
+    predictions = run_flat_experiment(settings, resources, network)
+    assert saved.items() <= files_in(tmp_path).items()
+    assert_rows(predictions.dropna().select("split").distinct(), [("validation",), ("test",)])
+    assert not spark.read.parquet(f"{settings.log_folder}/metrics").isEmpty()
+    with pytest.raises(FileExistsError, match="flat model"):
+        run_flat_experiment(settings, resources, network)
+
+
 def test_without_training_rows_nothing_is_predicted(spark, awkward_dir, tmp_path):
     write_rows(tmp_path, "corpus", [(1, 1, 0, "brood", "1110"), (2, 2, 0, "kaas", None)])
     settings = FlatExperiment(table_path(str(tmp_path), "corpus"), *[_new(tmp_path, "run")] * 2)
