@@ -4,7 +4,7 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -138,6 +138,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that appears whole.
+
+    Raises:
+        FileExistsError: If another writer was first. HDFS, and disks with hard links, settle even
+            a close race; object stores may not.
+    """
+    draft = _draft_beside(path)
+    write_text(spark, draft, text)
+    system, location = _locate(spark, draft)
+    # On a disk, renaming would replace a file that appeared a moment ago. Linking never does.
+    if system.getUri().getScheme() == "file":
+        with suppress(OSError):
+            os.link(*(qualified(spark, end).removeprefix("file:") for end in (draft, path)))
+            system.delete(location, False)
+            return
+    require_new(spark, path, "file of another run")
+    move(spark, draft, path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -1,7 +1,6 @@
 """Small records of what a job has done, from which a later run can safely go on."""
 
 import json
-import uuid
 from collections.abc import Mapping
 from typing import Any
 
@@ -31,10 +30,7 @@ class Ledger:
         Raises:
             FileExistsError: If another run has taken that ``number`` in the meantime.
         """
-        draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
-        filesystem.write_text(self._spark, draft, json.dumps(entry))
-        filesystem.require_new(self._spark, self._path(number), "entry of another run")
-        filesystem.move(self._spark, draft, self._path(number))
+        filesystem.write_new_text(self._spark, self._path(number), json.dumps(entry))
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:06}.json"

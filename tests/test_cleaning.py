@@ -102,17 +102,17 @@ def test_cleaning_in_place_keeps_a_backup_and_empties_spent_shards(spark, stored
 
 @pytest.mark.parametrize("crash_in", ["backup", "live"])
 def test_crashed_cleaning_is_simply_repeated(spark, stored, tmp_path, monkeypatch, crash_in):
-    reader, move = read_shards(spark, stored), filesystem.move
+    reader, enter = read_shards(spark, stored), filesystem.write_new_text
     before, backup = as_tuples(reader), f"{tmp_path}/backup"
     steps = CleaningSteps(drop_unlabelled=True, ngram_range=(13, 14))
 
-    def crash_before_switching(session, source, destination):
-        if destination.startswith(f"{tmp_path}/{crash_in}/"):
+    def crash_before_switching(session, path, text):
+        if path.startswith(f"{tmp_path}/{crash_in}/"):
             raise RuntimeError("power cut")
-        move(session, source, destination)
+        enter(session, path, text)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
-        patch.setattr(filesystem, "move", crash_before_switching)
+        patch.setattr(filesystem, "write_new_text", crash_before_switching)
         run_cleaning(stored, steps, Resources(spark), backup=backup)
     assert_rows(read_shards(spark, stored), before)
     first_backup = files_in(backup)

@@ -1,11 +1,15 @@
 """Reading and writing lists and shards. All addresses are made up for the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sectorsift.sources import adoption, shards
+from sectorsift.sources import adoption, filesystem, shards
 from sectorsift.sources.csv_lists import read_id_list, read_url_list
+from sectorsift.sources.ledger import Ledger
 from sectorsift.sources.tables import SCHEMAS, load
 from tests.support import as_tuples, assert_rows, files_in
 
@@ -95,3 +99,15 @@ def test_adopted_list_is_numbered_in_line_order(spark, tmp_path):
     lines = adoption.adopt_url_list(spark, str(tmp_path), "Nr", "Site").orderBy("line_no")
     expected = [(9, "z.example"), (8, "y.example"), (9, "x.example")]
     assert as_tuples(lines.drop("line_no")) == expected
+
+
+def test_one_of_several_racing_writers_gets_a_ledger_entry(spark, tmp_path, monkeypatch):
+    ledger, all_drafted = Ledger(spark, f"{tmp_path}/two words"), Barrier(8, timeout=30)
+    write_text = filesystem.write_text
+    monkeypatch.setattr(filesystem, "write_text", lambda *at: (write_text(*at), all_drafted.wait()))
+    with ThreadPoolExecutor(8) as pool:
+        for number in range(1, 6):
+            tries = [pool.submit(ledger.add, number, {"writer": n}) for n in range(8)]
+            errors = [attempt.exception() for attempt in tries]
+            assert sum(isinstance(error, FileExistsError) for error in errors) == 7
+            assert (len(ledger), ledger.read(number)) == (number, {"writer": errors.index(None)})
