@@ -22,7 +22,7 @@ from sectorsift.plans.harvest import HarvestSettings, run_harvest
 from sectorsift.plans.node_training import NodeTraining, train_nodes
 from sectorsift.plans.variants import VARIANTS, VariantStore
 from sectorsift.session import build_session
-from sectorsift.sources import adoption, buckets, csv_lists, shards, versions
+from sectorsift.sources import adoption, buckets, csv_lists, shards
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.tables import SCHEMAS, spread, store
 from sectorsift.streaming import corpus as corpus_streams
@@ -97,7 +97,7 @@ def remove(spark: SparkSession, args: Namespace) -> None:
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the old versions of a corpus or queue, which can go once no job uses that folder."""
-    for path in versions.superseded(spark, args.source):
+    for path in shards.superseded(spark, args.source):
         print(path)
 
 

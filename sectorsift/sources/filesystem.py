@@ -69,15 +69,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+def own_folder(
+    spark: SparkSession, parent: str, prefix: str, *, keep_on_error: bool = False
+) -> Iterator[str]:
     """Make a folder with a fresh name in ``parent``, and remove just that folder afterwards."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     try:
         yield folder
-    finally:
-        system.delete(location, True)
+    except BaseException:
+        if not keep_on_error:
+            system.delete(location, True)
+        raise
+    system.delete(location, True)
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:

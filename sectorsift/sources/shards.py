@@ -1,6 +1,7 @@
 """Stored corpora and harvests: one shard, a subfolder ``batch_id=<n>``, for each batch.
 
-All functions here work on the current one of a folder's ``versions``.
+All functions here work on the current one of a folder's ``versions``. If one of its ``rewrites`` has
+crashed, readers get the shards as they were to become, and the next writer completes them.
 """
 
 import hashlib
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from sectorsift.operators.duplicates import drop_entities, rows_of_entities
-from sectorsift.sources import buckets, filesystem, versions
+from sectorsift.sources import buckets, filesystem, rewrites, versions
 from sectorsift.sources.partitioned import PartitionedTable
 from sectorsift.sources.tables import FINDABLE_COMPANIES, empty
 from sectorsift.workspace import materialise
@@ -32,9 +33,11 @@ def _live(spark: SparkSession, folder: str) -> str:
 
 
 def stored_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Return the numbers of the shards in ``folder``, from their names alone."""
-    names = filesystem.names_in(spark, _live(spark, folder))
-    return sorted(int(n.removeprefix(_SHARD_PREFIX)) for n in names if n.startswith(_SHARD_PREFIX))
+    """Return the numbers of the shards in ``folder``, without reading any."""
+    folder = _live(spark, folder)
+    names, rewrite = filesystem.names_in(spark, folder), rewrites.unfinished(spark, folder)
+    present = {int(n.removeprefix(_SHARD_PREFIX)) for n in names if n.startswith(_SHARD_PREFIX)}
+    return sorted(present.union(rewrite.batches if rewrite else ()))
 
 
 def loose_files(spark: SparkSession, folder: str) -> list[str]:
@@ -72,9 +75,14 @@ def read_loose_files(spark: SparkSession, folder: str, schema: str | None = None
     return read_files(spark, folder, loose_files(spark, folder), schema)
 
 
-def read_shards(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+def read_shards(
+    spark: SparkSession, folder: str, schema: str | None = None, *, skip_damaged: bool = False
+) -> DataFrame:
     """Read a corpus, which is a folder of shards, of buckets or of loose files, or a single file.
 
+    Args:
+        skip_damaged: Leave out what cannot be read of the files in shards, instead of failing.
+
     Raises:
         ValueError: If the folder has both shards and loose files, as either might be the corpus.
     """
@@ -84,10 +92,24 @@ def read_shards(spark: SparkSession, folder: str, schema: str | None = None) ->
     if schema is None and buckets.is_by_company(spark, folder):
         return buckets.read_by_company(spark, folder)
     folder = _live(spark, folder)
-    if not stored_batches(spark, folder):
+    if not (batches := stored_batches(spark, folder)):
         return read_loose_files(spark, folder, schema)
     require_no_loose_files(spark, folder)
-    rows = _reader(spark, schema).option("basePath", folder).parquet(f"{folder}/{_SHARD_PREFIX}*")
+    rewrite = rewrites.unfinished(spark, folder)
+    if rewrite and set(batches) == set(rewrite.batches):
+        return _reader(spark, schema).parquet(rewrite.path)
+    reader = _reader(spark, schema).option("ignoreCorruptFiles", skip_damaged)
+    rows = _read_batches(reader, folder, ["*"])
+    if not rewrite:
+        return rows
+    rewritten = _reader(spark, schema and rows.schema.toDDL()).parquet(rewrite.path)
+    others = rows.where(~F.col("batch_id").isin(rewrite.batches))
+    return others.unionByName(rewritten, allowMissingColumns=True)
+
+
+def _read_batches(reader: DataFrameReader, folder: str, batches: Iterable[int | str]) -> DataFrame:
+    paths = (f"{folder}/{_SHARD_PREFIX}{batch}" for batch in batches)
+    rows = reader.option("basePath", folder).parquet(*paths)
     return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
@@ -108,8 +130,20 @@ def write_shards(rows: DataFrame, folder: str, replacing: Iterable[int] = ()) ->
     Nothing is shuffled; pass rows through ``by_batch`` if they are not laid out by batch.
     """
     require_no_loose_files(rows.sparkSession, folder)
+    finish_rewrite(rows.sparkSession, folder)
+    _replace(rows, folder, replacing)
+
+
+def _replace(rows: DataFrame, folder: str, batches: Iterable[int]) -> None:
     table = shard_table(rows.sparkSession, folder, rows.schema.toDDL())
-    table.replace(rows, also=[(batch,) for batch in replacing])
+    table.replace(rows, also=[(batch,) for batch in batches])
+
+
+def finish_rewrite(spark: SparkSession, folder: str) -> None:
+    """Give the shards of an unfinished rewrite their new rows, if there is one."""
+    if rewrite := rewrites.unfinished(spark, _live(spark, folder)):
+        _replace(spark.read.parquet(rewrite.path), folder, rewrite.batches)
+        rewrites.close(spark, rewrite)
 
 
 def back_up(stored: DataFrame, backup: str) -> None:
@@ -136,20 +170,31 @@ def rewrite_shards(
     batches: Iterable[int],
     change: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Apply ``change`` to the given shards in place. Other shards are neither read nor written."""
+    """Apply ``change`` to the given shards in place. Other shards are neither read nor written.
+
+    Shards go in groups, each all or nothing, so a crash loses no row. For that they are written
+    twice, first to the folder's journal. Only one job may write to a folder at a time.
+    """
     require_no_loose_files(spark, folder)
     folder = _live(spark, folder)
+    finish_rewrite(spark, folder)
     for some in itertools.batched(batches, _SHARDS_PER_REWRITE):
-        paths = (f"{folder}/{_SHARD_PREFIX}{batch}" for batch in some)
-        rows = _reader(spark, None).option("basePath", folder).parquet(*paths)
-        write_shards(change(rows), folder, replacing=some)
+        rows = _read_batches(_reader(spark, None), folder, some)
+        with rewrites.saved(change(rows), folder, some):
+            finish_rewrite(spark, folder)
+
+
+def superseded(spark: SparkSession, folder: str) -> list[str]:
+    """List the old versions, and what crashes have left, that can go once no job uses a folder."""
+    return versions.superseded(spark, folder) + rewrites.leftovers(spark, _live(spark, folder))
 
 
 def delete_entities(spark: SparkSession, folder: str, entities: DataFrame) -> int:
     """Delete companies from a stored corpus, and return how many rows they had.
 
     Only the shards that hold any are rewritten. For a short list, the Bloom filters in the files
-    tell which those are. Backups and superseded versions of the corpus keep their rows.
+    tell which those are. A run that crashed can be repeated, and then counts only the rows that
+    readers could still see. Backups, and whatever is ``superseded``, keep their rows.
     """
     entities = materialise(entities.select("entity_id").distinct())
     stored = read_shards(spark, folder, "row_no long, entity_id long, batch_id long")
