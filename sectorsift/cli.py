@@ -14,7 +14,7 @@ from sectorsift.models.flat import FlatClassifier, Network
 from sectorsift.models.store import ModelStore
 from sectorsift.operators import metrics
 from sectorsift.options import add_settings, read_settings
-from sectorsift.plans import classify, experiments, flat, relabelling
+from sectorsift.plans import classify, experiments, flat, mirroring, relabelling
 from sectorsift.plans.cleaning import HTML_TO_WORDS, CleaningSteps, run_cleaning
 from sectorsift.plans.end_to_end import run_sites_to_model
 from sectorsift.plans.fetch_queue import missing_addresses, write_queue
@@ -34,6 +34,7 @@ _PATHS = {
     "source": "the files to read",
     "output": "where to write the result",
     "backup": "where to copy the corpus first",
+    "bucket": "the folder that holds a copy of the harvest",
     "url_list": "a CSV list with the columns line_no, entity_id and url",
     "id_list": "a CSV list with the column entity_id",
     "variants": "the folder of cleaned variants",
@@ -77,6 +78,14 @@ def harvest(spark: SparkSession, args: Namespace) -> None:
     run_harvest(settings, resources.table("fetches"), resources.language_detector)
 
 
+def mend_bucket(spark: SparkSession, args: Namespace) -> None:
+    """Compare a bucket with its harvest folder, and upload what is missing or damaged there."""
+    report = mirroring.mend_bucket(spark, args.source, args.bucket, upload_timeout=args.timeout)
+    report.groupBy("finding", "mended").count().show()
+    if bad := report.where("finding != 'intact' AND NOT mended").orderBy("batch_id").first():
+        raise OSError(f"Batch {bad.batch_id} could not be mended: {bad.error or bad.finding}")
+
+
 def fetch_queue(spark: SparkSession, args: Namespace) -> None:
     """Replace the queue of addresses that the crawler must still request, and print its path."""
     lines, resources = csv_lists.read_url_list(spark, args.url_list), Resources(spark, args.data)
@@ -252,6 +261,9 @@ def build_parser() -> ArgumentParser:
         "--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW")
     )
     command(harvest, "data", HarvestSettings)
+    command(mend_bucket, "source bucket").add_argument(
+        "--timeout", type=float, help="the seconds that copying one batch may take"
+    )
     command(fetch_queue, "data url_list output")
     command(clean, "corpus", CleaningSteps, takes="data output backup")
     command(remove, "corpus id_list")

@@ -19,7 +19,7 @@ from sectorsift.operators.pages import coverage
 from sectorsift.session import task_count
 from sectorsift.sources import filesystem, transfer, versions
 from sectorsift.sources.partitioned import PartitionedTable
-from sectorsift.sources.shards import by_batch, shard_table, write_shards
+from sectorsift.sources.shards import by_batch, finish_rewrite, shard_table, write_shards
 from sectorsift.workspace import materialise
 
 AUDIT_SCHEMA = (
@@ -85,16 +85,49 @@ def publish_batches(
     Returns:
         A description of the first failure, if there was any.
     """
-    spark, failure = pages.sparkSession, None
+
+
+    def store(group: Sequence[Row]) -> dict[int, _Write]:
+        return _store(pages, [row.batch_id for row in group], shard_folder(folder))
+
+    counts = coverage(pages, ["batch_id"]) if counts is None else counts
+    groups, schema = _groups(counts, batches_per_commit), pages.schema.toDDL()
+    return _commit(pages.sparkSession, groups, store, schema, folder, bucket, upload_timeout)
+
+
+def upload_again(
+    batches: DataFrame, schema: str, folder: str, bucket: str, upload_timeout: float | None = None
+) -> str | None:
+    """Like ``publish_batches``, for each ``batch_id`` whose shard the audit shows stored."""
+    spark = batches.sparkSession
+    finish_rewrite(spark, shard_folder(folder))
+    stored = audit_table(spark, folder).read().where("stored")
+    groups = _groups(stored.join(batches, "batch_id", "left_semi"), BATCHES_PER_COMMIT)
+
+    def as_audited(group: Sequence[Row]) -> dict[int, _Write]:
+        return {row.batch_id: _Write(row.store_seconds) for row in group}
+
+    return _commit(spark, groups, as_audited, schema, folder, bucket, upload_timeout)
+
+
+def _commit(
+    spark: SparkSession,
+    groups: Iterator[list[Row]],
+    store: Callable[[Sequence[Row]], dict[int, _Write]],
+    schema: str,
+    folder: str,
+    bucket: str | None,
+    upload_timeout: float | None,
+) -> str | None:
+    """Store, upload and audit one group after another, and describe the first failure."""
     if bucket:
         filesystem.require_writable(spark, bucket)
         filesystem.make_folder(spark, folder)
     upload = _copy if bucket and transfer.can_reach(spark, [folder, bucket]) else _store
-    counts = materialise(coverage(pages, ["batch_id"]) if counts is None else counts)
-    shards = shard_table(spark, shard_folder(folder), pages.schema.toDDL())
+    shards, failure = shard_table(spark, shard_folder(folder), schema), None
 
-    for group in _groups(counts, batches_per_commit):
-        stores, uploads = _store(pages, [row.batch_id for row in group], shard_folder(folder)), {}
+    for group in groups:
+        stores, uploads = store(group), {}
         if stored := [batch for batch, write in stores.items() if write.succeeded and bucket]:
             uploads = upload(shards.read(zip(stored)), stored, shard_folder(bucket), upload_timeout)
 
@@ -112,7 +145,7 @@ def publish_batches(
 
 
 def _groups(counts: DataFrame, size: int) -> Iterator[list[Row]]:
-    remaining = counts
+    remaining = counts = materialise(counts)
     while group := remaining.orderBy("batch_id").take(size):
         yield group
         remaining = counts.where(F.col("batch_id") > group[-1].batch_id)
@@ -140,6 +173,7 @@ def _copy(
 ) -> dict[int, _Write]:
     """Copy the files of stored batches in one job, and put each that arrived whole in place."""
     spark = stored.sparkSession
+    finish_rewrite(spark, shards)
     shards = versions.current(spark, shards).path
     with filesystem.own_folder(spark, shards, "_incoming") as incoming:
         arrivals = _send(stored, filesystem.full_uri(spark, incoming), timeout)
