@@ -7,11 +7,15 @@ takes one entry per filter however common it is, so no range is hot.
 Ranges hold a bounded number of keys, so a large corpus has very many. Cutting for all of them at
 once would leave filters of a key or two. They are therefore reached in rounds, each of which merges
 what has arrived and cuts it again by a few more bits.
+
+An n-gram is only counted if its beginning and its end may be frequent. Tasks learn that from the
+merged filter of the length before, or, where that is too large to send, from an outline of it.
 """
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +25,14 @@ from pyspark.sql import functions as F
 
 from sectorsift.llm.arrays import as_lists, run_offsets
 from sectorsift.llm.batches import Columns, map_slices, map_stream
-from sectorsift.llm.quotient_filter import Packing, QuotientFilter, merge, tally
+from sectorsift.llm.quotient_filter import Outline, Packing, QuotientFilter, merge, tally
 from sectorsift.llm.scratch import Store
 
 ID_TYPE = np.dtype("<u4")
 
 _FILTERS = "address long, n_occurrences long, filter binary"
 _RANGES_PER_TASK = 4
+_WORD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -38,7 +43,7 @@ class Counting:
         keys_at_a_time: About how many n-grams a task counts, or merges, in memory.
         bits_per_round: A round cuts counts into at most two to this power filters.
         pruning_bytes: The largest filter of frequent n-grams that is broadcast, so that longer
-            n-grams with a rare part need not be counted.
+            n-grams with a rare part need not be counted. A larger one is outlined in this room.
     """
 
     keys_at_a_time: int = 2**21
@@ -66,6 +71,14 @@ class _Round:
         }
 
 
+@dataclass(frozen=True)
+class _Frequent:
+    """What every task is sent of the frequent n-grams of one length, and how to ``decode`` it."""
+
+    shared: Broadcast
+    decode: Callable[..., QuotientFilter | Outline]
+
+
 def frequent_grams(
     sequences: DataFrame,
     largest_id: int,
@@ -85,7 +98,7 @@ def frequent_grams(
         packing = Packing(n_words, max(largest_id.bit_length(), 1))
         filters = store(_count(sequences, packing, shorter, at_most, min_count, counting))
         if shorter is not None:
-            shorter.destroy()
+            shorter.shared.destroy()
         yield _read_back(filters, packing)
 
         n_bytes, n_frequent = filters.agg(F.sum(F.length("filter")), F.sum("n_occurrences")).first()
@@ -93,14 +106,38 @@ def frequent_grams(
             return
         at_most, shorter = n_ids, None
         if n_bytes <= counting.pruning_bytes:
-            whole = QuotientFilter.of(*merge(row.filter for row in filters.collect())).to_bytes()
-            at_most, shorter = n_frequent, sequences.sparkSession.sparkContext.broadcast(whole)
+            at_most, shorter = n_frequent, _send_whole(filters)
+        elif counting.pruning_bytes >= _WORD_BYTES:
+            shorter = _send_outline(filters, packing, counting.pruning_bytes)
+
+
+def _send_whole(filters: DataFrame) -> _Frequent:
+    whole = QuotientFilter.of(*merge(row.filter for row in filters.collect())).to_bytes()
+    return _Frequent(filters.sparkSession.sparkContext.broadcast(whole), QuotientFilter.from_bytes)
+
+
+def _send_outline(filters: DataFrame, packing: Packing, n_bytes: int) -> _Frequent:
+    """Reduce any number of filters to an outline of at most ``n_bytes``, before fetching it."""
+    quotient_bits = min((8 * n_bytes).bit_length() - 1, packing.leading_bits)
+    remainder_bits = packing.leading_bits - quotient_bits
+
+    def mark_all(batch: pa.RecordBatch) -> Columns:
+        keys, _ = merge(batch["filter"].to_pylist())
+        places, masks = Outline.locate(keys, remainder_bits)
+        return {"place": places, "mask": masks.view(np.int64)}
+
+    marks = map_slices(filters.select("filter"), mark_all, "place long, mask long")
+    places, masks = marks.groupBy("place").agg(F.bit_or("mask")).toArrow().columns
+    words = np.zeros(max(2**quotient_bits // (8 * _WORD_BYTES), 1), np.uint64)
+    words[places.to_numpy()] = masks.to_numpy().view(np.uint64)
+    shared = filters.sparkSession.sparkContext.broadcast(words)
+    return _Frequent(shared, partial(Outline, remainder_bits))
 
 
 def _count(
     sequences: DataFrame,
     packing: Packing,
-    shorter: Broadcast | None,
+    shorter: _Frequent | None,
     at_most: int,
     min_count: int,
     counting: Counting,
@@ -113,7 +150,7 @@ def _count(
     first = _Round(packing, min(counting.bits_per_round, bits), bits)
 
     def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        frequent = shorter and QuotientFilter.from_bytes(shorter.value)
+        frequent = shorter and shorter.decode(shorter.shared.value)
         found = (_keys(batch["ids"], packing, frequent) for batch in batches)
         for keys in _gathered(found, counting.keys_at_a_time):
             yield first.deal(*tally(keys), TaskContext.get().partitionId())
@@ -125,7 +162,9 @@ def _count(
     return _merge_by_address(filters, n_tasks, now, min_count)
 
 
-def _keys(sequences: pa.Array, packing: Packing, shorter: QuotientFilter | None) -> np.ndarray:
+def _keys(
+    sequences: pa.Array, packing: Packing, shorter: QuotientFilter | Outline | None
+) -> np.ndarray:
     """Return the keys of the n-grams without a gap whose beginning and end may be frequent."""
     padding = bytes(packing.n_words * ID_TYPE.itemsize)
     ids = np.frombuffer(b"".join([*sequences.to_pylist(), padding]), ID_TYPE)

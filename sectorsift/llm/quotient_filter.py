@@ -200,6 +200,29 @@ class QuotientFilter:
         return np.cumsum(self.occupieds, dtype=np.int32) - 1, *self._runs()[1:]
 
 
+@dataclass(frozen=True)
+class Outline:
+    """A filter without its remainders and counts: a bit for each quotient, set if a key has it.
+
+    It takes the same room for any number of keys. It ``contains`` them all, and of all other keys
+    the share of its bits that are set.
+    """
+
+    remainder_bits: int
+    words: np.ndarray
+
+    @staticmethod
+    def locate(keys: np.ndarray, remainder_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return which of the 64-bit ``words`` stands for each key, and the mask of its bit."""
+        quotients = keys[0] >> remainder_bits
+        return (quotients >> 6).astype(np.int64), np.uint64(1) << (quotients & 63)
+
+    def contains(self, keys: np.ndarray) -> np.ndarray:
+        """Tell for each key whether it may have been counted."""
+        places, masks = self.locate(keys, self.remainder_bits)
+        return self.words[places] & masks > 0
+
+
 def merge(filters: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Return the ``tally`` of all that some filters, one at least, have counted."""
     keys, counts = zip(*(QuotientFilter.from_bytes(data).items() for data in filters))
