@@ -153,7 +153,7 @@ def sweep(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and save the hierarchical classifier, going on from any nodes saved earlier."""
     settings = read_settings(args, NodeTraining)
-    report = train_nodes(_corpus(spark, args), args.models, args.run_id, settings)
+    report = train_nodes(_corpus(spark, args), args.models, args.run_id, settings, args.start_from)
     report.orderBy("converged", "level", "node").show()
 
 
@@ -277,7 +277,9 @@ def build_parser() -> ArgumentParser:
     )
     command(experiment, "results", experiments.Experiment, takes="data corpus variants")
     command(sweep, "variants results", experiments.Grid, takes="data")
-    command(train, "corpus models run_id", NodeTraining)
+    command(train, "corpus models run_id", NodeTraining).add_argument(
+        "--start-from", help="an earlier run in the folder, whose models the large nodes start from"
+    )
     command(propose, "corpus models run_id output")
     command(classify_sites, "data url_list output", takes="models run_id")
     command(audit_register, "data source output", takes="models run_id")

@@ -97,6 +97,20 @@ class Cascade:
 
         return rows_of("idf").union(rows_of("intercept")).union(rows_of("coef"))
 
+    def on_vocabulary(self, vocabulary: DataFrame) -> "Cascade":
+        """Number the features as another vocabulary does. Terms that it lacks lose their say."""
+        renamed = vocabulary.select("term", F.col("feature").alias("number"))
+        numbers = self.vocabulary.join(renamed, "term").select("feature", "number")
+        facts = self.nodes.drop("indices", "coefficients").columns
+        entries = F.inline_outer(F.arrays_zip("indices", "coefficients")).alias("feature", "coef")
+        slopes = self.nodes.select(*facts, entries).join(numbers, "feature", "left")
+        known = F.when(F.col("number").isNotNull(), F.struct("number", "coef"))
+        kept = F.sort_array(F.collect_list(known))
+        nodes = slopes.groupBy(facts).agg(
+            kept["number"].alias("indices"), kept["coef"].alias("coefficients")
+        )
+        return Cascade(nodes.select(self.nodes.columns), vocabulary)
+
     @cached_property
     def _models(self) -> SideTable:
         return SideTable(self.nodes.where(F.col("intercept").isNotNull()), "node")

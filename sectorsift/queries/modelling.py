@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorsift.models.cascade import Cascade
 from sectorsift.models.store import ModelStore
 from sectorsift.operators.hierarchy import route
-from sectorsift.operators.labels import usable
+from sectorsift.operators.labels import attach_codes, usable
 from sectorsift.plans import classify
 from sectorsift.plans.end_to_end import run_sites_to_model
 from sectorsift.plans.experiments import (
@@ -23,12 +23,13 @@ from sectorsift.plans.flat import (
     train_flat,
 )
 from sectorsift.plans.harvest import HarvestSettings
+from sectorsift.plans.node_training import train_nodes
 from sectorsift.queries.cleaning import build_variants, store_as_shards
 from sectorsift.queries.harvesting import export_url_list
 from sectorsift.sources.filesystem import make_folder
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.tables import load, load_spread, store
-from sectorsift.workspace import new_folder
+from sectorsift.workspace import materialise, new_folder
 
 _RUN = "whole-corpus"
 
@@ -57,6 +58,20 @@ def train_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_level(spark, data_dir, 3)
 
 
+def retrain_relabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train all nodes, give the corpus the register's current codes, and train on from there.
+
+    Each node that then has several targets is returned with its size, the ``objective`` that its
+    new model reaches, the ``iterations`` that this took and whether they ``converged``.
+    """
+    corpus, folder = load_spread(spark, data_dir, "corpus"), new_folder(spark, "models")
+    models = ModelStore(spark, folder)
+    classify.train_on_corpus(corpus.select("row_no", "code", "text"), models, _RUN)
+    earlier = None if models.load(_RUN).nodes.isEmpty() else _RUN
+    relabelled = materialise(attach_codes(corpus, load(spark, data_dir, "company_codes")))
+    return train_nodes(relabelled, folder, "relabelled", start_from=earlier).drop("written_by")
+
+
 def code_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all usable codes, and store a proposed code for every other row."""
     models = ModelStore(spark, new_folder(spark, "models"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorsift.models import training
-from sectorsift.models.cascade import Cascade
+from sectorsift.models.cascade import NODE_SCHEMA, VOCABULARY_SCHEMA, Cascade
 from sectorsift.models.journal import NodeJournal
 from sectorsift.models.store import ModelStore
 from sectorsift.models.training import TaskLimits, fit_nodes
@@ -16,9 +16,10 @@ from sectorsift.operators.hierarchy import route
 from sectorsift.operators.labels import usable
 from sectorsift.operators.tfidf import TfidfVectoriser, fit_vocabulary
 from sectorsift.plans.node_training import NodeTraining, train_nodes
+from sectorsift.queries import fragments_sql, labels_sql, modelling
 from sectorsift.sources.tables import load, load_spread
 from tests.exact_fit import exact_level, vectorised
-from tests.support import files_in
+from tests.support import as_tuples, assert_rows, files_in, run_sql
 
 
 def _examples(documents: DataFrame, n_copies: int = 1) -> DataFrame:
@@ -32,6 +33,16 @@ def _root_probabilities(nodes: DataFrame, examples: DataFrame) -> dict[int, floa
     return dict(scored.select("row_no", "probability").collect())
 
 
+def _exact_minima(features: dict, codes: dict) -> dict[tuple[int, str], float]:
+    pairs = [(features[row_no], code) for row_no, code in codes.items()]
+    return {
+        (level, node): model.objective
+        for level in (1, 2, 3)
+        for node, model in exact_level(pairs, level, weighted=True).items()
+        if len(model.targets) > 1
+    }
+
+
 @pytest.mark.parametrize(("n_copies", "most_passes"), [(1, 30), (1000, 170)])
 def test_large_root_converges_in_few_passes(spark, sample_dir, n_copies, most_passes):
     corpus = load_spread(spark, str(Path(sample_dir).with_name("sf0.1")), "corpus")
@@ -65,6 +76,65 @@ def test_starting_from_a_sample_saves_passes_and_changes_no_answer(spark):
     assert _root_probabilities(warm, examples) == expected
 
 
+def test_interrupted_root_goes_on_from_its_last_draft(spark, sample_dir, tmp_path, monkeypatch):
+    examples = _examples(load(spark, sample_dir, "corpus"))
+    journal, sum_by_node, passes = NodeJournal(spark, str(tmp_path)), training._sum_by_node, []
+
+    def fail_ninth_pass(*arguments):
+        passes.append(arguments)
+        assert len(passes) != 9, "power cut"
+        return sum_by_node(*arguments)
+
+    undisturbed = fit_nodes(examples, [1])
+    monkeypatch.setattr(training, "_sum_by_node", fail_ninth_pass)
+    with pytest.raises(AssertionError, match="power cut"):
+        fit_nodes(examples, [1], limits=TaskLimits(unsaved_seconds=0), journal=journal)
+    assert journal.read().isEmpty()
+
+    resumed = fit_nodes(examples, [1], journal=journal)
+    root, n_further = resumed.first(), len(passes) - 9
+    assert root.converged and root.iterations == 6 + n_further
+    assert n_further <= undisturbed.first().iterations - 3
+    expected = pytest.approx(_root_probabilities(undisturbed, examples), rel=0.01)
+    assert _root_probabilities(resumed, examples) == expected
+
+
+def test_model_keeps_its_terms_in_another_vocabulary(spark):
+    constant = (2, "4", "7", 0.0, [], [], 0, True)
+    nodes = [(1, "", "4", 0.5, [0, 1, 2], [1.0, 2.0, 3.0], 7, True), constant]
+    old = [("brood", 0, 1.0), ("kaas", 1, 1.0), ("melk", 2, 1.0)]
+    new = [("melk", 0, 1.0), ("fiets", 1, 1.0), ("brood", 5, 1.0)]
+    old, new = (spark.createDataFrame(terms, VOCABULARY_SCHEMA) for terms in (old, new))
+    moved = Cascade(spark.createDataFrame(nodes, NODE_SCHEMA), old).on_vocabulary(new)
+    assert_rows(moved.nodes, [(1, "", "4", 0.5, [0, 5], [3.0, 1.0], 7, True), constant])
+
+
+def test_starting_from_an_earlier_model_saves_passes_and_changes_no_answer(spark, sample_dir):
+    everything = _examples(load(spark, sample_dir, "corpus"))
+    first = everything.where("code NOT LIKE '1%'")
+    earlier = fit_nodes(first.where("pmod(hash(row_no), 200) > 0"), [1]).drop("run_id")
+
+    def saved_passes(examples: DataFrame) -> int:
+        cold, warm = fit_nodes(examples, [1]), fit_nodes(examples, [1], earlier=earlier)
+        expected = pytest.approx(_root_probabilities(cold, examples), rel=0.01)
+        assert _root_probabilities(warm, examples) == expected
+        return cold.first().iterations - warm.first().iterations
+
+    # Here one of the earlier targets is gone, and another is new.
+    saved_passes(everything.where("code NOT LIKE '4%'"))
+    assert saved_passes(first) > 0
+
+
+def test_retraining_on_the_current_codes_reaches_every_exact_minimum(spark, sample_dir):
+    features, _ = vectorised(sample_dir)
+    rows = fragments_sql.usable(f"({labels_sql.RELABELLED_CORPUS})")
+    codes = as_tuples(run_sql(sample_dir, f"SELECT row_no, code FROM {rows}"))
+    report = modelling.retrain_relabelled(spark, sample_dir).collect()
+    expected = pytest.approx(_exact_minima(features, dict(codes)), rel=1e-4)
+    assert report and {row[:2]: row.objective for row in report} == expected
+    assert all(row.converged for row in report)
+
+
 def test_small_nodes_are_saved_without_waiting_for_each_other(spark, tmp_path, monkeypatch):
     documents = spark.sql("""
         SELECT id AS row_no, (id % 3) || (id % 2) || '110' AS code, 'woord' || code AS text
@@ -118,14 +188,7 @@ def test_interrupted_training_fits_only_the_missing_nodes(spark, data_dir, tmp_p
     assert saved.items() <= files_in(tmp_path).items()
     assert report[1, ""].written_by == 2 and any(row.written_by == 1 for row in report.values())
 
-    features, codes = vectorised(data_dir)
-    pairs = [(features[row_no], code) for row_no, code in codes.items()]
-    minima = {
-        (level, node): model.objective
-        for level in (1, 2, 3)
-        for node, model in exact_level(pairs, level, weighted=True).items()
-        if len(model.targets) > 1
-    }
+    minima = _exact_minima(*vectorised(data_dir))
     assert {key: row.objective for key, row in report.items()} == pytest.approx(minima, rel=1e-4)
     assert all(row.converged for row in report.values())
     predicted = ModelStore(spark, folder).load("run").classify(corpus)
