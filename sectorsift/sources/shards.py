@@ -1,7 +1,7 @@
 """Stored corpora and harvests: one shard, a subfolder ``batch_id=<n>``, for each batch.
 
-All functions here work on the current one of a folder's ``versions``. If one of its ``rewrites`` has
-crashed, readers get the shards as they were to become, and the next writer completes them.
+All functions here work on the current one of a folder's ``versions``. If one of its ``rewrites``
+has crashed, readers get the shards as they were to become, and the next writer completes them.
 """
 
 import hashlib
