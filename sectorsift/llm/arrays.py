@@ -51,6 +51,19 @@ def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def bytes_of(strings: pa.StringArray | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the bytes of all strings, without copying them, and the offsets between them."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Cut bytes into binary strings at ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def byte_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
     """Return stretches of ``data`` that are in order and do not overlap."""
     cuts = np.append(np.column_stack([starts, ends]), len(data)).astype(np.int64)

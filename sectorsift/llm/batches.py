@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sectorsift.functions.arrow import in_slices
+from sectorsift.functions.arrow import in_slices, release_memory
 from sectorsift.llm.documents import unused_name
 
 Columns = Mapping[str, Any]
@@ -34,8 +34,9 @@ def with_computed(
     make_batch, fields = _batch_maker(schema), StructType.fromDDL(schema)
 
     def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in in_slices(batches, n_bytes):
-            yield make_batch(compute(values)).to_struct_array()
+        for columns in map(compute, in_slices(batches, n_bytes)):
+            yield make_batch(columns).to_struct_array()
+        release_memory()
 
     # Spark would evaluate a deterministic function once more for a filter on its result.
     function = F.arrow_udf(compute_all, fields).asNondeterministic()
@@ -49,9 +50,12 @@ def map_stream(
 ) -> DataFrame:
     """Pass each partition, as a stream of small batches, through a generator of batches."""
     make_batch = _batch_maker(schema)
-    return rows.mapInArrow(
-        lambda batches: map(make_batch, convert(in_slices(batches, _SLICE_BYTES))), schema
-    )
+
+    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(make_batch, convert(in_slices(batches, _SLICE_BYTES)))
+        release_memory()
+
+    return rows.mapInArrow(convert_all, schema)
 
 
 def map_slices(

@@ -9,7 +9,6 @@ A row per word would shuffle ten times the corpus and send all of a common word
 word travels once per block, and rows are compressed packets of lists of numbers.
 """
 
-import functools
 import hashlib
 import itertools
 import math
@@ -19,15 +18,15 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorsift.functions.arrow import in_slices
-from sectorsift.llm.arrays import as_lists, offsets_of, ranges, run_offsets
+from sectorsift.functions.arrow import in_slices, release_memory
+from sectorsift.llm.arrays import as_lists, as_strings, bytes_of, offsets_of, ranges, run_offsets
 from sectorsift.llm.batches import Columns, map_stream
-from sectorsift.llm.vocabulary import Vocabulary, encode_word
+from sectorsift.llm.splitting import split_words
+from sectorsift.llm.vocabulary import Vocabulary
 from sectorsift.session import task_count
 
 # A layout has the ids of its documents; words, and the token ids in reply, have their bucket.
@@ -35,6 +34,7 @@ _PACKET = "block binary, bucket int, doc_ids array<long>, lists binary"
 _ID_LISTS = pa.list_(pa.int32())
 _MIN_BUCKETS = 256
 _REPLIES_PER_BATCH = 16
+_WORD_BYTES = 2**19
 
 
 def encode(
@@ -55,21 +55,20 @@ def encode(
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = max(task_count(docs.sparkSession), math.ceil(n_bytes / task_bytes))
     n_buckets = max(n_tasks, _MIN_BUCKETS)
-    pattern, ranks = vocabulary.pattern, vocabulary.ranks
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for number, block in enumerate(_blocks(batches, block_bytes)):
-            yield _explode_block(block, number, pattern, n_buckets)
-            # Workers outlive their tasks, and each would otherwise hold on to a block's memory.
-            pa.default_memory_pool().release_unused()
+            yield _explode_block(block, number, vocabulary.pattern, n_buckets)
+            release_memory()
 
     def reply(packets: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         requests = (packet for packet in _rows(packets) if packet["bucket"] is not None)
-        return _encode_buckets(requests, ranks.value)
+        return _encode_buckets(requests, vocabulary)
 
     def reassemble(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = (packet for packet in _rows(packets) if packet["address"] == packet["block"])
         yield from _reassemble_block(own, n_buckets)
+        release_memory()
 
     # Sorting makes a task that is run again cut the same blocks, whatever order its rows come in.
     rows = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
@@ -138,20 +137,20 @@ def _blocks(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[Iterato
 def _explode_block(
     batches: Iterator[pa.RecordBatch], number: int, pattern: str, n_buckets: int
 ) -> Columns:
-    split = regex.compile(pattern).findall
     doc_ids, n_words, chunks = [], [], []
     for batch in batches:
-        texts = batch["text"].fill_null("").to_pylist()
-        words = pa.array([split(text) for text in texts], pa.list_(pa.binary()))
+        words = split_words(batch["text"], pattern)
         doc_ids.append(batch["doc_id"].to_pylist())
         n_words.append(words.value_lengths().to_numpy())
         chunks.append(words.flatten().dictionary_encode())
     chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
-    distinct = chunks[0].dictionary.to_numpy(zero_copy_only=False)
+    distinct = chunks[0].dictionary
     occurrences = [chunk.indices.to_numpy() for chunk in chunks]
 
     # A word's slot names its bucket and its place there. Common words get small, cheap numbers.
-    buckets = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) % n_buckets
+    spelled = (some.to_numpy(zero_copy_only=False) for some in in_slices([distinct], _WORD_BYTES))
+    hashes = map(zlib.crc32, itertools.chain.from_iterable(spelled))
+    buckets = np.fromiter(hashes, np.int64, len(distinct)) % n_buckets
     counts = sum(np.bincount(kinds, minlength=len(distinct)) for kinds in occurrences)
     order = np.lexsort([-counts, buckets])
     runs = run_offsets(buckets[order])
@@ -159,11 +158,8 @@ def _explode_block(
     slots[order] += n_buckets * ranges(0, np.diff(runs))
 
     layouts = [_pack(lengths, slots[kinds]) for lengths, kinds in zip(n_words, occurrences)]
-    by_bucket = (distinct[order[start:end]] for start, end in itertools.pairwise(runs))
-    requests = [
-        _pack(np.array([len(word) for word in words]), np.frombuffer(b"".join(words), np.uint8))
-        for words in by_bucket
-    ]
+    by_bucket = (distinct.take(order[start:end]) for start, end in itertools.pairwise(runs))
+    requests = [_pack(np.diff(offsets), data) for data, offsets in map(bytes_of, by_bucket)]
     origin = f"{TaskContext.get().partitionId()} {number}".encode()
     name = hashlib.blake2b(b"".join([origin, *requests]), digest_size=16).digest()
     return {
@@ -174,18 +170,22 @@ def _explode_block(
     }
 
 
-def _encode_buckets(packets: Iterator[dict], ranks: dict[bytes, int]) -> Iterator[Columns]:
+def _encode_buckets(packets: Iterator[dict], vocabulary: Vocabulary) -> Iterator[Columns]:
     """Replace words by their ids, remembering those of one bucket at a time."""
-    for _, requests in itertools.groupby(packets, lambda packet: packet["bucket"]):
-        ids_of = functools.cache(functools.partial(encode_word, ranks=ranks))
-        for some in itertools.batched(requests, _REPLIES_PER_BATCH):
-            for packet in some:
-                sizes, characters = _unpack(packet["lists"])
-                text = characters.astype(np.uint8).tobytes()
-                bounds = itertools.pairwise(offsets_of(sizes).tolist())
-                ids = pa.array([ids_of(text[start:end]) for start, end in bounds], _ID_LISTS)
-                packet["lists"] = _pack(ids.value_lengths().to_numpy(), ids.values.to_numpy())
-            yield {name: [packet[name] for packet in some] for name in some[0]}
+    for _, group in itertools.groupby(packets, lambda packet: packet["bucket"]):
+        requests, asked = [], []
+        for packet in group:
+            sizes, characters = _unpack(packet.pop("lists"))
+            asked.append(as_strings(characters.astype(np.uint8), offsets_of(sizes)))
+            requests.append(packet)
+        chunks = pa.chunked_array(asked).dictionary_encode().chunks
+        distinct = in_slices([chunks[0].dictionary], _WORD_BYTES)
+        ids_by_word = pa.concat_arrays([vocabulary.encode_words(words) for words in distinct])
+        for some in itertools.batched(zip(requests, chunks, strict=True), _REPLIES_PER_BATCH):
+            ids = (ids_by_word.take(chunk.indices) for _, chunk in some)
+            lists = [_pack(own.value_lengths().to_numpy(), own.values.to_numpy()) for own in ids]
+            addresses = {name: [packet[name] for packet, _ in some] for name in requests[0]}
+            yield addresses | {"lists": lists}
 
 
 def _reassemble_block(packets: Iterator[dict], n_buckets: int) -> Iterator[pa.RecordBatch]:

@@ -1,17 +1,25 @@
-"""A byte-level BPE vocabulary, and what it makes of a single word."""
+"""A byte-level BPE vocabulary, and what it makes of single words."""
 
 import base64
 import heapq
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from sectorsift.llm.arrays import as_lists, bytes_of, offsets_of
 from sectorsift.sources.filesystem import prefer_local, read_text
 
 # The pattern that cuts a text into the words that the public 50k vocabularies were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Words of up to so many bytes are merged side by side, which takes time by the square of that.
+_SHORT_WORD = 32
+_NO_RANK = 2**31 - 1
+
 
 class Vocabulary:
     """The tokens of a rank file, each line of which has a token in base 64 and its rank.
@@ -23,6 +31,7 @@ class Vocabulary:
         pattern: A regular expression, without capturing groups, whose matches are encoded apart.
         ranks: A broadcast of each token's rank, which is also its id.
         token_bytes: A broadcast of the table that gives the bytes of each id.
+        merges: A broadcast of the pairs of ids that make a token, and of those tokens' ranks.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):
@@ -36,6 +45,61 @@ class Vocabulary:
         self.pattern = pattern
         self.ranks = spark.sparkContext.broadcast(ranks)
         self.token_bytes = spark.sparkContext.broadcast(pa.array(tokens, pa.binary()))
+        self.merges = spark.sparkContext.broadcast(_merge_table(ranks))
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+
+    def encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Return what ``encode_word`` gives for each of many words."""
+        data, offsets = bytes_of(words)
+        spelled, ranks = words.to_numpy(zero_copy_only=False), self.ranks.value
+        whole = np.array([ranks.get(word, _NO_RANK) for word in spelled], np.int64)
+        sizes, is_token = np.diff(offsets), whole != _NO_RANK
+        is_short = ~is_token & (sizes > 0) & (sizes <= _SHORT_WORD)
+        others = np.flatnonzero(~is_token & ~is_short)
+        singly = [encode_word(word, ranks) for word in spelled[others]]
+
+        numbers, lists = [others], [pa.array(singly, pa.list_(pa.int32()))]
+        tokens = np.flatnonzero(is_token), whole[is_token, None]
+        for some, ids in [tokens, *self._merge_together(data, offsets, sizes * is_short)]:
+            numbers.append(some)
+            lengths = np.full(len(ids), ids.shape[1])
+            lists.append(as_lists(ids.astype(np.int32).ravel(), offsets_of(lengths)))
+        return pa.concat_arrays(lists).take(np.concatenate(numbers).argsort())
+
+    def _merge_together(
+        self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the numbers of the words that end up with equally many tokens, and their ids.
+
+        Each step makes one merge in all the longest words, which then join those one token shorter.
+        """
+        pairs, pair_ranks = self.merges.value
+        longest = sizes.max(initial=0)
+        numbers, ids = np.empty(0, np.int64), np.empty((0, longest), np.int64)
+        for size in range(longest, 0, -1):
+            new, places = np.flatnonzero(sizes == size), np.arange(size)
+            numbers = np.append(numbers, new)
+            ids = np.vstack([ids, self._byte_ids[data[starts[new, None] + places]]])
+            ranks, keys = np.full(ids.shape, _NO_RANK), ids[:, :-1] << 32 | ids[:, 1:]
+            ranks[:, :-1] = pair_ranks[pairs.get_indexer(keys.ravel())].reshape(keys.shape)
+            best = ranks.argmin(axis=1, keepdims=True)
+            merged = np.take_along_axis(ranks, best, 1)
+            is_done = merged[:, 0] == _NO_RANK
+            yield numbers[is_done], ids[is_done]
+            np.put_along_axis(ids, best, merged, 1)
+            ids = np.where(places[:-1] <= best, ids[:, :-1], ids[:, 1:])
+            numbers, ids = numbers[~is_done], ids[~is_done]
+
+
+def _merge_table(ranks: dict[bytes, int]) -> tuple[pd.Index, np.ndarray]:
+    """List every way to cut a token into two others. A last rank stands for all other pairs."""
+    merges = {
+        ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    }
+    return pd.Index(list(merges), dtype=np.int64), np.array([*merges.values(), _NO_RANK])
 
 
 def standard_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:

@@ -7,11 +7,14 @@ import struct
 import sys
 import unicodedata
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from sectorsift.llm import bpe, queries, tables
-from sectorsift.llm.vocabulary import SPLIT_PATTERN, Vocabulary, standard_vocabulary
+from sectorsift.llm.splitting import split_words
+from sectorsift.llm.vocabulary import SPLIT_PATTERN, Vocabulary, encode_word, standard_vocabulary
 from tests.llm.support import corpus, odd_docs, prose, sample_docs, sha256, table
 from tests.support import assert_rows, executed_plan, lose_executors
 
@@ -46,6 +49,30 @@ def test_ids_and_round_trip(spark, vocabulary, expected_ids, block_bytes):
     assert_rows(rows, expected)
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\w+"])
+def test_words_are_the_matches_of_the_pattern(pattern):
+    generator = random.Random(1)
+    pieces = [*"'''  \n\t\x00\x1c\x85\xa0\u3000strevmldS1²é語😀.", "'ll", "'re", "'ve"]
+    texts = ["".join(generator.choices(pieces, k=at % 14)) for at in range(30_000)]
+    texts += [None, "".join(chr(n) for n in range(sys.maxunicode + 1) if n >> 11 != 0x1B)]
+    expected = [[word.encode() for word in regex.findall(pattern, text or "")] for text in texts]
+    assert split_words(pa.array(texts)[5:], pattern).to_pylist() == expected[5:]
+
+
+def test_standard_words_are_not_copied_out_of_their_texts():
+    texts = pa.array(["it's  two", "words"])
+    words = split_words(texts, SPLIT_PATTERN).values
+    assert words.buffers()[2].address == texts.buffers()[2].address
+
+
+def test_words_get_the_same_ids_together_as_alone(vocabulary):
+    generator = random.Random(2)
+    alphabets = b"a", b"ab ", b"theinrso", bytes(range(256))
+    words = [bytes(generator.choices(own, k=at % 40)) for own in alphabets for at in range(2000)]
+    expected = [encode_word(word, vocabulary.ranks.value) for word in words]
+    assert vocabulary.encode_words(pa.array(words)[3:]).to_pylist() == expected[3:]
+
+
 def test_texts_are_split_once_and_their_layouts_move_once(spark, vocabulary, sample_dir):
     docs = tables.load(spark, sample_dir, "documents")
     plan = executed_plan(bpe.encode(docs, vocabulary))
