@@ -106,6 +106,16 @@ def test_nodes_get_the_same_models_however_the_work_is_divided(trades, monkeypat
     assert probabilities(TaskLimits(entries=0)) == in_one_task
 
 
+def test_fits_with_many_parameters_stay_on_the_executors(trades, monkeypatch):
+    indices = F.transform("features.indices", lambda index: index + 2**17)
+    wide = trades[0].withColumn("features", F.col("features").withField("indices", indices))
+    expected = as_tuples(fit_nodes(wide, limits=TaskLimits(entries=0, driver_parameters=2**23)))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(wide), "toArrow", lambda _: pytest.fail("Arrays were collected"))
+        fitted = fit_nodes(wide, limits=TaskLimits(entries=0))
+    assert_rows(fitted, expected)
+
+
 def test_distributed_fit_survives_lost_executors(spark, trades, monkeypatch):
     examples, _ = trades
     undisturbed, one_pass, passes = as_tuples(fit_nodes(examples, [1])), training._sum_by_node, []
