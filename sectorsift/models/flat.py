@@ -1,7 +1,7 @@
 """The flat classifier: one network with a hidden layer that chooses among all full codes."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.ml.classification import (
@@ -10,11 +10,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorsift.concurrency import run_together
 from sectorsift.functions import codes
+from sectorsift.models.perceptron import mean_loss, minimise, scaled_blocks
 from sectorsift.operators.labels import decode_labels, encode_labels
 from sectorsift.operators.words import computed_once
 from sectorsift.sources import filesystem
@@ -46,11 +48,16 @@ class Network:
 
 @dataclass(frozen=True)
 class FlatClassifier:
-    """A network over scaled document embeddings, with the dictionary of its classes."""
+    """A network over scaled document embeddings, with the dictionary of its classes.
+
+    Attributes:
+        losses: The mean training loss before a fresh epoch, and after each of its steps.
+    """
 
     scaler: StandardScalerModel
     network: MultilayerPerceptronClassificationModel
     dictionary: DataFrame
+    losses: list[float] = field(default_factory=list)
 
     @classmethod
     def fit(
@@ -84,28 +91,26 @@ class FlatClassifier:
         # Means of many word vectors lie close together; unscaled, training barely tells them apart.
         scaling = StandardScaler(withMean=True, inputCol="_vector", outputCol="_scaled")
         scaler = latest.scaler if latest else scaling.fit(encoded)
+        layers = [first[0], settings.hidden_units, dictionary.count()]
+        objective = partial(mean_loss, scaled_blocks(encoded, scaler), layers)
+        # Without any steps, MLlib only draws the first weights or makes a model of the given ones.
+        zeros = array_to_vector(F.array_repeat(F.lit(0.0), layers[0])).alias("_scaled")
+        blank = examples.sparkSession.range(1, numPartitions=1).toDF("label_id").select("*", zeros)
         perceptron = MultilayerPerceptronClassifier(
-            layers=[first[0], settings.hidden_units, dictionary.count()],
-            maxIter=settings.steps_per_epoch,
+            layers=layers,
+            maxIter=0,
             seed=seed,
-            # MLlib averages over blocks, so larger ones would weight rows by how they are divided.
-            blockSize=1,
             featuresCol="_scaled",
             labelCol="label_id",
             predictionCol="_best",
             probabilityCol="",
             rawPredictionCol="_scores",
         )
+        weights = (latest.network if latest else perceptron.fit(blank)).weights.toArray()
         while True:
-            if latest:
-                perceptron.setInitialWeights(latest.network.weights)
-            latest = cls(scaler, perceptron.fit(scaler.transform(encoded)), dictionary)
-            yield latest
-
-    @property
-    def losses(self) -> list[float]:
-        """Return the mean training loss before a fresh epoch, and after each of its steps."""
-        return self.network.summary().objectiveHistory
+            weights, losses = minimise(objective, weights, settings.steps_per_epoch)
+            network = perceptron.setInitialWeights(Vectors.dense(weights)).fit(blank)
+            yield cls(scaler, network, dictionary, losses)
 
     def save(self, folder: str) -> None:
         """Write the classifier to a folder that holds no model yet."""
