@@ -35,3 +35,15 @@ def test_blocks_lead_to_the_network_that_mllib_fits_row_by_row(labelled, model):
     assert scaled_blocks(labelled, model.scaler).count() == 4
     assert model.losses == pytest.approx(expected.summary().objectiveHistory)
     assert model.network.weights.toArray() == pytest.approx(expected.weights.toArray())
+
+
+def test_epochs_share_their_blocks(rows, monkeypatch):
+    made = []
+
+    def noted_blocks(*arguments):
+        made.append(scaled_blocks(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr("sectorsift.models.flat.scaled_blocks", noted_blocks)
+    FlatClassifier.fit(rows, label_dictionary(rows), Network(4, 2, 1), seed=1)
+    assert len(made) == 1
