@@ -5,7 +5,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 
 from sectorsift.models.flat import FlatClassifier, Network
-from sectorsift.models.perceptron import scaled_blocks
+from sectorsift.models.perceptron import mean_loss, scaled_blocks
 from sectorsift.operators.labels import label_dictionary
 
 
@@ -47,3 +47,10 @@ def test_epochs_share_their_blocks(rows, monkeypatch):
     monkeypatch.setattr("sectorsift.models.flat.scaled_blocks", noted_blocks)
     FlatClassifier.fit(rows, label_dictionary(rows), Network(4, 2, 1), seed=1)
     assert len(made) == 1
+
+
+def test_rows_count_equally_in_blocks_of_any_size(labelled, model):
+    uneven = labelled.where("row_no < 3").union(labelled.where("row_no >= 3"))
+    weights = model.network.weights.toArray()
+    loss, _ = mean_loss(scaled_blocks(uneven, model.scaler), [3, 4, 5], weights)
+    assert loss == pytest.approx(model.with_loss(labelled).agg({"loss": "avg"}).first()[0])
