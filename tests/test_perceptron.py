@@ -54,3 +54,9 @@ def test_rows_count_equally_in_blocks_of_any_size(labelled, model):
     weights = model.network.weights.toArray()
     loss, _ = mean_loss(scaled_blocks(uneven, model.scaler), [3, 4, 5], weights)
     assert loss == pytest.approx(model.with_loss(labelled).agg({"loss": "avg"}).first()[0])
+
+
+def test_a_pass_reads_one_number_for_a_label_however_many_classes_there_are(labelled, model):
+    blocks = scaled_blocks(labelled.withColumn("label_id", labelled.row_no), model.scaler)
+    n_bytes = blocks.selectExpr("sum(octet_length(labels) + octet_length(inputs))").first()[0]
+    assert n_bytes == 601 * (4 + 3 * 8)
