@@ -116,6 +116,18 @@ def test_fits_with_many_parameters_stay_on_the_executors(trades, monkeypatch):
     assert_rows(fitted, expected)
 
 
+def test_passes_read_whole_blocks_of_examples(trades, monkeypatch):
+    one_pass, sizes = training._sum_by_node, set()
+
+    def counted_pass(layout, *arguments):
+        sizes.add(layout.count())
+        return one_pass(layout, *arguments)
+
+    monkeypatch.setattr(training, "_sum_by_node", counted_pass)
+    fit_nodes(trades[0], [1])
+    assert max(sizes) <= 2 < trades[0].select("features").distinct().count()
+
+
 def test_distributed_fit_survives_lost_executors(spark, trades, monkeypatch):
     examples, _ = trades
     undisturbed, one_pass, passes = as_tuples(fit_nodes(examples, [1])), training._sum_by_node, []
