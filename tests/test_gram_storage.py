@@ -5,8 +5,9 @@ import re
 import pytest
 
 from sectorsift.plans.cleaning import CleaningSteps, run_cleaning
+from sectorsift.plans.variants import VariantStore
 from sectorsift.sources.resources import Resources
-from sectorsift.sources.tables import table_path
+from sectorsift.sources.tables import load, table_path
 from tests.support import files_in
 
 
@@ -32,3 +33,10 @@ def test_cleaning_writes_grams_directly(spark, awkward_dir, tmp_path, attach_cod
     source, steps = table_path(awkward_dir, "corpus"), CleaningSteps(attach_codes=attach_codes)
     run_cleaning(source, steps, Resources(spark, awkward_dir), output=str(tmp_path))
     _assert_written_directly(spark, tmp_path)
+
+
+def test_the_gram_variant_is_written_directly(spark, awkward_dir, tmp_path):
+    store = VariantStore(spark, str(tmp_path))
+    store.build(load(spark, awkward_dir, "corpus"), Resources(spark, awkward_dir), [2, 9])
+    _assert_written_directly(spark, tmp_path)
+    assert store.load(9).count() == store.load(2).count() > 0
