@@ -1,7 +1,12 @@
 """Python workers need little memory, and keep none of it when they are idle."""
 
+import tracemalloc
+
+import pyarrow as pa
+
 from sectorsift.functions import arrow
 from sectorsift.functions.markup import tag_text
+from sectorsift.operators import language
 from tests.support import evaluate
 
 
@@ -10,3 +15,19 @@ def test_a_worker_gives_memory_back_after_its_task(spark, monkeypatch):
     monkeypatch.setattr(arrow, "release_memory", lambda: releases.add(1))
     assert evaluate(spark, tag_text, ["<p>brood</p>"]) == ["brood"]
     assert releases.value > 0
+
+
+def test_language_scoring_needs_no_more_memory_for_more_text():
+    counts = pa.table({"lang": ["nl", "en"], "gram": ["oo", "th"], "count": [5, 5]})
+
+    def peak(n_texts: int) -> int:
+        texts = pa.array(["brood " * 170] * n_texts)
+        tracemalloc.start()
+        try:
+            found = language._likeliest(counts, texts, {"en": 7, "nl": 7})
+            assert found.to_pylist() == ["nl"] * n_texts
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(4000) < 1.5 * peak(1000)
