@@ -29,7 +29,7 @@ _LEAST_DECREASE, _MOST_SLOPE = 1e-4, 0.9
 
 
 def scaled_blocks(examples: DataFrame, scaler: StandardScalerModel) -> DataFrame:
-    """Store ``label_id`` and the scaled ``embedding`` as matrices, which passes read as they are."""
+    """Store ``label_id`` and the scaled ``embedding`` as matrices that passes read as they are."""
     means, deviations = scaler.mean.toArray(), scaler.std.toArray()
     scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations != 0)
 
