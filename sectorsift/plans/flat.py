@@ -1,5 +1,6 @@
 """Jobs around the flat classifier: its experiment, batch scoring and the transformer export."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +19,7 @@ from sectorsift.sources import filesystem
 from sectorsift.sources.ledger import begin_attempt, was_attempted
 from sectorsift.sources.resources import Resources
 from sectorsift.sources.shards import read_shards
-from sectorsift.sources.tables import spread, store, store_once
+from sectorsift.sources.tables import store, store_once
 from sectorsift.workspace import materialise
 
 SEED = 36
@@ -27,6 +28,9 @@ _NEEDED_COLUMNS = "row_no long, code string, text string"
 _LOG_SCHEMA = "step int, loss double"
 _STEPS_PER_LOG_ENTRY = 10
 
+# An embedding takes 2.4 KB however short its text, so the size of a file says little about a task.
+_ROWS_PER_TASK = 50_000
+
 _TRAINING_LOGS = ("training", "losses")
 _EXPERIMENT_LOGS = (*_TRAINING_LOGS, "predictions", "metrics")
 # The subfolder of the log folder that records which training the model and the logs come from.
@@ -88,8 +92,8 @@ def _train(
     _require_unfinished(spark, settings, all_logs)
 
     rows = _labelled_rows(spark, settings)
-    sizes = sampling.train_validation_test_sizes(rows.count())
-    split = spread(sampling.split_rows(rows, sizes, settings.seed), settings.corpus)
+    sizes = sampling.train_validation_test_sizes(n_rows := rows.count())
+    split = _dealt_evenly(sampling.split_rows(rows, sizes, settings.seed), n_rows)
     hashed = split.withColumn("text_hash", F.xxhash64("text"))
     embedded = materialise(resources.embedder.embed(hashed))
     dictionary, checkpoints = labels.label_dictionary(rows), []
@@ -118,6 +122,13 @@ def _train(
     return embedded
 
 
+def _dealt_evenly(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Give every core equally many tasks of bounded size, whatever files the rows come from."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = max(math.ceil(n_rows / (cores * _ROWS_PER_TASK)), 1)
+    return rows.repartition(cores * tasks_per_core, "row_no")
+
+
 def _require_unfinished(spark: SparkSession, settings: FlatExperiment, logs: Sequence[str]) -> None:
     """Fail if the folders hold any output, other than that of a job that was interrupted."""
     paths = [f"{settings.log_folder}/{name}" for name in logs]
@@ -216,7 +227,7 @@ def train_and_score(
 
     ``text`` is replaced by ``label_id`` and ``predicted``, which are null if no row has a label.
     """
-    embedded = materialise(embedder.embed(corpus))
+    embedded = materialise(embedder.embed(_dealt_evenly(corpus, corpus.count())))
     dictionary = labels.label_dictionary(corpus)
     if dictionary.isEmpty():
         nothing = {"label_id": F.lit(None).cast("int"), "predicted": F.lit(None).cast("string")}
