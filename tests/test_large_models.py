@@ -44,3 +44,10 @@ def test_rows_go_to_a_model_that_would_take_much_of_the_limit(spark, rows, stage
         assert lookups.fits_broadcast(model.nodes)
         assert_rows(model.predict(rows), expected)
     assert ["features" in columns for columns in staged] == [True, True, False]
+
+
+def test_features_travel_once_to_the_nodes_that_judge_them(spark, rows, staged):
+    expected = as_tuples(new_model(spark).probabilities(rows, 3))
+    with settings(spark, {lookups.BROADCAST_SETTING: "2000"}):
+        assert_rows(new_model(spark).probabilities(rows, 3), expected)
+    assert staged == [["row_no", "node", "target", "_argument"]]
