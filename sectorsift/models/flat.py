@@ -9,16 +9,15 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorsift.concurrency import run_together
 from sectorsift.functions import codes
-from sectorsift.models.perceptron import mean_loss, minimise, scaled_blocks
+from sectorsift.models.perceptron import mean_loss, minimise, row_loss, scaled_blocks
 from sectorsift.operators.labels import decode_labels, encode_labels
-from sectorsift.operators.words import computed_once
 from sectorsift.sources import filesystem
 
 DICTIONARY_SCHEMA = "code string, label_id int"
@@ -143,11 +142,8 @@ class FlatClassifier:
 
     def with_loss(self, rows: DataFrame, name: str = "loss") -> DataFrame:
         """Add −ln of the probability of each row's ``label_id``. It is finite, however small."""
-        scored = computed_once(self._scored(rows), "_scores", vector_to_array("_scores"))
-        scores, top = F.col("_scores"), F.col("_top")
-        odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - top))
-        loss = (top - scores[F.col("label_id")] + F.log(odds)).alias(name)
-        return scored.withColumn("_top", F.array_max(scores)).select(*rows.columns, loss)
+        layers, weights = self.network.getLayers(), self.network.weights.toArray()
+        return rows.withColumn(name, row_loss(self.scaler, layers, weights))
 
     def _scored(self, rows: DataFrame) -> DataFrame:
         return self.network.transform(self.scaler.transform(_with_vector(rows)))

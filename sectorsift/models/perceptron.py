@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from sectorsift.functions.arrow import map_arrays
 from sectorsift.workspace import materialise
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
@@ -30,14 +32,13 @@ _LEAST_DECREASE, _MOST_SLOPE = 1e-4, 0.9
 
 def scaled_blocks(examples: DataFrame, scaler: StandardScalerModel) -> DataFrame:
     """Store ``label_id`` and the scaled ``embedding`` as matrices that passes read as they are."""
-    means, deviations = scaler.mean.toArray(), scaler.std.toArray()
-    scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations != 0)
+    scale = _scaling(scaler)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _BLOCK_ROWS):
                 labels, embeddings = batch.slice(first, _BLOCK_ROWS).columns
-                inputs = (embeddings.flatten().to_numpy().reshape(len(labels), -1) - means) * scales
+                inputs = scale(embeddings)
                 block = {"labels": [labels.to_numpy().tobytes()], "inputs": [inputs.tobytes()]}
                 yield pa.record_batch(block)
 
@@ -45,6 +46,29 @@ def scaled_blocks(examples: DataFrame, scaler: StandardScalerModel) -> DataFrame
     return materialise(rows.mapInArrow(cut, "labels binary, inputs binary"))
 
 
+def _scaling(scaler: StandardScalerModel) -> Callable[[pa.ListArray], np.ndarray]:
+    """Return a function that makes a scaled matrix of embeddings."""
+    means, deviations = scaler.mean.toArray(), scaler.std.toArray()
+    scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations != 0)
+    return lambda rows: (rows.flatten().to_numpy().reshape(len(rows), -1) - means) * scales
+
+
+def row_loss(scaler: StandardScalerModel, layers: Sequence[int], weights: np.ndarray) -> Column:
+    """Return −ln P(``label_id``) given a row's ``embedding``, or null without a label."""
+    scale = _scaling(scaler)
+
+    def judge(rows: pa.StructArray) -> pa.Array:
+        network, losses = _matrices(weights, layers), np.empty(len(rows))
+        for first in range(0, len(rows), _BLOCK_ROWS):
+            labels, embeddings = rows.slice(first, _BLOCK_ROWS).flatten()
+            _, scores = _forward(scale(embeddings), network)
+            own = scores[np.arange(len(labels)), labels.fill_null(0).to_numpy()]
+            losses[first : first + _BLOCK_ROWS] = np.log(np.exp(scores).sum(axis=1)) - own
+        return pa.array(losses, mask=rows.field(0).is_null().to_numpy(zero_copy_only=False))
+
+    return map_arrays(F.struct("label_id", "embedding"), judge, DoubleType())
+
+
 def mean_loss(
     blocks: DataFrame, layers: Sequence[int], weights: np.ndarray
 ) -> tuple[float, np.ndarray]:
@@ -72,16 +96,23 @@ def _matrices(weights: np.ndarray, layers: Sequence[int]) -> list[np.ndarray]:
     return [part.reshape(-1, width) for part, width in zip(parts, layers[1:], strict=True)]
 
 
-def _add(
-    inputs: np.ndarray, labels: np.ndarray, network: list[np.ndarray], totals: list[np.ndarray]
-) -> float:
-    """Add a block's gradient to ``totals``, and return its summed loss."""
-    (lower, upper), own = network, (np.arange(len(labels)), labels)
+def _forward(inputs: np.ndarray, network: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hidden units with a 1 for the biases, and the scores less each row's highest."""
+    lower, upper = network
     with np.errstate(over="ignore"):
         hidden = 1 / (1 + np.exp(-(inputs @ lower[:-1] + lower[-1])))
-    with_bias = np.column_stack([hidden, np.ones(len(labels))])
+    with_bias = np.column_stack([hidden, np.ones(len(inputs))])
     scores = with_bias @ upper
     scores -= scores.max(axis=1, keepdims=True)
+    return with_bias, scores
+
+
+def _add(
+    inputs: np.ndarray, labels: np.ndarray, network: list[np.ndarray], totals: list[np.ndarray]
+) -> float:
+    """Add a block's gradient to ``totals``, and return its summed loss."""
+    with_bias, scores = _forward(inputs, network)
+    hidden, upper, own = with_bias[:, :-1], network[1], (np.arange(len(labels)), labels)
     own_scores, odds = scores[own], np.exp(scores, out=scores)
     sums = odds.sum(axis=1, keepdims=True)
 
