@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from sectorsift.functions.arrow import map_arrays
+from sectorsift.session import small_batches
 from sectorsift.workspace import materialise
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
@@ -43,7 +44,8 @@ def scaled_blocks(examples: DataFrame, scaler: StandardScalerModel) -> DataFrame
                 yield pa.record_batch(block)
 
     rows = examples.select(F.col("label_id").cast("int"), F.col("embedding").cast("array<double>"))
-    return materialise(rows.mapInArrow(cut, "labels binary, inputs binary"))
+    with small_batches(rows.sparkSession):
+        return materialise(rows.mapInArrow(cut, "labels binary, inputs binary"))
 
 
 def _scaling(scaler: StandardScalerModel) -> Callable[[pa.ListArray], np.ndarray]:
@@ -86,7 +88,8 @@ def mean_loss(
 
     parts = blocks.mapInArrow(add_up, "n_rows long, loss double, gradient array<double>")
     total = Summarizer.sum(array_to_vector("gradient"))
-    ((n_rows, loss, gradient),) = parts.agg(F.sum("n_rows"), F.sum("loss"), total).collect()
+    with small_batches(blocks.sparkSession):
+        ((n_rows, loss, gradient),) = parts.agg(F.sum("n_rows"), F.sum("loss"), total).collect()
     return loss / n_rows, gradient.toArray() / n_rows
 
 

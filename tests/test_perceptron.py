@@ -1,5 +1,6 @@
 """The flat classifier's training on blocks of rows."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
@@ -60,3 +61,25 @@ def test_a_pass_reads_one_number_for_a_label_however_many_classes_there_are(labe
     blocks = scaled_blocks(labelled.withColumn("label_id", labelled.row_no), model.scaler)
     n_bytes = blocks.selectExpr("sum(octet_length(labels) + octet_length(inputs))").first()[0]
     assert n_bytes == 601 * (4 + 3 * 8)
+
+
+def test_a_pass_gets_its_blocks_in_small_batches(spark, monkeypatch):
+    blocks = spark.sql("""
+        SELECT unhex(repeat('00', 4)) AS labels, unhex(repeat('00', 8 * 50000)) AS inputs
+        FROM range(0, 20, 1, 1)
+    """)
+    frame, map_in_arrow = type(blocks), type(blocks).mapInArrow
+
+    def with_small_batches(rows, function, schema):
+        def checked(batches):
+            held = list(batches)
+            assert max(batch.nbytes for batch in held) < 3 * 2**20
+            return function(held)
+
+        return map_in_arrow(rows, checked, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", with_small_batches)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    loss, _ = mean_loss(blocks, [50000, 1, 2], np.zeros(50001 + 4))
+    assert loss == pytest.approx(np.log(2))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
