@@ -13,6 +13,7 @@ from sectorsift.models.flat import PARTS, FlatClassifier, Network
 from sectorsift.operators.labels import encode_labels
 from sectorsift.sources import filesystem
 from sectorsift.sources.ledger import Ledger, begin_attempt, rows_digest
+from sectorsift.workspace import materialise
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,8 @@ class CheckpointFolder:
 
         latest = self.load(done[-1]) if done else None
         training = rows.where(F.col("split") == "train")
-        validation = encode_labels(rows.where(F.col("split") == "validation"), dictionary)
+        encoded = encode_labels(rows.where(F.col("split") == "validation"), dictionary)
+        validation = materialise(encoded.select("label_id", "embedding"))
         classifiers = FlatClassifier.train(training, dictionary, network, seed, latest)
         numbered = zip(range(len(done) + 1, network.epochs + 1), classifiers)
         return done + [self._save(*pair, validation) for pair in numbered]
